@@ -1,0 +1,17 @@
+"""The first step of every ingest: parse a batch once, and keep what cannot be used."""
+
+from pyspark.sql import DataFrame
+
+from matchlytics.ingest.responses import rejected, without_sound_bodies
+from matchlytics.scratch import Scratch
+from matchlytics.sources.store import Store
+
+
+def stage(judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write the parsed batch down, so that the steps after it read columns instead of parsing again."""
+    return scratch.save(without_sound_bodies(judged))
+
+
+def set_aside(store: Store, feed: str, staged: DataFrame) -> None:
+    """Add the batch's faulty responses to the feed's rejects table, each once."""
+    store.rejects(feed).insert_ignore(rejected(staged))
