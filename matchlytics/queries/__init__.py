@@ -3,3 +3,22 @@
 The folder holds the tables and feeds as ``<name>.parquet`` and is only read. A query that runs a job
 does so on a copy in the shared scratch folder, and returns what it reads back from there.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("roster", "matches", "feeds", "exports", "champions", "players", "models", "streams", "steps")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query under its function's name, topic by topic."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
