@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from matchlytics.schemas import FLAG, TEXT, record
+from matchlytics.schemas import TEXT, WHOLE, record
 
 # Spark's JSON reader accepts single quotes and NaN by default; the JSON standard does not.
 STRICT_JSON = {
@@ -32,17 +32,18 @@ def parse_document(text: Column, schema: DataType) -> Column:
     """``text`` read with ``schema``; null unless it is exactly one well-formed JSON value of that shape.
 
     ``from_json`` alone returns the readable part of a cut-off text and ignores anything after the first
-    value, so the text is parsed inside a frame that must be seen to close. A well-formed document with
-    a field of an unexpected type stays readable, and that field is null.
+    value, so the text is parsed inside a frame that ends with its hash, and that end must be reached.
+    A well-formed document with a field of an unexpected type stays readable, and that field is null.
 
     The result is a generator of exactly one row, for use at the top of a ``select``. That keeps Catalyst
     from copying the parse into each filter and projection that uses the document.
     """
-    frame = record(values=ArrayType(schema), closed=FLAG, damaged=TEXT)
-    framed_text = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    frame = record(values=ArrayType(schema), seal=WHOLE, damaged=TEXT)
+    seal = F.xxhash64(text)
+    framed_text = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
 
     def unframe(framed: Column) -> Column:
-        alone = framed["closed"] & (F.array_size(framed["values"]) == 1)
+        alone = (framed["seal"] == seal) & (F.array_size(framed["values"]) == 1)
         well_formed = framed["damaged"].isNull() | F.try_parse_json(text).isNotNull()
         return F.when(alone & well_formed, F.get(framed["values"], 0))
 

@@ -37,14 +37,21 @@ def style_clusters(participants: DataFrame, styles: int = STYLES) -> DataFrame:
         for name, (mean, deviation) in zip(MEASURES, moments[1:])
     ]
     points = players.withColumn("point", F.array(*standardised))
+    return points.withColumn("cluster", _nearest(_centres(points, styles))["cluster"]).drop("point")
+
+
+def _centres(points: DataFrame, styles: int) -> list[list[float]]:
+    """Spark's k-means fails unless it can seed every centre, so a handful of points are their own centres."""
+    distinct = points.select("point").distinct().take(styles + 1)
+    if len(distinct) <= styles:
+        return sorted(row.point for row in distinct)
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=styles, seed=SEED, maxIter=100).fit(vectors)
-    centres = _occupy_all(points, [centre.tolist() for centre in model.clusterCenters()], styles)
-    return points.withColumn("cluster", _nearest(centres)["cluster"]).drop("point")
+    model = KMeans(k=styles, seed=SEED, initSteps=styles, maxIter=100).fit(vectors)
+    return _occupy_all(points, [centre.tolist() for centre in model.clusterCenters()], styles)
 
 
 def _occupy_all(points: DataFrame, centres: list[list[float]], styles: int) -> list[list[float]]:
-    """Replace each centre that k-means missed or left empty with the point that is worst served."""
+    """Replace each centre that k-means left empty with the point that is worst served."""
     for _ in range(2 * styles):
         clusters = (
             points.select("point", _nearest(centres).alias("nearest"))

@@ -57,8 +57,8 @@ class Timeline:
 
     def with_latest(self, name: str, value: Column) -> Timeline:
         """Add the key's last non-null ``value`` at or before each row."""
-        filled = self._rows_at_cuts().where(value.isNotNull())
-        closing = self._per_block(filled, F.max_by(value, F.struct(*self.order)).alias(name))
+        filled_at = F.when(value.isNotNull(), F.struct(*self.order))
+        closing = self._per_block(self._rows_at_cuts(), F.max_by(value, filled_at).alias(name))
         carry = F.last(name, ignorenulls=True).over(_before(self._across_blocks()))
         so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         latest = F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col(CARRY))

@@ -11,6 +11,7 @@ from matchlytics import schemas
 from matchlytics.rules import POSITIONS
 from matchlytics.sources.landing import FEEDS
 from matchlytics.sources.store import TABLES
+from tests.compare import tuples
 
 MONDAY = datetime(2024, 3, 4, tzinfo=UTC)
 SCHEMAS = {
@@ -108,6 +109,5 @@ def match_rows(match_id, players, first_team_wins=True, champions=None):
 
 def rows_of(result, *columns):
     """The rows of a DataFrame as tuples in a fixed order, with timestamps in UTC."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    rows = zip(*(column.to_pylist() for column in table.columns))
+    rows = tuples((result.select(*columns) if columns else result).toArrow())
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -18,8 +18,12 @@ def run_sql(data_dir, sql):
 
 def assert_same_table(frame, expected):
     actual = frame.toArrow()
-    assert _columns(actual) == _columns(expected)
-    assert_same_rows(*(zip(*(column.to_pylist() for column in table.columns)) for table in (actual, expected)))
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} instead of {_columns(expected)}"
+    assert_same_rows(tuples(actual), tuples(expected))
+
+
+def tuples(table):
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def assert_same_rows(actual, expected):

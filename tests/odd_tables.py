@@ -197,8 +197,10 @@ class OddTables:
             self.vary_player(player)
         document["metadata"]["gameMode"] = "FROM_METADATA"
         document["info"]["gameMode"] = self.pick("FROM_INFO", None)
-        for _ in range(self.pick(0, 0, 1, 2)):
-            self.spoil(document)
+        info = document["info"]
+        for part, probability in ((info["participants"], 0.4), (info["teams"], 0.3), (document, 0.15)):
+            if self.chance(probability):
+                self.spoil(part)
         return match_id if self.chance(0.95) else self.pick(*self.landed_matches), document
 
     def vary_player(self, player):
@@ -209,9 +211,8 @@ class OddTables:
             if self.chance(0.03):
                 level["puuid"] = self.players[0]
 
-    def spoil(self, document):
+    def spoil(self, holder):
         """Null or remove one field or element, at any depth."""
-        holder = document
         while holder:
             key = self.pick(*(holder if isinstance(holder, dict) else range(len(holder))))
             if isinstance(holder[key], (dict, list)) and key != "perks" and self.chance(0.85):
