@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.times import truncate_hour
+from matchlytics.ingest.match_lists import polls
 from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, route_of
 from matchlytics.operators.timeline import Timeline
 from matchlytics.rules import IDS_PER_POLL, MATCH_SIZE, RANKED_QUEUE, STATUS_OK
@@ -42,9 +43,10 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def polling_gaps(polls: DataFrame, ids_per_poll: int = IDS_PER_POLL) -> DataFrame:
+def polling_gaps(match_lists: DataFrame, ids_per_poll: int = IDS_PER_POLL) -> DataFrame:
     """Per player, the polls that were full of new ids, so that more matches may have gone unseen."""
-    timeline = Timeline.of(polls.distinct(), "puuid", RESPONSE_ORDER)
+    polled = accepted(match_lists).select(F.col("request_key").alias("puuid"))
+    timeline = Timeline.of(polls(match_lists, count=ids_per_poll).distinct(), "puuid", RESPONSE_ORDER, polled)
     previous = F.get("previous", 0)
     all_new = (F.array_size("ids") == ids_per_poll) & ~F.arrays_overlap("ids", previous["ids"])
     wait = F.unix_micros("fetched_at") - F.unix_micros(previous["fetched_at"])

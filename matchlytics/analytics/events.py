@@ -1,6 +1,6 @@
 """Totals of special events, such as penta kills and first bloods, by player or by champion."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.selection import top_k_per_group
@@ -24,8 +24,7 @@ FLAG_EVENTS = ("firstBloodKill", "firstTowerKill")
 
 def event_totals(games: DataFrame, target: str) -> DataFrame:
     """Games and event totals per value of ``target``. A sum of only nulls is null; a flag never set is 0."""
-    totals = [(F.count_if(name) if name in FLAG_EVENTS else F.sum(name)).alias(name) for name in EVENTS]
-    return games.groupBy(target).agg(F.count("*").alias("count"), *totals)
+    return games.groupBy(target).agg(F.count("*").alias("count"), *_totals())
 
 
 def add_totals(earlier: DataFrame, later: DataFrame, target: str) -> DataFrame:
@@ -34,14 +33,20 @@ def add_totals(earlier: DataFrame, later: DataFrame, target: str) -> DataFrame:
     return earlier.unionByName(later).groupBy(target).agg(*sums)
 
 
-def event_leaders(totals: DataFrame, target: str, places: int = TOP_PLACES) -> DataFrame:
-    """The subjects with the greatest of each of the :func:`event_totals`; the smaller id wins a tie."""
-    per_event = totals.unpivot([target, "count"], list(EVENTS), "event", "total").dropna()
-    return top_k_per_group(per_event, ["event"], [F.desc("total"), target], places).select(
-        F.lit(target).alias("target"),
-        "event",
-        "rank",
-        F.col(target).cast("string").alias("subject"),
-        "total",
-        F.col("count").alias("games"),
+def event_leaders(games: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """The players, and the champions, with the greatest total of each event; the smaller id wins a tie."""
+    subjects = ["puuid", "championId"]
+    totals = games.groupingSets([[subject] for subject in subjects], *subjects).agg(
+        F.when(F.grouping("puuid") == 0, "puuid").otherwise("championId").alias("target"),
+        F.coalesce("puuid", F.col("championId").cast("string")).alias("subject"),
+        F.count("*").alias("games"),
+        *_totals(),
     )
+    per_event = totals.unpivot([*subjects, "target", "subject", "games"], list(EVENTS), "event", "total")
+    known = per_event.dropna(subset=["subject", "total"])
+    leaders = top_k_per_group(known, ["target", "event"], [F.desc("total"), *subjects], places)
+    return leaders.select("target", "event", "rank", "subject", "total", "games")
+
+
+def _totals() -> list[Column]:
+    return [(F.count_if(name) if name in FLAG_EVENTS else F.sum(name)).alias(name) for name in EVENTS]

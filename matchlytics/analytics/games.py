@@ -1,33 +1,54 @@
-"""Participant rows with facts from their match's header.
+"""Participant rows with facts about their match: its start, its patch and its size.
 
-Only the needed header column travels through the join, and adaptive execution splits it should one
+Only the needed header column travels through a join, and adaptive execution splits the join should one
 match id be hot.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.game import patch_of
 from matchlytics.functions.times import DAYS_PER_WEEK, MILLIS_PER_DAY
+from matchlytics.operators.joins import broadcast_if_small
+from matchlytics.rules import MATCH_SIZE
+from matchlytics.scratch import materialize
 
 
 def with_start(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``gameStartTimestamp``. The default join leaves out rows without a header or a start."""
-    starts = headers.select("matchId", "gameStartTimestamp").dropna()
-    return rows.join(starts, "matchId", how)
+    starts = headers.select("matchId", "gameStartTimestamp").where(F.col("gameStartTimestamp").isNotNull())
+    return rows.join(broadcast_if_small(starts), "matchId", how)
 
 
 def with_patch(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``patch``, leaving out rows without a header or with a version that names no patch."""
-    return rows.join(headers.select("matchId", patch_of("gameVersion").alias("patch")).dropna(), "matchId")
+    patches = headers.select("matchId", patch_of("gameVersion").alias("patch")).where(F.col("patch").isNotNull())
+    return rows.join(broadcast_if_small(patches), "matchId")
 
 
-def with_recency(rows: DataFrame, headers: DataFrame, how: str = "left", days: int = DAYS_PER_WEEK) -> DataFrame:
-    """Add ``recent``: whether the match began less than ``days`` before the newest stored one.
+def started_recently(headers: DataFrame, days: int = DAYS_PER_WEEK) -> Column:
+    """Whether ``gameStartTimestamp`` is less than ``days`` before the newest of ``headers``.
 
-    Models hold the recent matches out. A match without a known start is not recent.
+    Models hold those matches out of their training.
     """
     newest = headers.agg(F.max("gameStartTimestamp")).first()[0] or 0
-    recent = F.col("gameStartTimestamp") > newest - days * MILLIS_PER_DAY
-    dated = with_start(rows, headers, how)
-    return dated.withColumn("recent", F.coalesce(recent, F.lit(False))).drop("gameStartTimestamp")
+    return F.col("gameStartTimestamp") > newest - days * MILLIS_PER_DAY
+
+
+def split_by_recency(rows: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of earlier matches, those without a known start included, and the rows of recent ones."""
+    recent = broadcast_if_small(headers.where(started_recently(headers)).select("matchId"))
+    return rows.join(recent, "matchId", "left_anti"), rows.join(recent, "matchId", "left_semi")
+
+
+def split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of regular matches, and those of crowded ones if there are any.
+
+    Nothing in the table's key stops a match id from gathering any number of rows. A regular match has
+    at most ten, so it is safe to put it in one row or window; a crowded one never is.
+    """
+    crowded = materialize(rows.groupBy("matchId").count().where(F.col("count") > MATCH_SIZE).select("matchId"))
+    if crowded.isEmpty():
+        return rows, None
+    crowded = broadcast_if_small(crowded)
+    return rows.join(crowded, "matchId", "left_anti"), rows.join(crowded, "matchId", "left_semi")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from matchlytics.analytics.games import with_start
 from matchlytics.functions.numbers import share_of_group
+from matchlytics.operators.joins import broadcast_if_small
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.operators.timeline import Timeline
+from matchlytics.scratch import materialize
 
 POOL_PLACES = 3
 FORM_GAMES = 5
@@ -76,22 +78,25 @@ def points_at_match_time(
     This as-of join puts games and snapshots on one timeline and carries the last snapshot forward, so a
     player's games are never multiplied by their snapshots.
     """
-    games = (
+    summoners = broadcast_if_small(profiles.select("puuid", "summonerId"))
+    games = materialize(
         with_start(participants.select("matchId", "puuid"), headers, "left")
-        .join(profiles.select("puuid", "summonerId"), "puuid", "left")
-        .select("summonerId", F.timestamp_millis("gameStartTimestamp").alias("at"), "matchId", "puuid")
+        .join(summoners, "puuid", "left")
+        .select("matchId", "puuid", "summonerId", F.timestamp_millis("gameStartTimestamp").alias("at"))
     )
+    placeable = F.col("summonerId").isNotNull() & F.col("at").isNotNull()
     snapshot = F.struct(F.col("regDate").alias("snapshot_at"), "leaguePoints")
     snapshots = ladder.select("summonerId", F.col("regDate").alias("at"), snapshot.alias("snapshot"))
     # A snapshot has no match id, so it sorts before a game that starts at the same instant.
-    events = games.unionByName(snapshots, allowMissingColumns=True)
+    events = games.where(placeable).unionByName(snapshots, allowMissingColumns=True)
     timeline = Timeline.of(events, "summonerId", ["at", "matchId", "puuid"]).with_latest("held", F.col("snapshot"))
-    return timeline.rows.where(F.col("matchId").isNotNull()).select("matchId", "puuid", "summonerId", "held.*")
+    placed = timeline.rows.where(F.col("matchId").isNotNull()).select("matchId", "puuid", "summonerId", "held.*")
+    return placed.unionByName(games.where(~placeable).drop("at"), allowMissingColumns=True)
 
 
 def _careers(participants: DataFrame, headers: DataFrame, *measures: str) -> Timeline:
     decided = participants.where(F.col("win").isNotNull()).select("matchId", "puuid", "win", *measures)
-    return Timeline.of(with_start(decided, headers), "puuid", ["gameStartTimestamp", "matchId"])
+    return Timeline.of(with_start(decided, headers), "puuid", ["gameStartTimestamp", "matchId"], decided)
 
 
 def _with_record(careers: Timeline) -> Timeline:

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.analytics.cohort import Cohort
+from matchlytics.analytics.games import split_by_size
 from matchlytics.functions.game import human_players
 from matchlytics.operators.graph import connected_components, hop_distances
-from matchlytics.operators.joins import broadcast_if_small
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.rules import MATCH_SIZE
 from matchlytics.scratch import materialize
@@ -67,14 +67,10 @@ def _frequent_pairs(participants: DataFrame, lobby: list[str], min_games: int) -
     A match of regular size lists its own pairs, at most 45. A match id that has gathered more rows is
     never paired off: only candidates that can still reach ``min_games`` are looked up in it.
     """
-    seats = participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win")
-    crowded_ids = materialize(seats.groupBy("matchId").count().where(F.col("count") > MATCH_SIZE).drop("count"))
-    if crowded_ids.isEmpty():
-        records = _add_up(_meetings(seats, lobby))
-    else:
-        crowded_ids = broadcast_if_small(crowded_ids)
-        crowded = materialize(seats.join(crowded_ids, "matchId", "left_semi"))
-        regular = materialize(_add_up(_meetings(seats.join(crowded_ids, "matchId", "left_anti"), lobby)))
+    seats, crowded = split_by_size(participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win"))
+    records = _add_up(_meetings(seats, lobby))
+    if crowded is not None:
+        crowded, regular = materialize(crowded), materialize(records)
         known_mates = regular.where(F.col("games_together") > 0).select(*PAIR)
         candidates = known_mates.unionByName(_mates_in_crowds_only(crowded, min_games)).distinct()
         records = _add_up(regular.unionByName(_meetings_of(candidates, crowded, lobby)))

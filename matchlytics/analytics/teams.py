@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from matchlytics.analytics.games import split_by_size
 from matchlytics.functions.game import has_position
 from matchlytics.operators.itemsets import frequent_itemsets
 from matchlytics.rules import TEAM_SIZE
@@ -15,25 +16,33 @@ TEAMS_PER_CORE = 500
 
 
 def lane_duels(participants: DataFrame) -> DataFrame:
-    """Each champion, as ``own``, with each that it faced, as ``other``, per match and position.
+    """Each side of a lane, as ``own``, with each that it faced, as ``other``.
 
-    Rows are first added up per team and champion. However many rows a match id has gathered, a lane then
-    holds at most one row for each champion of a team, and the sums still count every duel.
+    In a regular match a side is one row. The rows of a crowded match are first added up per team and
+    champion, so that its duels are counted by multiplying and are never listed.
     """
-    sides = (
-        participants.where(has_position())
-        .dropna(subset=["teamId", "championId", "win"])
-        .groupBy("matchId", "teamPosition", "teamId", "championId")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if("win").alias("wins"),
-            F.sum("goldPerMinute").alias("gold_sum"),
-            F.count("goldPerMinute").alias("gold_rows"),
-        )
+    laners = participants.where(has_position()).dropna(subset=["teamId", "championId", "win"])
+    lane, who = ["matchId", "teamPosition"], ["teamId", "championId"]
+    amounts = {
+        "rows": F.lit(1).cast("long"),
+        "wins": F.col("win").cast("long"),
+        "gold_sum": F.col("goldPerMinute"),
+        "gold_rows": F.col("goldPerMinute").isNotNull().cast("long"),
+    }
+    side = F.struct(*who, *amounts)
+    regular, crowded = split_by_size(laners)
+    duels = (
+        regular.repartition("matchId")
+        .withColumns(amounts)
+        .groupBy(*lane)
+        .agg(F.collect_list(side).alias("sides"))
+        .select(*lane, "sides", F.explode("sides").alias("own"))
+        .select(*lane, "own", F.explode("sides").alias("other"))
     )
-    side = F.struct("teamId", "championId", "rows", "wins", "gold_sum", "gold_rows")
-    lane = ["matchId", "teamPosition"]
-    duels = sides.select(*lane, side.alias("own")).join(sides.select(*lane, side.alias("other")), lane)
+    if crowded is not None:
+        sides = crowded.groupBy(*lane, *who).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        facing = sides.select(*lane, side.alias("own")).join(sides.select(*lane, side.alias("other")), lane)
+        duels = duels.unionByName(facing)
     return duels.where(F.col("own.teamId") != F.col("other.teamId"))
 
 

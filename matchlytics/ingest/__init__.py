@@ -1 +1 @@
-"""From landed responses to table rows. These are transformations only; ``plans`` does the writing."""
+"""From landed responses to table rows. Nothing here changes the store; ``plans`` does that."""

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from matchlytics.functions.nested import parse_document, quoted
-from matchlytics.ingest.matches import explode_participants, judge_matches, only_player_fields, unseen_documents
-from matchlytics.ingest.responses import accepted
-from matchlytics.operators.joins import absent_from
+from matchlytics.ingest.match_batch import MatchBatch
+from matchlytics.ingest.matches import explode_participants, judge_matches, only_player_fields
+from matchlytics.ingest.responses import accepted, stage
 from matchlytics.schemas import FLAG, REAL, TEXT, WHOLE, record
 from matchlytics.scratch import Scratch
 
-# A match document read with no field list: each participant stays an open object.
-OPEN_MATCH_BODY = record(info=record(participants=ArrayType(VariantType())))
-OPEN_OBJECT = MapType(TEXT, VariantType())
+# An object read with no field list: its values as text, which is fast, or with their JSON types.
+TEXT_OBJECT = MapType(TEXT, TEXT)
+TYPED_OBJECT = MapType(TEXT, VariantType())
 
 # More new fields than this in one batch means that data is being used as keys, not that the API grew.
 MAX_NEW_FIELDS = 10_000
@@ -25,31 +25,32 @@ LARGEST_EXACT_DOUBLE = 2**53
 def field_census(responses: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
     """How often, and from when to when, each participant and challenge field arrived, valid match or not.
 
-    Each delivery is cut down to its field names before repeats are removed, so no body is shuffled.
+    Each delivery is cut down to its field names before repeats are removed, so no body is shuffled. Most
+    objects have the same names, so equal lists are counted before they are taken apart.
     """
 
-    def keys_of(level: str, fields: Column) -> Column:
-        def describe(entry: Column) -> Column:
-            is_null = ~_is_filled(entry["value"])
-            return F.struct(F.lit(level).alias("level"), entry["key"].alias("field"), is_null.alias("is_null"))
-
-        return F.coalesce(F.transform(F.map_entries(fields), describe), F.array())
+    def shape(level: str, fields: Column) -> Column:
+        nulls = F.map_keys(F.map_filter(fields, lambda _, value: value.isNull()))
+        return F.struct(F.lit(level).alias("level"), F.map_keys(fields).alias("fields"), nulls.alias("nulls"))
 
     def both_levels(player: Column) -> Column:
-        return F.concat(keys_of("participant", _own(player)), keys_of("challenges", _challenges(player)))
+        challenges = F.from_json(player["challenges"], TEXT_OBJECT)
+        return F.array(shape("participant", player), shape("challenges", challenges))
 
-    keys = F.flatten(F.transform("open.info.participants", both_levels))
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     return (
-        _with_open_document(accepted(responses), "body")
-        .select("response_id", "fetched_at", keys.alias("keys"))
+        _with_open_document(accepted(responses), "body", TEXT_OBJECT)
+        .select("response_id", "fetched_at", F.flatten(F.transform("players", both_levels)).alias("shapes"))
         .distinct()
-        .select("fetched_at", F.inline("keys"))
+        .selectExpr("fetched_at AS first_seen", "fetched_at AS last_seen", "inline(shapes)")
+        .groupBy("level", "fields", "nulls")
+        .agg(F.count("*").alias("objects"), *seen)
+        .withColumn("field", F.explode("fields"))
         .groupBy("level", "field")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("is_null").alias("null_values"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
+            F.sum("objects").alias("occurrences"),
+            F.sum(F.col("objects") * F.array_contains("nulls", F.col("field")).cast("int")).alias("null_values"),
+            *seen,
         )
         .withColumn("is_stored", F.col("field").isin(*stored_columns))
     )
@@ -58,12 +59,13 @@ def field_census(responses: DataFrame, stored_columns: Sequence[str]) -> DataFra
 def new_player_fields(responses: DataFrame, headers: DataFrame, participants: DataFrame) -> StructType:
     """The fields that the rows about to be ingested carry and ``participants`` lacks, each with a type."""
     with Scratch(headers.sparkSession) as scratch:
-        judged = judge_matches(accepted(responses), only_player_fields()).withColumnRenamed("body", "text")
-        documents = _with_open_document(unseen_documents(scratch.save(judged), headers), "text")
-        unknown = _unknown_fields(F.get("open.info.participants", "slot"), participants.columns)
-        seats = scratch.save(explode_participants(documents).select("matchId", "puuid", unknown.alias("kinds")))
+        judged = judge_matches(accepted(responses), only_player_fields()).withColumn("text", F.col("body"))
+        unseen = MatchBatch.unseen(stage(judged, scratch), headers, scratch)
+        documents = _with_open_document(unseen.documents, "text", VariantType())
+        unknown = _unknown_fields(F.get("players", "slot"), participants.columns)
+        seats = explode_participants(documents).select("matchId", "puuid", unknown.alias("kinds"))
         found = (
-            absent_from(seats, participants, ["matchId", "puuid"])
+            unseen.not_stored(seats, participants)
             .select(F.explode("kinds").alias("field", "kind"))
             .groupBy("field")
             .agg(F.collect_set("kind"))
@@ -87,27 +89,21 @@ def column_profile(table: DataFrame, earlier_columns: Sequence[str]) -> DataFram
     return measures.select(F.explode(by_name).alias("column_name", "measure")).select("column_name", "measure.*")
 
 
-def _with_open_document(rows: DataFrame, text: str) -> DataFrame:
-    return rows.select("*", parse_document(F.col(text), OPEN_MATCH_BODY).alias("open")).drop(text)
-
-
-def _own(player: Column) -> Column:
-    return player.try_cast(OPEN_OBJECT)
-
-
-def _challenges(player: Column) -> Column:
-    return F.try_variant_get(player, "$.challenges", OPEN_OBJECT.simpleString())
-
-
-def _is_filled(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _with_open_document(rows: DataFrame, text: str, player: DataType) -> DataFrame:
+    """Replace the JSON column ``text`` with ``players``, its participants read as ``player``."""
+    document = parse_document(F.col(text), record(info=record(participants=ArrayType(player))))
+    parsed = rows.select("*", document.alias("open"))
+    return parsed.withColumn("players", F.col("open.info.participants")).drop(text, "open")
 
 
 def _unknown_fields(player: Column, known: Sequence[str]) -> Column:
     """A map from each of a player's fields that is not ``known`` to the kind of value it would store."""
-    nothing = F.create_map().cast(OPEN_OBJECT)
-    own = F.map_filter(_own(player), lambda name, _: ~name.isin("challenges", *known))
-    challenges = F.map_filter(F.coalesce(_challenges(player), nothing), lambda name, _: ~name.isin(*known))
+
+    def fields(path: str, *ignored: str) -> Column:
+        values = F.try_variant_get(player, path, TYPED_OBJECT.simpleString())
+        return F.map_filter(values, lambda name, _: ~name.isin(*ignored, *known))
+
+    own, challenges = fields("$", "challenges"), fields("$.challenges")
     return F.map_zip_with(challenges, own, lambda _, first, second: F.coalesce(_kind(first), _kind(second)))
 
 
@@ -118,7 +114,7 @@ def _kind(value: Column) -> Column:
         F.when(too_long, "long_integer")
         .when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
         .when(json_type == "BOOLEAN", "flag")
-        .when(_is_filled(value), "other")
+        .when(json_type != "VOID", "other")
     )
 
 

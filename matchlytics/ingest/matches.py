@@ -6,7 +6,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from matchlytics.functions.nested import merge_structs
 from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, judge, sound
-from matchlytics.operators.joins import absent_from
 from matchlytics.operators.selection import first_per_key
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE, TEAM_SIZE
 from matchlytics.schemas import GAME_FIELDS, PLAYER_FIELDS, TEAM_COLUMNS, TEXT, WHOLE, match_body, record
@@ -90,11 +89,6 @@ def first_documents(documents: DataFrame) -> DataFrame:
     return first_per_key(documents, ["matchId"], RESPONSE_ORDER)
 
 
-def unseen_documents(judged: DataFrame, headers: DataFrame) -> DataFrame:
-    """The first valid document of each match that has no header yet. ``judged`` is read more than once."""
-    return first_documents(absent_from(sound(judged), headers, ["matchId"]))
-
-
 def flatten_match_header(documents: DataFrame) -> DataFrame:
     """One header row per document, of any queue. A field of ``info`` wins over one of ``metadata``."""
     return documents.select(

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 from matchlytics.functions.nested import parse_document
 from matchlytics.rules import RETRY_WAIT_SECONDS, STATUS_OK, STATUS_THROTTLED
 from matchlytics.schemas import REJECT
+from matchlytics.scratch import Scratch
 
 # The order in which responses were received; the id settles equal times.
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -48,9 +49,13 @@ def judge(responses: DataFrame, body: DataType, faults: Mapping[str, Column] | N
     return responses.select("*", parse_document(text, body).alias("doc")).withColumn("reason", reason)
 
 
-def without_sound_bodies(judged: DataFrame) -> DataFrame:
-    """Blank the raw text of responses that have no fault, which only their ``doc`` is needed of."""
-    return judged.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+def stage(judged: DataFrame, scratch: Scratch) -> DataFrame:
+    """Write judged responses down, so that later steps read columns instead of parsing again.
+
+    Only faulty ones keep their raw text. ``delivery`` numbers the rows, which tells equal copies apart.
+    """
+    body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    return scratch.save(judged.withColumns({"body": body, "delivery": F.monotonically_increasing_id()}))
 
 
 def sound(judged: DataFrame) -> DataFrame:

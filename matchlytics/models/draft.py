@@ -7,8 +7,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.analytics.games import with_recency
-from matchlytics.rules import MATCH_SIZE, TEAM_IDS, TEAM_SIZE
+from matchlytics.analytics.games import split_by_size, started_recently, with_start
+from matchlytics.rules import TEAM_IDS, TEAM_SIZE
 
 # The ridge penalty in total, not per match, so that it fades as matches accumulate. It amounts to
 # expecting a champion to shift the log-odds by about 0.2.
@@ -17,22 +17,16 @@ MOST_CERTAIN = 0.999
 
 
 def drafts(participants: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per dated five-against-five match: both line-ups, whether the first ``won``, and ``recent``.
-
-    Matches are checked by counting before any line-up is gathered, so no list grows beyond five.
-    """
-    first, second = ((F.col("teamId") == team) & F.col("championId").isNotNull() for team in TEAM_IDS)
-    full = (F.count("*") == MATCH_SIZE) & (F.count_if(first) == TEAM_SIZE) & (F.count_if(second) == TEAM_SIZE)
-    complete = participants.groupBy("matchId").agg(full.alias("full")).where("full").select("matchId")
-    return (
-        participants.join(with_recency(complete, headers, "inner"), "matchId")
-        .groupBy("matchId", "recent")
-        .agg(
-            F.collect_list(F.when(first, F.col("championId"))).alias("first_team"),
-            F.collect_list(F.when(second, F.col("championId"))).alias("second_team"),
-            (F.count_if(first & F.col("win")) > 0).alias("won"),
-        )
+    """One row per dated five-against-five match: both line-ups, whether the first ``won``, and ``recent``."""
+    first, second = (F.col("teamId") == team for team in TEAM_IDS)
+    regular, _ = split_by_size(participants)
+    line_ups = regular.groupBy("matchId").agg(
+        F.collect_list(F.when(first, F.col("championId"))).alias("first_team"),
+        F.collect_list(F.when(second, F.col("championId"))).alias("second_team"),
+        (F.count_if(first & F.col("win")) > 0).alias("won"),
     )
+    full = line_ups.where((F.array_size("first_team") == TEAM_SIZE) & (F.array_size("second_team") == TEAM_SIZE))
+    return with_start(full, headers).withColumn("recent", started_recently(headers)).drop("gameStartTimestamp")
 
 
 def train(matches: DataFrame) -> PipelineModel:

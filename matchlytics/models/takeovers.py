@@ -1,7 +1,7 @@
 """Accounts whose play changes so abruptly that someone else may have taken them over.
 
-Every week of a player is compared with all their earlier weeks on five signals. Each is a z-score, so a
-change counts by how unlikely it is and a quiet week cannot look abrupt by chance.
+Every week of a player is compared with all their earlier weeks on five signals, each a z-score. One
+signal alone is ordinary, since players try new champions and have lucky weeks; several at once are not.
 """
 
 from functools import reduce
@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from matchlytics.analytics.games import with_start
 from matchlytics.functions.game import has_position
-from matchlytics.functions.times import day_of, day_of_millis, monday_of
+from matchlytics.functions.times import DAYS_PER_WEEK, day_of, day_of_millis, monday_of
 from matchlytics.operators.selection import last_per_key
 from matchlytics.scratch import materialize
 
-SIGNALS = ("champion_shift", "position_shift", "win_rise", "kda_rise", "ladder_climb")
+# The first three are measured against the week's other players, the last two against the player's own past.
+RELATIVE_SIGNALS = ("champion_shift", "position_shift", "ladder_climb")
+SIGNALS = (*RELATIVE_SIGNALS, "win_rise", "kda_rise")
 
 # Games needed in a week, and before it, for the week to be judged.
 MIN_GAMES = 8
@@ -27,8 +29,10 @@ ALARMS_TO_FLAG = 2
 
 # A champion or position with less than this share of a player's earlier games is unusual for them.
 USUAL_SHARE = 0.1
+LEAST_VARIANCE = 1e-9
 
 WEEK = ["puuid", "week"]
+TOTALS = ("games", "decided", "wins", "kda_games", "kda_sum", "kda_squares")
 
 
 def suspicious_accounts(
@@ -38,8 +42,19 @@ def suspicious_accounts(
 
     Games are reduced to weekly counts first, so every window is bounded by the calendar and the champions.
     """
+    changes = _weekly_changes(_weekly_counts(participants, headers))
+    weeks = _against_other_players(materialize(changes.join(_ladder_climbs(profiles, ladder), WEEK, "left")))
+    alarms = reduce(add, ((F.zeroifnull(signal) >= ALARM).cast("int") for signal in SIGNALS))
+    score = reduce(add, (F.greatest(signal, F.lit(0.0)) for signal in SIGNALS))
+    judged = weeks.select(
+        *WEEK, "games", "games_before", *SIGNALS, score.alias("score"), (alarms >= ALARMS_TO_FLAG).alias("flagged")
+    )
+    return last_per_key(judged, ["puuid"], ["flagged", "score", "week"])
+
+
+def _weekly_counts(participants: DataFrame, headers: DataFrame) -> DataFrame:
     log_kda = F.asinh("kda")
-    counts = materialize(
+    return (
         with_start(participants, headers)
         .groupBy(
             "puuid",
@@ -56,29 +71,36 @@ def suspicious_accounts(
             F.sum(log_kda * log_kda).alias("kda_squares"),
         )
     )
-    weeks = (
-        _result_rises(counts)
-        .join(_habit_shift(counts, "championId", "champion_shift"), WEEK, "left")
-        .join(_habit_shift(counts, "position", "position_shift"), WEEK, "left")
-        .join(_ladder_climbs(profiles, ladder), WEEK, "left")
-    )
-    alarms = reduce(add, ((F.zeroifnull(signal) >= ALARM).cast("int") for signal in SIGNALS))
-    score = reduce(add, (F.greatest(signal, F.lit(0.0)) for signal in SIGNALS))
-    judged = weeks.select(
-        *WEEK, "games", "games_before", *SIGNALS, score.alias("score"), (alarms >= ALARMS_TO_FLAG).alias("flagged")
-    )
-    return last_per_key(judged, ["puuid"], ["flagged", "score", "week"])
 
 
-def _result_rises(counts: DataFrame) -> DataFrame:
-    totals = ("games", "decided", "wins", "kda_games", "kda_sum", "kda_squares")
-    weekly = counts.groupBy(*WEEK).agg(*(F.sum(name).alias(name) for name in totals))
-    compared = weekly.withColumns({f"{name}_before": F.sum(name).over(_earlier_weeks()) for name in totals})
-    return compared.where(F.least("games", "games_before") >= MIN_GAMES).dropna(subset="games_before").withColumns(
-        {
-            "win_rise": _rise("decided", "wins", "wins"),
-            "kda_rise": _rise("kda_games", "kda_sum", "kda_squares"),
-        }
+def _weekly_changes(counts: DataFrame) -> DataFrame:
+    """Per judged week, the log-odds of an unusual champion and position, and the rises in wins and KDA."""
+
+    def unusual_games(choice: str) -> Column:
+        earlier = F.zeroifnull(F.sum("games").over(_earlier_weeks(choice)))
+        unusual = F.col(choice).isNotNull() & (earlier < USUAL_SHARE * F.sum("games").over(_earlier_weeks()))
+        return F.when(unusual, F.col("games")).otherwise(0)
+
+    def log_odds(games: str) -> Column:
+        return F.log((F.col(games) + 0.5) / (F.col("games") - F.col(games) + 0.5))
+
+    unusual = {"on_new_champions": unusual_games("championId"), "in_new_positions": unusual_games("position")}
+    return (
+        counts.repartition("puuid")
+        .withColumns(unusual)
+        .groupBy(*WEEK)
+        .agg(*(F.sum(name).alias(name) for name in (*TOTALS, *unusual)))
+        .withColumns({f"{name}_before": F.sum(name).over(_earlier_weeks()) for name in TOTALS})
+        .where((F.col("games") >= MIN_GAMES) & (F.col("games_before") >= MIN_GAMES))
+        .select(
+            *WEEK,
+            "games",
+            "games_before",
+            log_odds("on_new_champions").alias("champion_shift"),
+            log_odds("in_new_positions").alias("position_shift"),
+            _rise("decided", "wins", "wins").alias("win_rise"),
+            _rise("kda_games", "kda_sum", "kda_squares").alias("kda_rise"),
+        )
     )
 
 
@@ -91,46 +113,35 @@ def _rise(count: str, total: str, squares: str) -> Column:
     difference = F.try_divide(total, count) - F.try_divide(f"{total}_before", f"{count}_before")
     variance = F.try_divide(both(squares), both(count)) - F.try_divide(both(total), both(count)) ** 2
     spread = variance * (F.try_divide(F.lit(1), count) + F.try_divide(F.lit(1), f"{count}_before"))
-    return F.when(variance > 1e-9, difference / F.sqrt(spread))
-
-
-def _habit_shift(counts: DataFrame, choice: str, name: str) -> DataFrame:
-    """How much more of a week went to unusual values of ``choice`` than is normal among all players."""
-    chosen = counts.where(F.col(choice).isNotNull()).groupBy(*WEEK, choice).agg(F.sum("games").alias("games"))
-    earlier_share = F.zeroifnull(F.sum("games").over(_earlier_weeks(choice))) / F.col("games_before")
-    weekly = (
-        chosen.withColumn("games_before", F.sum("games").over(_earlier_weeks()))
-        .withColumn("unusual", earlier_share < USUAL_SHARE)
-        .where(F.col("games_before") >= MIN_GAMES)
-        .groupBy(*WEEK)
-        .agg(F.sum("games").alias("games"), F.sum(F.col("games") * F.col("unusual").cast("int")).alias("unusual"))
-        .where(F.col("games") >= MIN_GAMES)
-    )
-    # Log-odds tell a week of nothing but unusual choices from one that merely has many.
-    log_odds = F.log((F.col("unusual") + 0.5) / (F.col("games") - F.col("unusual") + 0.5))
-    return _standardised(weekly.select(*WEEK, log_odds.alias(name)), name)
+    return F.when(variance > LEAST_VARIANCE, difference / F.sqrt(spread))
 
 
 def _ladder_climbs(profiles: DataFrame, ladder: DataFrame) -> DataFrame:
-    """How many more points a player gained in a week than is normal on the ladder that week."""
+    """The points that each player gained since the end of the week before, or else within the week."""
     history = Window.partitionBy("summonerId").orderBy("week")
-    since_last_week = F.datediff("week", F.lag("week").over(history)) == 7
-    opening = F.when(since_last_week, F.lag("closing").over(history)).otherwise(F.col("first"))
-    climbs = (
+    listed_last_week = F.datediff("week", F.lag("week").over(history)) == DAYS_PER_WEEK
+    opening = F.when(listed_last_week, F.lag("last").over(history)).otherwise(F.col("first"))
+    return (
         ladder.where(F.col("leaguePoints").isNotNull())
         .groupBy("summonerId", monday_of(day_of("regDate")).alias("week"))
-        .agg(F.min_by("leaguePoints", "regDate").alias("first"), F.max_by("leaguePoints", "regDate").alias("closing"))
-        .select("summonerId", "week", (F.col("closing") - opening).alias("ladder_climb"))
+        .agg(F.min_by("leaguePoints", "regDate").alias("first"), F.max_by("leaguePoints", "regDate").alias("last"))
+        .withColumn("ladder_climb", F.col("last") - opening)
+        .join(profiles, "summonerId")
+        .select(*WEEK, "ladder_climb")
     )
-    return _standardised(climbs, "ladder_climb").join(profiles, "summonerId").select(*WEEK, "ladder_climb")
 
 
-def _standardised(weekly: DataFrame, name: str) -> DataFrame:
-    """Turn ``name`` into a z-score among the week's players, so that a new patch or season alarms no one."""
-    norms = weekly.groupBy("week").agg(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation"))
-    z_score = F.try_divide(F.col(name) - F.col("mean"), "deviation")
+def _against_other_players(weeks: DataFrame) -> DataFrame:
+    """Turn the relative signals into z-scores within their week, so that a new patch or season alarms no one."""
+    norms = weeks.groupBy("week").agg(
+        *(F.avg(name).alias(f"{name}_mean") for name in RELATIVE_SIGNALS),
+        *(F.stddev_pop(name).alias(f"{name}_deviation") for name in RELATIVE_SIGNALS),
+    )
+    z_scores = {
+        name: F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_deviation") for name in RELATIVE_SIGNALS
+    }
     # There is one norm per calendar week, whatever the number of players.
-    return weekly.join(F.broadcast(norms), "week").withColumn(name, z_score).drop("mean", "deviation")
+    return weeks.join(F.broadcast(norms), "week").withColumns(z_scores)
 
 
 def _earlier_weeks(*within: str) -> WindowSpec:

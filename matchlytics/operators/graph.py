@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.operators.joins import broadcast_if_small
 from matchlytics.scratch import Scratch, materialize
 
 HOPS_BETWEEN_COMPACTIONS = 3
@@ -45,7 +46,8 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
                 behind = _union(recent[:-1])
                 remaining = scratch.save(remaining.join(behind, "node", "left_anti"))
                 settled, recent = [scratch.save(_union([*settled, behind]))], [frontier]
-            groups = remaining.join(frontier, "node", "left_semi").select("group").distinct()
+            entered = remaining.join(broadcast_if_small(frontier), "node", "left_semi")
+            groups = broadcast_if_small(scratch.save(entered.select("group").distinct()))
             met = remaining.join(groups, "group", "left_semi").select("node").distinct()
             unseen = met.join(_union(recent), "node", "left_anti")
             frontier = scratch.save(unseen.withColumn("hops", F.lit(hops)))

@@ -1,9 +1,9 @@
 """Ordered windows per key that do not send a hot key to one task.
 
-``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in a single task. A timeline instead cuts
-the table, sorted by key and order, into blocks of about equal size. Each window runs inside one block,
-and the few keys that cross a cut receive a summary of their earlier blocks. There is at most one such
-summary per cut, so their number is bounded by the shuffle partitions and not by the data.
+``Window.partitionBy(key).orderBy(...)`` sorts all rows of a key in a single task. A timeline cuts the
+rows of hot keys, in order, into blocks of about equal size. Each window runs inside one block and starts
+from a summary of the key's earlier blocks. There is one summary per hot key and block, so their number
+is bounded by the shuffle partitions and not by the data. Without hot keys it is the plain window.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchlytics.operators.balance import hot_keys
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.scratch import materialize
 
 BLOCK = "_block"
 CARRY = "_carry"
+UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -26,19 +28,23 @@ class Timeline:
     """Rows in order within each key. Build one with :meth:`of`, add columns, then take :attr:`rows`."""
 
     blocks: DataFrame
-    keys_at_cuts: DataFrame
     key: str
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
-        """Cut ``rows`` into blocks. ``order`` must tell apart any two rows of a key that differ.
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], drawn_from: DataFrame | None = None) -> Timeline:
+        """Put ``rows`` on a timeline. ``order`` must tell apart any two rows of a key that differ.
 
-        The cuts come from a sample, so the blocks are written down once for all later steps to share.
+        If ``rows`` are costly to compute, name the table they are ``drawn_from`` to find hot keys there.
         """
-        blocks = materialize(rows.repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id()))
-        keys_at_cuts = blocks.groupBy(BLOCK).agg(F.max(key).alias("_cut_key")).select("_cut_key")
-        return cls(blocks, keys_at_cuts, key, tuple(order))
+        uncut = rows.withColumn(BLOCK, F.lit(UNCUT))
+        hot = hot_keys(rows if drawn_from is None else drawn_from, key)
+        if not hot:
+            return cls(uncut, key, tuple(order))
+        is_hot = F.col(key).isin(hot).eqNullSafe(True) | (F.col(key).isNull() & F.lit(None in hot))
+        # The cuts come from a sample, so the blocks are written down once for all later steps to share.
+        cut = rows.where(is_hot).repartitionByRange(key, *order).withColumn(BLOCK, F.spark_partition_id())
+        return cls(uncut.where(~is_hot).unionByName(materialize(cut)), key, tuple(order))
 
     @property
     def rows(self) -> DataFrame:
@@ -46,7 +52,7 @@ class Timeline:
 
     def with_sums_before(self, **amounts: Column) -> Timeline:
         """Add, under each name, the sum of its amount over the key's earlier rows; 0 if there are none."""
-        totals = self._per_block(self._rows_at_cuts(), *(F.sum(v).alias(n) for n, v in amounts.items()))
+        totals = self._per_block(self._cut_rows(), *(F.sum(v).alias(n) for n, v in amounts.items()))
         carry = F.struct(*(F.sum(name).over(_before(self._across_blocks())).alias(name) for name in amounts))
         in_block = _before(self._within_block())
         sums = {
@@ -58,7 +64,7 @@ class Timeline:
     def with_latest(self, name: str, value: Column) -> Timeline:
         """Add the key's last non-null ``value`` at or before each row."""
         filled_at = F.when(value.isNotNull(), F.struct(*self.order))
-        closing = self._per_block(self._rows_at_cuts(), F.max_by(value, filled_at).alias(name))
+        closing = self._per_block(self._cut_rows(), F.max_by(value, filled_at).alias(name))
         carry = F.last(name, ignorenulls=True).over(_before(self._across_blocks()))
         so_far = self._within_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         latest = F.coalesce(F.last(value, ignorenulls=True).over(so_far), F.col(CARRY))
@@ -66,9 +72,7 @@ class Timeline:
 
     def with_previous(self, name: str, value: Column, count: int = 1) -> Timeline:
         """Add an array of ``value`` in the key's ``count`` previous rows, nearest first, null-padded."""
-        steps = self._rows_at_cuts().select(
-            self.key, BLOCK, F.struct(*self.order).alias("_at"), value.alias("_value")
-        )
+        steps = self._cut_rows().select(self.key, BLOCK, F.struct(*self.order).alias("_at"), value.alias("_value"))
         last_steps = top_k_per_group(steps, [self.key, BLOCK], [F.desc("_at")], count)
         tail = F.sort_array(F.collect_list(F.struct("rank", "_value")), asc=False)["_value"]
         tails = self._per_block(last_steps, tail.alias("_tail"))
@@ -81,10 +85,9 @@ class Timeline:
         ]
         return self._with_carry(tails, carry, {name: F.array(*previous)})
 
-    def _rows_at_cuts(self) -> DataFrame:
-        """The rows of the keys that end a block; no other key can continue in the next one."""
-        same_key = F.col(self.key).eqNullSafe(F.col("_cut_key"))
-        return self.blocks.join(F.broadcast(self.keys_at_cuts), same_key, "left_semi")
+    def _cut_rows(self) -> DataFrame:
+        """The rows of hot keys. If there are none Catalyst sees that, and drops the summaries from the plan."""
+        return self.blocks.where(F.col(BLOCK) != UNCUT)
 
     def _per_block(self, rows: DataFrame, *summaries: Column) -> DataFrame:
         return rows.groupBy(self.key, BLOCK).agg(*summaries)

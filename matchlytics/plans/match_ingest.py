@@ -1,25 +1,17 @@
 """Storing match documents: quarantine, the two appends, widening, and repair of half-stored matches."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchlytics.concurrency import run_together
 from matchlytics.ingest.drift import new_player_fields
-from matchlytics.ingest.matches import (
-    first_documents,
-    flatten_match_header,
-    judge_matches,
-    only_player_fields,
-    participant_rows,
-    player_fields_of,
-    unseen_documents,
-)
-from matchlytics.ingest.responses import accepted, rejected, sound
+from matchlytics.ingest.match_batch import MatchBatch
+from matchlytics.ingest.matches import judge_matches, only_player_fields, player_fields_of
+from matchlytics.ingest.responses import accepted, rejected, stage
 from matchlytics.operators.joins import broadcast_if_small
-from matchlytics.plans.staging import set_aside, stage
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE
 from matchlytics.schemas import record
 from matchlytics.scratch import Scratch
@@ -32,21 +24,6 @@ class InvalidDocumentsError(ValueError):
     """A strict run met invalid match documents. They are in the rejects table, and no match was stored."""
 
 
-@dataclass(frozen=True)
-class AddedMatches:
-    """The rows that one ingest appended. They can be read for as long as its scratch folder exists."""
-
-    headers: DataFrame
-    participants: DataFrame
-
-
-def quarantine_matches(store: Store, responses: DataFrame, *, strict: bool = False) -> None:
-    """Only validate the answered documents, and set the invalid ones aside."""
-    with Scratch(store.spark) as scratch:
-        invalid = rejected(judge_matches(accepted(responses), only_player_fields()))
-        _quarantine(store, scratch.save(invalid), strict)
-
-
 def ingest_matches(
     store: Store,
     responses: DataFrame,
@@ -55,33 +32,49 @@ def ingest_matches(
     strict: bool = False,
     widen: bool = False,
     between_writes: Callable[[], None] | None = None,
-) -> AddedMatches:
-    """Add the unseen valid matches to both match tables.
+) -> DataFrame:
+    """Add the unseen valid matches to both match tables, and return the added participant rows.
 
     A header marks its match as done, so participants are written first. A run that stops in between
     leaves the matches unseen, and the next one adds their headers without doubling a participant row.
     ``between_writes`` is called at that point, which lets a drill stop a run there.
 
     Every column that the participant table has is filled. ``widen`` also adds one for each unknown field.
+    The returned rows can be read for as long as ``scratch`` exists.
     """
     create_if_missing(store.headers)
     create_if_missing(store.participants)
-    headers, participants = store.headers.read(), store.participants.read_wide()
+    participants = store.participants.read_wide()
     fields = player_fields_of(participants.schema)
     if widen:
-        fields = record(fields, new_player_fields(responses, headers, participants))
-    staged = stage(judge_matches(responses, fields), scratch)
-    _, documents = run_together(
+        fields = record(fields, new_player_fields(responses, store.headers.read(), participants))
+    batch = take_in(store, responses, scratch, fields, strict=strict)
+    added = batch.new_participants(participants)
+    store.participants.append(added, widen=widen)
+    if between_writes:
+        between_writes()
+    store.headers.append(batch.headers())
+    return added
+
+
+def take_in(
+    store: Store, responses: DataFrame, scratch: Scratch, player_fields: StructType, *, strict: bool = False
+) -> MatchBatch:
+    """Parse the responses once, set the unusable ones aside, and choose the documents of unseen matches."""
+    staged = stage(judge_matches(responses, player_fields), scratch)
+    _, batch = run_together(
         store.spark,
         lambda: _quarantine(store, staged, strict),
-        lambda: scratch.save(unseen_documents(staged, headers)),
+        lambda: MatchBatch.unseen(staged, store.headers.read(), scratch),
     )
-    added_participants = store.participants.insert_ignore(participant_rows(documents), widen=widen)
-    if between_writes:
-        between_writes()
-    added_headers = flatten_match_header(documents)
-    store.headers.write(added_headers)
-    return AddedMatches(added_headers, added_participants)
+    return batch
+
+
+def quarantine_matches(store: Store, responses: DataFrame, *, strict: bool = False) -> None:
+    """Only validate the answered documents, and set the invalid ones aside."""
+    with Scratch(store.spark) as scratch:
+        invalid = rejected(judge_matches(accepted(responses), only_player_fields()))
+        _quarantine(store, scratch.save(invalid), strict)
 
 
 def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch) -> DataFrame:
@@ -90,30 +83,30 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
     Returns one row per match that was short, with its rows before and after and the response used.
     """
 
-    def count_rows(participants: DataFrame, name: str) -> DataFrame:
-        return participants.groupBy("matchId").agg(F.count("*").alias(name))
+    def count_rows(participants: DataFrame) -> DataFrame:
+        return participants.groupBy("matchId").agg(F.count("*").alias("rows"))
 
     stored = store.participants.read_wide()
     short = scratch.save(
         store.headers.read()
         .where(F.col("queueId") == RANKED_QUEUE)
-        .join(count_rows(stored, "rows"), "matchId", "left")
+        .join(count_rows(stored), "matchId", "left")
         .select("matchId", F.zeroifnull("rows").alias("rows_before"))
         .where(F.col("rows_before") < MATCH_SIZE)
     )
     short_ids = broadcast_if_small(short.select("matchId"))
-    valid = sound(judge_matches(accepted(responses), player_fields_of(stored.schema)))
-    documents = scratch.save(first_documents(valid.join(short_ids, "matchId", "left_semi")))
-    store.participants.insert_ignore(participant_rows(documents))
+    judged = judge_matches(accepted(responses), player_fields_of(stored.schema))
+    batch = MatchBatch.of_all(stage(judged.join(short_ids, "matchId", "left_semi"), scratch), scratch)
+    store.participants.append(batch.new_participants(stored))
     repaired = store.participants.read().join(short_ids, "matchId", "left_semi")
     return (
-        short.join(count_rows(repaired, "rows"), "matchId", "left")
-        .join(documents, "matchId", "left")
+        short.join(count_rows(repaired), "matchId", "left")
+        .join(batch.chosen, "matchId", "left")
         .select("matchId", "rows_before", F.zeroifnull("rows").alias("rows_after"), "response_id")
     )
 
 
-def _quarantine(store: Store, staged: DataFrame, strict: bool) -> None:
-    set_aside(store, MATCH_FEED, staged)
-    if strict and (counts := sorted(rejected(accepted(staged)).groupBy("reason").count().collect())):
+def _quarantine(store: Store, judged: DataFrame, strict: bool) -> None:
+    store.rejects(MATCH_FEED).insert_ignore(rejected(judged))
+    if strict and (counts := sorted(rejected(accepted(judged)).groupBy("reason").count().collect())):
         raise InvalidDocumentsError(", ".join(f"{count} {reason}" for reason, count in counts))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from matchlytics.analytics.cohort import Cohort, current_ladder, player_lookup
 from matchlytics.concurrency import run_together
+from matchlytics.ingest.responses import rejected, stage
 from matchlytics.ingest.roster import judge_ladders, judge_profiles, ladder_rows, merge_profiles
-from matchlytics.plans.staging import set_aside, stage
 from matchlytics.rules import COHORT_SIZE
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import LADDER_FEED, PROFILE_FEED, Landing
@@ -35,7 +35,7 @@ def ingest_ladders(store: Store, responses: DataFrame) -> None:
         staged = stage(judge_ladders(responses), scratch)
         run_together(
             store.spark,
-            lambda: set_aside(store, LADDER_FEED, staged),
+            lambda: store.rejects(LADDER_FEED).insert_ignore(rejected(staged)),
             lambda: store.ladder.insert_ignore(scratch.save(ladder_rows(staged))),
         )
 
@@ -47,7 +47,7 @@ def upsert_profiles(store: Store, responses: DataFrame) -> None:
         staged = stage(judge_profiles(responses), scratch)
         run_together(
             store.spark,
-            lambda: set_aside(store, PROFILE_FEED, staged),
+            lambda: store.rejects(PROFILE_FEED).insert_ignore(rejected(staged)),
             lambda: store.profiles.write(merge_profiles(store.profiles.read_wide(), staged)),
         )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.analytics import champions, ranking, teams
-from matchlytics.analytics.events import event_leaders, event_totals
+from matchlytics.analytics.events import event_leaders
 from matchlytics.plans import publishing
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
@@ -43,9 +43,7 @@ def best_champions_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five players and the five champions that lead each special event in the cohort's games."""
-    games = Inputs(spark, data_dir).cohort_games
-    players, picks = (event_leaders(event_totals(games, target), target) for target in ("puuid", "championId"))
-    return players.unionByName(picks)
+    return event_leaders(Inputs(spark, data_dir).cohort_games)
 
 
 def champion_patch_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlytics.analytics import collection
 from matchlytics.ingest import responses
 from matchlytics.ingest.drift import field_census
-from matchlytics.ingest.match_lists import polls
 from matchlytics.ingest.matches import outline_documents
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
@@ -29,14 +28,13 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, how often polling five ids at a time may have missed matches."""
-    return collection.polling_gaps(polls(Inputs(spark, data_dir).landing.read(MATCH_LIST_FEED)))
+    return collection.polling_gaps(Inputs(spark, data_dir).landing.read(MATCH_LIST_FEED))
 
 
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the match responses as JSON lines, read them back, and outline each answered document."""
     as_json = Landing(spark, Scratch(spark).path, "json")
-    landed = Inputs(spark, data_dir).landing.read(MATCH_FEED)
-    as_json.write(MATCH_FEED, landed.repartition(max(2, spark.sparkContext.defaultParallelism)))
+    as_json.write(MATCH_FEED, Inputs(spark, data_dir).landing.read(MATCH_FEED))
     return outline_documents(as_json.read(MATCH_FEED))
 
 

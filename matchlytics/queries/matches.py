@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from matchlytics.analytics.collection import audit_matches
 from matchlytics.concurrency import run_together
 from matchlytics.ingest.drift import column_profile
-from matchlytics.ingest.matches import judge_matches, participant_rows, unseen_documents
-from matchlytics.ingest.responses import accepted
-from matchlytics.operators.joins import absent_from
+from matchlytics.ingest.match_batch import MatchBatch
+from matchlytics.ingest.matches import judge_matches, only_player_fields
+from matchlytics.ingest.responses import accepted, stage
 from matchlytics.plans import match_ingest, publishing, roster, running_totals
 from matchlytics.plans.matches import list_matches_to_fetch
 from matchlytics.plans.refresh import refresh
-from matchlytics.plans.staging import stage
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import MATCH_FEED, MATCH_LIST_FEED
@@ -70,7 +69,8 @@ def ingest_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = data.trial_store(HEADERS)
     with Scratch(spark) as scratch:
-        match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), scratch)
+        batch = match_ingest.take_in(store, data.landing.read(MATCH_FEED), scratch, only_player_fields())
+        store.headers.append(batch.headers())
     return store.headers.read()
 
 
@@ -78,7 +78,7 @@ def ingest_match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant rows that the unseen ranked matches add to the table."""
     data = Inputs(spark, data_dir)
     store = data.trial_store(HEADERS, PARTICIPANTS)
-    return match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), Scratch(spark)).participants
+    return match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), Scratch(spark))
 
 
 def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,6 @@ def incremental_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     running_totals.advance_totals(store, data.participants, batch_number=0)
     with Scratch(spark) as scratch:
         staged = stage(judge_matches(accepted(data.landing.read(MATCH_FEED))), scratch)
-        landed = scratch.save(participant_rows(unseen_documents(staged, data.headers)))
-        added = absent_from(landed, data.participants, store.participants.keys)
+        added = MatchBatch.unseen(staged, data.headers, scratch).new_participants(data.participants)
         running_totals.advance_totals(store, added, batch_number=1)
     return running_totals.read_totals(store)

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.analytics.games import with_recency
+from matchlytics.analytics.games import split_by_recency
 from matchlytics.functions.game import has_position
 from matchlytics.models import draft, positions, ratings, recommendations, strength, styles, takeovers
 from matchlytics.queries.inputs import Inputs
@@ -34,10 +34,9 @@ def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most likely position of every game that has none, and of the recent games for comparison."""
     data = Inputs(spark, data_dir)
-    games = with_recency(data.participants, data.headers)
-    model = positions.train(games.where(~F.col("recent")))
-    wanted = games.where(F.col("recent") | ~has_position().eqNullSafe(True))
-    return model.predict(wanted).select("matchId", "puuid", "teamPosition", "predicted")
+    earlier, recent = split_by_recency(data.participants, data.headers)
+    wanted = recent.unionByName(earlier.where(~has_position().eqNullSafe(True)))
+    return positions.train(earlier).predict(wanted).select("matchId", "puuid", "teamPosition", "predicted")
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,8 @@ def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five champions for each player to try, learned from what similar players play."""
     data = Inputs(spark, data_dir)
-    return recommendations.recommend(with_recency(data.participants, data.headers).where(~F.col("recent")))
+    earlier, _ = split_by_recency(data.participants, data.headers)
+    return recommendations.recommend(earlier)
 
 
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
+from matchlytics.operators.balance import spread
 from matchlytics.schemas import RESPONSE
 
 LADDER_FEED = "ladder_responses"
@@ -14,6 +15,7 @@ PROFILE_FEED = "profile_responses"
 MATCH_LIST_FEED = "match_list_responses"
 MATCH_FEED = "match_responses"
 FEEDS = (LADDER_FEED, PROFILE_FEED, MATCH_LIST_FEED, MATCH_FEED)
+LARGE_BODY_FEEDS = (LADDER_FEED, MATCH_FEED)
 
 # Reader and writer options per file format. Spark's default JSON time pattern stops at milliseconds.
 FORMAT_OPTIONS = {
@@ -46,7 +48,8 @@ class Landing:
         return self.root / f"{feed}.{self.file_format}"
 
     def read(self, feed: str) -> DataFrame:
-        return self.spark.read.load(self.folder(feed).path, self.file_format, RESPONSE, **self._read_options)
+        """Everything landed so far, ready to be parsed on all cores."""
+        return spread(self._scan(feed)) if feed in LARGE_BODY_FEEDS else self._scan(feed)
 
     def stream(self, feed: str, schema: StructType = RESPONSE) -> DataFrame:
         """The feed's files, in any subfolder, as they arrive."""
@@ -58,7 +61,7 @@ class Landing:
 
     def read_all(self) -> DataFrame:
         """All four feeds, told apart by ``feed``."""
-        return _labelled({feed: self.read(feed) for feed in FEEDS})
+        return _labelled({feed: self._scan(feed) for feed in FEEDS})
 
     def stream_all(self) -> DataFrame:
         return _labelled({feed: self.stream(feed) for feed in FEEDS})
@@ -67,6 +70,9 @@ class Landing:
         """Land more responses, one file per partition."""
         responses.write.save(self.folder(feed).path, self.file_format, "append", **self._write_options)
 
+    def _scan(self, feed: str) -> DataFrame:
+        return self.spark.read.load(self.folder(feed).path, self.file_format, RESPONSE, **self._read_options)
+
 
 def _labelled(feeds: dict[str, DataFrame]) -> DataFrame:
     parts = (responses.select(F.lit(feed).alias("feed"), "*") for feed, responses in feeds.items())

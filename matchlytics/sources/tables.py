@@ -39,20 +39,25 @@ class AppendTable:
         return self.folder.spark.read.option("mergeSchema", "true").parquet(self.folder.path)
 
     def write(self, rows: DataFrame) -> None:
-        """Append rows that already have the table's columns and are known to be new."""
+        """Add files with ``rows`` exactly as they are."""
         _writer(rows).mode("append").parquet(self.folder.path)
 
-    def insert_ignore(self, batch: DataFrame, *, widen: bool = False) -> DataFrame:
-        """Append, by column name, the rows of ``batch`` whose key is not stored yet, and return them.
+    def append(self, batch: DataFrame, *, widen: bool = False) -> None:
+        """Append new rows by column name. Missing columns become null, and unknown ones are refused.
+
+        ``widen`` adds the unknown columns to the table instead; the stored files are not rewritten for it.
+        """
+        undeclared = set(batch.columns) - set(self.schema.names)
+        schema = self.read_wide().schema if undeclared and self.exists() else self.schema
+        self.write(align_by_name(batch, schema, widen=widen))
+
+    def insert_ignore(self, batch: DataFrame, *, widen: bool = False) -> None:
+        """:meth:`append` the rows of ``batch`` whose key is not stored yet.
 
         ``batch`` holds each key once. Repeating the call adds nothing, and repeating it after a stop adds
-        exactly what is missing. ``widen`` accepts new columns; the stored files are not rewritten for it.
+        exactly what is missing.
         """
-        create_if_missing(self)
-        stored = self.read_wide() if set(batch.columns) - set(self.schema.names) else self.read()
-        added = absent_from(align_by_name(batch, stored.schema, widen=widen), stored, self.keys)
-        self.write(added)
-        return added
+        self.append(absent_from(batch, self.read(), self.keys) if self.folder.exists() else batch, widen=widen)
 
 
 @dataclass(frozen=True)

@@ -30,11 +30,9 @@ def test_insert_ignore_adds_only_new_keys_and_never_changes_a_row(spark, store):
         return spark.createDataFrame(rows, "queueId int, matchId string")
 
     store.headers.insert_ignore(batch((420, "a")))
-    added = store.headers.insert_ignore(batch((450, "a"), (450, "b")))
-    again = store.headers.insert_ignore(batch((450, "a"), (450, "b")))
-    assert rows_of(added, "matchId") == [("b",)]
-    assert again.isEmpty()
-    assert rows_of(store.headers.read(), "matchId", "queueId") == [("a", 420), ("b", 450)]
+    for _ in range(2):
+        store.headers.insert_ignore(batch((450, "a"), (450, "b")))
+        assert rows_of(store.headers.read(), "matchId", "queueId") == [("a", 420), ("b", 450)]
 
 
 def test_widening_is_refused_unless_asked_for_and_rewrites_no_file(spark, store):
