@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.functions.game import has_position
-from matchlytics.operators.joins import broadcast_if_small
-from matchlytics.scratch import materialize
+from matchlytics.operators.joins import Measured
 
 BENCHMARK_MEASURES = ("gameLength", "kda", "totalDamageDealtToChampions", "totalDamageTaken", "goldPerMinute")
 PERCENTILES = (10, 25, 50, 75, 90, 99)
@@ -55,7 +54,7 @@ def performance_grades(participants: DataFrame) -> DataFrame:
             for measure in GRADED_MEASURES.values()
         )
     )
-    graded = games.join(broadcast_if_small(materialize(ladders)), "championId")
+    graded = games.join(Measured.saved(ladders).join_side, "championId")
     graded = graded.withColumns({grade: F.lit(0) for grade in GRADED_MEASURES})
     for stride in (2**power for power in reversed(range(GRADE_HALVINGS))):
         graded = graded.withColumns(

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from matchlytics.functions.game import patch_of
 from matchlytics.functions.times import DAYS_PER_WEEK, MILLIS_PER_DAY
-from matchlytics.operators.joins import broadcast_if_small
+from matchlytics.operators.joins import Measured, broadcast_if_small
 from matchlytics.rules import MATCH_SIZE
-from matchlytics.scratch import materialize
 
 
 def with_start(rows: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
@@ -47,8 +46,7 @@ def split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     Nothing in the table's key stops a match id from gathering any number of rows. A regular match has
     at most ten, so it is safe to put it in one row or window; a crowded one never is.
     """
-    crowded = materialize(rows.groupBy("matchId").count().where(F.col("count") > MATCH_SIZE).select("matchId"))
-    if crowded.isEmpty():
+    crowded = Measured.saved(rows.groupBy("matchId").count().where(F.col("count") > MATCH_SIZE).select("matchId"))
+    if crowded.count == 0:
         return rows, None
-    crowded = broadcast_if_small(crowded)
-    return rows.join(crowded, "matchId", "left_anti"), rows.join(crowded, "matchId", "left_semi")
+    return rows.join(crowded.join_side, "matchId", "left_anti"), rows.join(crowded.join_side, "matchId", "left_semi")

@@ -1,13 +1,15 @@
 """What wins a match for a team: lane match-ups, champion cores and objectives."""
 
-from pyspark.sql import DataFrame, GroupedData
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlytics.analytics.games import split_by_size
 from matchlytics.functions.game import has_position
 from matchlytics.operators.itemsets import frequent_itemsets
+from matchlytics.operators.joins import Measured
 from matchlytics.rules import TEAM_SIZE
-from matchlytics.scratch import materialize
 
 OBJECTIVE_FLAGS = ("firstBloodKill", "firstTowerKill", "firstDragon", "riftHerald", "firstBaron", "firstInhibitor")
 
@@ -49,7 +51,7 @@ def lane_duels(participants: DataFrame) -> DataFrame:
 def lane_matchups(participants: DataFrame) -> DataFrame:
     """Each champion's record and gold against each opponent in the same position."""
 
-    def over_duels(own: str, other: str):
+    def over_duels(own: str, other: str) -> Column:
         return F.sum(F.col(f"own.{own}") * F.col(f"other.{other}"))
 
     games, wins = over_duels("rows", "rows"), over_duels("wins", "rows")
@@ -83,13 +85,13 @@ def objective_win_rates(participants: DataFrame) -> DataFrame:
 
 def frequent_cores(participants: DataFrame, teams_per_core: int = TEAMS_PER_CORE) -> DataFrame:
     """The sets of two to five champions that at least one team in ``teams_per_core`` fields, and their record."""
-    line_ups = materialize(
+    line_ups = Measured.saved(
         _by_team(participants)
         .agg(F.sort_array(F.collect_set("championId")).alias("champions"), F.count_if("win").alias("winners"))
         .select("champions", F.lit(1).alias("teams"), (F.col("winners") > 0).cast("int").alias("wins"))
     )
-    min_teams = -(-line_ups.count() // teams_per_core)
-    cores = frequent_itemsets(line_ups, "champions", "teams", min_teams, TEAM_SIZE, totals=["wins"])
+    min_teams = math.ceil(line_ups.count / teams_per_core)
+    cores = frequent_itemsets(line_ups.rows, "champions", "teams", min_teams, TEAM_SIZE, totals=["wins"])
     return cores.select(
         F.array_join(F.col("itemset").cast("array<string>"), ",").alias("champions"),
         F.array_size("itemset").alias("size"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from matchlytics.ingest.matches import first_documents, flatten_match_header, participant_rows
 from matchlytics.ingest.responses import RESPONSE_ORDER, sound
-from matchlytics.operators.joins import absent_from, broadcast_if_small
+from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.scratch import Scratch
 
 ROW_KEY = ["matchId", "puuid"]
@@ -48,13 +48,13 @@ class MatchBatch:
 
     def not_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of the batch's ``rows`` whose match and player are not in ``stored``."""
-        present = self.scratch.save(stored.select(*ROW_KEY).join(self.chosen, "matchId", "left_semi"))
-        return rows.join(broadcast_if_small(present), ROW_KEY, "left_anti")
+        present = stored.select(*ROW_KEY).join(self.chosen, "matchId", "left_semi")
+        return rows.join(Measured.saved(present, self.scratch).join_side, ROW_KEY, "left_anti")
 
     @classmethod
     def _choose(cls, staged: DataFrame, offers: DataFrame, scratch: Scratch) -> MatchBatch:
-        chosen = scratch.save(first_documents(offers).select("matchId", "delivery", "response_id"))
-        return cls(staged, broadcast_if_small(chosen), scratch)
+        chosen = first_documents(offers).select("matchId", "delivery", "response_id")
+        return cls(staged, Measured.saved(chosen, scratch).join_side, scratch)
 
 
 def _offers(staged: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from matchlytics.functions.nested import merge_structs
-from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, judge, sound
+from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, judge
 from matchlytics.operators.selection import first_per_key
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE, TEAM_SIZE
 from matchlytics.schemas import GAME_FIELDS, PLAYER_FIELDS, TEAM_COLUMNS, TEXT, WHOLE, match_body, record

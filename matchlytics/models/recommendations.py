@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.numbers import share_of_group
-from matchlytics.operators.joins import broadcast_if_small
+from matchlytics.operators.joins import Measured
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.scratch import materialize
 
@@ -54,7 +54,7 @@ def recommend(games: DataFrame, suggestions: int = SUGGESTIONS) -> DataFrame:
     only those are expanded into rows.
     """
     pools = materialize(champion_pools(games))
-    model = broadcast_if_small(materialize(affinities(pools)))
+    model = Measured.saved(affinities(pools)).join_side
     own = F.arrays_zip(
         F.array_append("champions", F.lit(None).cast("long")).alias("own"),
         F.array_append("shares", F.lit(POPULARITY_SHARE)).alias("share"),

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.operators.joins import broadcast_if_small
+from matchlytics.operators.joins import Measured
 from matchlytics.scratch import Scratch, materialize
 
 HOPS_BETWEEN_COMPACTIONS = 3
@@ -21,12 +21,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = edges.toDF("a", "b")
-        moves = []
-        while not moves or not edges.isEmpty():
-            moves.append(scratch.save(_least_neighbours(edges, salt=len(moves))))
-            edges = scratch.save(_contract(edges, moves[-1]))
-        return materialize(reduce(_follow, reversed(moves)))
+        edges, moves = edges.toDF("a", "b"), []
+        while True:
+            moves.append(Measured.saved(_least_neighbours(edges, salt=len(moves)), scratch))
+            contracted = Measured.saved(_contract(edges, moves[-1].join_side), scratch)
+            if contracted.count == 0:
+                break
+            edges = contracted.rows
+        return materialize(reduce(_follow, (move.rows for move in reversed(moves))))
 
 
 def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -34,24 +36,25 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``memberships`` has two columns, a group and a node; nodes that share a group are neighbours.
     The search goes from nodes to their groups and back, so the pairs of a group are never formed.
+    Every few hops the nodes behind the frontier are dropped, so that the long tail of a search is cheap.
     """
     with Scratch(memberships.sparkSession) as scratch:
         remaining = memberships.toDF("group", "node")
-        frontier = scratch.save(sources.toDF("node").distinct().withColumn("hops", F.lit(0)))
-        settled, recent = [], [frontier]
+        frontier = Measured.saved(sources.toDF("node").distinct().withColumn("hops", F.lit(0)), scratch)
+        settled, recent = [], [frontier.rows]
         for hops in count(1):
-            if frontier.isEmpty():
+            if frontier.count == 0:
                 break
             if hops % HOPS_BETWEEN_COMPACTIONS == 0:
                 behind = _union(recent[:-1])
                 remaining = scratch.save(remaining.join(behind, "node", "left_anti"))
-                settled, recent = [scratch.save(_union([*settled, behind]))], [frontier]
-            entered = remaining.join(broadcast_if_small(frontier), "node", "left_semi")
-            groups = broadcast_if_small(scratch.save(entered.select("group").distinct()))
-            met = remaining.join(groups, "group", "left_semi").select("node").distinct()
-            unseen = met.join(_union(recent), "node", "left_anti")
-            frontier = scratch.save(unseen.withColumn("hops", F.lit(hops)))
-            recent.append(frontier)
+                settled, recent = [scratch.save(_union([*settled, behind]))], [frontier.rows]
+            entered = remaining.join(frontier.join_side, "node", "left_semi")
+            groups = Measured.saved(entered.select("group").distinct(), scratch)
+            met = remaining.join(groups.join_side, "group", "left_semi").select("node", F.lit(hops).alias("hops"))
+            nearest = _union([met, *recent]).groupBy("node").agg(F.min("hops").alias("hops"))
+            frontier = Measured.saved(nearest.where(F.col("hops") == hops), scratch)
+            recent.append(frontier.rows)
         return materialize(_union([*settled, *recent]))
 
 

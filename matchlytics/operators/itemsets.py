@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.scratch import Scratch
+from matchlytics.operators.joins import Measured
 
 
 def frequent_itemsets(
@@ -20,7 +20,6 @@ def frequent_itemsets(
     Each size scans ``baskets`` once and shuffles only partial sums. Spark's FP-growth is not used
     because it can neither bound the size of a set nor carry further totals.
     """
-    scratch = Scratch(baskets.sparkSession)
     sums = [F.sum(name).alias(name) for name in (weight, *totals)]
     contained = baskets.withColumns({"itemset": F.slice(items, 1, 0), "_rest": F.col(items)})
     levels = []
@@ -31,9 +30,9 @@ def frequent_itemsets(
             weight,
             *totals,
         )
-        frequent = scratch.save(contained.groupBy("itemset").agg(*sums).where(F.col(weight) >= min_weight))
-        levels.append(frequent)
-        if frequent.isEmpty():
+        frequent = Measured.saved(contained.groupBy("itemset").agg(*sums).where(F.col(weight) >= min_weight))
+        levels.append(frequent.rows)
+        if frequent.count == 0:
             break
-        contained = contained.join(frequent.select("itemset"), "itemset", "left_semi")
+        contained = contained.join(frequent.join_side.select("itemset"), "itemset", "left_semi")
     return reduce(DataFrame.unionByName, levels)

@@ -1,12 +1,16 @@
 """Joins that broadcast a side only after measuring it, and shuffle otherwise."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from matchlytics.functions.nested import quoted
+from matchlytics.scratch import Scratch
 
 BROADCAST_LIMIT_SETTING = "spark.matchlytics.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -14,20 +18,42 @@ ROW_OVERHEAD_BYTES = 16
 WORD_BYTES = 8
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most bytes that this library will ask Spark to broadcast."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+@dataclass(frozen=True)
+class Measured:
+    """Rows that are cheap to read again, with their number and their size in memory."""
 
+    rows: DataFrame
+    count: int
+    size: int
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, which should be cheap to read again, against the broadcast limit."""
-    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_bytes_of, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] < broadcast_limit(rows)
+    @classmethod
+    def of(cls, rows: DataFrame) -> Measured:
+        return cls(rows, *rows.agg(*_measures(rows)).first())
+
+    @classmethod
+    def saved(cls, rows: DataFrame, scratch: Scratch | None = None) -> Measured:
+        """Write ``rows`` to scratch, and measure them on their way there instead of in a second pass."""
+        observation = Observation()
+        copy = (scratch or Scratch(rows.sparkSession)).save(rows.observe(observation, *_measures(rows)))
+        return cls(copy, **observation.get)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size < broadcast_limit(self.rows.sparkSession)
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows with a broadcast hint if they fit, and otherwise as they are, to be joined by a shuffle."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that this library will ask Spark to broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` with a broadcast hint if they fit, and otherwise as they are, to be joined by a shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return Measured.of(rows).join_side
 
 
 def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,11 +65,16 @@ def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> Da
     """
     keys = list(keys)
     wanted, known = batch.select(*keys), history.select(*keys)
-    if fits_broadcast(wanted):
+    if Measured.of(wanted).fits_broadcast:
         known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi").distinct())
     return batch.join(known, keys, "left_anti").selectExpr(*map(quoted, batch.columns))
 
 
+def _measures(rows: DataFrame) -> list[Column]:
+    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_bytes_of, rows.schema)])
+    return [F.expr("count(*) AS count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
+
+
 def _bytes_of(field: StructField) -> str:
     name, kind = quoted(field.name), field.dataType
     if isinstance(kind, (StringType, BinaryType)):

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from matchlytics import cli, schemas
 from matchlytics.plans import publishing, roster, running_totals

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.graph import connected_components, hop_distances
 from matchlytics.operators.itemsets import frequent_itemsets
-from matchlytics.operators.joins import BROADCAST_LIMIT_SETTING, absent_from, fits_broadcast
+from matchlytics.operators.joins import BROADCAST_LIMIT_SETTING, Measured, absent_from
 from matchlytics.operators.merge import UnknownColumnsError, align_by_name, upsert_columns
 from matchlytics.operators.selection import first_per_key, last_per_key, latest_n, top_k_per_group
 from matchlytics.operators.timeline import BLOCK, Timeline
@@ -47,8 +47,17 @@ def test_absent_from_gives_the_same_rows_with_and_without_a_broadcast(spark, set
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark, settings):
     settings({BROADCAST_LIMIT_SETTING: "1000"})
-    assert fits_broadcast(table(spark, [("short",), (None,)] * 10, key=TEXT))
-    assert not fits_broadcast(table(spark, [("long" * 250,)], key=TEXT))
+    assert Measured.of(table(spark, [("short",), (None,)] * 10, key=TEXT)).fits_broadcast
+    assert not Measured.of(table(spark, [("long" * 250,)], key=TEXT)).fits_broadcast
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "key > 'z'"])
+def test_measuring_while_saving_agrees_with_measuring_afterwards(spark, kept):
+    rows = table(spark, [("a",), ("bb",), ("bb",), (None,)], key=TEXT)
+    for result in (rows.where(kept), rows.join(Measured.saved(rows).rows.where(kept).distinct(), "key")):
+        saved = Measured.saved(result)
+        assert saved == Measured.of(saved.rows)
+        assert saved.count == result.count()
 
 
 def test_align_by_name_orders_casts_fills_and_refuses(spark):
