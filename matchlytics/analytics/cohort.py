@@ -37,7 +37,7 @@ class Cohort:
     def ids(self, name: str) -> DataFrame:
         """The players as one column ``name``, marked for broadcast if ``size`` proves them few enough."""
         ids = self.rows.select(F.col(self.key).alias(name))
-        return F.broadcast(ids) if self.size * BYTES_PER_ID < broadcast_limit(ids) else ids
+        return F.broadcast(ids) if self.size * BYTES_PER_ID < broadcast_limit(ids.sparkSession) else ids
 
     def restrict(self, table: DataFrame, column: str = "puuid") -> DataFrame:
         """The rows of ``table`` whose ``column`` names one of the players."""
