@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchlytics.functions.times import truncate_hour
 from matchlytics.ingest.match_lists import polls
 from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, route_of
+from matchlytics.operators.joins import Measured
 from matchlytics.operators.timeline import Timeline
 from matchlytics.rules import IDS_PER_POLL, MATCH_SIZE, RANKED_QUEUE, STATUS_OK
 
@@ -17,7 +18,7 @@ def pending_requests(responses: DataFrame) -> DataFrame:
     answered = accepted(responses).groupBy(*request).agg(F.max(received).alias("answered"))
     return (
         responses.where(~F.col("status").eqNullSafe(STATUS_OK))
-        .join(answered, request, "left")
+        .join(Measured.saved(answered).join_side, request, "left")
         .where(F.col("answered").isNull() | (received > F.col("answered")))
         .select(*request, *RESPONSE_ORDER, "status")
         .dropDuplicates(["feed", "response_id"])

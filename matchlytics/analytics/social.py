@@ -7,6 +7,7 @@ from matchlytics.analytics.cohort import Cohort
 from matchlytics.analytics.games import split_by_size
 from matchlytics.functions.game import human_players
 from matchlytics.operators.graph import connected_components, hop_distances
+from matchlytics.operators.joins import Measured
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.rules import MATCH_SIZE
 from matchlytics.scratch import materialize
@@ -28,7 +29,7 @@ def premade_groups(participants: DataFrame, min_games: int = MIN_GAMES_TOGETHER)
     groups = members.groupBy("component").agg(F.min("puuid").alias("group_id"), F.count("*").alias("group_size"))
     degrees = links.select(F.explode(F.array(*PAIR)).alias("puuid")).groupBy("puuid").count()
     return (
-        members.join(groups, "component")
+        members.join(Measured.saved(groups).join_side, "component")
         .join(degrees, "puuid")
         .select("puuid", "group_id", "group_size", F.col("count").alias("links"))
     )
@@ -37,8 +38,9 @@ def premade_groups(participants: DataFrame, min_games: int = MIN_GAMES_TOGETHER)
 def unprofiled_players(headers: DataFrame, profiles: DataFrame, cohort: Cohort) -> DataFrame:
     """The players met in matches who have no profile, and how many of those matches had a cohort player."""
     with_cohort = cohort.restrict(_appearances(headers)).select("matchId", F.lit(True).alias("met")).distinct()
+    marked = headers.join(Measured.saved(with_cohort).join_side, "matchId", "left")
     return (
-        _appearances(headers.join(with_cohort, "matchId", "left"), "met", "gameStartTimestamp")
+        _appearances(marked, "met", "gameStartTimestamp")
         .groupBy("puuid")
         .agg(
             F.count("*").alias("matches"),
@@ -95,7 +97,7 @@ def _mates_in_crowds_only(crowded: DataFrame, min_games: int) -> DataFrame:
     player. Leaving those out therefore loses no pair, and spares the largest teams from being paired off
     (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
     """
-    members = crowded.join(crowded.groupBy(*TEAM).count(), TEAM)
+    members = crowded.join(Measured.saved(crowded.groupBy(*TEAM).count()).join_side, TEAM)
     largest = top_k_per_group(members, ["puuid"], [F.desc("count"), *TEAM], min_games - 1)
     rest = crowded.join(largest, [*TEAM, "puuid"], "left_anti").select(*TEAM, "puuid")
     pairs = rest.toDF(*TEAM, "puuid_a").join(rest.toDF(*TEAM, "puuid_b"), TEAM)
@@ -104,7 +106,7 @@ def _mates_in_crowds_only(crowded: DataFrame, min_games: int) -> DataFrame:
 
 def _meetings_of(pairs: DataFrame, seats: DataFrame, lobby: list[str]) -> DataFrame:
     """The meetings of given pairs, found by going through the seats of whichever of the two has fewer."""
-    games = seats.groupBy("puuid").count()
+    games = Measured.saved(seats.groupBy("puuid").count()).join_side
     a_has_fewer = F.col("games_a") <= F.col("games_b")
     probes = (
         pairs.join(games.toDF("puuid_a", "games_a"), "puuid_a")

@@ -29,11 +29,12 @@ class MatchBatch:
     @classmethod
     def unseen(cls, staged: DataFrame, headers: DataFrame, scratch: Scratch) -> MatchBatch:
         """The matches that have no header yet, however old the stored ones are."""
-        return cls._choose(staged, absent_from(_offers(staged), headers, ["matchId"]), scratch)
+        chosen = absent_from(_first_deliveries(staged, scratch), headers, ["matchId"])
+        return cls(staged, Measured.saved(chosen, scratch).join_side, scratch)
 
     @classmethod
     def of_all(cls, staged: DataFrame, scratch: Scratch) -> MatchBatch:
-        return cls._choose(staged, _offers(staged), scratch)
+        return cls(staged, _first_deliveries(staged, scratch).join_side, scratch)
 
     @property
     def documents(self) -> DataFrame:
@@ -51,11 +52,7 @@ class MatchBatch:
         present = stored.select(*ROW_KEY).join(self.chosen, "matchId", "left_semi")
         return rows.join(Measured.saved(present, self.scratch).join_side, ROW_KEY, "left_anti")
 
-    @classmethod
-    def _choose(cls, staged: DataFrame, offers: DataFrame, scratch: Scratch) -> MatchBatch:
-        chosen = first_documents(offers).select("matchId", "delivery", "response_id")
-        return cls(staged, Measured.saved(chosen, scratch).join_side, scratch)
-
 
-def _offers(staged: DataFrame) -> DataFrame:
-    return sound(staged).select("matchId", *RESPONSE_ORDER, "delivery")
+def _first_deliveries(staged: DataFrame, scratch: Scratch) -> Measured:
+    first = first_documents(sound(staged).select("matchId", *RESPONSE_ORDER, "delivery"))
+    return Measured.saved(first.drop("fetched_at"), scratch)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, judge, sound
-from matchlytics.operators.joins import absent_from
+from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.rules import IDS_PER_POLL
 from matchlytics.schemas import MATCH_LIST_BODY
 from matchlytics.scratch import Scratch
@@ -24,5 +24,5 @@ def mentions(responses: DataFrame) -> DataFrame:
 
 def unseen_matches(mentioned: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
     """Each mentioned match that ``known`` lacks, once, with one of the players who led to it."""
-    candidates = scratch.save(mentioned.groupBy("matchId").agg(F.min("puuid").alias("puuid")))
-    return absent_from(candidates, known, ["matchId"])
+    candidates = mentioned.groupBy("matchId").agg(F.min("puuid").alias("puuid"))
+    return absent_from(Measured.saved(candidates, scratch), known, ["matchId"])

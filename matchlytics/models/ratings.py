@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.analytics.games import with_start
+from matchlytics.analytics.games import split_by_size, with_start
 from matchlytics.functions.times import day_of_millis, monday_of
-from matchlytics.rules import MATCH_SIZE, TEAM_SIZE
+from matchlytics.operators.joins import Measured
+from matchlytics.rules import TEAM_SIZE
 from matchlytics.schemas import REAL, TEXT, WHOLE, record
-from matchlytics.scratch import Scratch, materialize
+from matchlytics.scratch import Scratch
 from matchlytics.sources.tables import empty_table
 
 START_RATING = 1500.0
@@ -28,42 +29,45 @@ def player_ratings(participants: DataFrame, headers: DataFrame) -> DataFrame:
     """
     spark = participants.sparkSession
     with Scratch(spark) as scratch:
-        seats = scratch.save(rated_seats(participants, headers), partition_by=["week"])
-        weeks = sorted(row.week for row in seats.select("week").distinct().collect())
-        ratings = empty_table(spark, RATINGS)
+        matches = scratch.save(rated_matches(participants, headers).hint("rebalance", "week"), partition_by=["week"])
+        weeks = sorted(row.week for row in matches.select("week").distinct().collect())
+        ratings = Measured(empty_table(spark, RATINGS), count=0, size=0)
         for week in weeks:
-            save = materialize if week == weeks[-1] else scratch.save
-            ratings = save(rate_period(ratings, seats.where(F.col("week") == week)))
-        return ratings
+            period = rate_period(ratings, matches.where(F.col("week") == week))
+            ratings = Measured.saved(period, Scratch(spark) if week == weeks[-1] else scratch)
+        return ratings.rows
 
 
-def rated_seats(participants: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows of the dated matches with exactly five winners and five losers, with their UTC ``week``."""
-    won = F.col("win")
-    two_sides = (F.count("*") == MATCH_SIZE) & (F.count_if(won) == TEAM_SIZE) & (F.count_if(~won) == TEAM_SIZE)
-    complete = participants.groupBy("matchId").agg(two_sides.alias("rated")).where("rated")
+def rated_matches(participants: DataFrame, headers: DataFrame) -> DataFrame:
+    """The dated matches with exactly five ``winners`` and five ``losers``, with their UTC ``week``."""
+    regular, _ = split_by_size(participants)
+    sides = regular.groupBy("matchId").agg(
+        F.collect_list(F.when(F.col("win"), F.col("puuid"))).alias("winners"),
+        F.collect_list(F.when(~F.col("win"), F.col("puuid"))).alias("losers"),
+    )
+    full = sides.where((F.array_size("winners") == TEAM_SIZE) & (F.array_size("losers") == TEAM_SIZE))
     week = monday_of(day_of_millis("gameStartTimestamp"))
-    rated = with_start(complete, headers).select("matchId", week.alias("week"))
-    return participants.select("matchId", "puuid", "win").join(rated, "matchId")
+    return with_start(full, headers).select("matchId", "winners", "losers", week.alias("week"))
 
 
-def rate_period(ratings: DataFrame, seats: DataFrame) -> DataFrame:
+def rate_period(ratings: Measured, matches: DataFrame) -> DataFrame:
     """``ratings`` after one period, all of whose matches are judged by the ratings at its beginning."""
-    side = F.when(F.col("win"), 1).otherwise(-1)
+    seats = matches.select("matchId", F.posexplode(F.concat("winners", "losers")).alias("seat", "puuid"))
+    side = F.when(F.col("seat") < TEAM_SIZE, 1).otherwise(-1)
     rating = F.coalesce("rating", F.lit(START_RATING))
     winners_lead = F.sum(side * rating).over(Window.partitionBy("matchId")) / TEAM_SIZE
     # The winners' surprise is the losers' expected score, and the losers' is its negative.
     surprise = side / (1 + F.pow(F.lit(10.0), winners_lead / RATING_SCALE))
-    played = seats.join(ratings, "puuid", "left").select("puuid", surprise.alias("surprise"))
+    played = seats.join(ratings.join_side, "puuid", "left").select("puuid", surprise.alias("surprise"))
 
-    matches = F.count("surprise")
-    weight = FULL_WEIGHT_GAMES / F.greatest(matches, F.lit(FULL_WEIGHT_GAMES))
+    new_games = F.count("surprise")
+    weight = FULL_WEIGHT_GAMES / F.greatest(new_games, F.lit(FULL_WEIGHT_GAMES))
     gain = GAIN_PER_SURPRISE * weight * F.zeroifnull(F.sum("surprise"))
     return (
-        played.unionByName(ratings, allowMissingColumns=True)
+        played.unionByName(ratings.rows, allowMissingColumns=True)
         .groupBy("puuid")
         .agg(
-            (F.zeroifnull(F.max("games")) + matches).alias("games"),
+            (F.zeroifnull(F.max("games")) + new_games).alias("games"),
             (F.coalesce(F.max("rating"), F.lit(START_RATING)) + gain).alias("rating"),
         )
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from matchlytics.functions.nested import quoted
 from matchlytics.scratch import Scratch
@@ -16,6 +17,7 @@ BROADCAST_LIMIT_SETTING = "spark.matchlytics.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 16
 WORD_BYTES = 8
+OBSERVATION_WAIT_SECONDS = 1
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,19 @@ class Measured:
 
     @classmethod
     def saved(cls, rows: DataFrame, scratch: Scratch | None = None) -> Measured:
-        """Write ``rows`` to scratch, and measure them on their way there instead of in a second pass."""
+        """Write ``rows`` to scratch, and measure them on their way there instead of in a second pass.
+
+        Do this with an aggregate before joining it back on its own key. Adaptive execution can split a
+        hot key of a join between two scans, but not of one that reads an aggregation's output directly.
+        """
         observation = Observation()
         copy = (scratch or Scratch(rows.sparkSession)).save(rows.observe(observation, *_measures(rows)))
-        return cls(copy, **observation.get)
+        # The figures come by Spark's event queue, which drops events when overloaded, so the wait is bounded.
+        observed = {}
+        reader = Thread(target=lambda: observed.update(observation.get), daemon=True)
+        reader.start()
+        reader.join(OBSERVATION_WAIT_SECONDS)
+        return cls(copy, **observed) if observed else cls.of(copy)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -56,18 +67,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return Measured.of(rows).join_side
 
 
-def absent_from(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+def absent_from(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key does not occur in ``history``.
 
     A plain anti-join cannot broadcast its left side, so it would shuffle every key of the history for
-    each small batch. When the batch's keys fit a broadcast they filter the history where it lies, and
+    each small batch. When the batch fits a broadcast its keys filter the history where it lies, and
     only the hits, of which there are no more than the batch has keys, are sent back.
     """
     keys = list(keys)
-    wanted, known = batch.select(*keys), history.select(*keys)
-    if Measured.of(wanted).fits_broadcast:
-        known = F.broadcast(known.join(F.broadcast(wanted), keys, "left_semi").distinct())
-    return batch.join(known, keys, "left_anti").selectExpr(*map(quoted, batch.columns))
+    known = history.select(*keys)
+    if batch.fits_broadcast:
+        known = F.broadcast(known.join(batch.join_side, keys, "left_semi").distinct())
+    return batch.rows.join(known, keys, "left_anti").selectExpr(*map(quoted, batch.rows.columns))
 
 
 def _measures(rows: DataFrame) -> list[Column]:
@@ -75,8 +86,10 @@ def _measures(rows: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
 
 
-def _bytes_of(field: StructField) -> str:
-    name, kind = quoted(field.name), field.dataType
+def _bytes_of(field: StructField, parent: str = "") -> str:
+    name, kind = parent + quoted(field.name), field.dataType
+    if isinstance(kind, StructType):
+        return " + ".join([str(ROW_OVERHEAD_BYTES), *(_bytes_of(inner, f"{name}.") for inner in kind)])
     if isinstance(kind, (StringType, BinaryType)):
         return f"{WORD_BYTES} + coalesce(octet_length({name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):

@@ -11,7 +11,7 @@ from matchlytics.ingest.drift import new_player_fields
 from matchlytics.ingest.match_batch import MatchBatch
 from matchlytics.ingest.matches import judge_matches, only_player_fields, player_fields_of
 from matchlytics.ingest.responses import accepted, rejected, stage
-from matchlytics.operators.joins import broadcast_if_small
+from matchlytics.operators.joins import Measured
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE
 from matchlytics.schemas import record
 from matchlytics.scratch import Scratch
@@ -87,20 +87,20 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
         return participants.groupBy("matchId").agg(F.count("*").alias("rows"))
 
     stored = store.participants.read_wide()
-    short = scratch.save(
+    short = Measured.saved(
         store.headers.read()
         .where(F.col("queueId") == RANKED_QUEUE)
         .join(count_rows(stored), "matchId", "left")
         .select("matchId", F.zeroifnull("rows").alias("rows_before"))
-        .where(F.col("rows_before") < MATCH_SIZE)
+        .where(F.col("rows_before") < MATCH_SIZE),
+        scratch,
     )
-    short_ids = broadcast_if_small(short.select("matchId"))
     judged = judge_matches(accepted(responses), player_fields_of(stored.schema))
-    batch = MatchBatch.of_all(stage(judged.join(short_ids, "matchId", "left_semi"), scratch), scratch)
+    batch = MatchBatch.of_all(stage(judged.join(short.join_side, "matchId", "left_semi"), scratch), scratch)
     store.participants.append(batch.new_participants(stored))
-    repaired = store.participants.read().join(short_ids, "matchId", "left_semi")
+    repaired = count_rows(store.participants.read()).join(short.join_side, "matchId", "left_semi")
     return (
-        short.join(count_rows(repaired), "matchId", "left")
+        short.rows.join(repaired, "matchId", "left")
         .join(batch.chosen, "matchId", "left")
         .select("matchId", "rows_before", F.zeroifnull("rows").alias("rows_after"), "response_id")
     )

@@ -36,7 +36,7 @@ def ingest_ladders(store: Store, responses: DataFrame) -> None:
         run_together(
             store.spark,
             lambda: store.rejects(LADDER_FEED).insert_ignore(rejected(staged)),
-            lambda: store.ladder.insert_ignore(scratch.save(ladder_rows(staged))),
+            lambda: store.ladder.insert_ignore(ladder_rows(staged)),
         )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
-from matchlytics.operators.joins import absent_from
+from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.operators.merge import align_by_name
+from matchlytics.scratch import Scratch
 
 COMMIT_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v(\d{8})")
@@ -57,7 +58,11 @@ class AppendTable:
         ``batch`` holds each key once. Repeating the call adds nothing, and repeating it after a stop adds
         exactly what is missing.
         """
-        self.append(absent_from(batch, self.read(), self.keys) if self.folder.exists() else batch, widen=widen)
+        if not self.folder.exists():
+            self.append(batch, widen=widen)
+            return
+        with Scratch(self.folder.spark) as scratch:
+            self.append(absent_from(Measured.saved(batch, scratch), self.read(), self.keys), widen=widen)
 
 
 @dataclass(frozen=True)
@@ -78,7 +83,7 @@ class VersionedTable:
         """Where the present contents are. Parquet put at the table's own path is read as it is."""
         if version := self._current_version():
             return (self.folder / version).path
-        if any(name.endswith(".parquet") for name in self.folder.names()):
+        if _holds_data(self.folder):
             return self.folder.path
         raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
@@ -113,7 +118,7 @@ class VersionedTable:
 
 def create_if_missing(table: AppendTable | VersionedTable) -> None:
     """Start a table without rows, unless its folder already holds data."""
-    if not table.exists() and not any(name.endswith(".parquet") for name in table.folder.names()):
+    if not table.exists() and not _holds_data(table.folder):
         table.write(empty_table(table.folder.spark, table.schema))
 
 
@@ -126,5 +131,10 @@ def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
 
 
+def _holds_data(folder: Folder) -> bool:
+    """Whether anything lies directly at the path that is neither a version nor hidden from Spark."""
+    return any(not name.startswith(("_", ".")) and not VERSION_NAME.fullmatch(name) for name in folder.names())
+
+
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

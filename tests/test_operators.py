@@ -42,7 +42,7 @@ def test_absent_from_gives_the_same_rows_with_and_without_a_broadcast(spark, set
     settings({BROADCAST_LIMIT_SETTING: limit})
     batch = table(spark, [("x", "a", 1), ("y", "a", 2), ("z", "b", 1)], value=TEXT, key=TEXT, at=WHOLE)
     history = table(spark, [("a", 1), ("a", 1), ("c", 1)], key=TEXT, at=WHOLE)
-    assert rows_of(absent_from(batch, history, ["key", "at"])) == [("y", "a", 2), ("z", "b", 1)]
+    assert rows_of(absent_from(Measured.of(batch), history, ["key", "at"])) == [("y", "a", 2), ("z", "b", 1)]
 
 
 def test_the_broadcast_check_counts_bytes_and_not_rows(spark, settings):
