@@ -43,6 +43,16 @@ def rolling_rates(participants: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def rates_by_band(games: DataFrame, measure: str, width: int) -> DataFrame:
+    """Each champion's games, share of picks and win rate in each band of ``measure``, from ``band_start``."""
+    return (
+        games.dropna(subset=["championId", measure])
+        .groupBy((F.floor(F.col(measure) / width) * width).alias("band_start"), "championId")
+        .agg(F.count("*").alias("games"), win_rate().alias("win_rate"))
+        .withColumn("pick_share", share_of_group("games", Window.partitionBy("band_start")))
+    )
+
+
 def presence(participants: DataFrame) -> DataFrame:
     """In how many matches each champion was picked or banned, and in what share of all matches either."""
     per_match = participants.groupBy("matchId").agg(

@@ -1,14 +1,18 @@
 """The health of the collection: unanswered requests, throttling, missed matches and half-stored ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.functions.times import truncate_hour
+from matchlytics.functions.numbers import share_of_group
+from matchlytics.functions.times import day_of, truncate_hour
 from matchlytics.ingest.match_lists import polls
-from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, route_of
+from matchlytics.ingest.matches import flatten_match_header, judge_matches, only_player_fields
+from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, route_of, sound
 from matchlytics.operators.joins import Measured
+from matchlytics.operators.selection import last_per_key
 from matchlytics.operators.timeline import Timeline
 from matchlytics.rules import IDS_PER_POLL, MATCH_SIZE, RANKED_QUEUE, STATUS_OK
+from matchlytics.schemas import HEADERS
 
 
 def pending_requests(responses: DataFrame) -> DataFrame:
@@ -44,6 +48,17 @@ def hourly_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def daily_faults(judged: DataFrame) -> DataFrame:
+    """One feed's judged responses per UTC day and ``reason``, null for the sound ones, with the day's share."""
+    return (
+        judged.select("response_id", day_of("fetched_at").alias("day"), "reason")
+        .distinct()
+        .groupBy("day", "reason")
+        .agg(F.count("*").alias("responses"), F.min("response_id").alias("example_id"))
+        .withColumn("share", share_of_group("responses", Window.partitionBy("day")))
+    )
+
+
 def polling_gaps(match_lists: DataFrame, ids_per_poll: int = IDS_PER_POLL) -> DataFrame:
     """Per player, the polls that were full of new ids, so that more matches may have gone unseen."""
     polled = accepted(match_lists).select(F.col("request_key").alias("puuid"))
@@ -59,6 +74,23 @@ def polling_gaps(match_lists: DataFrame, ids_per_poll: int = IDS_PER_POLL) -> Da
     )
 
 
+def revised_headers(match_responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each field in which a stored match's newest valid document differs from its header, as text.
+
+    Stored rows never change, so this is the only place where a correction made at the source shows.
+    """
+    compared = [name for name in HEADERS.names if name != "matchId"]
+    documents = sound(judge_matches(accepted(match_responses), only_player_fields()))
+    newest = last_per_key(flatten_match_header(documents, *RESPONSE_ORDER), ["matchId"], RESPONSE_ORDER)
+    fields = ", ".join(f"'{name}', string(stored.{name}), string(landed.{name})" for name in compared)
+    return (
+        headers.alias("stored")
+        .join(Measured.saved(newest).join_side.alias("landed"), "matchId")
+        .selectExpr("matchId", "response_id", f"stack({len(compared)}, {fields}) AS (field, stored, landed)")
+        .where(~F.col("stored").eqNullSafe(F.col("landed")))
+    )
+
+
 def audit_matches(headers: DataFrame, participants: DataFrame) -> DataFrame:
     """The matches on which the two match tables disagree, each with its first ``problem``.
 

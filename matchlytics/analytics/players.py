@@ -71,18 +71,19 @@ def recent_form(participants: DataFrame, headers: DataFrame, games: int = FORM_G
 
 
 def points_at_match_time(
-    participants: DataFrame, headers: DataFrame, profiles: DataFrame, ladder: DataFrame
+    participants: DataFrame, headers: DataFrame, profiles: DataFrame, ladder: DataFrame, *columns: str
 ) -> DataFrame:
     """Each participant row with the player's newest ladder snapshot at or before the match's start.
 
     This as-of join puts games and snapshots on one timeline and carries the last snapshot forward, so a
-    player's games are never multiplied by their snapshots.
+    player's games are never multiplied by their snapshots. ``columns`` are further ones to keep.
     """
+    kept = ["matchId", "puuid", *columns, "summonerId"]
     summoners = broadcast_if_small(profiles.select("puuid", "summonerId"))
     games = materialize(
-        with_start(participants.select("matchId", "puuid"), headers, "left")
+        with_start(participants.select("matchId", "puuid", *columns), headers, "left")
         .join(summoners, "puuid", "left")
-        .select("matchId", "puuid", "summonerId", F.timestamp_millis("gameStartTimestamp").alias("at"))
+        .select(*kept, F.timestamp_millis("gameStartTimestamp").alias("at"))
     )
     placeable = F.col("summonerId").isNotNull() & F.col("at").isNotNull()
     snapshot = F.struct(F.col("regDate").alias("snapshot_at"), "leaguePoints")
@@ -90,7 +91,7 @@ def points_at_match_time(
     # A snapshot has no match id, so it sorts before a game that starts at the same instant.
     events = games.where(placeable).unionByName(snapshots, allowMissingColumns=True)
     timeline = Timeline.of(events, "summonerId", ["at", "matchId", "puuid"]).with_latest("held", F.col("snapshot"))
-    placed = timeline.rows.where(F.col("matchId").isNotNull()).select("matchId", "puuid", "summonerId", "held.*")
+    placed = timeline.rows.where(F.col("matchId").isNotNull()).select(*kept, "held.*")
     return placed.unionByName(games.where(~placeable).drop("at"), allowMissingColumns=True)
 
 

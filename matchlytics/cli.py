@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.plans import publishing
 from matchlytics.plans.match_ingest import repair_partial_matches
+from matchlytics.plans.migration import import_database
 from matchlytics.plans.refresh import JOBS, export, refresh
 from matchlytics.queries import named_queries
 from matchlytics.rules import COHORT_SIZE, POSITIONS
 from matchlytics.scratch import Scratch
 from matchlytics.session import build_session
 from matchlytics.sources.landing import FORMAT_OPTIONS, MATCH_FEED, Landing
+from matchlytics.sources.relational import Database
 from matchlytics.sources.store import TABLES, Store
 from matchlytics.streaming import ingest, live
 
-STREAMS = {
+COHORT_STREAMS = {
     "ladders": ingest.start_ladder_ingest,
     "profiles": ingest.start_profile_ingest,
     "matches": ingest.start_match_ingest,
+}
+STREAMS = {
+    **COHORT_STREAMS,
     "discovery": ingest.start_match_discovery,
     "champion-tallies": live.start_champion_tallies,
     "rate-limits": live.start_rate_limit_windows,
@@ -56,12 +61,17 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming query, resuming from its checkpoint in the store."""
     landing = Landing(spark, options.landing, options.format, options.files_per_batch)
-    STREAMS[options.name](landing, Store(spark, options.store), options.interval).awaitTermination()
+    cohort = {"cohort_size": options.cohort_size} if options.name in COHORT_STREAMS else {}
+    STREAMS[options.name](landing, Store(spark, options.store), options.interval, **cohort).awaitTermination()
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a store with copies of existing tables."""
-    Store(spark, options.store).import_tables(Store(spark, options.source), options.tables)
+    """Start a store with copies of existing tables, from Parquet or from a database."""
+    store = Store(spark, options.store)
+    if options.source.startswith("jdbc:"):
+        import_database(Database(spark, options.source), store, options.tables)
+    else:
+        store.import_tables(Store(spark, options.source), options.tables)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,13 +151,13 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--strict", action="store_true", help="fail if any match document is invalid")
     refreshing.add_argument("--widen", action="store_true", help="add a column for each new participant field")
 
-    streaming = command(_stream, landing, store)
+    streaming = command(_stream, landing, store, cohort)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--interval", help='keep running, e.g. "1 hour"; by default stop when caught up')
     streaming.add_argument("--files-per-batch", type=_positive, help="most files to take in one batch")
 
     importing = command(_import, store)
-    importing.add_argument("--source", required=True, help="folder with the tables as <name>.parquet")
+    importing.add_argument("--source", required=True, help="folder of <name>.parquet tables, or a JDBC URL")
     importing.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
 
     querying = command(_query, output)

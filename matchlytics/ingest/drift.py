@@ -13,9 +13,9 @@ from matchlytics.ingest.responses import accepted, stage
 from matchlytics.schemas import FLAG, REAL, TEXT, WHOLE, record
 from matchlytics.scratch import Scratch
 
-# An object read with no field list: its values as text, which is fast, or with their JSON types.
-TEXT_OBJECT = MapType(TEXT, TEXT)
-TYPED_OBJECT = MapType(TEXT, VariantType())
+# A match document read with no field list: each participant is a map of values that keep their JSON type.
+OPEN_OBJECT = MapType(TEXT, VariantType())
+OPEN_MATCH_BODY = record(info=record(participants=ArrayType(OPEN_OBJECT)))
 
 # More new fields than this in one batch means that data is being used as keys, not that the API grew.
 MAX_NEW_FIELDS = 10_000
@@ -23,34 +23,20 @@ LARGEST_EXACT_DOUBLE = 2**53
 
 
 def field_census(responses: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
-    """How often, and from when to when, each participant and challenge field arrived, valid match or not.
-
-    Each delivery is cut down to its field names before repeats are removed, so no body is shuffled. Most
-    objects have the same names, so equal lists are counted before they are taken apart.
-    """
-
-    def shape(level: str, fields: Column) -> Column:
-        nulls = F.map_keys(F.map_filter(fields, lambda _, value: value.isNull()))
-        return F.struct(F.lit(level).alias("level"), F.map_keys(fields).alias("fields"), nulls.alias("nulls"))
-
-    def both_levels(player: Column) -> Column:
-        challenges = F.from_json(player["challenges"], TEXT_OBJECT)
-        return F.array(shape("participant", player), shape("challenges", challenges))
-
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    """How often, and from when to when, each participant and challenge field arrived, valid match or not."""
+    player = F.col("player")
+    levels = F.create_map(F.lit("participant"), player, F.lit("challenges"), _challenges(player))
     return (
-        _with_open_document(accepted(responses), "body", TEXT_OBJECT)
-        .select("response_id", "fetched_at", F.flatten(F.transform("players", both_levels)).alias("shapes"))
-        .distinct()
-        .selectExpr("fetched_at AS first_seen", "fetched_at AS last_seen", "inline(shapes)")
-        .groupBy("level", "fields", "nulls")
-        .agg(F.count("*").alias("objects"), *seen)
-        .withColumn("field", F.explode("fields"))
+        _with_open_players(accepted(responses).distinct(), "body")
+        .select("fetched_at", F.explode("players").alias("player"))
+        .select("fetched_at", F.explode(levels).alias("level", "fields"))
+        .select("fetched_at", "level", F.explode("fields").alias("field", "value"))
         .groupBy("level", "field")
         .agg(
-            F.sum("objects").alias("occurrences"),
-            F.sum(F.col("objects") * F.array_contains("nulls", F.col("field")).cast("int")).alias("null_values"),
-            *seen,
+            F.count("*").alias("occurrences"),
+            F.count_if(F.is_variant_null("value")).alias("null_values"),
+            F.min("fetched_at").alias("first_seen"),
+            F.max("fetched_at").alias("last_seen"),
         )
         .withColumn("is_stored", F.col("field").isin(*stored_columns))
     )
@@ -60,13 +46,13 @@ def new_player_fields(responses: DataFrame, headers: DataFrame, participants: Da
     """The fields that the rows about to be ingested carry and ``participants`` lacks, each with a type."""
     with Scratch(headers.sparkSession) as scratch:
         judged = judge_matches(accepted(responses), only_player_fields()).withColumn("text", F.col("body"))
-        unseen = MatchBatch.unseen(stage(judged, scratch), headers, scratch)
-        documents = _with_open_document(unseen.documents, "text", VariantType())
-        unknown = _unknown_fields(F.get("players", "slot"), participants.columns)
-        seats = explode_participants(documents).select("matchId", "puuid", unknown.alias("kinds"))
+        batch = MatchBatch.unseen(stage(judged, scratch), headers, scratch)
+        seats = explode_participants(_with_open_players(batch.documents, "text"))
+        kinds = _unknown_fields(F.get("players", "slot"), participants.columns)
         found = (
-            unseen.not_stored(seats, participants)
-            .select(F.explode("kinds").alias("field", "kind"))
+            batch.not_stored(seats.select("matchId", "puuid", kinds.alias("kinds")), participants)
+            .select(F.explode_outer("kinds").alias("field", "kind"))
+            .where(F.col("field").isNotNull())
             .groupBy("field")
             .agg(F.collect_set("kind"))
             .take(MAX_NEW_FIELDS + 1)
@@ -89,21 +75,20 @@ def column_profile(table: DataFrame, earlier_columns: Sequence[str]) -> DataFram
     return measures.select(F.explode(by_name).alias("column_name", "measure")).select("column_name", "measure.*")
 
 
-def _with_open_document(rows: DataFrame, text: str, player: DataType) -> DataFrame:
-    """Replace the JSON column ``text`` with ``players``, its participants read as ``player``."""
-    document = parse_document(F.col(text), record(info=record(participants=ArrayType(player))))
-    parsed = rows.select("*", document.alias("open"))
+def _with_open_players(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the JSON column ``text`` with ``players``, its participants with all their fields."""
+    parsed = rows.select("*", parse_document(F.col(text), OPEN_MATCH_BODY).alias("open"))
     return parsed.withColumn("players", F.col("open.info.participants")).drop(text, "open")
 
 
-def _unknown_fields(player: Column, known: Sequence[str]) -> Column:
-    """A map from each of a player's fields that is not ``known`` to the kind of value it would store."""
+def _challenges(player: Column) -> Column:
+    return player["challenges"].try_cast(OPEN_OBJECT)
 
-    def fields(path: str, *ignored: str) -> Column:
-        values = F.try_variant_get(player, path, TYPED_OBJECT.simpleString())
-        return F.map_filter(values, lambda name, _: ~name.isin(*ignored, *known))
 
-    own, challenges = fields("$", "challenges"), fields("$.challenges")
+def _unknown_fields(player: Column, known: Sequence[str]) -> Column:
+    """A map from each of a player's fields that is not ``known`` to the kind of value it would store."""
+    own = F.map_filter(player, lambda name, _: ~name.isin("challenges", *known))
+    challenges = F.map_filter(_challenges(player), lambda name, _: ~name.isin(*known))
     return F.map_zip_with(challenges, own, lambda _, first, second: F.coalesce(_kind(first), _kind(second)))
 
 

@@ -10,10 +10,14 @@ from matchlytics.schemas import MATCH_LIST_BODY
 from matchlytics.scratch import Scratch
 
 
+def judge_match_lists(responses: DataFrame) -> DataFrame:
+    return judge(responses, MATCH_LIST_BODY)
+
+
 def polls(responses: DataFrame, start: int = 0, count: int = IDS_PER_POLL) -> DataFrame:
     """One row per readable delivery, with the distinct ``ids`` among ``count`` elements from ``start``."""
     ids = F.array_distinct(F.array_compact(F.slice("doc", start + 1, count)))
-    lists = sound(judge(accepted(responses), MATCH_LIST_BODY))
+    lists = sound(judge_match_lists(accepted(responses)))
     return lists.select(F.col("request_key").alias("puuid"), *RESPONSE_ORDER, ids.alias("ids"))
 
 

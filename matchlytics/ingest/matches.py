@@ -89,12 +89,13 @@ def first_documents(documents: DataFrame) -> DataFrame:
     return first_per_key(documents, ["matchId"], RESPONSE_ORDER)
 
 
-def flatten_match_header(documents: DataFrame) -> DataFrame:
+def flatten_match_header(documents: DataFrame, *kept: str) -> DataFrame:
     """One header row per document, of any queue. A field of ``info`` wins over one of ``metadata``."""
     return documents.select(
         "matchId",
         F.array_join("doc.metadata.participants", ",").alias("participants"),
         *merge_structs(GAME_FIELDS.names, "doc.info", "doc.metadata"),
+        *kept,
     )
 
 

@@ -11,7 +11,7 @@ from matchlytics.analytics.games import split_by_size, started_recently, with_st
 from matchlytics.rules import TEAM_IDS, TEAM_SIZE
 
 # The ridge penalty in total, not per match, so that it fades as matches accumulate. It amounts to
-# expecting a champion to shift the log-odds by about 0.2.
+# expecting a champion to shift the log-odds by about 0.2 either way.
 PENALTY = 25.0
 MOST_CERTAIN = 0.999
 
@@ -42,9 +42,8 @@ def train(matches: DataFrame) -> PipelineModel:
     )
     even = matches.sparkSession.range(0, 2, 1, 1).select(F.array(F.lit("first")), F.col("id").cast("double"))
     examples = matches.select(F.inline(views)).union(even)
-    regression = LogisticRegression(
-        regParam=PENALTY / examples.count(), fitIntercept=False, standardization=False, tol=1e-5
-    )
+    penalty = PENALTY / (2 * matches.count() + 2)
+    regression = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, tol=1e-5)
     return Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="features"), regression]).fit(examples)
 
 

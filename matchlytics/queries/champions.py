@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.analytics import champions, ranking, teams
 from matchlytics.analytics.events import event_leaders
+from matchlytics.analytics.players import points_at_match_time
 from matchlytics.plans import publishing
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
 
+POINTS_PER_BAND = 250
+SECONDS_PER_BAND = 300
+
 
 def best_champions(spark: SparkSession, data_dir: str, position_code: int | None = None) -> DataFrame:
     """Publish the cohort's five best champions of each position; return one position's if its code is given."""
@@ -58,6 +62,18 @@ def champion_rolling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return champions.rolling_rates(data.participants, data.headers)
 
 
+def champion_rates_by_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each champion is picked and does at each skill level, by its player's ladder points at the time."""
+    data = Inputs(spark, data_dir)
+    games = points_at_match_time(data.participants, data.headers, data.profiles, data.ladder, "championId", "win")
+    return champions.rates_by_band(games, "leaguePoints", POINTS_PER_BAND)
+
+
+def champion_rates_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which champions win short games and which long ones, in bands of five minutes."""
+    return champions.rates_by_band(Inputs(spark, data_dir).participants, "gameLength", SECONDS_PER_BAND)
+
+
 def champion_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """In what share of all matches each champion is picked or banned."""
     return champions.presence(Inputs(spark, data_dir).participants)

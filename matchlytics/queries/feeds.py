@@ -5,12 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlytics.analytics import collection
 from matchlytics.ingest import responses
 from matchlytics.ingest.drift import field_census
-from matchlytics.ingest.matches import outline_documents
+from matchlytics.ingest.match_lists import judge_match_lists
+from matchlytics.ingest.matches import judge_matches, outline_documents
+from matchlytics.ingest.roster import judge_ladders, judge_profiles
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
-from matchlytics.sources.landing import MATCH_FEED, MATCH_LIST_FEED, Landing
+from matchlytics.sources.landing import LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED, Landing, by_feed
 
 ROUTED_RESPONSES = "routed_responses"
+JUDGES = {
+    LADDER_FEED: judge_ladders,
+    PROFILE_FEED: judge_profiles,
+    MATCH_LIST_FEED: judge_match_lists,
+    MATCH_FEED: judge_matches,
+}
 
 
 def route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +34,12 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return collection.pending_requests(Inputs(spark, data_dir).landing.read_all())
 
 
+def feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, how many responses were sound and how many had each fault, with an example of each."""
+    landing = Inputs(spark, data_dir).landing
+    return by_feed({feed: collection.daily_faults(judge(landing.read(feed))) for feed, judge in JUDGES.items()})
+
+
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per player, how often polling five ids at a time may have missed matches."""
     return collection.polling_gaps(Inputs(spark, data_dir).landing.read(MATCH_LIST_FEED))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlytics.analytics.collection import audit_matches
+from matchlytics.analytics.collection import audit_matches, revised_headers
 from matchlytics.concurrency import run_together
 from matchlytics.ingest.drift import column_profile
 from matchlytics.ingest.match_batch import MatchBatch
@@ -89,11 +89,12 @@ def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     data = Inputs(spark, data_dir)
     store_dir = data.trial_store(HEADERS, PARTICIPANTS).root.path
+    responses = data.landing.read(MATCH_FEED)
     with suppress(_DrillStop), Scratch(spark) as scratch:
-        match_ingest.ingest_matches(Store(spark, store_dir), data.landing.read(MATCH_FEED), scratch, between_writes=stop)
+        match_ingest.ingest_matches(Store(spark, store_dir), responses, scratch, between_writes=stop)
     store = Store(spark, store_dir)
     with Scratch(spark) as scratch:
-        match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), scratch)
+        match_ingest.ingest_matches(store, responses, scratch)
     headers = store.headers.read().select("matchId", F.lit(True).alias("is_header"))
     participants = store.participants.read().select("matchId", F.lit(False).alias("is_header"))
     return (
@@ -119,6 +120,12 @@ def audit_match_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_matches(data.headers, data.participants)
 
 
+def revised_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of stored matches that a later fetch gives differently, which the ingest never applies."""
+    data = Inputs(spark, data_dir)
+    return revised_headers(data.landing.read(MATCH_FEED), data.headers)
+
+
 def repair_partial_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete the ranked matches that were stored with too few rows, and report on each."""
     data = Inputs(spark, data_dir)

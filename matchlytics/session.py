@@ -4,7 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Each applies only where the cluster or the caller has not chosen a value.
+# No result depends on any of these settings. These two can only be chosen as a session starts.
+STARTUP_SETTINGS = {
+    # Recording a Python call site for every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream generates more classes than the default cache holds for the next batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Each of these applies only where the cluster or the caller has not chosen a value.
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -15,13 +23,7 @@ PREFERRED_SETTINGS = {
 
 def build_session(app_name: str = "matchlytics", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``settings`` or ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        # Recording a Python call site for every column makes plans several times slower to build.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
-    spark = builder.getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     apply_defaults(spark, PREFERRED_SETTINGS)
     return spark
 

@@ -61,10 +61,10 @@ class Landing:
 
     def read_all(self) -> DataFrame:
         """All four feeds, told apart by ``feed``."""
-        return _labelled({feed: self._scan(feed) for feed in FEEDS})
+        return by_feed({feed: self._scan(feed) for feed in FEEDS})
 
     def stream_all(self) -> DataFrame:
-        return _labelled({feed: self.stream(feed) for feed in FEEDS})
+        return by_feed({feed: self.stream(feed) for feed in FEEDS})
 
     def write(self, feed: str, responses: DataFrame) -> None:
         """Land more responses, one file per partition."""
@@ -74,6 +74,7 @@ class Landing:
         return self.spark.read.load(self.folder(feed).path, self.file_format, RESPONSE, **self._read_options)
 
 
-def _labelled(feeds: dict[str, DataFrame]) -> DataFrame:
+def by_feed(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Stack frames of the same shape, each under its feed's name in a first column ``feed``."""
     parts = (responses.select(F.lit(feed).alias("feed"), "*") for feed, responses in feeds.items())
     return reduce(DataFrame.unionByName, parts)

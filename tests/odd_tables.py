@@ -124,6 +124,7 @@ class OddTables:
                 "win": maybe((2 * slot < size) == first_team_wins),
                 "perks": self.pick(*PERKS),
                 "bansChampionId": maybe(self.pick(-1, 0, 1, 1, 2, 3, 5, 8, 9, 77)),
+                "gameLength": self.pick(180.0, 299.875, 300.0, 1800.5, None),
                 "playedChampSelectPosition": self.pick(0, 1, None),
                 **{name: maybe(self.chance(0.1)) for name in ("firstBloodKill", "firstDragon", "firstBaron")},
                 **{

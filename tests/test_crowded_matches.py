@@ -8,11 +8,12 @@ CROWD = [f"fan{number:05d}" for number in range(40_000)]
 
 
 def test_duos_count_crowded_matches_too(spark):
-    rows = match_rows("huge", ["a", "b", "c", "d", "e", "f", *CROWD]) + match_rows("again", ["c", "d", *CROWD, "e", "f"])
+    rows = match_rows("huge", ["a", "b", "c", "d", "e", "f", *CROWD])
+    rows += match_rows("again", ["c", "d", *CROWD, "e", "f"])
     rows += match_rows("large", ["c", "d", "a", *(f"guest{n}" for n in range(20)), "b"])
     rows += match_rows("m1", ["a", "b", "e", "f"], first_team_wins=False) + match_rows("m2", ["a", "b", "e", "x"])
-    participants = frame(spark, schemas.PARTICIPANTS, rows)
-    assert rows_of(social.frequent_duos(participants)) == [("a", "b", 3, 2, 1), ("c", "d", 3, 3, 0), ("e", "f", 3, 2, 0)]
+    duos = social.frequent_duos(frame(spark, schemas.PARTICIPANTS, rows))
+    assert rows_of(duos) == [("a", "b", 3, 2, 1), ("c", "d", 3, 3, 0), ("e", "f", 3, 2, 0)]
 
 
 def test_lane_matchups_count_every_duel_of_a_crowded_match(spark):

@@ -38,7 +38,8 @@ def test_active_players(spark, data_dir):
 
 def test_sketches_of_separate_batches_merge_to_the_same_estimates(spark, odd_dir):
     headers = Store(spark, odd_dir).headers.read()
-    early, late = (activity.daily_player_sketches(headers.where(part)) for part in ("matchId < 'm2'", "matchId >= 'm2'"))
+    early = activity.daily_player_sketches(headers.where("matchId < 'm2'"))
+    late = activity.daily_player_sketches(headers.where("matchId >= 'm2'"))
     together = activity.active_players(activity.daily_player_sketches(headers))
     assert rows_of(activity.active_players(early.union(late))) == rows_of(together)
 

@@ -23,7 +23,8 @@ def test_times_are_utc_whatever_the_session_zone(spark):
     # The second of these falls in the hour that the test session's zone skips for daylight saving.
     moments = [datetime(2024, 3, 3, 23, 59, 59, 999_999, UTC), datetime(2024, 3, 10, 2, 30, tzinfo=UTC), None]
     assert apply(spark, TIME, moments, times.day_of("x")) == [date(2024, 3, 3), date(2024, 3, 10), None]
-    assert apply(spark, TIME, moments, times.monday_of(times.day_of("x"))) == [date(2024, 2, 26), date(2024, 3, 4), None]
+    mondays = apply(spark, TIME, moments, times.monday_of(times.day_of("x")))
+    assert mondays == [date(2024, 2, 26), date(2024, 3, 4), None]
     hours = apply(spark, TIME, moments, times.timestamp_text(times.truncate_hour("x")))
     assert hours == ["2024-03-03 23:00:00", "2024-03-10 02:00:00", None]
 

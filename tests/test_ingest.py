@@ -18,6 +18,10 @@ def ingest(store, *rows, **options):
         match_ingest.ingest_matches(store, responses(store.spark, *rows), scratch, **options)
 
 
+def rejects(store, feed):
+    return rows_of(store.rejects(feed).read(), "response_id", "reason")
+
+
 def flatten(spark, document):
     return matches.participant_rows(sound(matches.judge_matches(responses(spark, response(1, "m", document)))))
 
@@ -56,7 +60,8 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
         (changed(lambda info: info["teams"].append({})), None),
     ]
     landed = responses(spark, *(response(n, "m", body) for n, (body, _) in enumerate(cases)))
-    assert rows_of(matches.judge_matches(landed), "response_id", "reason") == [(n, why) for n, (_, why) in enumerate(cases)]
+    reasons = rows_of(matches.judge_matches(landed), "response_id", "reason")
+    assert reasons == [(n, why) for n, (_, why) in enumerate(cases)]
 
 
 def test_teams_and_bans_go_by_slot_whatever_the_team_id_says(spark):
@@ -97,7 +102,7 @@ def test_the_first_valid_document_is_stored_and_other_queues_give_only_a_header(
         ("m", "first valid", "p0,p1,p2,p3,p4,p5,p6,p7,p8,p9"),
     ]
     assert rows_of(store.participants.read(), "matchId") == [("m",)] * 10
-    assert rows_of(store.rejects(MATCH_FEED).read(), "response_id", "reason") == [(1, "incomplete_teams"), (5, "throttled")]
+    assert rejects(store, MATCH_FEED) == [(1, "incomplete_teams"), (5, "throttled")]
 
 
 def test_a_strict_run_keeps_the_raw_rejects_and_stores_no_match(spark, store):
@@ -125,7 +130,9 @@ def test_widened_columns_get_a_fitting_type_and_later_runs_keep_filling_them(sto
     ingest(store, with_fields("bb", {"pings": 2.5, "ignored": 1}, {"muted": False}))
     table = store.participants.read_wide().where("puuid = 'p0'")
     added = {name: kind for name, kind in table.dtypes if name not in schemas.PARTICIPANTS.names}
-    assert added == dict(challenges="double", muted="boolean", pings="double", score="double", seed="bigint", title="string")
+    assert added == dict(
+        challenges="double", muted="boolean", pings="double", score="double", seed="bigint", title="string"
+    )
     assert rows_of(table, "matchId", *sorted(added)) == [
         ("a", 2.0, True, 3.0, 1.0, 2**62 + 1, "12"),
         ("bb", None, False, 2.5, None, None, None),
@@ -141,11 +148,12 @@ def test_only_the_first_five_ids_count_and_stored_matches_are_skipped(spark):
 
 def test_ladder_entries_without_an_id_are_set_aside_and_the_rest_is_kept(spark, store):
     entries = [{"summonerId": "a", "leaguePoints": 1}, {"leaguePoints": 2}, {"summonerId": "a", "leaguePoints": 3}]
-    landed = responses(spark, response(1, "north", {"entries": entries}), response(2, "north", "{"), response(3, "x", "", 503))
+    unusable = response(2, "north", "{"), response(3, "south", "", 503)
+    landed = responses(spark, response(1, "north", {"entries": entries}), *unusable)
     for batch in (landed, responses(spark), landed):
         roster.ingest_ladders(store, batch)
         assert rows_of(store.ladder.read(), "summonerId", "leaguePoints", "regDate") == [("a", 1, at())]
-        assert rows_of(store.rejects(LADDER_FEED).read(), "reason") == [("entry_without_id",), ("failed",), ("unreadable",)]
+        assert rejects(store, LADDER_FEED) == [(1, "entry_without_id"), (2, "unreadable"), (3, "failed")]
 
 
 def test_a_profile_overwrites_with_null_but_keeps_the_key_that_found_it(spark, store):
@@ -153,4 +161,4 @@ def test_a_profile_overwrites_with_null_but_keeps_the_key_that_found_it(spark, s
     later = response(2, "second key", {"puuid": "p", "summonerLevel": 9}, fetched_at=at(days=1))
     roster.upsert_profiles(store, responses(spark, later, response(3, "other", {"name": "no id"})))
     assert rows_of(store.profiles.read()) == [("p", "first key", None, None, 9, None, at(days=1))]
-    assert rows_of(store.rejects(PROFILE_FEED).read(), "response_id", "reason") == [(3, "no_puuid")]
+    assert rejects(store, PROFILE_FEED) == [(3, "no_puuid")]

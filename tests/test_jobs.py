@@ -21,11 +21,12 @@ def land(folder, players=PLAYERS, match_ids=tuple(f"m{n}" for n in range(35)), d
     """A day's responses: a ladder of ``players``, their profiles, and matches in which all ten played."""
     when = {"fetched_at": at(days=day)}
     entries = [{"summonerId": f"s-{player}", "leaguePoints": 100} for player in players]
+    profiles = {f"s-{player}": {"puuid": player, "name": player.upper()} for player in players}
     lists = [match_ids[start : start + 5] for start in range(0, len(match_ids), 5)]
     return write_tables(
         folder,
         ladder_responses=[response(day, "north", {"entries": entries}, **when)],
-        profile_responses=[response(n, f"s-{p}", {"puuid": p, "name": p.upper()}, **when) for n, p in enumerate(players)],
+        profile_responses=[response(n, *answer, **when) for n, answer in enumerate(profiles.items())],
         match_list_responses=[response(n, players[0], ids, **when) for n, ids in enumerate([*lists, ["unanswered"]])],
         match_responses=[response(n, m, match_document(m), **when) for n, m in enumerate([*match_ids, "unrequested"])],
     )

@@ -70,8 +70,11 @@ def test_align_by_name_orders_casts_fills_and_refuses(spark):
     assert rows_of(widened) == [("a", 7, None, True)]
 
 
+CHANGES = st.lists(st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", None])), max_size=8)
+
+
 @hypothesis.settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@hypothesis.given(st.lists(st.tuples(st.sampled_from("abc"), st.sampled_from(["x", "y", None])), max_size=8), st.randoms())
+@hypothesis.given(CHANGES, st.randoms())
 def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, changes, draw):
     batch = [(key, f"origin{at}", name, at) for at, (key, name) in enumerate(changes)]
     expected = {"a": (None, "stored"), "untouched": ("kept", "kept")}
@@ -87,7 +90,8 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, changes, dr
 
 @pytest.mark.parametrize(("size", "partitions"), [(600, 12), (40, 32)])
 def test_a_timeline_splits_a_hot_key_and_equals_a_plain_scan(spark, settings, size, partitions):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.shuffle.partitions": str(partitions)})
     draw = random.Random(size)
     keys = ["hot"] * 6 + [None] * 3 + ["a", "m", "z"]
     rows = [(draw.choice(keys), 0, step, draw.choice([None] * 9 + [step])) for step in range(size)]
@@ -104,7 +108,8 @@ def test_a_timeline_splits_a_hot_key_and_equals_a_plain_scan(spark, settings, si
     largest_block = timeline.blocks.groupBy("key", BLOCK).count().agg(F.max("count")).first()[0]
     assert largest_block <= 2 * size / partitions + 1
     value = F.col("value")
-    scanned = timeline.with_sums_before(n=F.lit(1), total=value).with_latest("latest", value).with_previous("last3", value, 3)
+    scanned = timeline.with_sums_before(n=F.lit(1), total=value).with_latest("latest", value)
+    scanned = scanned.with_previous("last3", value, 3)
     assert rows_of(scanned.rows, "step", "n", "total", "latest", "last3") == expected
 
 
@@ -137,7 +142,8 @@ def test_hop_distances_equal_a_breadth_first_search(spark):
 
 def test_frequent_itemsets_equal_brute_force_without_expanding_a_large_basket(spark):
     draw = random.Random(4)
-    baskets = [(sorted(draw.sample(range(9), draw.randrange(7))), draw.randint(1, 2), draw.randint(0, 1)) for _ in range(80)]
+    contents = [sorted(draw.sample(range(9), draw.randrange(7))) for _ in range(80)]
+    baskets = [(items, draw.randint(1, 2), draw.randint(0, 1)) for items in contents]
     baskets.append((list(range(3000)), 1, 1))
     weights, wins = Counter(), Counter()
     for size in range(1, 5):

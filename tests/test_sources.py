@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matchlytics import schemas
+from matchlytics import cli, schemas
 from matchlytics.concurrency import run_together
 from matchlytics.operators.merge import UnknownColumnsError
 from matchlytics.queries.exports import publish_json_results
@@ -50,8 +50,9 @@ def test_widening_is_refused_unless_asked_for_and_rewrites_no_file(spark, store)
 def test_a_failed_replacement_leaves_the_earlier_result_readable(spark, store):
     result = store.result("numbers")
     result.write(spark.range(3))
+    failing = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop"))
     with pytest.raises(PySparkException):
-        result.write(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id")))
+        result.write(spark.range(9).withColumn("id", failing))
     assert rows_of(result.read()) == [(0,), (1,), (2,)]
     assert store.superseded_paths() == []
 
@@ -122,10 +123,24 @@ def test_a_catalog_table_takes_batches_by_column_name(spark, tmp_path):
     assert rows_of(ranked) == [("a", None), ("c", "")]
 
 
-def test_a_database_takes_batches_by_name_and_is_read_in_parallel(spark, tmp_path):
-    # Derby ships with Spark and runs inside the test's own process, so there is no server and no port.
+@pytest.fixture
+def database(spark, tmp_path):
+    """Derby ships with Spark and runs inside the test's own process, so there is no server and no port."""
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(spark, "jdbc:derby:memory:matches;create=true", connections=3)
+    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
+
+
+def test_a_store_can_start_from_a_database(spark, store, database):
+    snapshots = [("a", 7, at(days=day, microseconds=1), "gold") for day in range(4)]
+    columns = "summonerId string, leaguePoints int, regDate timestamp, tier string"
+    spark.createDataFrame(snapshots, columns).coalesce(1).write.jdbc(database.url, "summoners")
+    for _ in range(2):
+        cli.main(["import", "--source", database.url, "--store", store.root.path, "--tables", "summoners"])
+    assert store.ladder.read_wide().schema[:-1].simpleString() == schemas.LADDER.simpleString()
+    assert rows_of(store.ladder.read_wide(), "summonerId", "leaguePoints", "regDate", "tier") == snapshots
+
+
+def test_a_database_takes_batches_by_name_and_is_read_in_parallel(spark, database):
     rows = [(f"m{n}", 2**62 + n if n else None, [None, "", " padded "][n % 3]) for n in range(30)]
     batch = spark.createDataFrame(rows, "matchId string, gameId bigint, gameName string")
     batch.limit(0).write.jdbc(database.url, "headers")

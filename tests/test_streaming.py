@@ -16,6 +16,10 @@ from tests.builders import at, frame, match_document, millis, response, response
 from tests.compare import assert_same_rows, assert_same_table, run_sql, tuples
 
 
+def snapshot(day, points):
+    return response(day, "north", {"entries": [{"summonerId": "a", "leaguePoints": points}]}, fetched_at=at(days=day))
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return Landing(spark, str(tmp_path / "landing"))
@@ -47,7 +51,8 @@ def test_match_ingest_stores_each_match_once_however_old(spark, store, deliver):
     store.profiles.write(frame(spark, schemas.PROFILES, [{"puuid": "p0"}]))
     deliver(ingest.start_match_ingest, MATCH_FEED, response(1, "a", match_document("a")), response(2, "x", "{"))
     revised = response(3, "a", match_document("a", [f"other{n}" for n in range(10)]), fetched_at=at(days=-900))
-    deliver(ingest.start_match_ingest, MATCH_FEED, revised, response(4, "b", match_document("b"), fetched_at=at(days=-900)))
+    very_late = response(4, "b", match_document("b"), fetched_at=at(days=-900))
+    deliver(ingest.start_match_ingest, MATCH_FEED, revised, very_late)
     assert rows_of(store.headers.read(), "matchId") == [("a",), ("b",)]
     assert rows_of(store.participants.read(), "matchId", "puuid") == [(m, f"p{n}") for m in "ab" for n in range(10)]
     assert store.rejects(MATCH_FEED).read().count() == 1
@@ -72,7 +77,8 @@ def test_champion_tallies_count_a_match_once(store, deliver):
     first = response(1, "a", match_document("a"))
     deliver(live.start_champion_tallies, MATCH_FEED, first, first)
     casual = response(4, "c", match_document("c", queue=450))
-    deliver(live.start_champion_tallies, MATCH_FEED, response(2, "a", match_document("a")), response(3, "b", match_document("b")), casual)
+    fetched_again, second = response(2, "a", match_document("a")), response(3, "b", match_document("b"))
+    deliver(live.start_champion_tallies, MATCH_FEED, fetched_again, second, casual)
     tallies = store.result(live.CHAMPION_TALLIES).read()
     assert rows_of(tallies.where("teamPosition = 'JUNGLE'")) == [("JUNGLE", 2, 2, 2, 0.25), ("JUNGLE", 7, 2, 0, 1.5)]
 
@@ -82,7 +88,8 @@ def test_rate_limit_windows_take_late_rows_and_ignore_repeats(landing, store, de
         landing.folder(feed).create()
     throttled = response(1, "k", None, 429, at(hours=1))
     deliver(live.start_rate_limit_windows, LADDER_FEED, throttled, response(2, "k", None, 200, at(days=900)))
-    deliver(live.start_rate_limit_windows, LADDER_FEED, throttled, response(3, "k", None, None, at(hours=2, microseconds=-1)))
+    unanswered = response(3, "k", None, None, at(hours=2, microseconds=-1))
+    deliver(live.start_rate_limit_windows, LADDER_FEED, throttled, unanswered)
     assert rows_of(store.result(live.RATE_LIMIT_WINDOWS).read()) == [
         (LADDER_FEED, at(hours=1), 0, 1, 1, 0.5),
         (LADDER_FEED, at(days=900), 1, 0, 0, 0.0),
@@ -90,9 +97,6 @@ def test_rate_limit_windows_take_late_rows_and_ignore_repeats(landing, store, de
 
 
 def test_a_late_snapshot_moves_the_peak_but_not_the_latest_points(store, deliver):
-    def snapshot(day, points):
-        return response(day, "north", {"entries": [{"summonerId": "a", "leaguePoints": points}]}, fetched_at=at(days=day))
-
     deliver(live.start_ladder_peaks, LADDER_FEED, snapshot(5, 90), snapshot(9, 40))
     deliver(live.start_ladder_peaks, LADDER_FEED, snapshot(2, 90), snapshot(1, 10))
     assert rows_of(live.read_ladder_peaks(store)) == [("a", at(days=1), at(days=9), 40, 90, at(days=2))]
@@ -114,8 +118,7 @@ def test_a_late_match_joins_two_sessions(store, deliver):
 def test_the_command_line_streams_json_lines_and_leaves_the_session_as_it_was(spark, store, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), "json")
     for day in (1, 2):
-        snapshot = response(day, "north", {"entries": [{"summonerId": "a", "leaguePoints": day}]}, fetched_at=at(days=day))
-        landing.write(LADDER_FEED, responses(spark, snapshot))
+        landing.write(LADDER_FEED, responses(spark, snapshot(day, points=day)))
     locations = ["--landing", landing.root.path, "--store", store.root.path]
     cli.main(["stream", "ladders", *locations, "--format", "json", "--files-per-batch", "1"])
     assert rows_of(store.result(roster.RANKING_TABLE).read()) == [("a", None, 2, "2024-03-06 00:00:00")]
@@ -159,9 +162,9 @@ def test_the_streamed_roster_equals_the_batch_ingest(spark, data_dir):
 
 
 def test_discovery_names_every_unseen_match_once_with_a_player_who_listed_it(spark, data_dir):
-    mentions = f"FROM (SELECT unnest(ids) AS matchId, puuid FROM ({sql_for('_polls')})) ANTI JOIN match_result USING (matchId)"
+    mentions = f"FROM (SELECT unnest(ids) AS matchId, puuid FROM ({sql_for('_polls')}))"
     listed_by = defaultdict(set)
-    for match_id, puuid in tuples(run_sql(data_dir, mentions)):
+    for match_id, puuid in tuples(run_sql(data_dir, f"{mentions} ANTI JOIN match_result USING (matchId)")):
         listed_by[match_id].add(puuid)
     queue = rows_of(streams.discover_match_ids_stream(spark, data_dir))
     assert [match_id for match_id, _ in queue] == sorted(listed_by)
