@@ -12,6 +12,7 @@ from matchlytics.functions.times import DAYS_PER_WEEK, day_of_millis
 from matchlytics.operators.selection import first_per_key
 from matchlytics.rules import NO_BAN
 from matchlytics.schemas import WHOLE, record
+from matchlytics.scratch import materialize
 
 PERKS = record(styles=ArrayType(record(selections=ArrayType(record(perk=WHOLE)))))
 
@@ -47,7 +48,7 @@ def rates_by_band(games: DataFrame, measure: str, width: int) -> DataFrame:
     """Each champion's games, share of picks and win rate in each band of ``measure``, from ``band_start``."""
     return (
         games.dropna(subset=["championId", measure])
-        .groupBy((F.floor(F.col(measure) / width) * width).alias("band_start"), "championId")
+        .groupBy(F.try_multiply(F.floor(F.col(measure) / width), F.lit(width)).alias("band_start"), "championId")
         .agg(F.count("*").alias("games"), win_rate().alias("win_rate"))
         .withColumn("pick_share", share_of_group("games", Window.partitionBy("band_start")))
     )
@@ -61,7 +62,7 @@ def presence(participants: DataFrame) -> DataFrame:
     # Every match also counts once under a null champion, which yields the number of matches in the same pass.
     involved = F.array_append(F.array_union("picks", "bans"), F.lit(None).cast("long"))
     champion = F.col("championId")
-    counts = (
+    counts = materialize(
         per_match.select("picks", "bans", F.explode(involved).alias("championId"))
         .groupBy("championId")
         .agg(
@@ -69,11 +70,10 @@ def presence(participants: DataFrame) -> DataFrame:
             F.count_if(F.array_contains("bans", champion)).alias("banned"),
             F.count("*").alias("matches"),
         )
-        .withColumn("presence", F.col("matches") / F.max("matches").over(Window.partitionBy()))
-        .where(champion != NO_BAN)
     )
-    named = counts.join(usual_names(participants), "championId", "left")
-    return named.select("championId", "championName", "picked", "banned", "presence")
+    share = F.col("matches") / counts.where(champion.isNull()).select("matches").scalar()
+    named = counts.where(champion != NO_BAN).join(usual_names(participants), "championId", "left")
+    return named.select("championId", "championName", "picked", "banned", share.alias("presence"))
 
 
 def usual_names(participants: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def tenure(ladder: DataFrame) -> DataFrame:
             F.max("day").alias("last_day"),
             F.count("*").alias("days"),
             F.max("peak_points").alias("peak_points"),
-            F.bool_or("is_last").alias("ongoing"),
+            F.bool_or(F.col("next_day").isNull()).alias("ongoing"),
         )
         .drop("days_missed")
     )
@@ -58,20 +58,25 @@ def tenure(ladder: DataFrame) -> DataFrame:
 
 def churn(ladder: DataFrame) -> DataFrame:
     """Per snapshot day, the players who stayed on, entered, returned to and left the ladders."""
-    last_listed = F.lag("day_number").over(Window.partitionBy("summonerId").orderBy("day"))
-    away = F.col("days_since_listed")
-    daily = (
+    history = Window.partitionBy("summonerId").orderBy("day")
+    days_away = F.col("day_number") - F.lag("day_number").over(history)
+    arrival = F.when(days_away == 1, "stayed").when(days_away.isNull(), "entered").otherwise("returned")
+    departure = F.when(~F.lead("day").over(history).eqNullSafe(F.col("next_day")), "departed")
+    moves = F.array(
+        F.struct("day", arrival.alias("move")), F.struct(F.col("next_day").alias("day"), departure.alias("move"))
+    )
+    move = F.col("move")
+    return (
         _listings(ladder)
-        .withColumn("days_since_listed", F.col("day_number") - last_listed)
+        .select(moves.alias("moves"))
+        .select(F.inline("moves"))
+        .where(move.isNotNull())
         .groupBy("day")
         .agg(
-            F.count("*").alias("players"),
-            F.count_if(away == 1).alias("stayed"),
-            F.count_if(away.isNull()).alias("entered"),
-            F.count_if(away > 1).alias("returned"),
+            F.count_if(move != "departed").alias("players"),
+            *(F.count_if(move == name).alias(name) for name in ("stayed", "entered", "returned", "departed")),
         )
     )
-    return daily.withColumn("departed", F.lag("players", default=0).over(Window.orderBy("day")) - F.col("stayed"))
 
 
 def name_history(ladder: DataFrame) -> DataFrame:
@@ -100,13 +105,12 @@ def name_history(ladder: DataFrame) -> DataFrame:
 
 
 def _listings(ladder: DataFrame) -> DataFrame:
-    """One row per player and day, with the day's number among the days that have any snapshot."""
+    """One row per player and day, with the day's number among the snapshot days, and the next of those."""
     dated = ladder.withColumn("day", day_of("regDate"))
-    in_order = Window.orderBy("day")
     calendar = (
-        dated.select("day")
-        .distinct()
-        .withColumns({"day_number": F.row_number().over(in_order), "is_last": F.lead("day").over(in_order).isNull()})
+        dated.agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .select("days", F.posexplode("days").alias("day_number", "day"))
+        .select("day", "day_number", F.get("days", F.col("day_number") + 1).alias("next_day"))
     )
     listed = dated.groupBy("summonerId", "day").agg(F.max("leaguePoints").alias("peak_points"))
     # The calendar gains at most 366 rows a year, whatever the number of players.

@@ -7,7 +7,7 @@ the patch, within which everything is computed separately.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.game import has_position
@@ -42,7 +42,7 @@ def champion_rows(games: DataFrame) -> DataFrame:
 
 
 def tally(games: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Counts and sums per position, champion and ban, from which all the rates follow."""
+    """Counts and sums per position, champion and ban. The rates read them more than once, so save them."""
     return games.groupBy(*scope, "teamPosition", "championId", "championName", "bansChampionId").agg(
         F.count("*").alias("rows"),
         F.sum("kda").alias("kda_sum"),
@@ -61,7 +61,8 @@ def ban_rates(tallies: DataFrame, scope: Sequence[str] = (), rows_per_chance: in
     per_ban = tallies.groupBy(*scope, "bansChampionId").agg(
         F.sum("rows").alias("rows"), F.sum(_identified_rows()).alias("bans")
     )
-    chances = F.sum("rows").over(Window.partitionBy(*scope)) / rows_per_chance
+    all_rows = F.sum("rows").over(Window.partitionBy(*scope)) if scope else tallies.agg(F.sum("rows")).scalar()
+    chances = all_rows / rows_per_chance
     rates = per_ban.select(*scope, "bansChampionId", (F.col("bans") / chances).alias("ban_rate"))
     return rates.where(F.col("bansChampionId").isNotNull())
 
@@ -145,9 +146,9 @@ def best_champions_within(games: DataFrame, scope: Sequence[str], places: int =
     return top_k_per_group(scores, position, _best_first(), places).select(*position, "rank", *SUMMARY_COLUMNS)
 
 
-def _identified_rows():
+def _identified_rows() -> Column:
     return F.when(F.col("championId").isNotNull(), F.col("rows")).otherwise(0)
 
 
-def _best_first():
+def _best_first() -> list[Column]:
     return [F.desc_nulls_last("result"), F.asc("championId")]

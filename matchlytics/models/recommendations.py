@@ -1,6 +1,6 @@
 """Suggesting champions to a player from what players of the same champions also play."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlytics.functions.numbers import share_of_group
@@ -32,7 +32,7 @@ def affinities(pools: DataFrame) -> DataFrame:
     """
     main, champion = F.get("champions", 0), F.col("championId")
 
-    def link(source, target):
+    def link(source: Column, target: Column) -> Column:
         return F.struct(source.alias("source"), target.alias("championId"))
 
     links = F.array(link(main, champion), link(champion, main), link(F.lit(None).cast("long"), champion))

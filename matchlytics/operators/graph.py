@@ -1,15 +1,15 @@
 """Graph searches as repeated joins. Both run until they are complete, with no limit on steps."""
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.operators.joins import Measured
 from matchlytics.scratch import Scratch, materialize
 
-HOPS_BETWEEN_COMPACTIONS = 3
+FIRST_COMPACTION = 3
+MOST_HOPS_BETWEEN_COMPACTIONS = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,30 +36,39 @@ def hop_distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``memberships`` has two columns, a group and a node; nodes that share a group are neighbours.
     The search goes from nodes to their groups and back, so the pairs of a group are never formed.
-    Every few hops the nodes behind the frontier are dropped, so that the long tail of a search is cheap.
+    Now and then the nodes behind the frontier are dropped, so that the long tail of a search is cheap.
     """
     with Scratch(memberships.sparkSession) as scratch:
-        remaining = memberships.toDF("group", "node")
+        remaining = Measured.saved(memberships.toDF("group", "node"), scratch)
         frontier = Measured.saved(sources.toDF("node").distinct().withColumn("hops", F.lit(0)), scratch)
-        settled, recent = [], [frontier.rows]
-        for hops in count(1):
-            if frontier.count == 0:
-                break
-            if hops % HOPS_BETWEEN_COMPACTIONS == 0:
-                behind = _union(recent[:-1])
-                remaining = scratch.save(remaining.join(behind, "node", "left_anti"))
-                settled, recent = [scratch.save(_union([*settled, behind]))], [frontier.rows]
-            entered = remaining.join(frontier.join_side, "node", "left_semi")
-            groups = Measured.saved(entered.select("group").distinct(), scratch)
-            met = remaining.join(groups.join_side, "group", "left_semi").select("node", F.lit(hops).alias("hops"))
-            nearest = _union([met, *recent]).groupBy("node").agg(F.min("hops").alias("hops"))
+        settled, levels, hops, next_compaction = [], [frontier.rows], 1, FIRST_COMPACTION
+        while frontier.count > 0:
+            if hops == next_compaction:
+                behind = scratch.save(_union(levels[:-1]))
+                remaining = Measured.saved(remaining.rows.join(behind, "node", "left_anti"), scratch)
+                settled, levels = [*settled, behind], [frontier.rows]
+                next_compaction += min(hops, MOST_HOPS_BETWEEN_COMPACTIONS)
+            met = _neighbours(remaining, frontier, scratch).withColumn("hops", F.lit(hops))
+            # A neighbour of the frontier that has been reached before lies in one of the last two levels.
+            nearest = _union([met, *levels[-2:]]).groupBy("node").agg(F.min("hops").alias("hops"))
             frontier = Measured.saved(nearest.where(F.col("hops") == hops), scratch)
-            recent.append(frontier.rows)
-        return materialize(_union([*settled, *recent]))
+            levels.append(frontier.rows)
+            hops += 1
+        return materialize(_union([*settled, *levels]))
+
+
+def _neighbours(memberships: Measured, nodes: Measured, scratch: Scratch) -> DataFrame:
+    """The members of every group that holds one of ``nodes``, with repeats."""
+    entered = memberships.rows.join(nodes.join_side, "node", "left_semi").select("group")
+    if memberships.fits_broadcast:
+        groups = F.broadcast(entered)
+    else:
+        groups = Measured.saved(entered.distinct(), scratch).join_side
+    return memberships.rows.join(groups, "group", "left_semi").select("node")
 
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    def draw(end: str):
+    def draw(end: str) -> Column:
         return F.struct(F.xxhash64(end, F.lit(salt)).alias("hash"), F.col(end).alias("component"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("to"))

@@ -31,7 +31,8 @@ def champion_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ban_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how often each champion is banned in the cohort's games."""
     data = Inputs(spark, data_dir)
-    return publishing.publish_ban_rates(data.trial_store(), ranking.tally(data.cohort_games))
+    with Scratch(spark) as scratch:
+        return publishing.publish_ban_rates(data.trial_store(), scratch.save(ranking.tally(data.cohort_games)))
 
 
 def champion_tier_list(spark: SparkSession, data_dir: str) -> DataFrame:

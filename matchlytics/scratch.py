@@ -33,8 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch(Folder):
     """A new, uniquely named folder for one piece of work.
 
-    It is removed at the end of its ``with`` block, or else when the application ends. It is the only
-    thing that this library ever deletes.
+    It is removed at the end of its ``with`` block, or else when the application ends. Nothing that
+    lies outside it is touched.
     """
 
     def __init__(self, spark: SparkSession):

@@ -29,7 +29,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.ladder = AppendTable(self._table(LADDER), schemas.LADDER, ("summonerId", "regDate"))
+        self.ladder = AppendTable(self._table(LADDER), schemas.LADDER, ("summonerId", "regDate"), rising_key="regDate")
         self.profiles = VersionedTable(self._table(PROFILES), schemas.PROFILES)
         self.headers = AppendTable(self._table(HEADERS), schemas.HEADERS, ("matchId",))
         self.participants = AppendTable(self._table(PARTICIPANTS), schemas.PARTICIPANTS, ("matchId", "puuid"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
@@ -22,11 +23,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that only grows. A frame read from it keeps to the files that existed at that moment."""
+    """A table that only grows. A frame read from it keeps to the files that existed at that moment.
+
+    ``rising_key`` names one of the ``keys`` that mostly grows from batch to batch. Looking a batch up
+    then skips, by Parquet's statistics, all of the history from before its earliest value.
+    """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
+    rising_key: str | None = None
 
     def exists(self) -> bool:
         return (self.folder / COMMIT_MARKER).exists()
@@ -62,7 +68,10 @@ class AppendTable:
             self.append(batch, widen=widen)
             return
         with Scratch(self.folder.spark) as scratch:
-            self.append(absent_from(Measured.saved(batch, scratch), self.read(), self.keys), widen=widen)
+            offered, stored = Measured.saved(batch, scratch), self.read()
+            if self.rising_key:
+                stored = stored.where(F.col(self.rising_key) >= offered.rows.agg(F.min(self.rising_key)).scalar())
+            self.append(absent_from(offered, stored, self.keys), widen=widen)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from matchlytics import schemas
-from matchlytics.analytics import champions, ranking
+from matchlytics.analytics import champions, ranking, teams
 from matchlytics.analytics.cohort import Cohort
 from matchlytics.ingest.match_batch import MatchBatch
 from matchlytics.ingest.matches import judge_matches, participant_rows
@@ -19,6 +19,7 @@ from matchlytics.queries.inputs import Inputs
 from matchlytics.queries.sql import sql_for
 from matchlytics.scratch import Scratch, materialize
 from matchlytics.sources.landing import MATCH_FEED
+from matchlytics.sources.relational import CatalogTable
 from tests.builders import frame, match_rows, millis
 from tests.compare import assert_same_table, run_sql
 
@@ -75,6 +76,17 @@ def test_without_hot_keys_a_timeline_is_one_plain_window(spark, data, sample_dir
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_tables_bucketed_by_match_are_joined_and_grouped_without_a_shuffle(spark, data, settings, tmp_path):
+    settings(NO_BROADCASTS)
+    for name, rows in (("bucketed_participants", data.participants), ("bucketed_headers", data.headers)):
+        CatalogTable(spark, name).create(rows.schema, str(tmp_path / name), bucket_by="matchId", buckets=4)
+        CatalogTable(spark, name).append(rows)
+    rates = champions.rolling_rates(spark.table("bucketed_participants"), spark.table("bucketed_headers"))
+    for result in (rates, teams.objective_win_rates(spark.table("bucketed_participants"))):
+        assert "hashpartitioning(matchId" not in plan_of(result)
+    assert_same_table(rates, run_sql(data.store.root.path, sql_for("champion_rolling_rates")))
+
+
 def test_a_hot_match_is_split_when_headers_are_too_large_to_broadcast(spark, settings):
     settings(NO_BROADCASTS)
     settings({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -114,13 +115,14 @@ def test_json_lines_keep_microseconds_and_text(spark, tmp_path):
 
 def test_a_catalog_table_takes_batches_by_column_name(spark, tmp_path):
     table = CatalogTable(spark, "batches_by_name")
-    table.create(schemas.HEADERS, str(tmp_path))
+    table.create(schemas.HEADERS, os.path.relpath(tmp_path))
     table.append(spark.createDataFrame([(420, "a"), (450, "b")], "queueId int, matchId string"))
     table.append(spark.createDataFrame([("c", "", 420)], "matchId string, gameName string, queueId bigint"))
     with pytest.raises(UnknownColumnsError):
         table.append(spark.range(1))
     ranked = table.query("SELECT matchId, gameName FROM IDENTIFIER(:table) WHERE queueId = :queue", {"queue": 420})
     assert rows_of(ranked) == [("a", None), ("c", "")]
+    assert spark.read.parquet(str(tmp_path)).count() == 3
 
 
 @pytest.fixture
