@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.scratch import Scratch
 
 ROW_KEY = ["matchId", "puuid"]
+MATCHES_PER_FILE = 2_000
 
 
 @dataclass(frozen=True)
@@ -23,22 +25,24 @@ class MatchBatch:
     """
 
     staged: DataFrame
-    chosen: DataFrame
+    chosen: Measured
     scratch: Scratch
 
     @classmethod
     def unseen(cls, staged: DataFrame, headers: DataFrame, scratch: Scratch) -> MatchBatch:
         """The matches that have no header yet, however old the stored ones are."""
         chosen = absent_from(_first_deliveries(staged, scratch), headers, ["matchId"])
-        return cls(staged, Measured.saved(chosen, scratch).join_side, scratch)
+        return cls(staged, Measured.saved(chosen, scratch), scratch)
 
     @classmethod
     def of_all(cls, staged: DataFrame, scratch: Scratch) -> MatchBatch:
-        return cls(staged, _first_deliveries(staged, scratch).join_side, scratch)
+        return cls(staged, _first_deliveries(staged, scratch), scratch)
 
     @property
     def documents(self) -> DataFrame:
-        return sound(self.staged).join(self.chosen, "delivery", "left_semi")
+        """The chosen documents, in few enough partitions that an hourly batch appends one file and not many."""
+        partitions = max(1, math.ceil(self.chosen.count / MATCHES_PER_FILE))
+        return sound(self.staged).join(self.chosen.join_side, "delivery", "left_semi").coalesce(partitions)
 
     def headers(self) -> DataFrame:
         return flatten_match_header(self.documents)
@@ -49,7 +53,7 @@ class MatchBatch:
 
     def not_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Those of the batch's ``rows`` whose match and player are not in ``stored``."""
-        present = stored.select(*ROW_KEY).join(self.chosen, "matchId", "left_semi")
+        present = stored.select(*ROW_KEY).join(self.chosen.join_side, "matchId", "left_semi")
         return rows.join(Measured.saved(present, self.scratch).join_side, ROW_KEY, "left_anti")
 
 

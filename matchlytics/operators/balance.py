@@ -1,8 +1,12 @@
 """Finding out where work would pile up in a few tasks."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LEAST_ROWS_PER_TASK = 200
+
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that have more rows than a shuffle partition's fair share.
@@ -15,11 +19,12 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out over all cores if it would leave most of them idle, before costly per-row work.
+    """Deal a file scan out over more cores if it would leave most of them idle, before costly per-row work.
 
     JSON compresses so well that a single Parquet row group, which only one task can read, may hold
     gigabytes of it. The check reads no column, and a scan that is already parallel is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.select(F.spark_partition_id()).distinct().count()
-    return scan.repartition(cores) if 0 < busy <= cores // 2 else scan
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    busy, rows = per_task.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    useful = min(scan.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_TASK))
+    return scan.repartition(useful) if 0 < 2 * busy <= useful else scan

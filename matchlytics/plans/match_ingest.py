@@ -101,7 +101,7 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
     repaired = count_rows(store.participants.read()).join(short.join_side, "matchId", "left_semi")
     return (
         short.rows.join(repaired, "matchId", "left")
-        .join(batch.chosen, "matchId", "left")
+        .join(batch.chosen.join_side, "matchId", "left")
         .select("matchId", "rows_before", F.zeroifnull("rows").alias("rows_after"), "response_id")
     )
 

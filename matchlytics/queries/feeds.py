@@ -1,5 +1,7 @@
 """The landed responses themselves: how they are routed, what is still owed, and what they contain."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.analytics import collection
@@ -13,6 +15,7 @@ from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED, Landing, by_feed
 
 ROUTED_RESPONSES = "routed_responses"
+LEAST_JSON_FILES = 4
 JUDGES = {
     LADDER_FEED: judge_ladders,
     PROFILE_FEED: judge_profiles,
@@ -48,7 +51,8 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the match responses as JSON lines, read them back, and outline each answered document."""
     as_json = Landing(spark, Scratch(spark).path, "json")
-    as_json.write(MATCH_FEED, Inputs(spark, data_dir).landing.read(MATCH_FEED))
+    landed = Inputs(spark, data_dir).landing.read(MATCH_FEED)
+    as_json.write(MATCH_FEED, landed, rows_per_file=math.ceil(landed.count() / LEAST_JSON_FILES))
     return outline_documents(as_json.read(MATCH_FEED))
 
 

@@ -66,9 +66,10 @@ class Landing:
     def stream_all(self) -> DataFrame:
         return by_feed({feed: self.stream(feed) for feed in FEEDS})
 
-    def write(self, feed: str, responses: DataFrame) -> None:
-        """Land more responses, one file per partition."""
-        responses.write.save(self.folder(feed).path, self.file_format, "append", **self._write_options)
+    def write(self, feed: str, responses: DataFrame, rows_per_file: int = 0) -> None:
+        """Land more responses, in one file per partition unless ``rows_per_file`` asks for smaller ones."""
+        writer = responses.write.options(maxRecordsPerFile=rows_per_file, **self._write_options)
+        writer.save(self.folder(feed).path, self.file_format, "append")
 
     def _scan(self, feed: str) -> DataFrame:
         return self.spark.read.load(self.folder(feed).path, self.file_format, RESPONSE, **self._read_options)

@@ -56,12 +56,11 @@ class Store:
 
     def import_tables(self, source: Store, names: Sequence[str] = TABLES) -> None:
         """Start the named tables as copies of another store's. A table that exists is left alone."""
-        missing = [name for name in names if not self.tables[name].exists()]
 
         def copy(name: str) -> None:
-            self.tables[name].write(source.tables[name].read_wide())
+            self.tables[name].start_with(source.tables[name].read_wide())
 
-        run_together(self.spark, *(partial(copy, name) for name in missing))
+        run_together(self.spark, *(partial(copy, name) for name in names))
 
     def superseded_paths(self) -> list[str]:
         """Every version folder that a newer one has replaced."""

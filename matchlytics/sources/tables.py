@@ -1,6 +1,7 @@
 """Parquet tables that a job can be stopped and restarted on. Each assumes one writer at a time."""
 
 import re
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -49,13 +50,18 @@ class AppendTable:
         """Add files with ``rows`` exactly as they are."""
         _writer(rows).mode("append").parquet(self.folder.path)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill the table with ``rows``, unless it already exists."""
+        if not self.exists():
+            self.insert_ignore(rows, widen=True)
+
     def append(self, batch: DataFrame, *, widen: bool = False) -> None:
         """Append new rows by column name. Missing columns become null, and unknown ones are refused.
 
         ``widen`` adds the unknown columns to the table instead; the stored files are not rewritten for it.
         """
         undeclared = set(batch.columns) - set(self.schema.names)
-        schema = self.read_wide().schema if undeclared and self.exists() else self.schema
+        schema = self.read_wide().schema if undeclared and _is_started(self) else self.schema
         self.write(align_by_name(batch, schema, widen=widen))
 
     def insert_ignore(self, batch: DataFrame, *, widen: bool = False) -> None:
@@ -64,11 +70,13 @@ class AppendTable:
         ``batch`` holds each key once. Repeating the call adds nothing, and repeating it after a stop adds
         exactly what is missing.
         """
-        if not self.folder.exists():
+        if not _is_started(self):
             self.append(batch, widen=widen)
             return
         with Scratch(self.folder.spark) as scratch:
             offered, stored = Measured.saved(batch, scratch), self.read()
+            if offered.count == 0:
+                return
             if self.rising_key:
                 stored = stored.where(F.col(self.rising_key) >= offered.rows.agg(F.min(self.rising_key)).scalar())
             self.append(absent_from(offered, stored, self.keys), widen=widen)
@@ -112,6 +120,11 @@ class VersionedTable:
         _writer(rows).partitionBy(*partition_by).parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Fill the table with ``rows``, unless it already exists."""
+        if not self.exists():
+            self.write(align_by_name(rows, self.schema or rows.schema, widen=True))
+
     def superseded_paths(self) -> list[str]:
         """Versions before the present one, for a retention policy to remove once their readers are done."""
         current = self._current_version() or ""
@@ -127,7 +140,7 @@ class VersionedTable:
 
 def create_if_missing(table: AppendTable | VersionedTable) -> None:
     """Start a table without rows, unless its folder already holds data."""
-    if not table.exists() and not _holds_data(table.folder):
+    if not _is_started(table):
         table.write(empty_table(table.folder.spark, table.schema))
 
 
@@ -140,10 +153,23 @@ def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
 
 
+def _is_started(table: AppendTable | VersionedTable) -> bool:
+    return table.exists() or _holds_data(table.folder)
+
+
 def _holds_data(folder: Folder) -> bool:
     """Whether anything lies directly at the path that is neither a version nor hidden from Spark."""
     return any(not name.startswith(("_", ".")) and not VERSION_NAME.fullmatch(name) for name in folder.names())
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    """A writer that marks its commit and commits only its own files.
+
+    Hadoop's committer publishes everything under its attempt number, which Spark leaves at 0. It would
+    so publish the finished tasks of an earlier, killed append too, and double their rows.
+    """
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
+    }
+    return rows.write.options(**options)

@@ -68,6 +68,7 @@ def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert ("Exchange" in plan_of(spread(spark.range(0, 1000, 1, 1)))) == (cores > 1)
     assert "Exchange" not in plan_of(spread(spark.range(0, 1000, 1, cores)))
+    assert "Exchange" not in plan_of(spread(spark.range(0, 10, 1, 1)))
 
 
 def test_without_hot_keys_a_timeline_is_one_plain_window(spark, data, sample_dir):

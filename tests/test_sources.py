@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from matchlytics.queries.sql import sql_for
 from matchlytics.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
 from matchlytics.sources.landing import MATCH_FEED, Landing
 from matchlytics.sources.relational import CatalogTable, Database
-from matchlytics.sources.store import Store
+from matchlytics.sources.store import HEADERS, Store
 from tests.builders import at, frame, response, responses, rows_of
 from tests.compare import assert_same_table, run_sql
 from tests.odd_tables import AWKWARD_IDS
@@ -36,6 +37,24 @@ def test_insert_ignore_adds_only_new_keys_and_never_changes_a_row(spark, store):
         assert rows_of(store.headers.read(), "matchId", "queueId") == [("a", 420), ("b", 450)]
 
 
+def test_files_that_a_killed_append_left_behind_do_not_reach_the_table(spark, store):
+    store.participants.insert_ignore(games(spark, ("m1", "a")))
+    # A task that had finished when its application was killed leaves its file here, uncommitted.
+    finished_task = Path(store.participants.folder.path, "_temporary", "0", "task_202403040000_0001_m_000000")
+    finished_task.mkdir(parents=True)
+    pq.write_table(games(spark, ("m2", "a")).toArrow(), finished_task / "part-00000.parquet")
+    store.participants.insert_ignore(games(spark, ("m2", "a")))
+    assert rows_of(store.participants.read(), "matchId") == [("m1",), ("m2",)]
+
+
+def test_an_import_that_stopped_while_committing_is_completed(spark, store, odd_dir):
+    source = Store(spark, odd_dir)
+    Path(store.headers.folder.path).mkdir(parents=True)
+    pq.write_table(source.headers.read().toArrow()[:7], Path(store.headers.folder.path, "part-00000.parquet"))
+    store.import_tables(source, [HEADERS])
+    assert rows_of(store.headers.read()) == rows_of(source.headers.read())
+
+
 def test_widening_is_refused_unless_asked_for_and_rewrites_no_file(spark, store):
     store.participants.insert_ignore(games(spark, ("m1", "a")))
     stored_files = set(store.participants.read().inputFiles())
