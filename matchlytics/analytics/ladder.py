@@ -84,7 +84,7 @@ def name_history(ladder: DataFrame) -> DataFrame:
     named = ladder.select("summonerId", "regDate", "summonerName").dropna()
     renamed = ~F.col("summonerName").eqNullSafe(F.get("previous_name", 0))
     snapshots = (
-        Timeline.of(named, "summonerId", ["regDate"])
+        Timeline.of(named, "summonerId", ["regDate"], drawn_from=ladder)
         .with_previous("previous_name", F.col("summonerName"))
         .with_sums_before(names_before=renamed.cast("int"))
         .rows.withColumn("own_version", F.col("names_before") + renamed.cast("int"))

@@ -97,7 +97,8 @@ def points_at_match_time(
 
 def _careers(participants: DataFrame, headers: DataFrame, *measures: str) -> Timeline:
     decided = participants.where(F.col("win").isNotNull()).select("matchId", "puuid", "win", *measures)
-    return Timeline.of(with_start(decided, headers), "puuid", ["gameStartTimestamp", "matchId"], decided)
+    dated = with_start(decided, headers)
+    return Timeline.of(dated, "puuid", ["gameStartTimestamp", "matchId"], drawn_from=participants)
 
 
 def _with_record(careers: Timeline) -> Timeline:

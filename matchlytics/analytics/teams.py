@@ -23,8 +23,8 @@ def lane_duels(participants: DataFrame) -> DataFrame:
     In a regular match a side is one row. The rows of a crowded match are first added up per team and
     champion, so that its duels are counted by multiplying and are never listed.
     """
-    laners = participants.where(has_position()).dropna(subset=["teamId", "championId", "win"])
     lane, who = ["matchId", "teamPosition"], ["teamId", "championId"]
+    in_lane = has_position() & F.col("teamId").isNotNull() & F.col("championId").isNotNull() & F.col("win").isNotNull()
     amounts = {
         "rows": F.lit(1).cast("long"),
         "wins": F.col("win").cast("long"),
@@ -32,9 +32,10 @@ def lane_duels(participants: DataFrame) -> DataFrame:
         "gold_rows": F.col("goldPerMinute").isNotNull().cast("long"),
     }
     side = F.struct(*who, *amounts)
-    regular, crowded = split_by_size(laners)
+    regular, crowded = split_by_size(participants)
     duels = (
-        regular.repartition("matchId")
+        regular.where(in_lane)
+        .repartition("matchId")
         .withColumns(amounts)
         .groupBy(*lane)
         .agg(F.collect_list(side).alias("sides"))
@@ -42,7 +43,8 @@ def lane_duels(participants: DataFrame) -> DataFrame:
         .select(*lane, "own", F.explode("sides").alias("other"))
     )
     if crowded is not None:
-        sides = crowded.groupBy(*lane, *who).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        sides = crowded.where(in_lane).groupBy(*lane, *who).agg(*sums)
         facing = sides.select(*lane, side.alias("own")).join(sides.select(*lane, side.alias("other")), lane)
         duels = duels.unionByName(facing)
     return duels.where(F.col("own.teamId") != F.col("other.teamId"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.plans import publishing
 from matchlytics.plans.match_ingest import repair_partial_matches
-from matchlytics.plans.migration import import_database
+from matchlytics.plans.migration import APPEND_ONLY_TABLES, import_database, load_database
 from matchlytics.plans.refresh import JOBS, export, refresh
 from matchlytics.queries import named_queries
 from matchlytics.rules import COHORT_SIZE, POSITIONS
@@ -74,6 +74,18 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
         store.import_tables(Store(spark, options.source), options.tables)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring a database's copies of the append-only tables up to date."""
+    load_database(Store(spark, options.store), Database(spark, options.target), options.tables)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish results again as JSON rows, for a front end."""
+    store = Store(spark, options.store)
+    for name in options.results:
+        store.json_result(name).publish(store.result(name).read())
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild only the exports and the players' folders."""
     export(spark, options.store, options.output or options.store, options.cohort_size)
@@ -160,6 +172,12 @@ def _parser() -> argparse.ArgumentParser:
     importing.add_argument("--source", required=True, help="folder of <name>.parquet tables, or a JDBC URL")
     importing.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
 
+    loading = command(_load, store)
+    loading.add_argument("--target", required=True, help="JDBC URL of a database that has the tables")
+    loading.add_argument("--tables", nargs="+", choices=APPEND_ONLY_TABLES, default=APPEND_ONLY_TABLES)
+
+    command(_publish, store).add_argument("results", nargs="+", help="names of published results")
+
     querying = command(_query, output)
     querying.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     querying.add_argument("--data", required=True, help="a store, or any folder of <name>.parquet tables")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
 HOT_KEY_SPREAD = 64
 BATCH = "_batch"
 
+_STARTING = Lock()
+
 
 def start(
     rows: DataFrame,
@@ -45,12 +48,13 @@ def start(
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they are only needed for that moment.
-    borrowed = apply_defaults(spark, STATE_SETTINGS)
-    try:
-        return writer.start()
-    finally:
-        for setting in borrowed:
-            spark.conf.unset(setting)
+    with _STARTING:
+        borrowed = apply_defaults(spark, STATE_SETTINGS)
+        try:
+            return writer.start()
+        finally:
+            for setting in borrowed:
+                spark.conf.unset(setting)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(root / "checkpoints"),
             "spark.sql.warehouse.dir": str(root / "warehouse"),

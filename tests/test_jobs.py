@@ -164,3 +164,11 @@ def test_the_command_line_shows_a_position_and_lists_the_queries(finished, capsy
     assert "UTILITY" in shown and "TOP" not in shown and "last updated: 2024-03-04 00:00:00" in shown
     cli.main(["list"])
     assert "best_champions" in capsys.readouterr().out
+
+
+def test_the_command_line_publishes_results_as_json(finished):
+    names = [roster.RANKING_TABLE, publishing.BEST_CHAMPIONS["TOP"]]
+    cli.main(["publish", *names, "--store", finished.root.path])
+    for name in names:
+        decoded = finished.json_result(name).load().drop("encoded", "last_updated")
+        assert rows_of(decoded) == rows_of(finished.result(name).read())

@@ -161,6 +161,14 @@ def test_a_store_can_start_from_a_database(spark, store, database):
     assert rows_of(store.ladder.read_wide(), "summonerId", "leaguePoints", "regDate", "tier") == snapshots
 
 
+def test_loading_a_database_adds_only_what_it_lacks(spark, store, database, odd_dir):
+    store.import_tables(Store(spark, odd_dir), [HEADERS])
+    store.headers.read().where("matchId < 'm2'").coalesce(1).write.jdbc(database.url, HEADERS)
+    for _ in range(2):
+        cli.main(["load", "--store", store.root.path, "--target", database.url, "--tables", HEADERS])
+        assert rows_of(database.query(f"SELECT * FROM {HEADERS}")) == rows_of(store.headers.read())
+
+
 def test_a_database_takes_batches_by_name_and_is_read_in_parallel(spark, database):
     rows = [(f"m{n}", 2**62 + n if n else None, [None, "", " padded "][n % 3]) for n in range(30)]
     batch = spark.createDataFrame(rows, "matchId string, gameId bigint, gameName string")
