@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.folders import Folder
+from matchlytics.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlytics-"))
     return context.getCheckpointDir()

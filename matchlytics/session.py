@@ -24,10 +24,20 @@ PREFERRED_SETTINGS = {
 def build_session(app_name: str = "matchlytics", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``settings`` or ``spark-submit``."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, PREFERRED_SETTINGS)
+    apply_defaults(spark, {**PREFERRED_SETTINGS, **local_settings(spark)})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core in a local session, where Spark's 200 would each keep a state store."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
     """Set those of ``defaults`` that the session has no explicit value for, and return their names."""
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.folders import Folder
-from matchlytics.session import apply_defaults
+from matchlytics.session import apply_defaults, local_settings
 from matchlytics.sources.store import Store
 
 # State that never expires belongs on disk and not on the heap. A session's own choice takes precedence.
@@ -49,7 +49,7 @@ def start(
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts, so they are only needed for that moment.
     with _STARTING:
-        borrowed = apply_defaults(spark, STATE_SETTINGS)
+        borrowed = apply_defaults(spark, {**STATE_SETTINGS, **local_settings(spark)})
         try:
             return writer.start()
         finally:
