@@ -15,15 +15,16 @@ from matchlytics.operators.joins import broadcast_if_small
 from matchlytics.rules import POSITIONS
 from matchlytics.scratch import materialize
 
-MEASURES = (
-    "visionScorePerMinute",
-    "goldPerMinute",
-    "damagePerMinute",
-    "totalDamageTaken",
-    "kda",
-    "turretKills",
-    "soloKills",
-)
+# The evidence besides the champion. asinh evens out long tails like a logarithm, but takes any number.
+FEATURES = {
+    "vision": "asinh(visionScorePerMinute)",
+    "gold": "asinh(goldPerMinute)",
+    "damage_dealt": "asinh(damagePerMinute)",
+    "damage_taken": "asinh(60 * try_divide(totalDamageTaken, gameLength))",
+    "kda": "asinh(kda)",
+    "turrets": "asinh(turretKills)",
+    "solo_kills": "asinh(soloKills)",
+}
 
 # Games credited to every champion in every position, so that no position is ever ruled out.
 PSEUDO_GAMES = 0.5
@@ -32,42 +33,40 @@ LEAST_VARIANCE = 1e-4
 
 @dataclass(frozen=True)
 class PositionModel:
-    """Games per champion, with a column for each position, and per position the moments of each measure."""
+    """Games per champion, with a column for each position, and per position the moments of each feature."""
 
     champion_games: DataFrame
     moments: dict[str, Row]
 
     def predict(self, games: DataFrame) -> DataFrame:
         """``games`` with the most likely position as ``predicted``."""
-        usable = [name for name in MEASURES if all(row[f"{name}_mean"] is not None for row in self.moments.values())]
-        scores = [f"named_struct('score', {self._score(name, usable)}, 'name', '{name}')" for name in self.moments]
+        scores = [f"named_struct('score', {self._score(name)}, 'name', '{name}')" for name in self.moments]
         best = F.expr(f"array_max(array({', '.join(scores)})).name") if scores else F.lit(POSITIONS[0])
         scored = games.join(broadcast_if_small(self.champion_games), "championId", "left")
         return scored.select(*games.columns, best.alias("predicted"))
 
-    def _score(self, position: str, measures: list[str]) -> str:
+    def _score(self, position: str) -> str:
         """SQL for the log-likelihood of ``position``, up to a term that is equal for all positions."""
         moments = self.moments[position]
         terms = [f"ln(coalesce({position}, {moments.games}L) + {PSEUDO_GAMES}D)"]
-        for name in measures:
-            mean, variance = moments[f"{name}_mean"], max(moments[f"{name}_variance"], LEAST_VARIANCE)
-            misfit = f"pow(asinh({name}) - ({mean}D), 2) / {2 * variance}D + ({math.log(variance) / 2}D)"
-            terms.append(f"coalesce({misfit}, 0D)")
+        for name, feature in FEATURES.items():
+            if all(row[name].mean is not None for row in self.moments.values()):
+                mean, variance = moments[name].mean, max(moments[name].variance, LEAST_VARIANCE)
+                misfit = f"pow({feature} - ({mean}D), 2) / {2 * variance}D + ({math.log(variance) / 2}D)"
+                terms.append(f"coalesce({misfit}, 0D)")
         return " - ".join(terms)
 
 
 def train(games: DataFrame) -> PositionModel:
-    """Learn from the games that have one of the five positions. Measures are compared on an asinh scale."""
+    """Learn from the games that have one of the five positions."""
     moments = [
-        F.expr(f"{aggregate}(asinh({name}))").alias(f"{name}_{moment}")
-        for name in MEASURES
-        for moment, aggregate in (("mean", "avg"), ("variance", "var_pop"))
+        F.expr(f"named_struct('mean', avg({feature}), 'variance', var_pop({feature})) AS {name}")
+        for name, feature in FEATURES.items()
     ]
-    labelled = games.where(has_position())
     totals = materialize(
-        labelled.groupingSets([["teamPosition", "championId"], ["teamPosition"]], "teamPosition", "championId").agg(
-            (F.grouping("championId") == 1).alias("all_champions"), F.count("*").alias("games"), *moments
-        )
+        games.where(has_position())
+        .groupingSets([["teamPosition", "championId"], ["teamPosition"]], "teamPosition", "championId")
+        .agg((F.grouping("championId") == 1).alias("all_champions"), F.count("*").alias("games"), *moments)
     )
     champion_games = (
         totals.where(F.col("championId").isNotNull())

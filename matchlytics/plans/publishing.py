@@ -56,11 +56,9 @@ def export_event_totals(store: Store, games: DataFrame, target: str) -> DataFram
 
 
 def publish_champion_results(store: Store, games: DataFrame) -> None:
-    """Replace the champion rows, ban rates and rankings. The rates and rankings share one set of tallies."""
+    """Replace the champion rows, ban rates and rankings. ``games`` is evaluated once, so all three agree."""
     with Scratch(store.spark) as scratch:
-        _, tallies = run_together(
-            store.spark, lambda: publish_champion_rows(store, games), lambda: scratch.save(ranking.tally(games))
-        )
+        tallies = scratch.save(ranking.tally(publish_champion_rows(store, games)))
         run_together(
             store.spark, lambda: publish_ban_rates(store, tallies), lambda: publish_best_champions(store, tallies)
         )
