@@ -66,8 +66,8 @@ def _appearances(headers: DataFrame, *columns: str) -> DataFrame:
 def _frequent_pairs(participants: DataFrame, lobby: list[str], min_games: int) -> DataFrame:
     """Tally the pairs who meet in a ``lobby``, a match or one team of it, and keep the frequent teammates.
 
-    A match of regular size lists its own pairs, at most 45. A match id that has gathered more rows is
-    never paired off: only candidates that can still reach ``min_games`` are looked up in it.
+    A match of regular size lists its own pairs, at most 45. In a match id that has gathered more rows,
+    only the pairs that can still reach ``min_games`` are looked up.
     """
     seats, crowded = split_by_size(participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win"))
     records = _add_up(_meetings(seats, lobby))

@@ -1,13 +1,15 @@
 """The command line: ``python -m matchlytics <command> ...``, or the same under ``spark-submit``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchlytics.operators.merge import UnknownColumnsError
 from matchlytics.plans import publishing
-from matchlytics.plans.match_ingest import repair_partial_matches
+from matchlytics.plans.match_ingest import InvalidDocumentsError, repair_partial_matches
 from matchlytics.plans.migration import APPEND_ONLY_TABLES, import_database, load_database
 from matchlytics.plans.refresh import JOBS, export, refresh
 from matchlytics.queries import named_queries
@@ -39,8 +41,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.run is _list:
         _list()
-    else:
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("matchlytics").setLevel(logging.INFO)
+    try:
         options.run(build_session(), options)
+    except (FileNotFoundError, InvalidDocumentsError, UnknownColumnsError) as error:
+        raise SystemExit(f"matchlytics: {error}") from error
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """Storing match documents: quarantine, the two appends, widening, and repair of half-stored matches."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from matchlytics.sources.landing import MATCH_FEED
 from matchlytics.sources.store import Store
 from matchlytics.sources.tables import create_if_missing
 
+log = logging.getLogger(__name__)
+
 
 class InvalidDocumentsError(ValueError):
     """A strict run met invalid match documents. They are in the rejects table, and no match was stored."""
@@ -47,13 +50,16 @@ def ingest_matches(
     participants = store.participants.read_wide()
     fields = player_fields_of(participants.schema)
     if widen:
-        fields = record(fields, new_player_fields(responses, store.headers.read(), participants))
+        new_fields = new_player_fields(responses, store.headers.read(), participants)
+        log.info("new participant columns: %s", new_fields.toDDL() or "none")
+        fields = record(fields, new_fields)
     batch = take_in(store, responses, scratch, fields, strict=strict)
     added = batch.new_participants(participants)
     store.participants.append(added, widen=widen)
     if between_writes:
         between_writes()
     store.headers.append(batch.headers())
+    log.info("stored %d new matches", batch.chosen.count)
     return added
 
 
@@ -109,4 +115,5 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
 def _quarantine(store: Store, judged: DataFrame, strict: bool) -> None:
     store.rejects(MATCH_FEED).insert_ignore(rejected(judged))
     if strict and (counts := sorted(rejected(accepted(judged)).groupBy("reason").count().collect())):
-        raise InvalidDocumentsError(", ".join(f"{count} {reason}" for reason, count in counts))
+        summary = ", ".join(f"{count} {reason}" for reason, count in counts)
+        raise InvalidDocumentsError(f"invalid match documents: {summary}")

@@ -56,11 +56,11 @@ def new_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_matches_to_fetch(data.trial_store(), data.landing.read(MATCH_LIST_FEED), data.cohort, data.headers)
 
 
-def quarantine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the invalid match documents aside, and list them with their reasons."""
+def quarantine_matches(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Set the invalid match documents aside, and list them with their reasons or, if ``strict``, fail."""
     data = Inputs(spark, data_dir)
     store = data.trial_store()
-    match_ingest.quarantine_matches(store, data.landing.read(MATCH_FEED))
+    match_ingest.quarantine_matches(store, data.landing.read(MATCH_FEED), strict=strict)
     return store.rejects(MATCH_FEED).read().drop("status", "body")
 
 

@@ -1,5 +1,6 @@
 """Parquet tables that a job can be stopped and restarted on. Each assumes one writer at a time."""
 
+import logging
 import re
 import secrets
 from collections.abc import Sequence
@@ -17,6 +18,8 @@ from matchlytics.scratch import Scratch
 COMMIT_MARKER = "_SUCCESS"
 VERSION_NAME = re.compile(r"v(\d{8})")
 
+log = logging.getLogger(__name__)
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return align_by_name(spark.range(0).drop("id"), schema)
@@ -49,6 +52,7 @@ class AppendTable:
     def write(self, rows: DataFrame) -> None:
         """Add files with ``rows`` exactly as they are."""
         _writer(rows).mode("append").parquet(self.folder.path)
+        log.info("appended to %s", self.folder.path)
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it already exists."""
@@ -118,6 +122,7 @@ class VersionedTable:
         number = max((int(name[1:]) for name in self._versions()), default=0) + 1
         path = (self.folder / f"v{number:08d}").path
         _writer(rows).partitionBy(*partition_by).parquet(path)
+        log.info("wrote %s", path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def start_with(self, rows: DataFrame) -> None:
@@ -151,6 +156,7 @@ def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
     """
     writer = _writer(rows.hint("rebalance", column)).partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
+    log.info("replaced partitions of %s", folder.path)
 
 
 def _is_started(table: AppendTable | VersionedTable) -> bool:
@@ -165,8 +171,8 @@ def _holds_data(folder: Folder) -> bool:
 def _writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its commit and commits only its own files.
 
-    Hadoop's committer publishes everything under its attempt number, which Spark leaves at 0. It would
-    so publish the finished tasks of an earlier, killed append too, and double their rows.
+    Hadoop's committer publishes everything under its attempt number, which Spark leaves at 0. That would
+    include the finished tasks of an earlier append that was killed, and double their rows.
     """
     options = {
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

@@ -166,6 +166,20 @@ def test_the_command_line_shows_a_position_and_lists_the_queries(finished, capsy
     assert "best_champions" in capsys.readouterr().out
 
 
+def test_a_strict_run_ends_with_a_message_and_publishes_no_match_result(store, tmp_path):
+    landing_dir = write_tables(
+        tmp_path / "landing",
+        ladder_responses=[response(1, "north", {"entries": [{"summonerId": "s"}]})],
+        profile_responses=[response(1, "s", {"puuid": "p"})],
+        match_list_responses=[response(1, "p", ["m"])],
+        match_responses=[response(1, "m", match_document("m", players=["p"]))],
+    )
+    with pytest.raises(SystemExit, match="1 few_participants"):
+        cli.main(["refresh", "--landing", landing_dir, "--store", store.root.path, "--strict"])
+    assert rows_of(store.result(roster.PLAYER_LOOKUP).read()) == [("p", None)]
+    assert not store.result(publishing.CHAMPION_TABLE).exists()
+
+
 def test_the_command_line_publishes_results_as_json(finished):
     names = [roster.RANKING_TABLE, publishing.BEST_CHAMPIONS["TOP"]]
     cli.main(["publish", *names, "--store", finished.root.path])

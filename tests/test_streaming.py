@@ -115,6 +115,19 @@ def test_a_late_match_joins_two_sessions(store, deliver):
     ]
 
 
+def test_a_stream_with_an_interval_keeps_running_and_picks_up_new_files(spark, landing, store):
+    landing.folder(LADDER_FEED).create()
+    query = live.start_ladder_peaks(landing, store, interval="1 second")
+    try:
+        for day in (1, 2):
+            landing.write(LADDER_FEED, responses(spark, snapshot(day, points=day)))
+            query.processAllAvailable()
+        assert query.isActive
+        assert rows_of(live.read_ladder_peaks(store), "first_seen", "latest_points") == [(at(days=1), 2)]
+    finally:
+        query.stop()
+
+
 def test_the_command_line_streams_json_lines_and_leaves_the_session_as_it_was(spark, store, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), "json")
     for day in (1, 2):
