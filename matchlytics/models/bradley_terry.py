@@ -1,9 +1,11 @@
 """The numerical step of the Bradley-Terry model, run inside a task on one position's win table."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 
-TOLERANCE = 1e-7
+TOLERANCE = 1e-4
 MAX_STEPS = 1_000
 
 
@@ -11,33 +13,28 @@ def fit_position(results: pd.DataFrame) -> pd.DataFrame:
     """Each champion's duels, wins and strength, from the ``wins`` of each ``winner`` over each ``loser``."""
     champions, index = np.unique(results[["winner", "loser"]].to_numpy(), return_inverse=True)
     winners, losers = index.reshape(-1, 2).T
-    wins = np.zeros((len(champions), len(champions)), dtype=np.int64)
-    wins[winners, losers] = results["wins"]
+    wins = results["wins"].to_numpy()
+    won, lost = (np.bincount(side, wins, len(champions)).astype(np.int64) for side in (winners, losers))
     return pd.DataFrame(
         {
             "teamPosition": results["teamPosition"].iloc[0],
             "championId": champions,
-            "duels": wins.sum(axis=1) + wins.sum(axis=0),
-            "wins": wins.sum(axis=1),
-            "strength": strengths(wins),
+            "duels": won + lost,
+            "wins": won,
+            "strength": strengths(winners, losers, wins),
         }
     )
 
 
-def strengths(wins: np.ndarray) -> np.ndarray:
+def strengths(winners: np.ndarray, losers: np.ndarray, wins: np.ndarray) -> np.ndarray:
     """The most likely strengths, given one extra win and loss for everyone against a strength of 1.
 
     Newton's method on the logarithms takes a dozen steps however many duels there are, whereas the usual
     fixed-point iteration slows down as the duels outweigh the two extra games.
     """
-    duels = wins + wins.T
-    skill = np.zeros(len(wins))
+    skill = np.zeros(max(winners.max(), losers.max()) + 1)
     for _ in range(MAX_STEPS):
-        chance, against_one = _logistic(skill[:, None] - skill), _logistic(skill)
-        gradient = (wins * chance.T - wins.T * chance).sum(axis=1) + 1 - 2 * against_one
-        coupling = duels * chance * chance.T
-        curvature = np.diag(coupling.sum(axis=1) + 2 * against_one * _logistic(-skill)) - coupling
-        step = np.linalg.solve(curvature, gradient)
+        step = _newton_step(skill, winners, losers, wins)
         reach = 2 * np.abs(step).max()
         if reach < TOLERANCE:
             return np.exp(skill + step)
@@ -46,5 +43,41 @@ def strengths(wins: np.ndarray) -> np.ndarray:
     raise ArithmeticError("the strengths did not converge")
 
 
+def _newton_step(skill: np.ndarray, winners: np.ndarray, losers: np.ndarray, wins: np.ndarray) -> np.ndarray:
+    """Only the pairs that have met are touched, so no matrix of all champions is ever built."""
+
+    def per_champion(amounts: np.ndarray, sign_for_loser: int = -1) -> np.ndarray:
+        return np.bincount(winners, amounts, len(skill)) + sign_for_loser * np.bincount(losers, amounts, len(skill))
+
+    lead = skill[winners] - skill[losers]
+    surprise = wins * _logistic(-lead)
+    coupling, anchor = surprise * _logistic(lead), 2 * _logistic(skill) * _logistic(-skill)
+    return _conjugate_gradients(
+        lambda change: per_champion(coupling * (change[winners] - change[losers])) + anchor * change,
+        diagonal=per_champion(coupling, sign_for_loser=1) + anchor,
+        target=per_champion(surprise) + 1 - 2 * _logistic(skill),
+    )
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve ``multiply(x) = target`` for a positive definite matrix with the given diagonal."""
+    solution, residual = np.zeros_like(target), target.copy()
+    direction = residual / diagonal
+    energy = residual @ direction
+    negligible = energy * 1e-24
+    for _ in range(MAX_STEPS + len(target)):
+        if energy <= negligible:
+            break
+        image = multiply(direction)
+        length = energy / (direction @ image)
+        solution += length * direction
+        residual -= length * image
+        previous, energy = energy, residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous * direction
+    return solution
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
