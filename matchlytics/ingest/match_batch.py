@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.scratch import Scratch
 
 ROW_KEY = ["matchId", "puuid"]
-MATCHES_PER_FILE = 2_000
+LEAST_MATCHES_PER_FILE = 500
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,8 @@ class MatchBatch:
 
     @property
     def documents(self) -> DataFrame:
-        """The chosen documents, in few enough partitions that an hourly batch appends one file and not many."""
-        partitions = max(1, math.ceil(self.chosen.count / MATCHES_PER_FILE))
+        """The chosen documents, in few enough partitions that a small batch does not append a file per core."""
+        partitions = max(1, self.chosen.count // LEAST_MATCHES_PER_FILE)
         return sound(self.staged).join(self.chosen.join_side, "delivery", "left_semi").coalesce(partitions)
 
     def headers(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.analytics.collection import audit_matches, revised_headers
+from matchlytics.analytics.events import EVENTS
 from matchlytics.concurrency import run_together
 from matchlytics.ingest.drift import column_profile
 from matchlytics.ingest.match_batch import MatchBatch
@@ -139,7 +140,7 @@ def incremental_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     store = data.trial_store()
     running_totals.advance_totals(store, data.participants, batch_number=0)
     with Scratch(spark) as scratch:
-        staged = stage(judge_matches(accepted(data.landing.read(MATCH_FEED))), scratch)
+        staged = stage(judge_matches(accepted(data.landing.read(MATCH_FEED)), only_player_fields(*EVENTS)), scratch)
         added = MatchBatch.unseen(staged, data.headers, scratch).new_participants(data.participants)
         running_totals.advance_totals(store, added, batch_number=1)
     return running_totals.read_totals(store)
