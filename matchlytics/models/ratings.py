@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from matchlytics.analytics.games import split_by_size, with_start
 from matchlytics.functions.times import day_of_millis, monday_of
-from matchlytics.operators.joins import Measured
 from matchlytics.rules import TEAM_SIZE
 from matchlytics.schemas import REAL, TEXT, WHOLE, record
-from matchlytics.scratch import Scratch
+from matchlytics.scratch import Scratch, materialize
 from matchlytics.sources.tables import empty_table
 
 START_RATING = 1500.0
@@ -31,11 +30,11 @@ def player_ratings(participants: DataFrame, headers: DataFrame) -> DataFrame:
     with Scratch(spark) as scratch:
         matches = scratch.save(rated_matches(participants, headers).hint("rebalance", "week"), partition_by=["week"])
         weeks = sorted(row.week for row in matches.select("week").distinct().collect())
-        ratings = Measured(empty_table(spark, RATINGS), count=0, size=0)
+        ratings = empty_table(spark, RATINGS)
         for week in weeks:
-            period = rate_period(ratings, matches.where(F.col("week") == week))
-            ratings = Measured.saved(period, Scratch(spark) if week == weeks[-1] else scratch)
-        return ratings.rows
+            save = materialize if week == weeks[-1] else scratch.save
+            ratings = save(rate_period(ratings, matches.where(F.col("week") == week)))
+        return ratings
 
 
 def rated_matches(participants: DataFrame, headers: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def rated_matches(participants: DataFrame, headers: DataFrame) -> DataFrame:
     return with_start(full, headers).select("matchId", "winners", "losers", week.alias("week"))
 
 
-def rate_period(ratings: Measured, matches: DataFrame) -> DataFrame:
+def rate_period(ratings: DataFrame, matches: DataFrame) -> DataFrame:
     """``ratings`` after one period, all of whose matches are judged by the ratings at its beginning."""
     seats = matches.select("matchId", F.posexplode(F.concat("winners", "losers")).alias("seat", "puuid"))
     side = F.when(F.col("seat") < TEAM_SIZE, 1).otherwise(-1)
@@ -58,13 +57,13 @@ def rate_period(ratings: Measured, matches: DataFrame) -> DataFrame:
     winners_lead = F.sum(side * rating).over(Window.partitionBy("matchId")) / TEAM_SIZE
     # The winners' surprise is the losers' expected score, and the losers' is its negative.
     surprise = side / (1 + F.pow(F.lit(10.0), winners_lead / RATING_SCALE))
-    played = seats.join(ratings.join_side, "puuid", "left").select("puuid", surprise.alias("surprise"))
+    played = seats.join(ratings, "puuid", "left").select("puuid", surprise.alias("surprise"))
 
     new_games = F.count("surprise")
     weight = FULL_WEIGHT_GAMES / F.greatest(new_games, F.lit(FULL_WEIGHT_GAMES))
     gain = GAIN_PER_SURPRISE * weight * F.zeroifnull(F.sum("surprise"))
     return (
-        played.unionByName(ratings.rows, allowMissingColumns=True)
+        played.unionByName(ratings, allowMissingColumns=True)
         .groupBy("puuid")
         .agg(
             (F.zeroifnull(F.max("games")) + new_games).alias("games"),
