@@ -61,9 +61,10 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key over the whole life of a stream.
 
     Streaming deduplication has no partial step, so every copy of a hot key would reach one task. Copies
-    are first thinned out under a salt, which lets at most ``HOT_KEY_SPREAD`` of them through.
+    are first thinned out under a salt, which lets at most ``HOT_KEY_SPREAD`` of them through. The salt is
+    seeded per batch and partition, so a retried task over the same files deals its rows out the same way.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % HOT_KEY_SPREAD)
+    salted = rows.withColumn("_salt", F.floor(F.rand() * HOT_KEY_SPREAD))
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 
