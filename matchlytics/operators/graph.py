@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlytics.operators.joins import Measured
 from matchlytics.scratch import Scratch, materialize
 
+PASSES_IN_NODE_ORDER = 3
 FIRST_COMPACTION = 3
 MOST_HOPS_BETWEEN_COMPACTIONS = 32
 
@@ -18,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass moves every node to the neighbour, or itself, with the least hash, and drops the edges
     that close up. The hash changes between passes, so the graph shrinks by a constant factor whatever
     its shape, and a long chain needs only a logarithmic number of passes (randomised contraction:
-    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first passes go by the
+    nodes' own order instead, which closes a star around its least node at once.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges, moves = edges.toDF("a", "b"), []
@@ -69,7 +71,8 @@ def _neighbours(memberships: Measured, nodes: Measured, scratch: Scratch) -> Dat
 
 def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     def draw(end: str) -> Column:
-        return F.struct(F.xxhash64(end, F.lit(salt)).alias("hash"), F.col(end).alias("component"))
+        lot = F.lit(0) if salt < PASSES_IN_NODE_ORDER else F.xxhash64(end, F.lit(salt))
+        return F.struct(lot.alias("hash"), F.col(end).alias("component"))
 
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(draw("a"), draw("b")).alias("to"))
     return ends.groupBy("node").agg(F.min("to")["component"].alias("component"))

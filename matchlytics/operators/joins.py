@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from matchlytics.functions.nested import quoted
+from matchlytics.operators.balance import hot_keys
 from matchlytics.scratch import Scratch
 
 BROADCAST_LIMIT_SETTING = "spark.matchlytics.broadcastLimitBytes"
@@ -41,11 +42,7 @@ class Measured:
         """
         observation = Observation()
         copy = (scratch or Scratch(rows.sparkSession)).save(rows.observe(observation, *_measures(rows)))
-        # The figures come by Spark's event queue, which drops events when overloaded, so the wait is bounded.
-        observed = {}
-        reader = Thread(target=lambda: observed.update(observation.get), daemon=True)
-        reader.start()
-        reader.join(OBSERVATION_WAIT_SECONDS)
+        observed = _await(observation)
         return cls(copy, **observed) if observed else cls.of(copy)
 
     @property
@@ -67,6 +64,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return Measured.of(rows).join_side
 
 
+def look_up(rows: DataFrame, table: Measured, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which one ``key`` may be very common, to a ``table`` with one row per key.
+
+    A table that fits is broadcast. Otherwise only its rows for the hot keys are, of which there are
+    fewer than shuffle partitions, and the rows with other keys are shuffled.
+    """
+    hot = [] if table.fits_broadcast else hot_keys(rows, key)
+    if not hot:
+        return rows.join(table.join_side, key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    in_place = rows.where(is_hot).join(F.broadcast(table.rows.where(is_hot)), key, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table.rows, key, how))
+
+
 def absent_from(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key does not occur in ``history``.
 
@@ -81,6 +92,17 @@ def absent_from(batch: Measured, history: DataFrame, keys: Sequence[str]) -> Dat
     return batch.rows.join(known, keys, "left_anti").selectExpr(*map(quoted, batch.rows.columns))
 
 
+def _await(observation: Observation) -> dict:
+    """The observed figures, or none: they come by Spark's event queue, which drops events when overloaded."""
+    deadline = time.monotonic() + OBSERVATION_WAIT_SECONDS
+    arrival = observation._jo.future()
+    while not arrival.isCompleted():
+        if time.monotonic() > deadline:
+            return {}
+        time.sleep(0.002)
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def _measures(rows: DataFrame) -> list[Column]:
     row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_bytes_of, rows.schema)])
     return [F.expr("count(*) AS count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
@@ -94,6 +116,9 @@ def _bytes_of(field: StructField, parent: str = "") -> str:
         return f"{WORD_BYTES} + coalesce(octet_length({name}), 0)"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return f"{WORD_BYTES}L * (1 + coalesce(array_size({name}), 0))"
+    if isinstance(kind, ArrayType):
+        element = _bytes_of(StructField("element", kind.elementType))
+        return f"{WORD_BYTES} + coalesce(aggregate({name}, 0L, (total, element) -> total + {element}), 0)"
     if isinstance(kind, AtomicType):
         return str(WORD_BYTES)
     raise TypeError(f"cannot measure column {field.name} of type {kind.simpleString()}")

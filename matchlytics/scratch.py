@@ -21,33 +21,33 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-process session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="matchlytics-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 class Scratch(Folder):
     """A new, uniquely named folder for one piece of work.
 
     It is removed at the end of its ``with`` block, or else when the application ends. Nothing that
-    lies outside it is touched.
+    lies outside it is touched. Files that are to be moved into place must be staged on the file system
+    of their target: for those, name a folder to make it ``inside``, where readers will not see it.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/matchlytics-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, inside: Folder | None = None):
+        stem = f"{inside.path}/_staging" if inside else f"{shared_folder(spark).rstrip('/')}/matchlytics"
+        super().__init__(spark, f"{stem}-{uuid.uuid4().hex}")
         self.create()
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
-    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Compute ``rows`` once and return a frame that reads the written copy."""
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
+        """Compute ``rows`` once and return a frame that reads the copy. ``options`` go to the Parquet writer."""
         path = (self / uuid.uuid4().hex).path
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
