@@ -1,12 +1,50 @@
 """Each corpus operator applied to its whole table. A query takes a session and the folder of the tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.llm.backoff import backoff_scores
+from matchlytics.llm.contamination import find_overlaps
 from matchlytics.llm.exact_duplicates import exact_duplicate_groups
+from matchlytics.llm.frames import workspace
+from matchlytics.llm.identifiers import SEED_FORMS
 from matchlytics.llm.language import LanguageIdentifier
+from matchlytics.llm.main_text import extract_main_text
 from matchlytics.llm.near_duplicates import near_duplicate_groups
+from matchlytics.llm.packing import pack_documents
+from matchlytics.llm.personal_data import find_personal_data
 from matchlytics.llm.repeated_lines import repeated_runs
+from matchlytics.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
+from matchlytics.operators.joins import Measured, look_up
+from matchlytics.scratch import materialize
+
+# DuckDB SQL that states the results of two of the queries, over views named after the tables.
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, length(coalesce(text, '')) AS chars,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS content
+    FROM documents
+)
+SELECT doc_id, first_value(doc_id) OVER (PARTITION BY content ORDER BY chars DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256
+FROM texts
+"""
+
+ARCHIVED_PAGE_RECORDS_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS original,
+           CAST(CAST(unhex(sha1(coalesce(html, ''))) AS BIT) AS VARCHAR) AS bits
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + CAST('0b' || substr(bits, 1 + 5 * i, 5) AS INTEGER)]
+           FOR i IN range(32)
+       ], '') AS payload_digest,
+       CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
+       nullif(original, page_id) AS refers_to
+FROM payloads
+"""
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +60,30 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", "held_out", "verdict.*")
 
 
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a trigram model of all the other documents."""
+    return backoff_scores(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``. The counts and the digest leave out discovered spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return _size(F.filter("base", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: ~span["discovered"])).select(
+        "doc_id",
+        *map(count_of, SEED_FORMS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        (_size("spans") - _size("base")).alias("n_discovered"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group among those that share at least 80% of their four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words=4)
@@ -31,14 +93,62 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that the corpus has had before, and how much went."""
     cleaned = repeated_runs(read_table(spark, data_dir, "documents"))
     lines = F.flatten(F.transform("runs", lambda run: F.sequence(run["first_line"], run["last_line"])))
-    return cleaned.select(
+    removed = _size("runs").alias("runs_removed"), _size(F.array_distinct(lines)).alias("lines_removed")
+    return cleaned.select("doc_id", "text", *removed)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, of how many items, and its longest such passage."""
+    found = find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.sort_array(F.array_distinct("overlaps.item_id"))
+    return found.select(
         "doc_id",
-        "text",
-        F.size("runs").cast("long").alias("runs_removed"),
-        F.size(F.array_distinct(lines)).cast("long").alias("lines_removed"),
+        (F.size("overlaps") > 0).alias("contaminated"),
+        _size(items).alias("n_items"),
+        F.zeroifnull(F.array_max("overlaps.length")).cast("long").alias("longest_overlap"),
+        F.array_join(items.cast("array<string>"), ",").alias("items"),
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that differ only in white space, and the one that stays."""
     return exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, and describe each page's record from what is read back."""
+    headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
+    with workspace(spark) as scratch:
+        folder = (scratch / "archives").path
+        write_archives(read_table(spark, data_dir, "pages"), folder)
+        records = read_archives(spark, folder).where(F.col("record_type") != "warcinfo")
+        records = scratch.save(
+            records.select(
+                headers[PAGE_ID_HEADER.lower()].cast("long").alias("page_id"),
+                F.when(is_revisit, headers["warc-refers-to"]).otherwise(headers["warc-record-id"]).alias("response"),
+                F.octet_length("payload").cast("long").alias("stored_bytes"),
+                "payload_digest",
+                "record_type",
+            )
+        )
+        responses = records.where(~is_revisit).select("response", "page_id", "stored_bytes").distinct()
+        responses = Measured.saved(responses.toDF("response", "original", "payload_bytes"), scratch)
+        refers_to = F.when(is_revisit, F.col("original")).alias("refers_to")
+        described = look_up(records, responses, "response")
+        return materialize(described.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its place in a sequence of at most 1,024 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def _size(array: Column | str) -> Column:
+    return F.size(array).cast("long")
