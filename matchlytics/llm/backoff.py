@@ -140,7 +140,7 @@ def _sum_scores(block_row: pa.Table, joined: pa.Table, order: int, penalty: floa
     matched = np.minimum((counts[1:] > 0).sum(axis=0), available)
     words = np.arange(len(matched))
     seen = np.where(matched > 0, counts[matched, words], 1).clip(min=1)
-    context = np.maximum(counts[(matched - 1).clip(min=0), words], seen)
+    context = np.where(matched > 1, counts[matched - 1, words - 1], counts[0]).clip(min=seen)
     scores = np.log10(seen / context) + (available - matched) * np.log10(penalty)
     sums = {
         "doc_id": docs.field("doc_id"),
