@@ -151,5 +151,5 @@ def _find_entries(texts: DataFrame, digests: DataFrame, index: DataFrame, scratc
     collided = Measured.saved(index.where(F.col("chain_length") > 1), scratch)
     if not collided.count:
         return by_key
-    by_bytes = texts.join(collided.join_side, ["key", "content"]).withColumn("text_sha256", F.sha2("content", 256))
-    return by_key.unionByName(by_bytes.select(*found))
+    by_bytes = texts.drop("keeper").join(collided.join_side, ["key", "content"])
+    return by_key.unionByName(by_bytes.withColumn("text_sha256", F.sha2("content", 256)).select(*found))
