@@ -28,8 +28,8 @@ CALIBRATION_FOLDS = 4
 DRAWS = 1 << 53
 # The cross-entropy of a text much shorter than this is mostly noise, so it may stray further.
 NOISY_CHARS = 100
-# However alike the calibration texts are, a text within this many bits per character of them is accepted.
-LEAST_TOLERANCE = 1.0
+# Bounds on the tolerated excess, in bits per character, for calibration texts that are all alike or partly garbage.
+TOLERANCE_BOUNDS = (1.0, 4.0)
 SHARPNESS_CHOICES = np.geomspace(0.05, 5, 21)
 
 
@@ -158,7 +158,7 @@ class LanguageIdentifier:
             return -np.log(_posteriors(entropies, chars, sharpness)[rows, truth].clip(min=1e-4)).mean()
 
         sharpness = min(SHARPNESS_CHOICES, key=log_loss)
-        return replace(centred, tolerance=max(float(tolerance), LEAST_TOLERANCE), sharpness=float(sharpness))
+        return replace(centred, tolerance=float(np.clip(tolerance, *TOLERANCE_BOUNDS)), sharpness=float(sharpness))
 
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
