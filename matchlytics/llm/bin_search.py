@@ -4,10 +4,11 @@ A bin is a list of item numbers, and ``sizes`` gives each item's size.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 Bin = list[int]
+Lot = tuple[int, ...]
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[Bin]:
@@ -34,11 +35,62 @@ def improve(bins: Sequence[Bin], sizes: Sequence[int], capacity: int) -> list[Bi
 
     A fuller bin takes one item from an emptier one, or trades one for one, one for two or two for one, so that it
     gains. That raises the sum, which is why the search ends, and it drains the emptiest bins until they vanish.
+    When it is stuck with room for a whole bin to spare, the underfull bins change large items for smaller ones
+    from the full bins, and it goes on.
     """
-    bins = [list(items) for items in bins]
-    while _Sweep(bins, sizes, capacity).run():
-        bins = [items for items in bins if items]
-    return bins
+    bins, bank = [list(items) for items in bins], _Bank(sizes)
+    while True:
+        while _Sweep(bins, sizes, capacity).run():
+            bins = [items for items in bins if items]
+        rooms = [capacity - sum(sizes[item] for item in items) for items in bins]
+        bank.take_in(items for items, room in zip(bins, rooms) if not room)
+        bins = [items for items, room in zip(bins, rooms) if room]
+        if sum(rooms) < capacity or not sum(map(bank.give_change, bins)):
+            return bank.bins + bins
+
+
+def _lots(items: Bin, sizes: Sequence[int]) -> dict[tuple[int, int], Lot]:
+    """One choice of one or two of ``items`` for each count and total size that they can make."""
+    alike = defaultdict(list)
+    for item in items:
+        alike[sizes[item]].append(item)
+    distinct = [same[0] for same in alike.values()]
+    lots = *zip(distinct), *combinations(distinct, 2), *(tuple(same[:2]) for same in alike.values())
+    return {(len(lot), sum(sizes[item] for item in lot)): lot for lot in lots}
+
+
+class _Bank:
+    """The full bins. They stay full, but give two items for one of the same total size."""
+
+    def __init__(self, sizes: Sequence[int]):
+        self.sizes, self.bins, self.pairs = sizes, [], defaultdict(list)
+
+    def take_in(self, bins: Iterable[Bin]) -> None:
+        for items in bins:
+            self.bins.append(items)
+            self._offer_pairs(items)
+
+    def give_change(self, items: Bin) -> bool:
+        """Change one of ``items`` for two, and say whether that was possible."""
+        for item in items:
+            offers = self.pairs[self.sizes[item]]
+            while offers:
+                full, pair = offers.pop()
+                if all(part in full for part in pair):
+                    _trade(items, (item,), full, pair)
+                    self._offer_pairs(full)
+                    return True
+        return False
+
+    def _offer_pairs(self, items: Bin) -> None:
+        for (count, size), lot in _lots(items, self.sizes).items():
+            if count == 2:
+                self.pairs[size].append((items, lot))
+
+
+def _trade(first: Bin, given: Lot, second: Bin, taken: Lot) -> None:
+    first[:] = [item for item in first if item not in given] + list(taken)
+    second[:] = [item for item in second if item not in taken] + list(given)
 
 
 class _Sweep:
@@ -47,7 +99,7 @@ class _Sweep:
     def __init__(self, bins: list[Bin], sizes: Sequence[int], capacity: int):
         self.sizes, self.capacity = sizes, capacity
         self.bins = sorted((items for items in bins if self._fill(items) < capacity), key=self._fill, reverse=True)
-        self.listed: dict[int, dict[tuple[int, int], tuple[int, ...]]] = {}
+        self.listed: dict[int, dict[tuple[int, int], Lot]] = {}
         # For lots of one and of two items: the bins that offer each total size, and a bit for each size on offer.
         self.sellers = {1: defaultdict(dict), 2: defaultdict(dict)}
         self.on_offer = {1: 0, 2: 0}
@@ -62,8 +114,7 @@ class _Sweep:
             while items and (exchange := max(self._exchanges(items), default=None)):
                 _, seller, taken, given = exchange
                 self._unlist(seller)
-                self.bins[seller][:] = [item for item in self.bins[seller] if item not in taken] + list(given)
-                items[:] = [item for item in items if item not in given] + list(taken)
+                _trade(items, given, self.bins[seller], taken)
                 self._list(seller)
                 changed = True
         return changed
@@ -71,17 +122,8 @@ class _Sweep:
     def _fill(self, items: Sequence[int]) -> int:
         return sum(map(self.sizes.__getitem__, items))
 
-    def _lots(self, items: Bin) -> dict[tuple[int, int], tuple[int, ...]]:
-        """One choice of one or two of ``items`` for each count and total size that they can make."""
-        alike = defaultdict(list)
-        for item in items:
-            alike[self.sizes[item]].append(item)
-        distinct = [same[0] for same in alike.values()]
-        twins = (tuple(same[:2]) for same in alike.values())
-        return {(len(lot), self._fill(lot)): lot for lot in (*zip(distinct), *combinations(distinct, 2), *twins)}
-
     def _list(self, number: int) -> None:
-        self.listed[number] = self._lots(self.bins[number])
+        self.listed[number] = _lots(self.bins[number], self.sizes)
         for (count, size), lot in self.listed[number].items():
             self.sellers[count][size][number] = lot
             self.on_offer[count] |= 1 << size
@@ -92,11 +134,11 @@ class _Sweep:
             if not self.sellers[count][size]:
                 self.on_offer[count] ^= 1 << size
 
-    def _exchanges(self, items: Bin) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
+    def _exchanges(self, items: Bin) -> Iterator[tuple[int, int, Lot, Lot]]:
         """For each lot that the bin could give, or none, the most it can gain: gain, seller, items taken and given."""
         fill = self._fill(items)
         within_room = (1 << self.capacity - fill) - 1
-        for (_, size), given in (((0, 0), ()), *self._lots(items).items()):
+        for (_, size), given in (((0, 0), ()), *_lots(items, self.sizes).items()):
             for count in (1, 2) if len(given) == 1 else (1,):
                 if gain := (self.on_offer[count] >> size + 1 & within_room).bit_length():
                     # The bin listed last is the emptiest, or the one that has just been drawn on.
