@@ -4,9 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from matchlytics.schemas import TEXT, WHOLE, record
+from matchlytics.schemas import TEXT, record
 
 # Spark's JSON reader accepts single quotes and NaN by default; the JSON standard does not.
 STRICT_JSON = {
@@ -14,6 +14,7 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+SEAL = "_seal"
 
 
 def quoted(name: str) -> str:
@@ -28,24 +29,31 @@ def merge_structs(names: Sequence[str], preferred: str, fallback: str) -> list[C
     ]
 
 
-def parse_document(text: Column, schema: DataType) -> Column:
-    """``text`` read with ``schema``; null unless it is exactly one well-formed JSON value of that shape.
+def parse_document(text: Column, schema: StructType | ArrayType) -> Column:
+    """``text`` read with ``schema``; null unless it is exactly one well-formed JSON object, or list of texts.
 
     ``from_json`` alone returns the readable part of a cut-off text and ignores anything after the first
-    value, so the text is parsed inside a frame that ends with its hash, and that end must be reached.
-    A well-formed document with a field of an unexpected type stays readable, and that field is null.
+    value. So the text is parsed as the middle element of a list, between two seals that hold its hash. It
+    cannot contain that hash, so whatever brackets it closes or opens, both seals are only found in place
+    around one whole value. A well-formed document with a field of an unexpected type stays readable, and
+    that field is null.
 
     The result is a generator of exactly one row, for use at the top of a ``select``. That keeps Catalyst
     from copying the parse into each filter and projection that uses the document.
     """
-    frame = record(values=ArrayType(schema), seal=WHOLE, damaged=TEXT)
-    seal = F.xxhash64(text)
-    framed_text = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+    is_object = isinstance(schema, StructType)
+    frame = record(values=ArrayType(record(schema, **{SEAL: TEXT}) if is_object else schema), damaged=TEXT)
+    mark = F.xxhash64(text).cast("string")
+    opening, closing = (f'{{"{SEAL}":"', '"}') if is_object else ('["', '"]')
+    seal = F.concat(F.lit(opening), mark, F.lit(closing))
+    framed_text = F.concat(F.lit('{"values":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
     def unframe(framed: Column) -> Column:
-        alone = (framed["seal"] == seal) & (F.array_size(framed["values"]) == 1)
+        first, value, last = (F.get(framed["values"], place) for place in range(3))
+        first, last = (end[SEAL] if is_object else F.get(end, 0) for end in (first, last))
+        alone = (F.array_size(framed["values"]) == 3) & (first == last) & (last == mark)
         well_formed = framed["damaged"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when(alone & well_formed, F.get(framed["values"], 0))
+        return F.when(alone & well_formed, value.dropFields(SEAL) if is_object else value)
 
     return F.explode_outer(F.transform(F.array(F.from_json(framed_text, frame, STRICT_JSON)), unframe))
 

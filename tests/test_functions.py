@@ -84,6 +84,8 @@ def test_only_well_formed_json_is_readable(spark, document, schema, shape):
     draw = random.Random(5)
     strays = [*'{}[],:"\' \n\\0x', "NaN", "null", "{}", '],"closed":true}', '],"seal":0}']
     texts = [document[:end] for end in range(len(document) + 1)] + [document + stray for stray in strays]
+    escapes = ['],"x":[1', '],"x":["b"', f'],"values":[{document}', f'],"values":[{document},{document}', "]}"]
+    texts += [document + escape for escape in (*escapes, f",{document}")]
     for _ in range(3000):
         place = draw.randrange(len(document))
         texts.append(document[:place] + draw.choice(["", *strays]) + document[place + draw.randrange(2) :])
