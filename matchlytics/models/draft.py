@@ -14,6 +14,8 @@ from matchlytics.rules import TEAM_IDS, TEAM_SIZE
 # expecting a champion to shift the log-odds by about 0.2 either way.
 PENALTY = 25.0
 MOST_CERTAIN = 0.999
+# The vectorizer would otherwise keep only the most frequent tokens.
+EVERY_TOKEN = 2**31 - 1
 
 
 def drafts(participants: DataFrame, headers: DataFrame) -> DataFrame:
@@ -44,7 +46,8 @@ def train(matches: DataFrame) -> PipelineModel:
     examples = matches.select(F.inline(views)).union(even)
     penalty = PENALTY / (2 * matches.count() + 2)
     regression = LogisticRegression(regParam=penalty, fitIntercept=False, standardization=False, tol=1e-5)
-    return Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="features"), regression]).fit(examples)
+    features = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=EVERY_TOKEN)
+    return Pipeline(stages=[features, regression]).fit(examples)
 
 
 def predict(model: PipelineModel, matches: DataFrame) -> DataFrame:
