@@ -7,24 +7,37 @@ from matchlytics.analytics.cohort import Cohort
 from matchlytics.analytics.games import split_by_size
 from matchlytics.functions.game import human_players
 from matchlytics.operators.graph import connected_components, hop_distances
-from matchlytics.operators.joins import Measured
+from matchlytics.operators.joins import Measured, look_up
 from matchlytics.operators.selection import top_k_per_group
 from matchlytics.rules import MATCH_SIZE
-from matchlytics.scratch import materialize
+from matchlytics.scratch import Scratch, materialize
 
 MIN_GAMES_TOGETHER = 3
+MOST_TEAMS_IN_TWOS = 32
 PAIR = ["puuid_a", "puuid_b"]
 TEAM = ["matchId", "teamId"]
 
 
 def frequent_duos(participants: DataFrame, min_games: int = MIN_GAMES_TOGETHER) -> DataFrame:
     """The pairs who were teammates in at least ``min_games``, with their record together and as opponents."""
-    return _frequent_pairs(participants, ["matchId"], min_games)
+    with Scratch(participants.sparkSession) as scratch:
+        regular, crowded = _regulars_seats(participants, min_games, scratch)
+        duos = Measured.saved(_frequent_teammates(regular, crowded, min_games, scratch), scratch)
+        # Opponents are far more numerous than teammates, so they are only counted for the duos.
+        paired = Measured.saved(duos.rows.select(F.explode(F.array(*PAIR)).alias("puuid")).distinct(), scratch)
+        met = _meetings(regular.join(paired.join_side, "puuid", "left_semi"), ["matchId"])
+        if crowded is not None:
+            met = met.unionByName(_meetings_of(duos.rows.select(*PAIR), crowded, ["matchId"], scratch))
+        faced = met.where(F.col("games_together") == 0).join(duos.join_side, PAIR, "left_semi").groupBy(*PAIR).count()
+        games_against = F.zeroifnull("count").alias("games_against")
+        return materialize(duos.rows.join(faced, PAIR, "left").select(*duos.rows.columns, games_against))
 
 
 def premade_groups(participants: DataFrame, min_games: int = MIN_GAMES_TOGETHER) -> DataFrame:
     """The circles that frequent teammates form, each named by its smallest player id."""
-    links = materialize(_frequent_pairs(participants, TEAM, min_games).select(*PAIR))
+    with Scratch(participants.sparkSession) as scratch:
+        seats = _regulars_seats(participants, min_games, scratch)
+        links = materialize(_frequent_teammates(*seats, min_games, scratch).select(*PAIR))
     members = connected_components(links).withColumnRenamed("node", "puuid")
     groups = members.groupBy("component").agg(F.min("puuid").alias("group_id"), F.count("*").alias("group_size"))
     degrees = links.select(F.explode(F.array(*PAIR)).alias("puuid")).groupBy("puuid").count()
@@ -63,19 +76,24 @@ def _appearances(headers: DataFrame, *columns: str) -> DataFrame:
     return headers.select("matchId", F.explode(human_players("participants")).alias("puuid"), *columns)
 
 
-def _frequent_pairs(participants: DataFrame, lobby: list[str], min_games: int) -> DataFrame:
-    """Tally the pairs who meet in a ``lobby``, a match or one team of it, and keep the frequent teammates.
+def _regulars_seats(participants: DataFrame, min_games: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """The seats of the players who have ``min_games`` at all, split into regular matches and crowded ones."""
+    seats = participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win")
+    regulars = Measured.saved(seats.groupBy("puuid").count().where(F.col("count") >= min_games).select("puuid"), scratch)
+    return split_by_size(scratch.save(look_up(seats, regulars, "puuid", "inner")))
 
-    A match of regular size lists its own pairs, at most 45. In a match id that has gathered more rows,
+
+def _frequent_teammates(regular: DataFrame, crowded: DataFrame | None, min_games: int, scratch: Scratch) -> DataFrame:
+    """The pairs who shared ``min_games`` teams, with their record together.
+
+    A team in a match of regular size lists its own pairs. In a match id that has gathered more rows,
     only the pairs that can still reach ``min_games`` are looked up.
     """
-    seats, crowded = split_by_size(participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win"))
-    records = _add_up(_meetings(seats, lobby))
+    records = _add_up(_meetings(regular, TEAM))
     if crowded is not None:
-        crowded, regular = materialize(crowded), materialize(records)
-        known_mates = regular.where(F.col("games_together") > 0).select(*PAIR)
-        candidates = known_mates.unionByName(_mates_in_crowds_only(crowded, min_games)).distinct()
-        records = _add_up(regular.unionByName(_meetings_of(candidates, crowded, lobby)))
+        crowded, records = scratch.save(crowded), scratch.save(records)
+        candidates = records.select(*PAIR).unionByName(mates_in_crowds(crowded, min_games, scratch)).distinct()
+        records = _add_up(records.unionByName(_meetings_of(candidates, crowded, TEAM, scratch)))
     return records.where(F.col("games_together") >= min_games)
 
 
@@ -90,23 +108,38 @@ def _meetings(seats: DataFrame, lobby: list[str]) -> DataFrame:
     )
 
 
-def _mates_in_crowds_only(crowded: DataFrame, min_games: int) -> DataFrame:
-    """All pairs that could share ``min_games`` crowded teams.
+def mates_in_crowds(crowded: DataFrame, min_games: int, scratch: Scratch) -> DataFrame:
+    """All pairs that could share ``min_games`` crowded teams, some of them more than once.
 
-    The smallest of the teams that such a pair shares is not among the ``min_games - 1`` largest of either
-    player. Leaving those out therefore loses no pair, and spares the largest teams from being paired off
-    (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+    The two smallest of the teams that such a pair shares are not among the ``min_games - 2`` largest of either
+    player (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006). So players are paired on every two of
+    their other teams, which few have in common. A player in very many teams would have too many such twos,
+    and is paired on single teams instead, the ``min_games - 1`` largest left out.
     """
-    members = crowded.join(Measured.saved(crowded.groupBy(*TEAM).count()).join_side, TEAM)
-    largest = top_k_per_group(members, ["puuid"], [F.desc("count"), *TEAM], min_games - 1)
-    rest = crowded.join(largest, [*TEAM, "puuid"], "left_anti").select(*TEAM, "puuid")
-    pairs = rest.toDF(*TEAM, "puuid_a").join(rest.toDF(*TEAM, "puuid_b"), TEAM)
-    return pairs.where(F.col("puuid_a") < F.col("puuid_b")).select(*PAIR)
+    sizes = Measured.saved(crowded.groupBy(*TEAM).count(), scratch)
+    largest = top_k_per_group(crowded.join(sizes.join_side, TEAM), ["puuid"], [F.desc("count"), *TEAM], min_games - 1)
+    is_busy = (F.count("*") > MOST_TEAMS_IN_TWOS) | F.lit(min_games < 2)
+    players = Measured.saved(crowded.groupBy("puuid").agg(is_busy.alias("busy")), scratch)
+    ranked = crowded.join(largest.select(*TEAM, "puuid", "rank"), [*TEAM, "puuid"], "left")
+    seats = scratch.save(look_up(ranked, players, "puuid").select("puuid", F.struct(*TEAM).alias("team"), "rank", "busy"))
+
+    twos = (
+        seats.where(~F.col("busy") & (F.col("rank").isNull() | (F.col("rank") == min_games - 1)))
+        .groupBy("puuid")
+        .agg(F.sort_array(F.collect_list("team")).alias("teams"))
+        .select("puuid", "teams", F.posexplode("teams").alias("place", "team"))
+        .select("puuid", "team", F.explode(F.slice("teams", F.col("place") + 2, MOST_TEAMS_IN_TWOS)).alias("second"))
+    )
+    by_twos = twos.join(twos.withColumnRenamed("puuid", "mate"), ["team", "second"]).where("puuid < mate")
+    singles = seats.where(F.col("rank").isNull())
+    by_one = singles.where("busy").join(singles.select("team", F.col("puuid").alias("mate")), "team")
+    pairs = by_twos.select("puuid", "mate").union(by_one.where("puuid <> mate").select("puuid", "mate"))
+    return pairs.select(F.least("puuid", "mate"), F.greatest("puuid", "mate")).toDF(*PAIR)
 
 
-def _meetings_of(pairs: DataFrame, seats: DataFrame, lobby: list[str]) -> DataFrame:
+def _meetings_of(pairs: DataFrame, seats: DataFrame, lobby: list[str], scratch: Scratch) -> DataFrame:
     """The meetings of given pairs, found by going through the seats of whichever of the two has fewer."""
-    games = Measured.saved(seats.groupBy("puuid").count()).join_side
+    games = Measured.saved(seats.groupBy("puuid").count(), scratch).join_side
     a_has_fewer = F.col("games_a") <= F.col("games_b")
     probes = (
         pairs.join(games.toDF("puuid_a", "games_a"), "puuid_a")
@@ -132,7 +165,6 @@ def _meeting() -> list[Column]:
         F.greatest("a.puuid", "b.puuid").alias("puuid_b"),
         together.cast("long").alias("games_together"),
         (together & F.col("a.won") & F.col("b.won")).cast("long").alias("wins_together"),
-        (~together).cast("long").alias("games_against"),
     ]
 
 

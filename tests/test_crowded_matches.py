@@ -1,7 +1,14 @@
 """A match id that has gathered thousands of rows is counted exactly, without forming all its pairs."""
 
+import random
+from collections import Counter
+from itertools import combinations, product
+
+import pytest
+
 from matchlytics import schemas
 from matchlytics.analytics import social, teams
+from matchlytics.scratch import Scratch
 from tests.builders import frame, match_rows, rows_of
 
 CROWD = [f"fan{number:05d}" for number in range(40_000)]
@@ -16,6 +23,27 @@ def test_duos_count_crowded_matches_too(spark):
     assert rows_of(duos) == [("a", "b", 3, 2, 1), ("c", "d", 3, 3, 0), ("e", "f", 3, 2, 0)]
 
 
+def test_players_on_a_grid_of_large_teams_make_few_candidates(spark):
+    seats = [
+        {"matchId": f"{axis}-{place}", "teamId": 100, "puuid": str(point)}
+        for point in product(range(20), repeat=3)
+        for axis, place in enumerate(point)
+    ]
+    crowded = frame(spark, schemas.PARTICIPANTS, seats)
+    assert social.mates_in_crowds(crowded, 3, Scratch(spark)).count() == 400 * (20 * 19 // 2)
+
+
+@pytest.mark.parametrize("min_games", [1, 2, 3])
+def test_duos_in_crowds_equal_a_count_of_all_pairs(spark, min_games):
+    draw, players = random.Random(min_games), [f"p{n}" for n in range(150)]
+    teams_of = [["ever", "present", *draw.sample(players, draw.randrange(2, 16))] for _ in range(90)]
+    seats = [{"matchId": f"m{n}", "teamId": 100, "puuid": puuid} for n, team in enumerate(teams_of) for puuid in team]
+    together = Counter(pair for team in teams_of for pair in combinations(sorted(team), 2))
+    duos = social.frequent_duos(frame(spark, schemas.PARTICIPANTS, seats), min_games)
+    expected = sorted((*pair, games) for pair, games in together.items() if games >= min_games)
+    assert rows_of(duos, "puuid_a", "puuid_b", "games_together") == expected
+
+
 def test_lane_matchups_count_every_duel_of_a_crowded_match(spark):
     rows = match_rows("huge", CROWD, champions=[1] * 20_000 + [2] * 20_000)
     matchups = teams.lane_matchups(frame(spark, schemas.PARTICIPANTS, rows)).where("teamPosition = 'TOP'")
