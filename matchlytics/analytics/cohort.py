@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchlytics.functions.nested import quoted
 from matchlytics.functions.times import timestamp_text, truncate_hour
 from matchlytics.operators.joins import broadcast_limit
 from matchlytics.operators.selection import last_per_key, latest_n
@@ -14,6 +16,8 @@ from matchlytics.rules import COHORT_SIZE
 
 # Room for one id in a broadcast table; the API's longest ids have under 100 characters.
 BYTES_PER_ID = 128
+# Up to this many ids are spelled out in a filter. A longer list would slow planning more than it spares the scan.
+MOST_IDS_IN_FILTER = 2000
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,20 @@ class Cohort:
         ids = self.rows.select(F.col(self.key).alias(name))
         return F.broadcast(ids) if self.size * BYTES_PER_ID < broadcast_limit(ids.sparkSession) else ids
 
+    @cached_property
+    def _id_list(self) -> str:
+        """The ids as SQL. They are written in hexadecimal, so that no id needs escaping."""
+        ids = {key for (key,) in self.rows.select(self.key).collect() if key is not None}
+        return ", ".join(f"CAST(X'{key.encode().hex()}' AS STRING)" for key in sorted(ids)) or "NULL"
+
     def restrict(self, table: DataFrame, column: str = "puuid") -> DataFrame:
-        """The rows of ``table`` whose ``column`` names one of the players."""
+        """The rows of ``table`` whose ``column`` names one of the players.
+
+        A cohort of the usual size becomes a filter, which Parquet applies to its statistics and dictionaries.
+        In files that are sorted by player, most pages are then never read.
+        """
+        if self.size <= MOST_IDS_IN_FILTER:
+            return table.where(f"{quoted(column)} IN ({self._id_list})")
         return table.join(self.ids("_member"), F.col(column) == F.col("_member"), "left_semi")
 
     def mark(self, table: DataFrame, column: str = "puuid") -> DataFrame:

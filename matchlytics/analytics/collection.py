@@ -74,6 +74,46 @@ def polling_gaps(match_lists: DataFrame, ids_per_poll: int = IDS_PER_POLL) -> Da
     )
 
 
+def match_fates(match_lists: DataFrame, match_responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every id that a poll named, with its polls and attempts, and as ``fate`` how far it has come.
+
+    Each feed is reduced to one row per match before the joins, and no body is shuffled.
+    """
+    listed = (
+        polls(match_lists)
+        .distinct()
+        .select(F.explode("ids").alias("matchId"), "fetched_at")
+        .groupBy("matchId")
+        .agg(F.count("*").alias("polls"), F.min("fetched_at").alias("first_listed"))
+    )
+    attempted = (
+        judge_matches(match_responses, only_player_fields())
+        .select(F.col("request_key").alias("matchId"), *RESPONSE_ORDER, "status", "reason")
+        .distinct()
+        .groupBy("matchId")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("first_valid"),
+            F.max_by("status", F.struct(*RESPONSE_ORDER)).alias("last_status"),
+        )
+    )
+    route = route_of(F.col("last_status"))
+    fate = (
+        F.when(F.col("stored"), "stored")
+        .when(F.col("first_valid").isNotNull(), "fetched")
+        .when(F.col("attempts").isNull(), "unrequested")
+        .when(route == "accept", "invalid")
+        .when(route == "retry", "throttled")
+        .otherwise("failed")
+    )
+    attempts = F.zeroifnull("attempts").alias("attempts")
+    return (
+        listed.join(attempted, "matchId", "left")
+        .join(headers.select("matchId", F.lit(True).alias("stored")), "matchId", "left")
+        .select("matchId", "polls", "first_listed", attempts, "first_valid", fate.alias("fate"))
+    )
+
+
 def revised_headers(match_responses: DataFrame, headers: DataFrame) -> DataFrame:
     """Each field in which a stored match's newest valid document differs from its header, as text.
 

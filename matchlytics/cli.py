@@ -8,26 +8,29 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.operators.merge import UnknownColumnsError
-from matchlytics.plans import publishing
+from matchlytics.plans import publishing, running_totals
+from matchlytics.plans.compaction import superseded_paths
 from matchlytics.plans.match_ingest import InvalidDocumentsError, repair_partial_matches
-from matchlytics.plans.migration import APPEND_ONLY_TABLES, import_database, load_database
-from matchlytics.plans.refresh import JOBS, export, refresh
+from matchlytics.plans.migration import import_database, load_database, upsert_database_profiles
+from matchlytics.plans.refresh import JOBS, compact, export, refresh
+from matchlytics.plans.widening import extra_values
 from matchlytics.queries import named_queries
 from matchlytics.rules import COHORT_SIZE, POSITIONS
 from matchlytics.scratch import Scratch
 from matchlytics.session import build_session
-from matchlytics.sources.landing import FORMAT_OPTIONS, MATCH_FEED, Landing
+from matchlytics.sources.landing import FORMAT_OPTIONS, MATCH_FEED, PROFILE_FEED, Landing
 from matchlytics.sources.relational import Database
-from matchlytics.sources.store import TABLES, Store
+from matchlytics.sources.store import PROFILES, TABLES, Store
+from matchlytics.sources.tables import UnfinishedCompactionError
 from matchlytics.streaming import ingest, live
 
-COHORT_STREAMS = {
+INGEST_STREAMS = {
     "ladders": ingest.start_ladder_ingest,
     "profiles": ingest.start_profile_ingest,
     "matches": ingest.start_match_ingest,
 }
 STREAMS = {
-    **COHORT_STREAMS,
+    **INGEST_STREAMS,
     "discovery": ingest.start_match_discovery,
     "champion-tallies": live.start_champion_tallies,
     "rate-limits": live.start_rate_limit_windows,
@@ -46,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("matchlytics").setLevel(logging.INFO)
     try:
         options.run(build_session(), options)
-    except (FileNotFoundError, InvalidDocumentsError, UnknownColumnsError) as error:
+    except (FileNotFoundError, InvalidDocumentsError, UnfinishedCompactionError, UnknownColumnsError) as error:
         raise SystemExit(f"matchlytics: {error}") from error
 
 
@@ -68,8 +71,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming query, resuming from its checkpoint in the store."""
     landing = Landing(spark, options.landing, options.format, options.files_per_batch)
-    cohort = {"cohort_size": options.cohort_size} if options.name in COHORT_STREAMS else {}
-    STREAMS[options.name](landing, Store(spark, options.store), options.interval, **cohort).awaitTermination()
+    choices = {"cohort_size": options.cohort_size, "widen": options.widen} if options.name in INGEST_STREAMS else {}
+    STREAMS[options.name](landing, Store(spark, options.store), options.interval, **choices).awaitTermination()
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,12 +85,36 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring a database's copies of the append-only tables up to date."""
+    """Bring a database's copies of the tables up to date."""
     load_database(Store(spark, options.store), Database(spark, options.target), options.tables)
 
 
+def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply the landed profiles to a player table in a database."""
+    responses = Landing(spark, options.landing, options.format).scan(PROFILE_FEED, keep_damaged=True)
+    rejects = Store(spark, options.store).rejects(PROFILE_FEED)
+    upsert_database_profiles(Database(spark, options.target), options.table, responses, rejects)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the small files of the tables that grow by appends."""
+    compact(spark, options.store)
+
+
+def _totals(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show every player's event totals. The first call starts them, and the ingest then keeps them current."""
+    store = Store(spark, options.store)
+    running_totals.start_totals(store)
+    _deliver(running_totals.read_totals(store), options.output)
+
+
+def _extras(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the undeclared values that widening has kept for a table, also those that fit no column."""
+    _deliver(extra_values(Store(spark, options.store), options.table), options.output)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Publish results again as JSON rows, for a front end."""
+    """Publish further results as JSON rows, such as the live statistics. The jobs publish their own."""
     store = Store(spark, options.store)
     for name in options.results:
         store.json_result(name).publish(store.result(name).read())
@@ -124,8 +151,8 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the folders of replaced versions, for a retention policy to remove."""
-    for path in Store(spark, options.store).superseded_paths():
+    """List the folders of files that compaction has replaced, for a retention policy to remove."""
+    for path in superseded_paths(Store(spark, options.store)):
         print(path)
 
 
@@ -149,12 +176,13 @@ def _positive(text: str) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    store, landing, cohort, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    store, landing, cohort, output, widen = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     store.add_argument("--store", required=True, help="folder of the tables, exports and results")
     landing.add_argument("--landing", required=True, help="folder of the landed responses")
     landing.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the landed files")
     cohort.add_argument("--cohort-size", type=_positive, default=COHORT_SIZE, help="number of top players")
     output.add_argument("--output", help="folder to write to")
+    widen.add_argument("--widen", action="store_true", help="add a column for each field that a table lacks")
 
     parser = argparse.ArgumentParser(prog="matchlytics", description="Ladder and match analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -164,13 +192,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    refreshing = command(_refresh, landing, store, cohort)
+    refreshing = command(_refresh, landing, store, cohort, widen)
     refreshing.add_argument("--jobs", nargs="+", choices=JOBS, default=JOBS)
     refreshing.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time to record; default now")
     refreshing.add_argument("--strict", action="store_true", help="fail if any match document is invalid")
-    refreshing.add_argument("--widen", action="store_true", help="add a column for each new participant field")
 
-    streaming = command(_stream, landing, store, cohort)
+    streaming = command(_stream, landing, store, cohort, widen)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--interval", help='keep running, e.g. "1 hour"; by default stop when caught up')
     streaming.add_argument("--files-per-batch", type=_positive, help="most files to take in one batch")
@@ -181,8 +208,13 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command(_load, store)
     loading.add_argument("--target", required=True, help="JDBC URL of a database that has the tables")
-    loading.add_argument("--tables", nargs="+", choices=APPEND_ONLY_TABLES, default=APPEND_ONLY_TABLES)
+    loading.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES)
+
+    upserting = command(_upsert, landing, store)
+    upserting.add_argument("--target", required=True, help="JDBC URL of the database")
+    upserting.add_argument("--table", default=PROFILES, help="its player table, with one row per puuid")
 
+    command(_extras, store, output).add_argument("table", choices=TABLES)
     command(_publish, store).add_argument("results", nargs="+", help="names of published results")
 
     querying = command(_query, output)
@@ -196,6 +228,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_export, store, cohort, output)
     command(_repair, landing, store, output)
+    command(_totals, store, output)
+    command(_compact, store)
     command(_superseded, store)
     command(_list)
     return parser

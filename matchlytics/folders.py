@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute_path(self) -> str:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toString()
@@ -23,12 +30,17 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_folder(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isDirectory(path)
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        file_system, path = self._resolve()
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(status.getPath().getName() for status in self._entries())
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file directly inside the folder, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._entries() if status.isFile()}
 
     def create(self) -> None:
         file_system, path = self._resolve()
@@ -37,9 +49,74 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         file_system, path = self._resolve()
-        if not file_system.rename(path, target._resolve()[1]):
+        if not file_system.rename(path, target._path()):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def copy_to(self, target: Folder) -> None:
+        """Copy a file of a few bytes."""
+        file_system, path = self._resolve()
+        self._hadoop("FileUtil").copy(file_system, path, file_system, target._path(), False, file_system.getConf())
+
+    def publish_as(self, target: Folder) -> None:
+        """Make this file the contents of the file ``target``, whether or not that exists, in one rename."""
+        file_system, path = self._resolve_unchecked()
+        if not target.exists():
+            self.move_to(target)
+        elif file_system.getUri().getScheme() == "file":
+            # Hadoop's local file system may refuse such a rename, and keeps checksums in files of their own.
+            for source, name in ((self, target), (self._checksums(), target._checksums())):
+                if source.exists() and not file_system.rename(source._path(), name._path()):
+                    raise OSError(f"could not publish {source.path} as {name.path}")
+        else:
+            mode = self.spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
+            mode[0] = self._hadoop("Options$Rename").OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(path, target._path(), mode)
+
+    def read_note(self, name: str) -> dict:
+        """The small JSON object in the folder's file ``name``; empty if there is none."""
+        file_system, path = (self / name)._resolve_unchecked()
+        if not file_system.exists(path):
+            return {}
+        stream = file_system.open(path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, note: dict) -> None:
+        """Set the contents of that file in one step."""
+        draft = self / f"{name}.{uuid.uuid4().hex}"
+        file_system, path = draft._resolve_unchecked()
+        stream = file_system.create(path)
+        try:
+            stream.write(json.dumps(note).encode())
+        finally:
+            stream.close()
+        draft.publish_as(self / name)
+
+    def _entries(self) -> list:
+        file_system, path = self._resolve()
+        return list(file_system.listStatus(path)) if file_system.exists(path) else []
+
+    def _checksums(self) -> Folder:
+        return Folder(self.spark, f"{self.path.removesuffix(self.name)}.{self.name}.crc")
+
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    def _path(self):
+        return self._hadoop("Path")(self.path)
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._path()
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _resolve_unchecked(self):
+        """Without local checksum files, which could not be renamed in one step with the file they belong to."""
+        file_system, path = self._resolve()
+        if file_system.getUri().getScheme() != "file":
+            return file_system, path
+        raw = self._hadoop("RawLocalFileSystem")()
+        raw.initialize(file_system.getUri(), file_system.getConf())
+        return raw, path

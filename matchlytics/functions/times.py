@@ -38,7 +38,12 @@ def timestamp_text(timestamp: str | Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(timestamp), epoch).cast("string")
 
 
-def batch_stamp(run_time: datetime | None = None) -> Column:
-    """One time for a whole run, as UTC text. It defaults to now; a time without a zone is read as UTC."""
+def run_time_text(run_time: datetime | None = None) -> str:
+    """A time as :func:`timestamp_text` writes it. It defaults to now; a time without a zone is read as UTC."""
     run_time = run_time or datetime.now(UTC)
-    return timestamp_text(F.lit(run_time if run_time.tzinfo else run_time.replace(tzinfo=UTC)))
+    return f"{run_time.astimezone(UTC) if run_time.tzinfo else run_time:%Y-%m-%d %H:%M:%S}"
+
+
+def batch_stamp(run_time: datetime | None = None) -> Column:
+    """One :func:`run_time_text` for all the rows of a run."""
+    return F.lit(run_time_text(run_time))

@@ -1,24 +1,27 @@
-"""Schema drift: the participant fields that arrive, whether or not the table has a column for them."""
+"""Schema drift: the fields that arrive, whether or not a table has a column for them.
+
+Fields beyond the declared ones travel with their row in the column ``EXTRAS``, a map from name to JSON text.
+Nothing is lost in that form, so types can be chosen afterwards, and values that contradict them set aside.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructField, StructType, VariantType
 
+from matchlytics import schemas
 from matchlytics.functions.nested import parse_document, quoted
-from matchlytics.ingest.match_batch import MatchBatch
-from matchlytics.ingest.matches import explode_participants, judge_matches, only_player_fields
-from matchlytics.ingest.responses import accepted, stage
-from matchlytics.schemas import FLAG, REAL, TEXT, WHOLE, record
-from matchlytics.scratch import Scratch
+from matchlytics.ingest.responses import accepted, once_each
+from matchlytics.schemas import EXTRAS, FLAG, REAL, TEXT, WHOLE, record
 
-# A match document read with no field list: each participant is a map of values that keep their JSON type.
+# Documents read with no field list: each object is a map of values that keep their JSON type.
 OPEN_OBJECT = MapType(TEXT, VariantType())
 OPEN_MATCH_BODY = record(info=record(participants=ArrayType(OPEN_OBJECT)))
+OPEN_LADDER_BODY = record(entries=ArrayType(OPEN_OBJECT))
 
-# More new fields than this in one batch means that data is being used as keys, not that the API grew.
-MAX_NEW_FIELDS = 10_000
+# The kind of a JSON value by its first character. Any other starts a number.
+KINDS = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 LARGEST_EXACT_DOUBLE = 2**53
 
 
@@ -27,8 +30,9 @@ def field_census(responses: DataFrame, stored_columns: Sequence[str]) -> DataFra
     player = F.col("player")
     levels = F.create_map(F.lit("participant"), player, F.lit("challenges"), _challenges(player))
     return (
-        _with_open_players(accepted(responses).distinct(), "body")
-        .select("fetched_at", F.explode("players").alias("player"))
+        once_each(accepted(responses))
+        .select("fetched_at", parse_document(F.col("body"), OPEN_MATCH_BODY).alias("doc"))
+        .select("fetched_at", F.explode("doc.info.participants").alias("player"))
         .select("fetched_at", F.explode(levels).alias("level", "fields"))
         .select("fetched_at", "level", F.explode("fields").alias("field", "value"))
         .groupBy("level", "field")
@@ -42,24 +46,90 @@ def field_census(responses: DataFrame, stored_columns: Sequence[str]) -> DataFra
     )
 
 
-def new_player_fields(responses: DataFrame, headers: DataFrame, participants: DataFrame) -> StructType:
-    """The fields that the rows about to be ingested carry and ``participants`` lacks, each with a type."""
-    with Scratch(headers.sparkSession) as scratch:
-        judged = judge_matches(accepted(responses), only_player_fields()).withColumn("text", F.col("body"))
-        batch = MatchBatch.unseen(stage(judged, scratch), headers, scratch)
-        seats = explode_participants(_with_open_players(batch.documents, "text"))
-        kinds = _unknown_fields(F.get("players", "slot"), participants.columns)
-        found = (
-            batch.not_stored(seats.select("matchId", "puuid", kinds.alias("kinds")), participants)
-            .select(F.explode_outer("kinds").alias("field", "kind"))
-            .where(F.col("field").isNotNull())
-            .groupBy("field")
-            .agg(F.collect_set("kind"))
-            .take(MAX_NEW_FIELDS + 1)
+def with_player_extras(judged: DataFrame) -> DataFrame:
+    """Give judged matches the extras of each participant, as a list. A non-null challenge wins a clash."""
+    declared = schemas.PARTICIPANTS.names
+
+    def extras(player: Column) -> Column:
+        levels = _undeclared(_challenges(player), declared), _undeclared(player, ["challenges", *declared])
+        return F.map_zip_with(*levels, lambda _, first, second: F.coalesce(first, second))
+
+    return judged.withColumn(EXTRAS, F.transform(_reread(OPEN_MATCH_BODY)["info"]["participants"], extras))
+
+
+def with_entry_extras(judged: DataFrame) -> DataFrame:
+    """Give judged ladders the extras of each entry, as a list."""
+    entries = _reread(OPEN_LADDER_BODY)["entries"]
+    return judged.withColumn(EXTRAS, F.transform(entries, lambda entry: _undeclared(entry, schemas.LADDER.names)))
+
+
+def with_profile_extras(judged: DataFrame) -> DataFrame:
+    return judged.withColumn(EXTRAS, _undeclared(_reread(OPEN_OBJECT), schemas.PROFILES.names))
+
+
+def new_columns(rows: DataFrame, taken: Sequence[str]) -> StructType:
+    """A column for each of the extras of ``rows`` whose name is not ``taken``, with a type that suits its values.
+
+    Spark does not tell names apart by case, so neither does this.
+    """
+    json = F.col("json")
+    kind = F.when(_is_long_integer(json), "long_integer").otherwise(json_kind(json))
+    fields = rows.select(F.explode(EXTRAS).alias("field", "json")).groupBy("field").agg(F.collect_set(kind))
+    columns = dict.fromkeys(map(str.lower, taken))
+    for field, kinds in sorted(fields.collect()):
+        columns.setdefault(field.lower(), StructField(field, _column_type(set(kinds))))
+    return StructType([column for column in columns.values() if column])
+
+
+def spread_extras(rows: DataFrame, columns: StructType) -> DataFrame:
+    """Fill ``columns`` from the extras. A text column takes anything, and others what they can hold, or null.
+
+    Where ``rows`` have such a column already, its values stay.
+    """
+
+    def filled(column: StructField) -> Column:
+        json, kind = F.col(EXTRAS)[column.name], column.dataType
+        value = _decoded(json).try_cast(kind)
+        value = F.when(json_kind(json) == _kind_held_by(kind), value) if _kind_held_by(kind) != "string" else value
+        return (F.coalesce(quoted(column.name), value) if column.name in present else value).alias(column.name)
+
+    present, spread = set(rows.columns), {EXTRAS, *columns.names}
+    return rows.select(*(quoted(name) for name in rows.columns if name not in spread), *map(filled, columns))
+
+
+def misfits(rows: DataFrame, keys: Sequence[str], columns: StructType, *, keep_all: bool) -> DataFrame:
+    """The ``field`` and ``json`` of each extra whose column would not give its value and kind back exactly.
+
+    With ``keep_all``, those that have no column are among them.
+    """
+    held = F.lit(not keep_all)
+    for kind in {column.dataType for column in columns}:
+        names = [column.name for column in columns if column.dataType == kind]
+        held = F.when(F.col("field").isin(names), _holds(kind, F.col("json"))).otherwise(held)
+    values = rows.select(*keys, F.explode(EXTRAS).alias("field", "json")).where(F.col("json").isNotNull())
+    return values.where(~held)
+
+
+def extra_values(table: DataFrame, keys: Sequence[str], columns: Sequence[str], set_aside: DataFrame) -> DataFrame:
+    """Every non-null value of a table's added ``columns`` as it arrived; those ``set_aside`` as misfits included.
+
+    A row has the ``keys``, the ``field``, its JSON ``kind``, and a ``number_value`` or ``text_value`` for a scalar.
+    """
+    as_json = (F.to_json(F.col(quoted(name)).cast("variant")) for name in columns)
+    fields = F.map_from_arrays(F.lit(list(columns)).cast("array<string>"), F.array(*as_json).cast("array<string>"))
+    in_columns = table.select(*keys, F.explode(fields).alias("field", "json")).where(F.col("json").isNotNull())
+    json, kind = F.col("json"), json_kind(F.col("json"))
+    return (
+        in_columns.join(set_aside, [*keys, "field"], "left_anti")
+        .unionByName(set_aside)
+        .select(
+            *keys,
+            "field",
+            kind.alias("kind"),
+            F.when(kind == "number", json.try_cast("double")).alias("number_value"),
+            F.when(kind.isin("string", "boolean"), _decoded(json)).alias("text_value"),
         )
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"refusing to add more than {MAX_NEW_FIELDS} columns at once")
-    return StructType([StructField(field, _column_type(set(kinds))) for field, kinds in sorted(found)])
+    )
 
 
 def column_profile(table: DataFrame, earlier_columns: Sequence[str]) -> DataFrame:
@@ -75,37 +145,46 @@ def column_profile(table: DataFrame, earlier_columns: Sequence[str]) -> DataFram
     return measures.select(F.explode(by_name).alias("column_name", "measure")).select("column_name", "measure.*")
 
 
-def _with_open_players(rows: DataFrame, text: str) -> DataFrame:
-    """Replace the JSON column ``text`` with ``players``, its participants with all their fields."""
-    parsed = rows.select("*", parse_document(F.col(text), OPEN_MATCH_BODY).alias("open"))
-    return parsed.withColumn("players", F.col("open.info.participants")).drop(text, "open")
+def json_kind(json: Column) -> Column:
+    kinds = F.create_map(*(F.lit(text) for pair in KINDS.items() for text in pair))
+    return F.when(json.isNotNull(), F.coalesce(kinds[F.left(json, F.lit(1))], F.lit("number")))
+
+
+def _reread(schema: DataType) -> Column:
+    """The body once more, if judging has found it well-formed."""
+    return F.from_json(F.when(F.col("doc").isNotNull(), F.col("body")), schema)
 
 
 def _challenges(player: Column) -> Column:
     return player["challenges"].try_cast(OPEN_OBJECT)
 
 
-def _unknown_fields(player: Column, known: Sequence[str]) -> Column:
-    """A map from each of a player's fields that is not ``known`` to the kind of value it would store."""
-    own = F.map_filter(player, lambda name, _: ~name.isin("challenges", *known))
-    challenges = F.map_filter(_challenges(player), lambda name, _: ~name.isin(*known))
-    return F.map_zip_with(challenges, own, lambda _, first, second: F.coalesce(_kind(first), _kind(second)))
+def _undeclared(fields: Column, declared: Sequence[str]) -> Column:
+    others = F.map_filter(fields, lambda name, _: ~name.isin(*declared))
+    return F.transform_values(others, lambda _, value: F.when(~F.is_variant_null(value), F.to_json(value)))
 
 
-def _kind(value: Column) -> Column:
-    json_type = F.schema_of_variant(value)
-    too_long = (json_type == "BIGINT") & (F.abs(value.try_cast("double")) >= LARGEST_EXACT_DOUBLE)
-    return (
-        F.when(too_long, "long_integer")
-        .when(json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
-        .when(json_type == "BOOLEAN", "flag")
-        .when(json_type != "VOID", "other")
-    )
+def _decoded(json: Column) -> Column:
+    """A string without its quotes and escapes, and any other value as it is written."""
+    return F.when(json.startswith('"'), F.parse_json(json).cast("string")).otherwise(json)
+
+
+def _is_long_integer(json: Column) -> Column:
+    return ~F.zeroifnull(json.try_cast("long")).between(1 - LARGEST_EXACT_DOUBLE, LARGEST_EXACT_DOUBLE - 1)
+
+
+def _kind_held_by(kind: DataType) -> str:
+    return "number" if isinstance(kind, NumericType) else "boolean" if kind == FLAG else "string"
+
+
+def _holds(kind: DataType, json: Column) -> Column:
+    fits = (json_kind(json) == _kind_held_by(kind)) & _decoded(json).try_cast(kind).isNotNull()
+    return fits & ~_is_long_integer(json) if kind == REAL else fits
 
 
 def _column_type(kinds: set[str]) -> DataType:
     """Text holds anything. Numbers become doubles, because the API writes whole doubles as integers."""
-    if kinds == {"flag"}:
+    if kinds == {"boolean"}:
         return FLAG
     if kinds == {"long_integer"}:
         return WHOLE

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchlytics.ingest.matches import first_documents, flatten_match_header, participant_rows
 from matchlytics.ingest.responses import RESPONSE_ORDER, sound
@@ -12,7 +13,6 @@ from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.scratch import Scratch
 
 ROW_KEY = ["matchId", "puuid"]
-LEAST_MATCHES_PER_FILE = 500
 
 
 @dataclass(frozen=True)
@@ -30,8 +30,9 @@ class MatchBatch:
     @classmethod
     def unseen(cls, staged: DataFrame, headers: DataFrame, scratch: Scratch) -> MatchBatch:
         """The matches that have no header yet, however old the stored ones are."""
-        chosen = absent_from(_first_deliveries(staged, scratch), headers, ["matchId"])
-        return cls(staged, Measured.saved(chosen, scratch), scratch)
+        first = _first_deliveries(staged, scratch)
+        chosen = absent_from(first, first.within_range(headers), ["matchId"])
+        return cls(staged, Measured.saved(chosen, scratch, range_of="matchId") if first.count else first, scratch)
 
     @classmethod
     def of_all(cls, staged: DataFrame, scratch: Scratch) -> MatchBatch:
@@ -39,23 +40,33 @@ class MatchBatch:
 
     @property
     def documents(self) -> DataFrame:
-        """The chosen documents, in few enough partitions that a small batch does not append a file per core."""
-        partitions = max(1, self.chosen.count // LEAST_MATCHES_PER_FILE)
-        return sound(self.staged).join(self.chosen.join_side, "delivery", "left_semi").coalesce(partitions)
+        return sound(self.staged).join(self.chosen.join_side, "delivery", "left_semi")
 
     def headers(self) -> DataFrame:
         return flatten_match_header(self.documents)
 
     def new_participants(self, stored: DataFrame) -> DataFrame:
-        """The participant rows of the ranked documents that ``stored`` lacks."""
-        return self.not_stored(participant_rows(self.documents), stored)
+        """The participant rows of the ranked documents that ``stored`` lacks, as it does unless a run stopped."""
+        candidates = self.chosen.within_range(stored).select(*ROW_KEY)
+        present = Measured.saved(candidates.join(self.chosen.join_side, "matchId", "left_semi"), self.scratch)
+        rows = participant_rows(self.documents)
+        return rows.join(present.join_side, ROW_KEY, "left_anti") if present.count else rows
 
-    def not_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Those of the batch's ``rows`` whose match and player are not in ``stored``."""
-        present = stored.select(*ROW_KEY).join(self.chosen.join_side, "matchId", "left_semi")
-        return rows.join(Measured.saved(present, self.scratch).join_side, ROW_KEY, "left_anti")
+
+def without_stored(judged: DataFrame, responses: DataFrame, headers: DataFrame) -> DataFrame:
+    """Spare the staging the valid documents of stored matches. Faulty responses stay, for the quarantine.
+
+    A match is requested by its id, so the request keys tell which stored ids can occur without a body being
+    read. This is only a saving, made if those keys fit a broadcast; :meth:`MatchBatch.unseen` has the last word.
+    """
+    requested = Measured.of(responses.select(F.col("request_key").alias("matchId")))
+    if not requested.fits_broadcast:
+        return judged
+    stored = headers.join(requested.join_side, "matchId", "left_semi").select(F.col("matchId").alias("stored"))
+    valid_id = F.when(F.col("reason").isNull(), F.col("matchId"))
+    return judged.join(F.broadcast(stored), valid_id == F.col("stored"), "left_anti")
 
 
 def _first_deliveries(staged: DataFrame, scratch: Scratch) -> Measured:
     first = first_documents(sound(staged).select("matchId", *RESPONSE_ORDER, "delivery"))
-    return Measured.saved(first.drop("fetched_at"), scratch)
+    return Measured.saved(first.drop("fetched_at"), scratch, range_of="matchId")

@@ -8,7 +8,7 @@ from matchlytics.functions.nested import merge_structs
 from matchlytics.ingest.responses import RESPONSE_ORDER, accepted, judge
 from matchlytics.operators.selection import first_per_key
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE, TEAM_SIZE
-from matchlytics.schemas import GAME_FIELDS, PLAYER_FIELDS, TEAM_COLUMNS, TEXT, WHOLE, match_body, record
+from matchlytics.schemas import EXTRAS, GAME_FIELDS, PLAYER_FIELDS, TEXT, WHOLE, match_body, record
 
 TEAMS = MATCH_SIZE // TEAM_SIZE
 
@@ -32,11 +32,6 @@ OUTLINE = record(
 )
 
 
-def player_fields_of(table: StructType) -> StructType:
-    """The columns of a participant table that are filled from a participant or its challenges."""
-    return StructType([field for field in table if field.name not in ("matchId", *TEAM_COLUMNS.names)])
-
-
 def only_player_fields(*names: str) -> StructType:
     """The named player fields and those that validation needs. Fields left out are skipped unparsed."""
     return StructType([field for field in PLAYER_FIELDS if field.name in ("puuid", "perks", *names)])
@@ -128,11 +123,8 @@ def participant_rows(documents: DataFrame) -> DataFrame:
     """One row per player of each ranked match, with every field that was parsed; challenges win a clash."""
     seats = explode_participants(documents)
     fields = seats.schema["player"].dataType["challenges"].dataType.names
-    on_both_levels = [name for name in fields if name != "challenges"]
-    nested = ["player.challenges.challenges"] if "challenges" in fields else []
-    return seats.select(
-        "matchId", *merge_structs(on_both_levels, "player.challenges", "player"), *nested, *team_fields()
-    )
+    extras = [F.get(EXTRAS, "slot").alias(EXTRAS)] if EXTRAS in seats.columns else []
+    return seats.select("matchId", *merge_structs(fields, "player.challenges", "player"), *team_fields(), *extras)
 
 
 def _shorter(items: Column, length: int) -> Column:

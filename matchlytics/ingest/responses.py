@@ -1,13 +1,14 @@
 """What all four feeds have in common: routing by status, parsing bodies and judging them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from matchlytics.functions.nested import parse_document
-from matchlytics.rules import RETRY_WAIT_SECONDS, STATUS_OK, STATUS_THROTTLED
+from matchlytics.operators.joins import Measured
+from matchlytics.rules import RETRY_WAIT_SECONDS, STATUS_DAMAGED_LINE, STATUS_OK, STATUS_THROTTLED
 from matchlytics.schemas import REJECT
 from matchlytics.scratch import Scratch
 
@@ -31,18 +32,26 @@ def accepted(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == STATUS_OK)
 
 
+def once_each(responses: DataFrame, keys: Sequence[str] = ("response_id",)) -> DataFrame:
+    """One delivery of each response. Repeats are found by the ``keys`` alone, and only their rows are shuffled."""
+    keys = list(keys)
+    repeated = Measured.saved(responses.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)).join_side
+    single, several = (responses.join(repeated, keys, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(several.dropDuplicates(keys)).select(*responses.columns)
+
+
 def answering(responses: DataFrame, requests: DataFrame) -> DataFrame:
     """The responses to the keys in the one column of ``requests``. Other bodies are then never parsed."""
     return responses.join(requests.toDF("request_key"), "request_key", "left_semi")
 
 
-def judge(responses: DataFrame, body: DataType, faults: Mapping[str, Column] | None = None) -> DataFrame:
+def judge(responses: DataFrame, body: StructType | ArrayType, faults: Mapping[str, Column] | None = None) -> DataFrame:
     """Add the parsed body as ``doc``, and as ``reason`` the first thing wrong with the response, if any.
 
     ``throttled``, ``failed`` and ``unreadable`` come first; ``faults`` names further conditions on ``doc``.
     """
     route = route_of(F.col("status"))
-    reason = F.when(route == "retry", "throttled").when(route == "error", "failed")
+    reason = _line_fault().when(route == "retry", "throttled").when(route == "error", "failed")
     for name, condition in {"unreadable": F.col("doc").isNull(), **(faults or {})}.items():
         reason = reason.when(condition, name)
     text = F.when(F.col("status") == STATUS_OK, F.col("body"))
@@ -65,4 +74,13 @@ def sound(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """One row for each response with a fault, however often it was delivered."""
-    return judged.where(F.col("reason").isNotNull()).select(*REJECT.names).distinct()
+    return judged.where(F.col("reason").isNotNull()).select(*REJECT.names).dropDuplicates(["response_id"])
+
+
+def damaged_lines(responses: DataFrame) -> DataFrame:
+    """The :func:`rejected` rows of the landed lines that could not be read. No body is parsed for them."""
+    return rejected(responses.withColumn("reason", _line_fault()))
+
+
+def _line_fault() -> Column:
+    return F.when(F.col("status") == STATUS_DAMAGED_LINE, "damaged_line")

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructField, StructType, TimestampType,
+)
 
 from matchlytics.functions.nested import quoted
 from matchlytics.operators.balance import hot_keys
@@ -28,22 +30,40 @@ class Measured:
     rows: DataFrame
     count: int
     size: int
+    key_range: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> Measured:
         return cls(rows, *rows.agg(*_measures(rows)).first())
 
     @classmethod
-    def saved(cls, rows: DataFrame, scratch: Scratch | None = None) -> Measured:
+    def saved(cls, rows: DataFrame, scratch: Scratch | None = None, range_of: str | None = None) -> Measured:
         """Write ``rows`` to scratch, and measure them on their way there instead of in a second pass.
 
         Do this with an aggregate before joining it back on its own key. Adaptive execution can split a
         hot key of a join between two scans, but not of one that reads an aggregation's output directly.
         """
+        return cls.written(rows, (scratch or Scratch(rows.sparkSession)).new_place(), range_of)
+
+    @classmethod
+    def written(cls, rows: DataFrame, folder: Folder, range_of: str | None = None) -> Measured:
+        """The same for a new ``folder``. The least and greatest value of the column ``range_of`` are noted too."""
         observation = Observation()
-        copy = (scratch or Scratch(rows.sparkSession)).save(rows.observe(observation, *_measures(rows)))
-        observed = _await(observation)
-        return cls(copy, **observed) if observed else cls.of(copy)
+        is_time = range_of and isinstance(rows.schema[range_of].dataType, TimestampType)
+        # A time is fetched as a number, because Python would turn it into a local one, which can be ambiguous.
+        key = F.unix_micros(range_of) if is_time else range_of
+        bounds = [F.min(key).alias("lowest"), F.max(key).alias("highest")] if range_of else []
+        rows.observe(observation, *_measures(rows), *bounds).write.parquet(folder.path)
+        copy = folder.spark.read.schema(rows.schema).parquet(folder.path)
+        if not (seen := _await(observation)):
+            return cls.of(copy)
+        ends = [F.lit(seen[end]) for end in ("lowest", "highest") if seen.get(end) is not None]
+        key_range = F.col(range_of).between(*(map(F.timestamp_micros, ends) if is_time else ends)) if ends else None
+        return cls(copy, seen["count"], seen["size"], key_range)
+
+    def within_range(self, history: DataFrame) -> DataFrame:
+        """``history`` without the rows outside the noted range, which Parquet's statistics let a scan skip."""
+        return history if self.key_range is None else history.where(self.key_range)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -104,21 +124,27 @@ def _await(observation: Observation) -> dict:
 
 
 def _measures(rows: DataFrame) -> list[Column]:
-    row_bytes = " + ".join([f"{ROW_OVERHEAD_BYTES}L", *map(_bytes_of, rows.schema)])
+    row_bytes = _total([f"{ROW_OVERHEAD_BYTES}L", *(_bytes_of(quoted(f.name), f.dataType) for f in rows.schema)])
     return [F.expr("count(*) AS count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS size")]
 
 
-def _bytes_of(field: StructField, parent: str = "") -> str:
-    name, kind = parent + quoted(field.name), field.dataType
+def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        return " + ".join([str(ROW_OVERHEAD_BYTES), *(_bytes_of(inner, f"{name}.") for inner in kind)])
+        return _total([str(ROW_OVERHEAD_BYTES), *(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)])
     if isinstance(kind, (StringType, BinaryType)):
-        return f"{WORD_BYTES} + coalesce(octet_length({name}), 0)"
+        return f"{WORD_BYTES} + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        return _total([_bytes_of(f"map_keys({value})", keys), _bytes_of(f"map_values({value})", values)])
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        return f"{WORD_BYTES}L * (1 + coalesce(array_size({name}), 0))"
+        return f"{WORD_BYTES}L * (1 + coalesce(array_size({value}), 0))"
     if isinstance(kind, ArrayType):
-        element = _bytes_of(StructField("element", kind.elementType))
-        return f"{WORD_BYTES} + coalesce(aggregate({name}, 0L, (total, element) -> total + {element}), 0)"
-    if isinstance(kind, AtomicType):
-        return str(WORD_BYTES)
-    raise TypeError(f"cannot measure column {field.name} of type {kind.simpleString()}")
+        element = _bytes_of("element", kind.elementType)
+        return f"{WORD_BYTES} + coalesce(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    return str(WORD_BYTES)
+
+
+def _total(terms: Sequence[str]) -> str:
+    """Their sum as a balanced tree, which stays shallow for a table of any width."""
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]

@@ -10,6 +10,7 @@ from matchlytics.functions.nested import quoted
 
 INSERTED_BY = "_inserted_by"
 UPDATED_BY = "_updated_by"
+MERGE_COLUMNS = (INSERTED_BY, UPDATED_BY)
 
 
 class UnknownColumnsError(ValueError):
@@ -21,8 +22,8 @@ def align_by_name(batch: DataFrame, schema: StructType, *, widen: bool = False)
 
     Columns that ``schema`` lacks are refused, unless ``widen`` asks to keep them at the end.
     """
-    present = set(batch.columns)
-    unknown = [name for name in batch.columns if name not in schema.names]
+    present, known = set(batch.columns), set(schema.names)
+    unknown = [name for name in batch.columns if name not in known]
     if unknown and not widen:
         raise UnknownColumnsError(f"the table has no column {', '.join(unknown)}")
 
@@ -34,25 +35,40 @@ def align_by_name(batch: DataFrame, schema: StructType, *, widen: bool = False)
 
 
 def upsert_columns(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], updated: Sequence[str], order: Column
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    updated: Sequence[str],
+    order: Column,
+    *,
+    in_any_order: bool = False,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Insert the batch's new keys, and overwrite the ``updated`` columns of known ones, even with null.
 
-    ``order`` is an expression over the batch. A key's first row by it supplies the columns that are set
-    only on insert, and its last row the updated ones. Both positions are kept in two extra columns, so
-    merging into an earlier result gives the same table whatever the order, or the repeats, of batches.
-    Stored rows without these columns count as older than any batch.
+    ``order`` is an expression over the batch. A new key's first row by it supplies the columns that are set
+    only on insert, and any key's last row the updated ones. Columns that the batch lacks keep their stored
+    values. The batch's further columns named in ``carried`` are added, and are null for the known keys.
+
+    Both positions in the order are kept in two extra columns. With ``in_any_order`` they decide between the
+    stored row and the batch as well, so the table is the same whatever the order, or the repeats, of batches.
+    Stored rows without these columns then count as older than any batch.
     """
-    columns = [name for name in stored.columns if name not in (INSERTED_BY, UPDATED_BY)]
-    set_once = [name for name in columns if name not in (*keys, *updated)]
-    stamped = batch.select(*columns, order.alias(INSERTED_BY), order.alias(UPDATED_BY))
+    columns = [name for name in stored.columns if name not in MERGE_COLUMNS]
+    offered = [name for name in columns if name in batch.columns]
+    set_once = [quoted(name) for name in offered if name not in (*keys, *updated)]
+    turn = [] if in_any_order else ["_in_batch"]
+    stamps = order.alias(INSERTED_BY), order.alias(UPDATED_BY), F.lit(True).alias("_in_batch")
+    is_new = F.count("_in_batch") == F.count("*")
     return (
-        stored.unionByName(stamped, allowMissingColumns=True)
+        stored.unionByName(batch.select(*map(quoted, offered), *carried, *stamps), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
-            F.min(F.struct(INSERTED_BY, *set_once)).alias("_first"),
-            F.max(F.struct(UPDATED_BY, *updated)).alias("_last"),
+            F.min(F.struct(*turn, INSERTED_BY, *set_once)).alias("_first"),
+            F.max(F.struct(*turn, UPDATED_BY, *updated)).alias("_last"),
+            *(F.any_value(quoted(name), True).alias(name) for name in columns if name not in offered),
+            *(F.when(is_new, F.min_by(name, INSERTED_BY)).alias(name) for name in carried),
         )
-        .select(*keys, "_first.*", "_last.*")
-        .select(*columns, INSERTED_BY, UPDATED_BY)
+        .select("*", "_first.*", "_last.*")
+        .select(*map(quoted, columns), *MERGE_COLUMNS, *carried)
     )

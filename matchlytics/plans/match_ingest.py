@@ -5,20 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from matchlytics.concurrency import run_together
-from matchlytics.ingest.drift import new_player_fields
-from matchlytics.ingest.match_batch import MatchBatch
-from matchlytics.ingest.matches import judge_matches, only_player_fields, player_fields_of
+from matchlytics.ingest.drift import with_player_extras
+from matchlytics.ingest.match_batch import MatchBatch, without_stored
+from matchlytics.ingest.matches import judge_matches, only_player_fields
 from matchlytics.ingest.responses import accepted, rejected, stage
 from matchlytics.operators.joins import Measured
+from matchlytics.plans.running_totals import keep_totals_current
+from matchlytics.plans.widening import Widening
 from matchlytics.rules import MATCH_SIZE, RANKED_QUEUE
-from matchlytics.schemas import record
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import MATCH_FEED
-from matchlytics.sources.store import Store
-from matchlytics.sources.tables import create_if_missing
+from matchlytics.sources.store import PARTICIPANTS, Store
+from matchlytics.sources.tables import create_if_missing, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,10 @@ class InvalidDocumentsError(ValueError):
 def ingest_matches(
     store: Store,
     responses: DataFrame,
-    scratch: Scratch,
     *,
     strict: bool = False,
     widen: bool = False,
+    sifted: bool = False,
     between_writes: Callable[[], None] | None = None,
 ) -> DataFrame:
     """Add the unseen valid matches to both match tables, and return the added participant rows.
@@ -43,31 +43,32 @@ def ingest_matches(
     ``between_writes`` is called at that point, which lets a drill stop a run there.
 
     Every column that the participant table has is filled. ``widen`` also adds one for each unknown field.
-    The returned rows can be read for as long as ``scratch`` exists.
+    ``sifted`` says that the responses to requests for stored matches have been taken out already.
     """
     create_if_missing(store.headers)
     create_if_missing(store.participants)
-    participants = store.participants.read_wide()
-    fields = player_fields_of(participants.schema)
-    if widen:
-        new_fields = new_player_fields(responses, store.headers.read(), participants)
-        log.info("new participant columns: %s", new_fields.toDDL() or "none")
-        fields = record(fields, new_fields)
-    batch = take_in(store, responses, scratch, fields, strict=strict)
-    added = batch.new_participants(participants)
-    store.participants.append(added, widen=widen)
-    if between_writes:
-        between_writes()
-    store.headers.append(batch.headers())
+    widening = Widening.of(store, PARTICIPANTS, widen)
+    judged = judge_matches(responses)
+    if not sifted:
+        judged = without_stored(judged, responses, store.headers.read())
+    with Scratch(store.spark) as scratch:
+        batch = take_in(store, with_player_extras(judged) if widening.needs_extras else judged, scratch, strict=strict)
+        if batch.chosen.count:
+            rows = widening.apply(batch.new_participants(store.participants.read()), scratch)
+            added = store.participants.append(rows, widen=widen)
+            if between_writes:
+                between_writes()
+            store.headers.append(batch.headers())
+        else:
+            added = empty_table(store.spark, store.participants.wide_schema())
+    keep_totals_current(store)
     log.info("stored %d new matches", batch.chosen.count)
     return added
 
 
-def take_in(
-    store: Store, responses: DataFrame, scratch: Scratch, player_fields: StructType, *, strict: bool = False
-) -> MatchBatch:
+def take_in(store: Store, judged: DataFrame, scratch: Scratch, *, strict: bool = False) -> MatchBatch:
     """Parse the responses once, set the unusable ones aside, and choose the documents of unseen matches."""
-    staged = stage(judge_matches(responses, player_fields), scratch)
+    staged = stage(judged, scratch)
     _, batch = run_together(
         store.spark,
         lambda: _quarantine(store, staged, strict),
@@ -92,7 +93,7 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
     def count_rows(participants: DataFrame) -> DataFrame:
         return participants.groupBy("matchId").agg(F.count("*").alias("rows"))
 
-    stored = store.participants.read_wide()
+    stored, widening = store.participants.read(), Widening.of(store, PARTICIPANTS)
     short = Measured.saved(
         store.headers.read()
         .where(F.col("queueId") == RANKED_QUEUE)
@@ -101,9 +102,10 @@ def repair_partial_matches(store: Store, responses: DataFrame, scratch: Scratch)
         .where(F.col("rows_before") < MATCH_SIZE),
         scratch,
     )
-    judged = judge_matches(accepted(responses), player_fields_of(stored.schema))
-    batch = MatchBatch.of_all(stage(judged.join(short.join_side, "matchId", "left_semi"), scratch), scratch)
-    store.participants.append(batch.new_participants(stored))
+    judged = judge_matches(accepted(responses)).join(short.join_side, "matchId", "left_semi")
+    batch = MatchBatch.of_all(stage(with_player_extras(judged) if widening.needs_extras else judged, scratch), scratch)
+    store.participants.append(widening.apply(batch.new_participants(stored), scratch))
+    keep_totals_current(store)
     repaired = count_rows(store.participants.read()).join(short.join_side, "matchId", "left_semi")
     return (
         short.rows.join(repaired, "matchId", "left")

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from matchlytics.analytics.cohort import Cohort
 from matchlytics.ingest.match_lists import mentions, unseen_matches
 from matchlytics.ingest.responses import answering
+from matchlytics.operators.balance import spread
 from matchlytics.operators.joins import broadcast_if_small
 from matchlytics.plans.match_ingest import ingest_matches
-from matchlytics.plans.publishing import export_match_data, publish_champion_results, record_update
+from matchlytics.plans.publishing import publish_match_outputs
+from matchlytics.plans.rejects import set_aside_damaged_lines
 from matchlytics.rules import COHORT_SIZE
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import MATCH_FEED, MATCH_LIST_FEED, Landing
@@ -33,14 +35,12 @@ def refresh_matches(
     run may have stopped before publishing.
     """
     store.create_missing_tables()
+    set_aside_damaged_lines(landing, store, MATCH_LIST_FEED, MATCH_FEED)
     cohort = Cohort.of_profiles(store.profiles.read(), cohort_size)
     requested = list_matches_to_fetch(store, landing.read(MATCH_LIST_FEED), cohort, store.headers.read())
-    responses = answering(landing.read(MATCH_FEED), broadcast_if_small(requested))
-    with Scratch(store.spark) as scratch:
-        ingest_matches(store, responses, scratch, strict=strict, widen=widen)
-    games = export_match_data(store, cohort.restrict(store.participants.read_wide()))
-    publish_champion_results(store, games)
-    record_update(store, run_time)
+    responses = spread(answering(landing.scan(MATCH_FEED), broadcast_if_small(requested)))
+    ingest_matches(store, responses, strict=strict, widen=widen, sifted=True)
+    publish_match_outputs(store, cohort.restrict(store.participants.read_wide()), run_time)
 
 
 def list_matches_to_fetch(store: Store, match_lists: DataFrame, cohort: Cohort, headers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilding the exports and the champion results from the cohort's games."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from matchlytics.analytics.comparison import player_comparison_rows
 from matchlytics.analytics.events import event_totals
 from matchlytics.analytics.games import with_patch
 from matchlytics.concurrency import run_together
-from matchlytics.functions.game import decode_position
+from matchlytics.functions.game import decode_position, patch_of
 from matchlytics.functions.times import batch_stamp
 from matchlytics.rules import POSITIONS
 from matchlytics.scratch import Scratch
 from matchlytics.sources.store import Store
-from matchlytics.sources.tables import replace_partitions
+from matchlytics.sources.tables import ReplacedTable, data_files, replace_partitions
 
 # Names of the exports and published results.
 ALL_MATCH_DATA = "all_match_data"
@@ -32,19 +33,30 @@ EXPORTS = (ALL_MATCH_DATA, TOP_PLAYER_TABLE, *EVENT_TOTALS.values())
 CHAMPION_RESULTS = (CHAMPION_TABLE, CHAMPION_BAN_TABLE, *BEST_CHAMPIONS.values())
 
 
-def export_match_data(store: Store, games: DataFrame) -> DataFrame:
-    """Replace the four exports and the players' folders, and return the games as they were exported.
+def publish_match_outputs(store: Store, games: DataFrame, run_time: datetime | None = None) -> None:
+    """Replace every export and champion result from one evaluation of ``games``, and then note the time."""
+    run_time = run_time or datetime.now(UTC)
+    exported = store.export(ALL_MATCH_DATA).write(games)
+    run_together(
+        store.spark, partial(publish_champion_results, store, exported, run_time), *_derived_exports(store, exported)
+    )
+    record_update(store, run_time)
+
+
+def export_match_data(store: Store, games: DataFrame) -> None:
+    """Replace the four exports and the players' folders.
 
     ``games`` is evaluated once, for the full export. Everything else is made from that, so all agree.
     """
-    exported = store.export(ALL_MATCH_DATA).write(games)
-    run_together(
-        store.spark,
+    run_together(store.spark, *_derived_exports(store, store.export(ALL_MATCH_DATA).write(games)))
+
+
+def _derived_exports(store: Store, exported: DataFrame) -> list[Callable[[], object]]:
+    return [
         partial(store.player_folders.write, exported),
         partial(export_comparison_rows, store, exported),
         *(partial(export_event_totals, store, exported, target) for target in EVENT_TOTALS),
-    )
-    return exported
+    ]
 
 
 def export_comparison_rows(store: Store, games: DataFrame) -> DataFrame:
@@ -55,29 +67,29 @@ def export_event_totals(store: Store, games: DataFrame, target: str) -> DataFram
     return store.export(EVENT_TOTALS[target]).write(event_totals(games, target))
 
 
-def publish_champion_results(store: Store, games: DataFrame) -> None:
+def publish_champion_results(store: Store, games: DataFrame, run_time: datetime | None = None) -> None:
     """Replace the champion rows, ban rates and rankings. ``games`` is evaluated once, so all three agree."""
+    run_time = run_time or datetime.now(UTC)
     with Scratch(store.spark) as scratch:
-        tallies = scratch.save(ranking.tally(publish_champion_rows(store, games)))
-        run_together(
-            store.spark, lambda: publish_ban_rates(store, tallies), lambda: publish_best_champions(store, tallies)
-        )
+        tallies = scratch.save(ranking.tally(publish_champion_rows(store, games, run_time)))
+        publishers = publish_ban_rates, publish_best_champions
+        run_together(store.spark, *(partial(publish, store, tallies, run_time) for publish in publishers))
 
 
-def publish_champion_rows(store: Store, games: DataFrame) -> DataFrame:
-    return store.result(CHAMPION_TABLE).write(ranking.champion_rows(games))
+def publish_champion_rows(store: Store, games: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    return store.publish(CHAMPION_TABLE, ranking.champion_rows(games), run_time)
 
 
-def publish_ban_rates(store: Store, tallies: DataFrame) -> DataFrame:
-    return store.result(CHAMPION_BAN_TABLE).write(ranking.ban_rates(tallies))
+def publish_ban_rates(store: Store, tallies: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    return store.publish(CHAMPION_BAN_TABLE, ranking.ban_rates(tallies), run_time)
 
 
-def publish_best_champions(store: Store, tallies: DataFrame) -> DataFrame:
+def publish_best_champions(store: Store, tallies: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Rank once, replace the result of each position, also with no rows, and return the five together."""
     with Scratch(store.spark) as scratch:
         best = scratch.save(ranking.best_champions(ranking.champion_scores(tallies)))
         writes = [
-            partial(store.result(name).write, best.where(F.col("teamPosition") == position))
+            partial(store.publish, name, best.where(F.col("teamPosition") == position), run_time)
             for position, name in BEST_CHAMPIONS.items()
         ]
         return reduce(DataFrame.unionByName, run_together(store.spark, *writes))
@@ -86,18 +98,23 @@ def publish_best_champions(store: Store, tallies: DataFrame) -> DataFrame:
 def read_best_champions(store: Store, position_code: int | None = None) -> DataFrame:
     """The published ranking of one position, 1 (TOP) to 5 (UTILITY), or by default of all five."""
     positions = POSITIONS if position_code is None else [decode_position(position_code)]
-    reads = [store.result(BEST_CHAMPIONS[position]).read for position in positions]
-    return reduce(DataFrame.unionByName, run_together(store.spark, *reads))
+    return reduce(DataFrame.unionByName, (store.result(BEST_CHAMPIONS[position]).read() for position in positions))
 
 
 def publish_patch_rankings(store: Store, participants: DataFrame, headers: DataFrame) -> DataFrame:
     """Replace the ranking of each patch in ``headers``, and return those of all patches published so far.
 
-    Pass only one patch's headers to rebuild that patch alone.
+    Pass only one patch's headers to rebuild that patch alone. One in which no champion qualifies any
+    more is left without rows.
     """
-    rankings = ranking.best_champions_within(with_patch(participants, headers), ["patch"])
     folder = store.root / BEST_BY_PATCH
-    replace_partitions(rankings, folder, "patch")
+    published = [name.removeprefix("patch=") for name in data_files(folder)]
+    with Scratch(store.spark) as scratch:
+        rankings = scratch.save(ranking.best_champions_within(with_patch(participants, headers), ["patch"]))
+        replace_partitions(rankings, folder, "patch")
+        rebuilt = headers.select(patch_of("gameVersion").alias("patch")).where(F.col("patch").isin(published))
+        for (patch,) in rebuilt.subtract(rankings.select("patch")).collect():
+            ReplacedTable(folder / f"patch={patch}").write(rankings.drop("patch").limit(0))
     return store.spark.read.schema(rankings.schema).parquet(folder.path).select(*rankings.columns)
 
 

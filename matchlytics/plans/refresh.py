@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from matchlytics.plans.compaction import compact_store
 from matchlytics.plans.matches import cohort_games, refresh_matches
 from matchlytics.plans.publishing import export_match_data
 from matchlytics.plans.roster import refresh_roster
@@ -36,7 +37,7 @@ def refresh(
         raise ValueError(f"unknown job {', '.join(unknown)}; choose from {', '.join(JOBS)}")
     landing, store = Landing(spark, landing_dir, file_format), Store(spark, store_dir)
     if "roster" in jobs:
-        refresh_roster(landing, store, cohort_size)
+        refresh_roster(landing, store, cohort_size, run_time, widen=widen)
     if "matches" in jobs:
         refresh_matches(landing, store, cohort_size, run_time, strict=strict, widen=widen)
 
@@ -44,3 +45,8 @@ def refresh(
 def export(spark: SparkSession, store_dir: str, export_dir: str, cohort_size: int = COHORT_SIZE) -> None:
     """Write the cohort's exports and player folders under ``export_dir``, which may be the store itself."""
     export_match_data(Store(spark, export_dir), cohort_games(Store(spark, store_dir), cohort_size, wide=True))
+
+
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Merge the small files that the appends have left in the store's tables. No row changes."""
+    compact_store(Store(spark, store_dir))

@@ -1,61 +1,118 @@
 """The daily roster job: ladder snapshots, then the profiles of the newest ladder players."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from matchlytics.analytics.cohort import Cohort, current_ladder, player_lookup
 from matchlytics.concurrency import run_together
+from matchlytics.ingest.drift import with_entry_extras, with_profile_extras
 from matchlytics.ingest.responses import rejected, stage
-from matchlytics.ingest.roster import judge_ladders, judge_profiles, ladder_rows, merge_profiles
+from matchlytics.ingest.roster import judge_ladders, judge_profiles, ladder_rows, merge_profiles, profile_rows
+from matchlytics.operators.joins import Measured
+from matchlytics.plans.rejects import set_aside_damaged_lines
+from matchlytics.plans.widening import Widening
 from matchlytics.rules import COHORT_SIZE
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import LADDER_FEED, PROFILE_FEED, Landing
-from matchlytics.sources.store import Store
+from matchlytics.sources.store import LADDER, PROFILES, Store
 from matchlytics.sources.tables import create_if_missing
+from matchlytics.streaming.runtime import start
 
-# Names of the published results.
+# Names of the published results, and of the checkpoint that remembers which ladder files have been ingested.
 RANKING_TABLE = "ranking_table"
 PLAYER_LOOKUP = "player_lookup"
+LADDER_CHECKPOINT = "ladder_ingest"
+
 
+def refresh_roster(
+    landing: Landing,
+    store: Store,
+    cohort_size: int = COHORT_SIZE,
+    run_time: datetime | None = None,
+    *,
+    widen: bool = False,
+) -> None:
+    """Run the whole job. Every step gives the same tables when repeated, so a restart just begins again.
 
-def refresh_roster(landing: Landing, store: Store, cohort_size: int = COHORT_SIZE) -> None:
-    """Run the whole job. Every step gives the same tables when repeated, so a restart just begins again."""
-    ingest_ladders(store, landing.read(LADDER_FEED))
+    ``widen`` keeps the undeclared fields of new ladder entries and new players, in added columns.
+    """
+    set_aside_damaged_lines(landing, store, PROFILE_FEED)
+    ingest_unseen_ladder_files(landing, store, widen=widen)
     requested = Cohort.of_ladder(store.ladder.read(), cohort_size)
     run_together(
         store.spark,
-        lambda: publish_current_ladder(store, store.ladder.read(), cohort_size),
-        lambda: upsert_profiles(store, requested.restrict(landing.read(PROFILE_FEED), "request_key")),
+        lambda: publish_current_ladder(store, store.ladder.read(), cohort_size, run_time),
+        lambda: upsert_profiles(store, requested.restrict(landing.read(PROFILE_FEED), "request_key"), widen=widen),
     )
-    publish_player_lookup(store, store.profiles.read(), cohort_size)
+    publish_player_lookup(store, store.profiles.read(), cohort_size, run_time)
+
+
+def ingest_unseen_ladder_files(landing: Landing, store: Store, *, widen: bool = False) -> None:
+    """Ingest the files that neither an earlier run nor the ladder stream has, however old their responses are.
+
+    A feed that is a single file cannot grow by new files, and is read whole.
+    """
+    if not landing.folder(LADDER_FEED).is_folder():
+        set_aside_damaged_lines(landing, store, LADDER_FEED)
+        ingest_ladders(store, landing.read(LADDER_FEED), widen=widen)
+        return
+
+    def on_batch(responses: DataFrame, _batch_id: int) -> None:
+        ingest_ladders(store, responses, widen=widen)
+
+    create_if_missing(store.ladder)
+    start(landing.stream(LADDER_FEED, keep_damaged=True), store, LADDER_CHECKPOINT, on_batch).awaitTermination()
 
 
-def ingest_ladders(store: Store, responses: DataFrame) -> None:
+def ingest_ladders(store: Store, responses: DataFrame, *, widen: bool = False) -> None:
     """Append the ladder entries that are not stored yet. Stored rows never change."""
+    widening, judged = Widening.of(store, LADDER, widen), judge_ladders(responses)
     with Scratch(store.spark) as scratch:
-        staged = stage(judge_ladders(responses), scratch)
-        run_together(
-            store.spark,
-            lambda: store.rejects(LADDER_FEED).insert_ignore(rejected(staged)),
-            lambda: store.ladder.insert_ignore(ladder_rows(staged)),
-        )
+        staged = stage(with_entry_extras(judged) if widening.needs_extras else judged, scratch)
 
+        def append() -> None:
+            if (missing := store.ladder.lacks(ladder_rows(staged), scratch)) is not None:
+                store.ladder.append(widening.apply(missing, scratch), widen=widen)
 
-def upsert_profiles(store: Store, responses: DataFrame) -> None:
-    """Merge profiles into a new version of the player table; the earlier one serves until it is complete."""
+        run_together(store.spark, append, lambda: store.rejects(LADDER_FEED).insert_ignore(rejected(staged)))
+
+
+def upsert_profiles(store: Store, responses: DataFrame, *, widen: bool = False, in_any_order: bool = False) -> None:
+    """Merge profiles into a new version of the player table; the earlier one serves until it is complete.
+
+    ``in_any_order`` is that of :func:`merge_profiles`. While the batch's ids fit a broadcast, the players that it
+    does not name are copied without a shuffle.
+    """
     create_if_missing(store.profiles)
+    widening, judged = Widening.of(store, PROFILES, widen), judge_profiles(responses)
     with Scratch(store.spark) as scratch:
-        staged = stage(judge_profiles(responses), scratch)
-        run_together(
-            store.spark,
-            lambda: store.rejects(PROFILE_FEED).insert_ignore(rejected(staged)),
-            lambda: store.profiles.write(merge_profiles(store.profiles.read_wide(), staged)),
-        )
+        staged = stage(with_profile_extras(judged) if widening.needs_extras else judged, scratch)
+
+        def merge() -> None:
+            named, others = split_profiles(store.profiles.read_wide(), staged)
+            merged = widening.apply(merge_profiles(named, staged, in_any_order=in_any_order), scratch)
+            store.profiles.write(merged.unionByName(others, allowMissingColumns=True))
+
+        run_together(store.spark, merge, lambda: store.rejects(PROFILE_FEED).insert_ignore(rejected(staged)))
+
+
+def split_profiles(stored: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored players that have to be merged with the staged responses, and those that are known not to."""
+    named = Measured.of(profile_rows(staged).select("puuid"))
+    if not named.fits_broadcast:
+        return stored, stored.limit(0)
+    return stored.join(named.join_side, "puuid", "left_semi"), stored.join(named.join_side, "puuid", "left_anti")
 
 
-def publish_current_ladder(store: Store, ladder: DataFrame, cohort_size: int = COHORT_SIZE) -> DataFrame:
-    return store.result(RANKING_TABLE).write(current_ladder(ladder, cohort_size))
+def publish_current_ladder(
+    store: Store, ladder: DataFrame, cohort_size: int = COHORT_SIZE, run_time: datetime | None = None
+) -> DataFrame:
+    return store.publish(RANKING_TABLE, current_ladder(ladder, cohort_size), run_time)
 
 
-def publish_player_lookup(store: Store, profiles: DataFrame, cohort_size: int = COHORT_SIZE) -> DataFrame:
+def publish_player_lookup(
+    store: Store, profiles: DataFrame, cohort_size: int = COHORT_SIZE, run_time: datetime | None = None
+) -> DataFrame:
     """Replace the whole lookup, so that players who have left the cohort vanish from it."""
-    return store.result(PLAYER_LOOKUP).write(player_lookup(profiles, cohort_size))
+    return store.publish(PLAYER_LOOKUP, player_lookup(profiles, cohort_size), run_time)

@@ -1,31 +1,51 @@
 """Event totals of every player, advanced batch by batch instead of summed over the history again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchlytics.analytics.events import add_totals, event_totals
 from matchlytics.sources.store import Store
+from matchlytics.sources.tables import VersionedTable
 
 RUNNING_TOTALS = "player_event_totals"
-LAST_BATCH = "_last_batch"
+
+
+class SkippedBatchError(ValueError):
+    """A batch was offered to the totals before an earlier one, which could then never be counted."""
 
 
 def advance_totals(store: Store, new_games: DataFrame, batch_number: int) -> None:
     """Add a batch of participant rows to the totals, or start the totals with it.
 
-    Batches are numbered in rising order. The number is written with the totals, in the same version,
-    so a batch that is offered again, after a stop or by mistake, is recognised and skipped.
+    Batches are numbered without gaps. The number is the version of the totals, so a batch that is
+    offered again, after a stop or by mistake, is recognised and skipped.
     """
-    table = store.result(RUNNING_TOTALS)
-    totals = event_totals(new_games, "puuid")
-    if table.exists():
-        earlier = table.read()
-        merged = earlier.select(LAST_BATCH).first()
-        if merged and merged[0] >= batch_number:
-            return
-        totals = add_totals(earlier.drop(LAST_BATCH), totals, "puuid")
-    table.write(totals.withColumn(LAST_BATCH, F.lit(batch_number).cast("long")))
+    table, totals = _table(store), event_totals(new_games, "puuid")
+    merged = table.version()
+    if merged is None:
+        table.write(totals, batch_number)
+    elif batch_number == merged + 1:
+        table.write(add_totals(table.read(), totals, "puuid"), batch_number)
+    elif batch_number > merged:
+        raise SkippedBatchError(f"batch {batch_number} was offered, but the totals end with batch {merged}")
+
+
+def start_totals(store: Store) -> None:
+    """Sum the stored rows once. From then on every ingest into the store keeps the totals current."""
+    if not _table(store).exists():
+        advance_totals(store, store.participants.read(), store.participants.last_batch())
+    keep_totals_current(store)
+
+
+def keep_totals_current(store: Store) -> None:
+    """Add the participant table's batches that the totals lack, if the store has totals."""
+    if (merged := _table(store).version()) is not None:
+        for number in range(merged + 1, store.participants.last_batch() + 1):
+            advance_totals(store, store.participants.read_batch(number), number)
 
 
 def read_totals(store: Store) -> DataFrame:
-    return store.result(RUNNING_TOTALS).read().drop(LAST_BATCH)
+    return _table(store).read()
+
+
+def _table(store: Store) -> VersionedTable:
+    return VersionedTable(store.root / RUNNING_TOTALS)

@@ -14,7 +14,6 @@ from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED, Landing, by_feed
 
-ROUTED_RESPONSES = "routed_responses"
 LEAST_JSON_FILES = 4
 JUDGES = {
     LADDER_FEED: judge_ladders,
@@ -26,10 +25,9 @@ JUDGES = {
 
 def route_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted, throttled and failed responses to a folder each, and list them without their bodies."""
-    data = Inputs(spark, data_dir)
-    routed = responses.route_responses(data.landing.read_all().distinct())
-    written = data.trial_store().export(ROUTED_RESPONSES).write(routed, partition_by=["route"])
-    return written.select(*routed.columns).drop("body")
+    landed = responses.once_each(Inputs(spark, data_dir).landing.read_all(), ["feed", "response_id"])
+    routed = responses.route_responses(landed)
+    return Scratch(spark).save(routed, partition_by=["route"]).select(*routed.columns).drop("body")
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +58,9 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which participant and challenge fields arrive, how often, since when, and whether they are stored."""
     data = Inputs(spark, data_dir)
     return field_census(data.landing.read(MATCH_FEED), data.store.participants.read_wide().columns)
+
+
+def trace_listed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every match id that a poll named: stored, fetched, never requested, or lost on the way."""
+    data = Inputs(spark, data_dir)
+    return collection.match_fates(data.landing.read(MATCH_LIST_FEED), data.landing.read(MATCH_FEED), data.headers)

@@ -1,7 +1,7 @@
 """Finding, validating and storing matches, and the jobs that are built from those steps."""
 
 from contextlib import suppress
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from matchlytics.analytics.collection import audit_matches, revised_headers
 from matchlytics.analytics.events import EVENTS
 from matchlytics.concurrency import run_together
+from matchlytics.functions.nested import quoted
 from matchlytics.ingest.drift import column_profile
-from matchlytics.ingest.match_batch import MatchBatch
+from matchlytics.ingest.match_batch import MatchBatch, without_stored
 from matchlytics.ingest.matches import judge_matches, only_player_fields
 from matchlytics.ingest.responses import accepted, stage
 from matchlytics.plans import match_ingest, publishing, roster, running_totals
+from matchlytics.plans.compaction import file_sizes
 from matchlytics.plans.matches import list_matches_to_fetch
-from matchlytics.plans.refresh import refresh
+from matchlytics.plans.refresh import compact, refresh
 from matchlytics.queries.inputs import Inputs
 from matchlytics.scratch import Scratch
 from matchlytics.sources.landing import MATCH_FEED, MATCH_LIST_FEED
-from matchlytics.sources.store import HEADERS, PARTICIPANTS, PROFILES, TABLES, Store
+from matchlytics.sources.store import APPEND_ONLY_TABLES, HEADERS, PARTICIPANTS, PROFILES, TABLES, Store
+
+APPENDS_PER_DAY = 24
 
 
 class _DrillStop(Exception):
@@ -69,9 +73,10 @@ def ingest_match_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header table after the unseen valid matches of every queue have been appended."""
     data = Inputs(spark, data_dir)
     store = data.trial_store(HEADERS)
+    responses = data.landing.read(MATCH_FEED)
+    judged = without_stored(judge_matches(responses, only_player_fields()), responses, store.headers.read())
     with Scratch(spark) as scratch:
-        batch = match_ingest.take_in(store, data.landing.read(MATCH_FEED), scratch, only_player_fields())
-        store.headers.append(batch.headers())
+        store.headers.append(match_ingest.take_in(store, judged, scratch).headers())
     return store.headers.read()
 
 
@@ -79,7 +84,7 @@ def ingest_match_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The participant rows that the unseen ranked matches add to the table."""
     data = Inputs(spark, data_dir)
     store = data.trial_store(HEADERS, PARTICIPANTS)
-    return match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), Scratch(spark))
+    return match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED))
 
 
 def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +96,10 @@ def resume_match_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store_dir = data.trial_store(HEADERS, PARTICIPANTS).root.path
     responses = data.landing.read(MATCH_FEED)
-    with suppress(_DrillStop), Scratch(spark) as scratch:
-        match_ingest.ingest_matches(Store(spark, store_dir), responses, scratch, between_writes=stop)
+    with suppress(_DrillStop):
+        match_ingest.ingest_matches(Store(spark, store_dir), responses, between_writes=stop)
     store = Store(spark, store_dir)
-    with Scratch(spark) as scratch:
-        match_ingest.ingest_matches(store, responses, scratch)
+    match_ingest.ingest_matches(store, responses)
     headers = store.headers.read().select("matchId", F.lit(True).alias("is_header"))
     participants = store.participants.read().select("matchId", F.lit(False).alias("is_header"))
     return (
@@ -110,8 +114,7 @@ def widen_participant_table(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Inputs(spark, data_dir)
     store = data.trial_store(HEADERS, PARTICIPANTS)
     earlier_columns = store.participants.read_wide().columns
-    with Scratch(spark) as scratch:
-        match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), scratch, widen=True)
+    match_ingest.ingest_matches(store, data.landing.read(MATCH_FEED), widen=True)
     return column_profile(store.participants.read_wide(), earlier_columns)
 
 
@@ -144,3 +147,30 @@ def incremental_event_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         added = MatchBatch.unseen(staged, data.headers, scratch).new_participants(data.participants)
         running_totals.advance_totals(store, added, batch_number=1)
     return running_totals.read_totals(store)
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the three growing tables into a day's worth of small files, compact them, and measure what is left."""
+    data = Inputs(spark, data_dir)
+    store = data.trial_store()
+
+    def scatter(name: str) -> int:
+        store.tables[name].write(data.store.tables[name].read_wide().repartition(APPENDS_PER_DAY))
+        return len(file_sizes(store.tables[name]))
+
+    def measure(name: str, files_before: int) -> DataFrame:
+        table = store.tables[name]
+        rows, sizes = table.read_wide(), file_sizes(table)
+        files = {"files_before": files_before, "files_after": len(sizes), "bytes_after": sum(sizes.values())}
+        filled = F.array_size(F.filter(F.array(*(F.isnotnull(quoted(c)) for c in rows.columns)), lambda is_set: is_set))
+        return rows.select(table.keys[0], filled.alias("filled")).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.keys[0]).alias("key_count"),
+            F.zeroifnull(F.sum("filled")).alias("filled"),
+            *(F.lit(figure).cast("long").alias(column) for column, figure in files.items()),
+        )
+
+    files_before = run_together(spark, *(partial(scatter, name) for name in APPEND_ONLY_TABLES))
+    compact(spark, store.root.path)
+    return reduce(DataFrame.unionByName, map(measure, APPEND_ONLY_TABLES, files_before))

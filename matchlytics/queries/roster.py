@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlytics.analytics import ladder
+from matchlytics.concurrency import run_together
 from matchlytics.plans import roster
 from matchlytics.plans.refresh import refresh
+from matchlytics.plans.widening import extra_values
 from matchlytics.queries.inputs import Inputs
 from matchlytics.sources.landing import LADDER_FEED, PROFILE_FEED
 from matchlytics.sources.store import LADDER, PROFILES
@@ -39,6 +41,21 @@ def upsert_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.profiles.read()
 
 
+def widen_roster_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest ladders and profiles with every field that they bring, and list each undeclared value that is kept."""
+    data = Inputs(spark, data_dir)
+    store = data.trial_store(LADDER, PROFILES)
+    run_together(
+        spark,
+        lambda: roster.ingest_ladders(store, data.landing.read(LADDER_FEED), widen=True),
+        lambda: roster.upsert_profiles(store, data.landing.read(PROFILE_FEED), widen=True),
+    )
+    value = ["regDate", "field", "kind", "number_value", "text_value"]
+    entries = extra_values(store, LADDER).selectExpr(f"'{LADDER}' AS source", "summonerId AS id", *value)
+    players = extra_values(store, PROFILES).join(store.profiles.read(), "puuid")
+    return entries.unionByName(players.selectExpr(f"'{PROFILES}' AS source", "puuid AS id", *value))
+
+
 def current_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the players of the newest snapshot rows with their points."""
     data = Inputs(spark, data_dir)

@@ -1,7 +1,5 @@
 """Single steps of the jobs, for tracing where a published number came from. None changes a table."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,10 +8,11 @@ from matchlytics import schemas
 from matchlytics.analytics import ranking
 from matchlytics.analytics.cohort import Cohort
 from matchlytics.ingest import match_lists, matches, roster
-from matchlytics.ingest.responses import accepted, answering, sound
+from matchlytics.ingest.match_batch import MatchBatch
+from matchlytics.ingest.responses import accepted, answering, once_each, stage
 from matchlytics.operators.selection import last_per_key
 from matchlytics.queries.inputs import Inputs
-from matchlytics.scratch import Scratch
+from matchlytics.scratch import Scratch, materialize
 from matchlytics.sources.landing import LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED
 from matchlytics.sources.relational import CatalogTable
 from matchlytics.sources.store import LADDER
@@ -27,9 +26,9 @@ SNAPSHOT_SIZES = """
 
 def snapshot_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the ladder table in the catalog, and ask it by SQL how large each snapshot is."""
-    table = CatalogTable(spark, f"{LADDER}_{uuid.uuid4().hex}")
-    table.create(schemas.LADDER, Inputs(spark, data_dir).store.ladder.folder.path)
-    return table.query(SNAPSHOT_SIZES)
+    path = Inputs(spark, data_dir).store.ladder.folder.path
+    with CatalogTable.declared(spark, LADDER, schemas.LADDER, path) as table:
+        return materialize(table.query(SNAPSHOT_SIZES))
 
 
 def newest_ladder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def latest_ladder_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of every landed ladder, before repeats and stored snapshots are taken out."""
-    responses = accepted(Inputs(spark, data_dir).landing.read(LADDER_FEED)).distinct()
+    responses = once_each(accepted(Inputs(spark, data_dir).landing.read(LADDER_FEED)))
     return roster.ladder_entries(roster.judge_ladders(responses))
 
 
@@ -62,7 +61,7 @@ def read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match id that a poll of a cohort player named, stored or not."""
+    """The match ids among the first five of each poll of a cohort player, stored or not."""
     data = Inputs(spark, data_dir)
     polls = match_lists.polls(data.cohort.restrict(data.landing.read(MATCH_LIST_FEED), "request_key"))
     return polls.distinct().select("puuid", "response_id", "fetched_at", F.explode("ids").alias("matchId"))
@@ -121,5 +120,5 @@ def champion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_matches(spark: SparkSession, data_dir: str, player_fields: StructType) -> DataFrame:
-    responses = accepted(Inputs(spark, data_dir).landing.read(MATCH_FEED))
-    return matches.first_documents(sound(matches.judge_matches(responses, player_fields)))
+    responses, scratch = accepted(Inputs(spark, data_dir).landing.read(MATCH_FEED)), Scratch(spark)
+    return MatchBatch.of_all(stage(matches.judge_matches(responses, player_fields), scratch), scratch).documents

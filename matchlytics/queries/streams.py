@@ -1,8 +1,11 @@
 """The streaming queries, each run over a replay of its whole feed, with a stop and restart between batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchlytics.plans.widening import extra_values
 from matchlytics.queries.inputs import Inputs
 from matchlytics.sources.landing import FEEDS, LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED
 from matchlytics.sources.store import HEADERS, LADDER, PARTICIPANTS, PROFILES
@@ -25,6 +28,14 @@ def ingest_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def widen_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the match feed with every participant field, and list each undeclared value that is kept."""
+    data = Inputs(spark, data_dir)
+    store = data.trial_store(HEADERS, PARTICIPANTS)
+    replay(_feeds(data, MATCH_FEED), store, partial(ingest.start_match_ingest, widen=True))
+    return extra_values(store, PARTICIPANTS)
+
+
 def ingest_roster_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ladders and profiles into their tables, and return the rows of both."""
     data = Inputs(spark, data_dir)

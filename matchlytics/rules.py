@@ -15,6 +15,8 @@ IDS_PER_POLL = 5
 STATUS_OK = 200
 STATUS_THROTTLED = 429
 RETRY_WAIT_SECONDS = 10
+# Not a status of the API: it marks a landed line that could not be read as a response.
+STATUS_DAMAGED_LINE = -1
 
 # The champion ranking: games needed to qualify, weights of the score, and places published per position.
 MIN_GAMES = 30

@@ -26,6 +26,9 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
 RESPONSE = record(response_id=WHOLE, request_key=TEXT, status=IntegerType(), fetched_at=TIME, body=TEXT)
 REJECT = record(RESPONSE, reason=TEXT)
 
+# The column in which a row's undeclared fields travel on their way to a table.
+EXTRAS = "_extras"
+
 # Fields that a match document holds about the game as a whole.
 GAME_FIELDS = record(
     gameCreation=WHOLE,
@@ -107,8 +110,7 @@ def match_body(player_fields: StructType = PLAYER_FIELDS) -> StructType:
     The API moves fields between a participant and its challenges, and between metadata and info,
     so each field is declared on both levels.
     """
-    own_fields = StructType([field for field in player_fields if field.name != "challenges"])
-    participant = record(own_fields, challenges=player_fields)
+    participant = record(player_fields, challenges=player_fields)
     return record(
         metadata=record(GAME_FIELDS, matchId=TEXT, participants=ArrayType(TEXT)),
         info=record(GAME_FIELDS, participants=ArrayType(participant), teams=ArrayType(TEAM)),

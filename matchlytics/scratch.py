@@ -44,9 +44,12 @@ class Scratch(Folder):
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
 
+    def new_place(self) -> Folder:
+        return self / uuid.uuid4().hex
+
     def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Compute ``rows`` once and return a frame that reads the copy. ``options`` go to the Parquet writer."""
-        path = (self / uuid.uuid4().hex).path
+        path = self.new_place().path
         rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

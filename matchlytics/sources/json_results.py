@@ -1,29 +1,29 @@
-"""Results published as JSON rows, ready for a front end to pass on without knowing Parquet types."""
+"""Results published as JSON lines, ready for a front end to pass on without a Parquet reader."""
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchlytics.folders import Folder
 from matchlytics.functions.nested import from_json_row, to_json_row
-from matchlytics.functions.times import batch_stamp
-from matchlytics.sources.tables import VersionedTable
+from matchlytics.functions.times import run_time_text
+from matchlytics.sources.tables import ReplacedTable
 
 
-@dataclass(frozen=True)
 class JsonResult:
-    """A table of JSON arrays, one per row, with the time at which they were published."""
+    """Files with one JSON array per row. The note beside them has the ``columns`` and the ``last_updated`` time."""
 
-    table: VersionedTable
+    def __init__(self, folder: Folder):
+        self.lines = ReplacedTable(folder, "text")
 
     def publish(self, rows: DataFrame, run_time: datetime | None = None) -> None:
-        """Replace the result. The names and types of its columns are kept in the files' metadata."""
-        encoded = to_json_row(rows.columns).alias("encoded", metadata={"columns": rows.schema.toDDL()})
-        self.table.write(rows.select(encoded, batch_stamp(run_time).alias("last_updated")))
+        encoded = rows.select(to_json_row(rows.columns).alias("encoded"))
+        self.lines.write(encoded, columns=rows.schema.jsonValue(), last_updated=run_time_text(run_time))
 
     def load(self) -> DataFrame:
         """The published columns decoded from their text, followed by ``encoded`` and ``last_updated``."""
-        stored = self.table.read()
-        schema = StructType.fromDDL(stored.schema["encoded"].metadata["columns"])
-        return stored.select(*from_json_row("encoded", schema), "encoded", "last_updated")
+        stored, note = self.lines.read(), self.lines.note()
+        decoded = from_json_row("encoded", StructType.fromJson(note["columns"]))
+        return stored.select(*decoded, "encoded", F.lit(note["last_updated"]).alias("last_updated"))

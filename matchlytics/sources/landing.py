@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
 from matchlytics.operators.balance import spread
-from matchlytics.schemas import RESPONSE
+from matchlytics.rules import STATUS_DAMAGED_LINE
+from matchlytics.schemas import RESPONSE, TEXT, record
 
 LADDER_FEED = "ladder_responses"
 PROFILE_FEED = "profile_responses"
@@ -16,12 +17,13 @@ MATCH_LIST_FEED = "match_list_responses"
 MATCH_FEED = "match_responses"
 FEEDS = (LADDER_FEED, PROFILE_FEED, MATCH_LIST_FEED, MATCH_FEED)
 LARGE_BODY_FEEDS = (LADDER_FEED, MATCH_FEED)
+RAW_LINE = "_raw_line"
 
 # Reader and writer options per file format. Spark's default JSON time pattern stops at milliseconds.
 FORMAT_OPTIONS = {
     "parquet": ({}, {}),
     "json": (
-        {"timeZone": "UTC", "mode": "FAILFAST"},
+        {"timeZone": "UTC", "columnNameOfCorruptRecord": RAW_LINE},
         {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
     ),
 }
@@ -30,7 +32,11 @@ FORMAT_OPTIONS = {
 class Landing:
     """Each feed lies at ``<root>/<feed>.parquet`` or, as JSON lines, at ``<root>/<feed>.json``.
 
-    ``files_per_batch`` bounds how many new files a stream takes at once; the rest follow in later batches.
+    Its files may lie in any subfolder. ``files_per_batch`` bounds how many new files a stream takes at once; the
+    rest follow in later batches.
+
+    A JSON line that cannot be read is left out, unless ``keep_damaged`` asks for it. It then stands as a
+    response of its own, with the line as its body, a status that marks it and a negative id made from its text.
     """
 
     def __init__(
@@ -42,26 +48,34 @@ class Landing:
         self.root = Folder(spark, root)
         self.file_format = file_format
         self.files_per_batch = files_per_batch
-        self._read_options, self._write_options = FORMAT_OPTIONS[file_format]
+        self.has_lines = file_format == "json"
+        read_options, self._write_options = FORMAT_OPTIONS[file_format]
+        self._read_options = {"recursiveFileLookup": "true", **read_options}
 
     def folder(self, feed: str) -> Folder:
         return self.root / f"{feed}.{self.file_format}"
 
     def read(self, feed: str) -> DataFrame:
         """Everything landed so far, ready to be parsed on all cores."""
-        return spread(self._scan(feed)) if feed in LARGE_BODY_FEEDS else self._scan(feed)
+        return spread(self.scan(feed)) if feed in LARGE_BODY_FEEDS else self.scan(feed)
+
+    def scan(self, feed: str, *, keep_damaged: bool = False) -> DataFrame:
+        """Everything landed so far, in the partitions of its files."""
+        reader = self.spark.read.options(**self._read_options)
+        return self._sift(reader.load(self.folder(feed).path, self.file_format, self._as_read(RESPONSE)), keep_damaged)
 
-    def stream(self, feed: str, schema: StructType = RESPONSE) -> DataFrame:
-        """The feed's files, in any subfolder, as they arrive."""
-        reader = self.spark.readStream.options(recursiveFileLookup="true", **self._read_options)
+    def stream(self, feed: str, schema: StructType = RESPONSE, *, keep_damaged: bool = False) -> DataFrame:
+        """The feed's files as they arrive."""
+        reader = self.spark.readStream.options(**self._read_options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file stream skips files a week older than its newest, but no delivery is too late.
-        return reader.option("maxFileAge", "36500d").load(self.folder(feed).path, self.file_format, schema)
+        reader = reader.option("maxFileAge", "36500d")
+        return self._sift(reader.load(self.folder(feed).path, self.file_format, self._as_read(schema)), keep_damaged)
 
     def read_all(self) -> DataFrame:
         """All four feeds, told apart by ``feed``."""
-        return by_feed({feed: self._scan(feed) for feed in FEEDS})
+        return by_feed({feed: self.scan(feed) for feed in FEEDS})
 
     def stream_all(self) -> DataFrame:
         return by_feed({feed: self.stream(feed) for feed in FEEDS})
@@ -71,8 +85,27 @@ class Landing:
         writer = responses.write.options(maxRecordsPerFile=rows_per_file, **self._write_options)
         writer.save(self.folder(feed).path, self.file_format, "append")
 
-    def _scan(self, feed: str) -> DataFrame:
-        return self.spark.read.load(self.folder(feed).path, self.file_format, RESPONSE, **self._read_options)
+    def _as_read(self, schema: StructType) -> StructType:
+        return record(schema, **{RAW_LINE: TEXT}) if self.has_lines else schema
+
+    def _sift(self, rows: DataFrame, keep_damaged: bool) -> DataFrame:
+        if not self.has_lines:
+            return rows
+        # Spark parses, and so checks, only the fields that a query uses. Passing them all through one generator
+        # makes every query agree on which lines are damaged.
+        rows = rows.select(F.inline(F.array(F.struct("*"))))
+        damaged = F.col(RAW_LINE).isNotNull()
+        if not keep_damaged:
+            return rows.where(~damaged).drop(RAW_LINE)
+        stand_in = {
+            "response_id": F.xxhash64(RAW_LINE).bitwiseOR(-(2**63)),
+            "request_key": F.lit(""),
+            "status": F.lit(STATUS_DAMAGED_LINE),
+            "fetched_at": F.lit(None),
+            "body": F.col(RAW_LINE),
+        }
+        replaced = {name: F.when(damaged, value).otherwise(F.col(name)) for name, value in stand_in.items()}
+        return rows.withColumns(replaced).drop(RAW_LINE)
 
 
 def by_feed(feeds: dict[str, DataFrame]) -> DataFrame:

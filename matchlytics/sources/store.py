@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matchlytics import schemas
 from matchlytics.concurrency import run_together
 from matchlytics.folders import Folder
 from matchlytics.sources.json_results import JsonResult
 from matchlytics.sources.player_folders import PlayerFolders
-from matchlytics.sources.tables import AppendTable, VersionedTable, create_if_missing
+from matchlytics.sources.tables import AppendTable, ReplacedTable, VersionedTable, create_if_missing
 
 LADDER = "summoners"
 PROFILES = "summoners_puuid"
 HEADERS = "match_result"
 PARTICIPANTS = "match_by_summoners"
 TABLES = (LADDER, PROFILES, HEADERS, PARTICIPANTS)
-
-RESULTS, JSON_RESULTS, EXPORTS = "results", "json_results", "exports"
+APPEND_ONLY_TABLES = (LADDER, PARTICIPANTS, HEADERS)
+KEYS = {
+    LADDER: ("summonerId", "regDate"),
+    PROFILES: ("puuid",),
+    HEADERS: ("matchId",),
+    PARTICIPANTS: ("matchId", "puuid"),
+}
 
 
 class Store:
@@ -29,44 +36,54 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Folder(spark, root)
-        self.ladder = AppendTable(self._table(LADDER), schemas.LADDER, ("summonerId", "regDate"), rising_key="regDate")
-        self.profiles = VersionedTable(self._table(PROFILES), schemas.PROFILES)
-        self.headers = AppendTable(self._table(HEADERS), schemas.HEADERS, ("matchId",))
-        self.participants = AppendTable(self._table(PARTICIPANTS), schemas.PARTICIPANTS, ("matchId", "puuid"))
+        self.ladder = self._append_table(LADDER, schemas.LADDER, rising_key="regDate", sort_key="regDate")
+        self.profiles = VersionedTable(self.root / f"{PROFILES}.parquet", schemas.PROFILES)
+        self.headers = self._append_table(HEADERS, schemas.HEADERS, rising_key="matchId", sort_key="matchId")
+        self.participants = self._append_table(
+            PARTICIPANTS, schemas.PARTICIPANTS, rising_key="matchId", sort_key="puuid"
+        )
         self.tables = dict(zip(TABLES, (self.ladder, self.profiles, self.headers, self.participants)))
         self.player_folders = PlayerFolders(self.root / "summoners_match")
 
-    def result(self, name: str) -> VersionedTable:
+    def result(self, name: str) -> ReplacedTable:
         """A result that is published under a name and replaced by each run."""
-        return VersionedTable(self.root / RESULTS / name)
+        return ReplacedTable(self.root / "results" / name)
 
     def json_result(self, name: str) -> JsonResult:
-        return JsonResult(VersionedTable(self.root / JSON_RESULTS / name))
+        return JsonResult(self.root / "json_results" / name)
+
+    def publish(self, name: str, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
+        """Replace a result and its JSON rows, and read the result back."""
+        published = self.result(name).write(rows)
+        self.json_result(name).publish(published, run_time)
+        return published
 
-    def export(self, name: str) -> VersionedTable:
+    def export(self, name: str) -> ReplacedTable:
         """A Parquet export for analysts, replaced by each run."""
-        return VersionedTable(self.root / EXPORTS / name)
+        return ReplacedTable(self.root / "exports" / name)
 
     def rejects(self, feed: str) -> AppendTable:
         """The responses of a feed that could not be used, each with its raw body and the reason."""
-        return AppendTable(self.root / "rejects" / feed, schemas.REJECT, ("response_id",))
+        return AppendTable(self.root / "rejects" / feed, schemas.REJECT, ("response_id",), rising_key="response_id")
+
+    def misfits(self, name: str) -> AppendTable:
+        """The values that an added column of the table ``name`` could not hold as they came, as JSON text."""
+        keys = StructType([self.tables[name].schema[key] for key in KEYS[name]])
+        schema = schemas.record(keys, field=schemas.TEXT, json=schemas.TEXT)
+        return AppendTable(self.root / "misfits" / name, schema, (*KEYS[name], "field"))
 
     def create_missing_tables(self) -> None:
         run_together(self.spark, *(partial(create_if_missing, table) for table in self.tables.values()))
 
     def import_tables(self, source: Store, names: Sequence[str] = TABLES) -> None:
-        """Start the named tables as copies of another store's. A table that exists is left alone."""
+        """Start the named tables as copies of another store's. Rows that are stored already are left alone."""
 
         def copy(name: str) -> None:
+            if source.misfits(name).exists():
+                self.misfits(name).start_with(source.misfits(name).read())
             self.tables[name].start_with(source.tables[name].read_wide())
 
         run_together(self.spark, *(partial(copy, name) for name in names))
 
-    def superseded_paths(self) -> list[str]:
-        """Every version folder that a newer one has replaced."""
-        areas = [self.root / area for area in (RESULTS, JSON_RESULTS, EXPORTS)]
-        tables = [self.profiles, *(VersionedTable(area / name) for area in areas for name in area.names())]
-        return [path for table in tables for path in table.superseded_paths()]
-
-    def _table(self, name: str) -> Folder:
-        return self.root / f"{name}.parquet"
+    def _append_table(self, name: str, schema: StructType, **layout: str) -> AppendTable:
+        return AppendTable(self.root / f"{name}.parquet", schema, KEYS[name], **layout)

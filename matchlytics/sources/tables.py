@@ -1,13 +1,15 @@
-"""Parquet tables that a job can be stopped and restarted on. Each assumes one writer at a time."""
+"""Parquet tables that a job can be stopped and restarted on. Each assumes one writer at a time.
+
+Every write goes to a hidden folder first, and its files are moved into place once Spark has finished them all.
+The columns are noted in a small hidden file beside the data, so that no read has to open a footer for them.
+"""
 
 import logging
-import re
-import secrets
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
@@ -15,58 +17,116 @@ from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.operators.merge import align_by_name
 from matchlytics.scratch import Scratch
 
-COMMIT_MARKER = "_SUCCESS"
-VERSION_NAME = re.compile(r"v(\d{8})")
+NOTE = "_table.json"
+SUFFIXES = {"parquet": ".parquet", "text": ".jsonl"}
+SLOTS = ("even", "odd")
 
 log = logging.getLogger(__name__)
 
 
+class UnfinishedCompactionError(RuntimeError):
+    """A compaction stopped while it was swapping a table's files. Compacting again completes it."""
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return align_by_name(spark.range(0).drop("id"), schema)
 
 
+def data_files(folder: Folder) -> list[str]:
+    """The names in a folder that Spark and other Parquet readers do not skip."""
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that only grows. A frame read from it keeps to the files that existed at that moment.
 
     ``rising_key`` names one of the ``keys`` that mostly grows from batch to batch. Looking a batch up
-    then skips, by Parquet's statistics, all of the history from before its earliest value.
+    then skips, by Parquet's statistics, all of the history outside its range. Appended files are sorted by
+    ``sort_key``, which lets a filter on that column skip most of each.
     """
 
     folder: Folder
     schema: StructType
     keys: Sequence[str]
     rising_key: str | None = None
+    sort_key: str | None = None
+
+    def note(self) -> dict:
+        note = self.folder.read_note(NOTE)
+        if "swap" in note:
+            raise UnfinishedCompactionError(f"{self.folder.path} is being compacted; run compact to finish that")
+        return note
 
     def exists(self) -> bool:
-        return (self.folder / COMMIT_MARKER).exists()
+        return bool(self.note() or data_files(self.folder))
+
+    def last_batch(self) -> int:
+        """The number of the latest write. They count from 1."""
+        return self.note().get("batch", 0)
 
     def read(self) -> DataFrame:
         """The declared columns."""
+        self.note()
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
-    def read_wide(self) -> DataFrame:
-        """All columns, also those that a widening append added; older rows have nulls there."""
-        return self.folder.spark.read.option("mergeSchema", "true").parquet(self.folder.path)
+    def wide_schema(self) -> StructType:
+        """All columns, also those that a widening append added.
+
+        Only files that some other program put there have their footers read, and only until the first append.
+        """
+        if note := self.note():
+            return StructType.fromJson(note["schema"])
+        if data_files(self.folder):
+            return self.folder.spark.read.parquet(self.folder.path, mergeSchema=True).schema
+        return self.schema
 
-    def write(self, rows: DataFrame) -> None:
-        """Add files with ``rows`` exactly as they are."""
-        _writer(rows).mode("append").parquet(self.folder.path)
+    def read_wide(self) -> DataFrame:
+        """All columns; older rows have nulls in the added ones."""
+        return self.folder.spark.read.schema(self.wide_schema()).parquet(self.folder.path)
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The declared columns of the rows that one write added, as long as they have not been compacted."""
+        names = [name for name in data_files(self.folder) if name.startswith(_batch_prefix(number))]
+        return _read_files(self.folder, names, self.schema)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Add files with ``rows`` exactly as they are, and read those back. No rows add no file to a started table."""
+        with Scratch(self.folder.spark, inside=self.folder) as staging:
+            staged = staging / "rows"
+            if Measured.written(rows, staged).count == 0 and self.exists():
+                return empty_table(self.folder.spark, rows.schema)
+            note = self.note()
+            batch = note.get("batch", 0) + 1
+            self.folder.write_note(NOTE, note | {"schema": rows.schema.jsonValue(), "batch": batch})
+            names = {file: _batch_prefix(batch) + file for file in data_files(staged)}
+            for file, name in names.items():
+                (staged / file).move_to(self.folder / name)
         log.info("appended to %s", self.folder.path)
+        return _read_files(self.folder, list(names.values()), rows.schema)
 
     def start_with(self, rows: DataFrame) -> None:
-        """Fill the table with ``rows``, unless it already exists."""
-        if not self.exists():
+        """Fill the table with ``rows``. Repeating the call after a stop adds what is missing."""
+        if self.exists():
             self.insert_ignore(rows, widen=True)
+        else:
+            self.write(align_by_name(rows, self.schema, widen=True))
 
-    def append(self, batch: DataFrame, *, widen: bool = False) -> None:
-        """Append new rows by column name. Missing columns become null, and unknown ones are refused.
+    def append(self, batch: DataFrame, *, widen: bool = False) -> DataFrame:
+        """Append new rows by column name, and read them back. Missing columns become null, unknown ones are refused.
 
         ``widen`` adds the unknown columns to the table instead; the stored files are not rewritten for it.
+        Adaptive execution sizes the files, so a small batch makes one however many tasks computed it.
         """
-        undeclared = set(batch.columns) - set(self.schema.names)
-        schema = self.read_wide().schema if undeclared and _is_started(self) else self.schema
-        self.write(align_by_name(batch, schema, widen=widen))
+        rows = align_by_name(batch, self.wide_schema(), widen=widen).hint("rebalance")
+        return self.write(rows.sortWithinPartitions(self.sort_key) if self.sort_key else rows)
+
+    def lacks(self, batch: DataFrame, scratch: Scratch) -> DataFrame | None:
+        """The rows of ``batch`` whose key is not stored; None if ``batch`` turns out to have no rows at all."""
+        if not self.exists():
+            return batch
+        offered, stored = Measured.saved(batch, scratch, range_of=self.rising_key), self.read()
+        return absent_from(offered, offered.within_range(stored), self.keys) if offered.count else None
 
     def insert_ignore(self, batch: DataFrame, *, widen: bool = False) -> None:
         """:meth:`append` the rows of ``batch`` whose key is not stored yet.
@@ -74,78 +134,119 @@ class AppendTable:
         ``batch`` holds each key once. Repeating the call adds nothing, and repeating it after a stop adds
         exactly what is missing.
         """
-        if not _is_started(self):
-            self.append(batch, widen=widen)
-            return
         with Scratch(self.folder.spark) as scratch:
-            offered, stored = Measured.saved(batch, scratch), self.read()
-            if offered.count == 0:
-                return
-            if self.rising_key:
-                stored = stored.where(F.col(self.rising_key) >= offered.rows.agg(F.min(self.rising_key)).scalar())
-            self.append(absent_from(offered, stored, self.keys), widen=widen)
+            if (missing := self.lacks(batch, scratch)) is not None:
+                self.append(missing, widen=widen)
+
+
+@dataclass(frozen=True)
+class ReplacedTable:
+    """An output that is replaced as a whole and stays at one path, where any reader of its format finds it.
+
+    A write that fails leaves the previous contents in place. One that succeeds gives the existing files their
+    new contents by renames, which for an output of one file is a single step. Should fewer files be needed than
+    before, the others are left without rows. So no path is ever removed, and no copies pile up.
+    """
+
+    folder: Folder
+    file_format: str = "parquet"
+
+    def note(self) -> dict:
+        return self.folder.read_note(NOTE)
+
+    def exists(self) -> bool:
+        return bool(self.note())
+
+    def read(self) -> DataFrame:
+        if not (note := self.note()):
+            raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return self.folder.spark.read.load(self.folder.path, self.file_format, StructType.fromJson(note["schema"]))
+
+    def write(self, rows: DataFrame, **noted) -> DataFrame:
+        """Replace the contents with ``rows``, which may be computed from them, and read them back.
+
+        ``noted`` is kept in the table's :meth:`note`, which is written last.
+        """
+        suffix = SUFFIXES[self.file_format]
+        with Scratch(self.folder.spark, inside=self.folder) as staging:
+            files = self._stage(rows, staging)
+            names = [name for name in data_files(self.folder) if name.startswith("part-") and name.endswith(suffix)]
+            if spare := names[len(files) :]:
+                [blank] = self._stage(empty_table(self.folder.spark, rows.schema), staging)
+                for name in spare:
+                    blank.copy_to(staging / name)
+                    files.append(staging / name)
+            names += [f"part-{number:05d}{suffix}" for number in range(len(names), len(files))]
+            for file, name in zip(files, names):
+                file.publish_as(self.folder / name)
+        self.folder.write_note(NOTE, {"schema": rows.schema.jsonValue(), **noted})
+        log.info("wrote %s", self.folder.path)
+        return self.folder.spark.read.load(self.folder.path, self.file_format, rows.schema)
+
+    def _stage(self, rows: DataFrame, staging: Folder) -> list[Folder]:
+        staged = staging / uuid.uuid4().hex
+        rows.write.save(staged.path, self.file_format)
+        return [staged / name for name in data_files(staged)]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that is replaced as a whole, by writing the next numbered subfolder.
+    """A table that cannot be rebuilt from others, and so must change in one step however many files it has.
 
-    Readers take the highest number that Spark has marked as committed, so they never see half a
-    replacement, and a failed write leaves the previous contents in place. Nothing is deleted.
+    Two subfolders take turns. A write goes to the one that is not current and notes its version there last, and
+    readers take the higher version. Only the current and the previous contents are kept.
     """
 
     folder: Folder
     schema: StructType | None = None
 
+    def version(self) -> int | None:
+        """That of the present contents, if any have been written."""
+        return self._slots()[-1].note().get("version")
+
     def exists(self) -> bool:
-        return self._current_version() is not None
-
-    def current_path(self) -> str:
-        """Where the present contents are. Parquet put at the table's own path is read as it is."""
-        if version := self._current_version():
-            return (self.folder / version).path
-        if _holds_data(self.folder):
-            return self.folder.path
-        raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
+        return self.version() is not None or self._holds_foreign_files()
 
     def read(self) -> DataFrame:
         """The declared columns, or all of them if none were declared."""
         if self.schema is None:
             return self.read_wide()
-        return self.folder.spark.read.schema(self.schema).parquet(self.current_path())
+        return self.folder.spark.read.schema(self.schema).parquet(self._current_folder().path)
 
     def read_wide(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self.current_path())
+        folder = self._current_folder()
+        return self.folder.spark.read.parquet(folder.path) if folder is self.folder else ReplacedTable(folder).read()
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the contents with ``rows``, which may be computed from them, and read them back."""
-        number = max((int(name[1:]) for name in self._versions()), default=0) + 1
-        path = (self.folder / f"v{number:08d}").path
-        _writer(rows).partitionBy(*partition_by).parquet(path)
-        log.info("wrote %s", path)
-        return self.folder.spark.read.schema(rows.schema).parquet(path)
+    def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Replace the contents with ``rows``, which may be computed from them. ``version`` defaults to the next."""
+        previous, current = self._slots()
+        return previous.write(rows, version=current.note().get("version", -1) + 1 if version is None else version)
 
     def start_with(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it already exists."""
         if not self.exists():
             self.write(align_by_name(rows, self.schema or rows.schema, widen=True))
 
-    def superseded_paths(self) -> list[str]:
-        """Versions before the present one, for a retention policy to remove once their readers are done."""
-        current = self._current_version() or ""
-        return [(self.folder / name).path for name in self._versions() if name < current]
-
-    def _versions(self) -> list[str]:
-        return [name for name in self.folder.names() if VERSION_NAME.fullmatch(name)]
+    def _slots(self) -> list[ReplacedTable]:
+        """Both subfolders, the current one last."""
+        slots = (ReplacedTable(self.folder / name) for name in SLOTS)
+        return sorted(slots, key=lambda slot: slot.note().get("version", -1))
+
+    def _current_folder(self) -> Folder:
+        """Parquet put at the table's own path is read as it is, until the first write."""
+        if (current := self._slots()[-1]).exists():
+            return current.folder
+        if self._holds_foreign_files():
+            return self.folder
+        raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
-    def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((name for name in newest_first if (self.folder / name / COMMIT_MARKER).exists()), None)
+    def _holds_foreign_files(self) -> bool:
+        return any(name not in SLOTS for name in data_files(self.folder))
 
 
 def create_if_missing(table: AppendTable | VersionedTable) -> None:
     """Start a table without rows, unless its folder already holds data."""
-    if not _is_started(table):
+    if not table.exists():
         table.write(empty_table(table.folder.spark, table.schema))
 
 
@@ -154,28 +255,14 @@ def replace_partitions(rows: DataFrame, folder: Folder, column: str) -> None:
 
     The rebalance gives a small partition a single file and spreads a hot one over many tasks.
     """
-    writer = _writer(rows.hint("rebalance", column)).partitionBy(column)
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
     log.info("replaced partitions of %s", folder.path)
 
 
-def _is_started(table: AppendTable | VersionedTable) -> bool:
-    return table.exists() or _holds_data(table.folder)
+def _batch_prefix(number: int) -> str:
+    return f"batch-{number:08d}-"
 
 
-def _holds_data(folder: Folder) -> bool:
-    """Whether anything lies directly at the path that is neither a version nor hidden from Spark."""
-    return any(not name.startswith(("_", ".")) and not VERSION_NAME.fullmatch(name) for name in folder.names())
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that marks its commit and commits only its own files.
-
-    Hadoop's committer publishes everything under its attempt number, which Spark leaves at 0. That would
-    include the finished tasks of an earlier append that was killed, and double their rows.
-    """
-    options = {
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31 - 1) + 1),
-    }
-    return rows.write.options(**options)
+def _read_files(folder: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+    return folder.spark.read.schema(schema).parquet(*((folder / name).path for name in names))

@@ -1,13 +1,15 @@
 """Continuous ingest. Each batch runs the steps of the batch jobs, which makes a replay harmless.
 
 The tables themselves remember what has been seen, so these queries keep no state of their own and can
-take turns with the batch jobs on one store.
+take turns with the batch jobs on one store. ``widen`` adds a column for each undeclared field, whichever
+batch first brings it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from matchlytics.ingest.match_lists import mentions, unseen_matches
+from matchlytics.ingest.responses import damaged_lines
 from matchlytics.plans import roster
 from matchlytics.plans.match_ingest import ingest_matches
 from matchlytics.plans.matches import cohort_games
@@ -22,58 +24,66 @@ from matchlytics.streaming.runtime import start
 
 
 def start_ladder_ingest(
-    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE
+    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE, widen: bool = False
 ) -> StreamingQuery:
     """Append ladder snapshots as they land, and keep the current ladder published."""
 
     def on_batch(responses: DataFrame, _batch_id: int) -> None:
-        roster.ingest_ladders(store, responses)
+        roster.ingest_ladders(store, responses, widen=widen)
         roster.publish_current_ladder(store, store.ladder.read(), cohort_size)
 
-    return start(landing.stream(LADDER_FEED), store, "ladder_ingest", on_batch, interval=interval)
+    responses = landing.stream(LADDER_FEED, keep_damaged=True)
+    return start(responses, store, roster.LADDER_CHECKPOINT, on_batch, interval=interval)
 
 
 def start_profile_ingest(
-    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE
+    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE, widen: bool = False
 ) -> StreamingQuery:
     """Upsert every profile that lands, in any order, and keep the name lookup published."""
 
     def on_batch(responses: DataFrame, _batch_id: int) -> None:
-        roster.upsert_profiles(store, responses)
+        roster.upsert_profiles(store, responses, widen=widen, in_any_order=True)
         roster.publish_player_lookup(store, store.profiles.read(), cohort_size)
 
-    return start(landing.stream(PROFILE_FEED), store, "profile_ingest", on_batch, interval=interval)
+    return start(landing.stream(PROFILE_FEED, keep_damaged=True), store, "profile_ingest", on_batch, interval=interval)
 
 
 def start_match_ingest(
-    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE
+    landing: Landing, store: Store, interval: str | None = None, cohort_size: int = COHORT_SIZE, widen: bool = False
 ) -> StreamingQuery:
     """Store unseen matches as they land, and keep the champion results published.
 
-    A batch publishes even if it added nothing: it may be the replay of one that stopped before that.
+    A batch that adds no row publishes nothing, unless it is the query's first: that may be the replay of one
+    that stopped before publishing.
     """
+    published_batch = None
 
     def on_batch(responses: DataFrame, _batch_id: int) -> None:
-        with Scratch(store.spark) as scratch:
-            ingest_matches(store, responses, scratch)
-        publish_champion_results(store, cohort_games(store, cohort_size))
+        nonlocal published_batch
+        ingest_matches(store, responses, widen=widen)
+        if (stored_batch := store.participants.last_batch()) != published_batch:
+            publish_champion_results(store, cohort_games(store, cohort_size))
+            published_batch = stored_batch
 
     create_if_missing(store.profiles)
-    return start(landing.stream(MATCH_FEED), store, "match_ingest", on_batch, interval=interval)
+    return start(landing.stream(MATCH_FEED, keep_damaged=True), store, "match_ingest", on_batch, interval=interval)
 
 
 def start_match_discovery(landing: Landing, store: Store, interval: str | None = None) -> StreamingQuery:
     """Add each match that a list names, and that is neither stored nor queued, to :func:`fetch_queue`."""
     queue = fetch_queue(store)
 
-    def on_batch(mentioned: DataFrame, _batch_id: int) -> None:
+    def on_batch(responses: DataFrame, _batch_id: int) -> None:
+        if landing.has_lines:
+            store.rejects(MATCH_LIST_FEED).insert_ignore(damaged_lines(responses))
         known = store.headers.read().select("matchId").unionByName(queue.read().select("matchId"))
         with Scratch(store.spark) as scratch:
-            queue.write(unseen_matches(mentioned, known, scratch))
+            queue.append(unseen_matches(mentions(responses), known, scratch))
 
     create_if_missing(store.headers)
     create_if_missing(queue)
-    return start(mentions(landing.stream(MATCH_LIST_FEED)), store, "match_discovery", on_batch, interval=interval)
+    responses = landing.stream(MATCH_LIST_FEED, keep_damaged=True)
+    return start(responses, store, "match_discovery", on_batch, interval=interval)
 
 
 def fetch_queue(store: Store) -> AppendTable:

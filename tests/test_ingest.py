@@ -6,6 +6,7 @@ import pytest
 
 from matchlytics import schemas
 from matchlytics.ingest import match_lists, matches
+from matchlytics.ingest.match_batch import without_stored
 from matchlytics.ingest.responses import route_responses, sound
 from matchlytics.plans import match_ingest, roster
 from matchlytics.scratch import Scratch
@@ -14,8 +15,7 @@ from tests.builders import at, frame, match_document, response, responses, rows_
 
 
 def ingest(store, *rows, **options):
-    with Scratch(store.spark) as scratch:
-        match_ingest.ingest_matches(store, responses(store.spark, *rows), scratch, **options)
+    return match_ingest.ingest_matches(store, responses(store.spark, *rows), **options)
 
 
 def rejects(store, feed):
@@ -162,3 +162,32 @@ def test_a_profile_overwrites_with_null_but_keeps_the_key_that_found_it(spark, s
     roster.upsert_profiles(store, responses(spark, later, response(3, "other", {"name": "no id"})))
     assert rows_of(store.profiles.read()) == [("p", "first key", None, None, 9, None, at(days=1))]
     assert rejects(store, PROFILE_FEED) == [(3, "no_puuid")]
+
+
+def test_a_later_run_overwrites_the_details_even_with_an_earlier_response(spark, store):
+    roster.upsert_profiles(store, responses(spark, response(2, "keyA", {"puuid": "p", "name": "one"})))
+    landed_late = response(1, "keyB", {"puuid": "p", "name": "two"}, fetched_at=at(days=-1))
+    for _ in range(2):
+        roster.upsert_profiles(store, responses(spark, landed_late))
+        assert rows_of(store.profiles.read(), "summonerId", "name", "regDate") == [("keyA", "two", at(days=-1))]
+
+
+def test_a_batch_without_a_new_match_adds_no_file(store):
+    landed = [response(n, f"m{n}", match_document(f"m{n}")) for n in range(20)]
+    added = ingest(store, *landed)
+    assert added.count() == 200 and len(added.inputFiles()) == 1
+    files = [table.read().inputFiles() for table in (store.headers, store.participants)]
+    assert ingest(store, *landed).isEmpty()
+    assert [table.read().inputFiles() for table in (store.headers, store.participants)] == files
+
+
+def test_stored_matches_are_not_staged_but_their_invalid_documents_are(spark):
+    landed = responses(
+        spark,
+        response(1, "m", match_document("m")),
+        response(2, "m", changed(lambda info: info["teams"].pop())),
+        response(3, "m", match_document("answered with another match")),
+        response(4, "new", match_document("new")),
+    )
+    headers = frame(spark, schemas.HEADERS, [{"matchId": "m"}])
+    assert rows_of(without_stored(matches.judge_matches(landed), landed, headers), "response_id") == [(2,), (3,), (4,)]

@@ -1,17 +1,19 @@
 """The jobs end to end: first runs, repeated runs, and restarts after a stop."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
 
 from matchlytics import cli, schemas
 from matchlytics.plans import publishing, roster, running_totals
+from matchlytics.plans.match_ingest import ingest_matches
 from matchlytics.plans.refresh import refresh
 from matchlytics.queries.matches import refresh_matches
 from matchlytics.queries.sql import sql_for
 from matchlytics.sources.store import Store
-from matchlytics.sources.tables import AppendTable, VersionedTable
-from tests.builders import at, frame, match_document, match_rows, response, rows_of, write_tables
+from matchlytics.sources.tables import AppendTable, ReplacedTable, VersionedTable
+from tests.builders import at, frame, match_document, match_rows, response, responses, rows_of, write_tables
 from tests.compare import assert_same_table, run_sql
 
 PLAYERS = [f"p{slot}" for slot in range(10)]
@@ -67,17 +69,17 @@ def test_a_run_that_is_stopped_at_stage_after_stage_ends_like_an_unbroken_one(sp
         pass
 
     def stopping_at(name, write):
-        def guarded(table, rows, *arguments):
+        def guarded(table, rows, *arguments, **options):
             if table.folder.path.endswith(name) and not rows.isEmpty():
                 raise Stop
-            return write(table, rows, *arguments)
+            return write(table, rows, *arguments, **options)
 
         return guarded
 
     stages = ["summoners_puuid.parquet", "player_lookup", "match_by_summoners.parquet", "match_result.parquet"]
     for stage in [*stages, "sp_table_by_puuid", "best_MIDDLE"]:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-            for kind in (AppendTable, VersionedTable):
+            for kind in (AppendTable, ReplacedTable, VersionedTable):
                 patch.setattr(kind, "write", stopping_at(stage, kind.write))
             refresh(spark, landing_dir, store.root.path)
         assert publishing.last_updated(store) is None
@@ -96,6 +98,9 @@ def test_the_next_day_moves_the_cohort_and_adds_only_unseen_matches(spark, store
     assert [store.player_folders.read(player).count() for player in PLAYERS[:4]] == [35, 36, 36, 0]
     assert rows_of(store.result(publishing.CHAMPION_BAN_TABLE).read()) == [(102, 1.0), (103, 1.0)]
     assert rows_of(publishing.read_best_champions(store), "teamPosition", "count") == [("JUNGLE", 36), ("MIDDLE", 36)]
+    for name in (roster.RANKING_TABLE, roster.PLAYER_LOOKUP, *publishing.CHAMPION_RESULTS):
+        served = store.json_result(name).load().drop("encoded", "last_updated")
+        assert rows_of(served) == rows_of(store.result(name).read())
 
 
 def test_an_unknown_job_is_refused(spark, store, landing_dir):
@@ -122,15 +127,57 @@ def test_running_totals_skip_a_batch_that_comes_again(spark, store):
     assert totals == [("a", 3, 5), ("b", 2, None), ("c", 1, 1)]
 
 
+def test_running_totals_refuse_a_batch_that_comes_too_early(spark, store):
+    batch = frame(spark, schemas.PARTICIPANTS, [{"puuid": "a"}])
+    running_totals.advance_totals(store, batch, 0)
+    with pytest.raises(running_totals.SkippedBatchError):
+        running_totals.advance_totals(store, batch, 2)
+
+
+def test_the_ingest_keeps_the_totals_current_across_a_stop(spark, store):
+    def ingest(*match_ids, **options):
+        landed = responses(spark, *(response(n, m, match_document(m)) for n, m in enumerate(match_ids)))
+        ingest_matches(store, landed, **options)
+
+    ingest("a")
+    running_totals.start_totals(store)
+    with pytest.raises(ZeroDivisionError):
+        ingest("a", "b", between_writes=lambda: 1 / 0)
+    ingest("a", "b", "c")
+    assert rows_of(running_totals.read_totals(store), "puuid", "count", "soloKills") == [(p, 3, 3) for p in PLAYERS]
+
+
+def test_the_daily_job_reads_only_unseen_ladder_files_and_sets_damaged_lines_aside(spark, store, tmp_path):
+    def land_ladder(day):
+        ladder = {"entries": [{"summonerId": "s", "leaguePoints": day}]}
+        line = json.dumps(response(day, "north", ladder) | {"fetched_at": at(days=day).isoformat()})
+        file = tmp_path / "ladder_responses.json" / f"day{day}" / "responses.json"
+        file.parent.mkdir(parents=True)
+        # The first line is cut off on purpose.
+        file.write_text(f"{line[:-9]}\n{line}\n")
+        return file
+
+    (tmp_path / "profile_responses.json").mkdir()
+    seen = land_ladder(5)
+    refresh(spark, str(tmp_path), store.root.path, ["roster"], file_format="json")
+    seen.write_text(seen.read_text().replace(r"\"s\"", r"\"read again\""))
+    land_ladder(1)
+    refresh(spark, str(tmp_path), store.root.path, ["roster"], file_format="json")
+    assert rows_of(store.ladder.read(), "summonerId", "leaguePoints") == [("s", 1), ("s", 5)]
+    assert set(rows_of(store.rejects("ladder_responses").read(), "reason")) == {("damaged_line",)}
+
+
 def test_one_patch_can_be_rebuilt_alone(spark, store):
-    def publish(versions, champion):
-        headers = [{"matchId": f"{v}-{n}", "gameVersion": v} for v in versions for n in range(30)]
+    def publish(versions, champion, matches=30):
+        headers = [{"matchId": f"{v}-{n}", "gameVersion": v} for v in versions for n in range(matches)]
         games = [row for header in headers for row in match_rows(header["matchId"], ["a"], champions=[champion])]
         tables = frame(spark, schemas.PARTICIPANTS, games), frame(spark, schemas.HEADERS, headers)
         return rows_of(publishing.publish_patch_rankings(store, *tables), "patch", "championId")
 
     assert publish(["3.1.5", "3.10.5"], champion=1) == [("3.1", 1), ("3.10", 1)]
     assert publish(["3.10.5"], champion=2) == [("3.1", 1), ("3.10", 2)]
+    assert publish(["3.1.5"], champion=1, matches=29) == [("3.10", 2)]
+    assert publish(["3.1.5"], champion=3) == [("3.1", 3), ("3.10", 2)]
 
 
 def test_the_command_line_imports_repairs_exports_and_queries(spark, store, landing_dir, tmp_path, capsys):
@@ -155,7 +202,11 @@ def test_the_command_line_imports_repairs_exports_and_queries(spark, store, land
     assert "m1" not in run("show", "--player", "p9")
     run("export")
     assert "C10" in run("show", "--player", "p9")
-    assert len(run("superseded").splitlines()) == len(publishing.EXPORTS)
+    assert "p9" in run("totals")
+
+    assert run("superseded") == ""
+    run("compact")
+    assert "match_by_summoners" in run("superseded")
 
 
 def test_the_command_line_shows_a_position_and_lists_the_queries(finished, capsys):

@@ -84,7 +84,7 @@ def test_upserts_give_one_table_in_any_order_and_with_repeats(spark, changes, dr
     arrivals = draw.sample(batch * 2, len(batch) * 2)
     for part in (arrivals[:3], arrivals[3:]):
         rows = table(spark, part, key=TEXT, origin=TEXT, name=TEXT, at=WHOLE)
-        merged = upsert_columns(merged, rows, ["key"], ["name"], F.col("at"))
+        merged = upsert_columns(merged, rows, ["key"], ["name"], F.col("at"), in_any_order=True)
     assert rows_of(merged, "key", "origin", "name") == [(key, *rest) for key, rest in sorted(expected.items())]
 
 

@@ -5,20 +5,23 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchlytics import schemas
 from matchlytics.analytics import champions, ranking, teams
 from matchlytics.analytics.cohort import Cohort
 from matchlytics.ingest.match_batch import MatchBatch
 from matchlytics.ingest.matches import judge_matches, participant_rows
-from matchlytics.ingest.responses import sound, stage
+from matchlytics.ingest.responses import once_each, sound, stage
+from matchlytics.ingest.roster import judge_profiles
 from matchlytics.operators.balance import hot_keys, spread
 from matchlytics.operators.joins import BROADCAST_LIMIT_SETTING
+from matchlytics.plans.roster import split_profiles
 from matchlytics.queries import named_queries
 from matchlytics.queries.inputs import Inputs
 from matchlytics.queries.sql import sql_for
 from matchlytics.scratch import Scratch, materialize
-from matchlytics.sources.landing import MATCH_FEED
+from matchlytics.sources.landing import MATCH_FEED, PROFILE_FEED
 from matchlytics.sources.relational import CatalogTable
 from tests.builders import frame, match_rows, millis
 from tests.compare import assert_same_table, run_sql
@@ -42,14 +45,14 @@ def test_the_ranking_reads_six_columns_once_and_shuffles_only_tallies(data):
     plan = plan_of(ranking.tally(data.cohort_games))
     read = [set(re.findall(r"(\w+):", columns)) for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)]
     measures = {"championId", "championName", "teamPosition", "win", "kda", "bansChampionId"}
-    assert read == [measures | {"puuid"}, {"puuid", "regDate"}]
-    assert "TakeOrderedAndProject" in plan and "BroadcastHashJoin" in plan
+    assert read == [measures | {"puuid"}]
+    assert "PushedFilters: [In(puuid" in plan and "TakeOrderedAndProject" in plan_of(data.cohort.rows)
     assert re.findall(r"Exchange hashpartitioning.*\n.*- (\w+)", plan) == ["HashAggregate"]
 
 
 def test_a_very_large_cohort_is_not_broadcast(data, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert "Broadcast" in plan_of(data.cohort_games)
+    assert "Broadcast" in plan_of(Cohort.of_profiles(data.profiles, 10_000).restrict(data.participants))
     assert "Broadcast" not in plan_of(Cohort.of_profiles(data.profiles, 10_000_000).restrict(data.participants))
 
 
@@ -64,6 +67,34 @@ def test_a_small_batch_shuffles_neither_its_documents_nor_the_history(spark, dat
         assert "hashpartitioning" not in plan_of(batch.new_participants(data.participants))
 
 
+def test_a_large_staged_feed_is_scanned_in_parallel_however_few_matches_are_new(spark, data):
+    with Scratch(spark) as scratch:
+        staged = stage(judge_matches(data.landing.read(MATCH_FEED).repartition(8)), scratch)
+        documents = MatchBatch.unseen(staged, data.headers, scratch).documents
+        assert "Coalesce" not in plan_of(documents)
+        tasks = [rows.select(F.spark_partition_id()).distinct().count() for rows in (documents, staged)]
+        assert tasks[0] == tasks[1]
+
+
+@pytest.mark.parametrize("name", ["read_ladder", "payload_field_census", "flatten_match_header", "merge_challenges"])
+def test_no_shuffle_is_keyed_on_a_body_or_carries_whole_documents(spark, data, sample_dir, name):
+    plan = plan_of(named_queries()[name](spark, sample_dir))
+    assert not re.search(r"(hashpartitioning\(|keys?=\[)[^)\]]*body|min_by", plan)
+
+
+def test_only_repeated_deliveries_are_shuffled(data):
+    once = once_each(data.landing.read_all(), ["feed", "response_id"])
+    single, repeated = plan_of(once).split("LeftAnti")[0], plan_of(once).split("LeftSemi")[0]
+    assert "hashpartitioning" not in single and "hashpartitioning(feed" in repeated
+
+
+def test_profiles_that_a_batch_does_not_name_are_not_shuffled(spark, data):
+    staged = stage(judge_profiles(data.landing.read(PROFILE_FEED).limit(5)), Scratch(spark))
+    named, others = split_profiles(data.profiles, staged)
+    assert "hashpartitioning" not in plan_of(others)
+    assert named.count() <= 5 and named.count() + others.count() == data.profiles.count()
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert ("Exchange" in plan_of(spread(spark.range(0, 1000, 1, 1)))) == (cores > 1)

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -12,13 +13,15 @@ from pyspark.sql import functions as F
 from matchlytics import cli, schemas
 from matchlytics.concurrency import run_together
 from matchlytics.operators.merge import UnknownColumnsError
-from matchlytics.queries.exports import publish_json_results
+from matchlytics.queries.exports import load_relational_table, publish_json_results, upsert_relational_profiles
 from matchlytics.queries.sql import sql_for
+from matchlytics.queries.steps import snapshot_sizes
 from matchlytics.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
+from matchlytics.sources.embedded import PROFILE_TABLE
 from matchlytics.sources.landing import MATCH_FEED, Landing
 from matchlytics.sources.relational import CatalogTable, Database
-from matchlytics.sources.store import HEADERS, Store
-from tests.builders import at, frame, response, responses, rows_of
+from matchlytics.sources.store import HEADERS, PROFILES, Store
+from tests.builders import at, frame, response, responses, rows_of, write_tables
 from tests.compare import assert_same_table, run_sql
 from tests.odd_tables import AWKWARD_IDS
 
@@ -74,11 +77,41 @@ def test_a_failed_replacement_leaves_the_earlier_result_readable(spark, store):
     with pytest.raises(PySparkException):
         result.write(spark.range(9).withColumn("id", failing))
     assert rows_of(result.read()) == [(0,), (1,), (2,)]
-    assert store.superseded_paths() == []
 
     result.write(result.read().where("id > 1"))
     assert rows_of(result.read()) == [(2,)]
-    assert [Path(path).name for path in store.superseded_paths()] == ["v00000001", "v00000002"]
+
+
+def test_an_export_stays_at_one_path_for_any_reader_and_does_not_pile_up(spark, store):
+    export = store.export("numbers")
+    for rows, files in ((6, 3), (2, 1), (0, 1), (5, 2), (5, 2)):
+        export.write(spark.range(0, rows, 1, files))
+        assert sorted(pd.read_parquet(export.folder.path)["id"]) == list(range(rows))
+        assert rows_of(spark.read.parquet(export.folder.path)) == [(n,) for n in range(rows)]
+        assert len(list(Path(store.root.path).rglob("*.parquet"))) == 3
+
+
+def test_replacing_an_export_leaves_other_files_in_its_folder_alone(spark, store):
+    export = store.export("numbers")
+    export.write(spark.range(2))
+    remark = Path(export.folder.path, "_remarks.txt")
+    remark.write_text("mine")
+    export.write(spark.range(1))
+    assert remark.read_text() == "mine"
+
+
+def test_the_profile_table_keeps_only_its_current_and_previous_contents(spark, store):
+    for name in "abcd":
+        store.profiles.write(frame(spark, schemas.PROFILES, [{"puuid": name}]).coalesce(1))
+        assert rows_of(store.profiles.read(), "puuid") == [(name,)]
+    copies = Path(store.profiles.folder.path).rglob("part-*.parquet")
+    assert sorted(pq.read_table(file)["puuid"][0].as_py() for file in copies) == ["c", "d"]
+
+
+def test_the_columns_of_a_table_are_known_without_opening_its_files(spark, store):
+    store.participants.append(games(spark, ("m1", "a")).withColumn("pings", F.lit(2.5)), widen=True)
+    Path(store.participants.folder.path, "unreadable.parquet").write_text("no footer")
+    assert store.participants.read_wide().columns == [*schemas.PARTICIPANTS.names, "pings"]
 
 
 def test_reading_what_was_never_written_is_an_error(store):
@@ -124,6 +157,27 @@ def test_publishing_json_again_replaces_rows_and_time(spark, store):
     assert rows_of(store.json_result("numbers").load()) == [(0, "[0]", "2024-03-04 02:00:00")]
 
 
+def test_json_results_are_plain_lines_for_outside_readers(spark, store):
+    store.publish("numbers", spark.range(2).withColumn("name", F.lit("a\nb")), at(hours=1))
+    folder = Path(store.json_result("numbers").lines.folder.path)
+    lines = [line for file in sorted(folder.glob("*.jsonl")) for line in file.read_text().splitlines()]
+    assert sorted(map(json.loads, lines)) == [[0, "a\nb"], [1, "a\nb"]]
+    assert json.loads((folder / "_table.json").read_text())["last_updated"] == "2024-03-04 01:00:00"
+
+
+def test_a_batch_reads_the_files_in_subfolders(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+    landing.write(MATCH_FEED, responses(spark, response(1, "top", "{}")))
+    responses(spark, response(2, "below", "{}")).write.parquet(f"{landing.folder(MATCH_FEED).path}/2024-03-14")
+    assert rows_of(landing.read(MATCH_FEED), "request_key") == [("below",), ("top",)]
+
+
+def test_queries_leave_no_table_in_the_catalog(spark, odd_dir):
+    before = spark.catalog.listTables()
+    assert not load_relational_table(spark, odd_dir).isEmpty() and not snapshot_sizes(spark, odd_dir).isEmpty()
+    assert spark.catalog.listTables() == before
+
+
 def test_json_lines_keep_microseconds_and_text(spark, tmp_path):
     bodies = [None, *AWKWARD_IDS, "\r\n \x00"]
     landed = responses(spark, *(response(n, "", body, None, at(microseconds=n)) for n, body in enumerate(bodies)))
@@ -169,6 +223,24 @@ def test_loading_a_database_adds_only_what_it_lacks(spark, store, database, odd_
         assert rows_of(database.query(f"SELECT * FROM {HEADERS}")) == rows_of(store.headers.read())
 
 
+def test_profiles_upserted_in_a_database_equal_those_in_the_store(spark, data_dir):
+    assert_same_table(upsert_relational_profiles(spark, data_dir), run_sql(data_dir, sql_for("upsert_profiles")))
+
+
+def test_a_database_keeps_the_key_that_an_earlier_run_inserted(spark, store, database, tmp_path):
+    database.execute(PROFILE_TABLE.format(name=PROFILES))
+    store.profiles.write(frame(spark, schemas.PROFILES, [{"puuid": "p ", "name": ""}]))
+    target = ["--store", store.root.path, "--target", database.url]
+    cli.main(["load", *target, "--tables", PROFILES])
+    first = [response(2, "keyA", {"puuid": "p", "name": "one"}), response(3, "keyC", "{")]
+    second = [response(1, "keyB", {"puuid": "p"}, fetched_at=at(microseconds=-1))]
+    for number, landed in enumerate([first, second, second]):
+        cli.main(["upsert", *target, "--landing", write_tables(tmp_path / f"day{number}", profile_responses=landed)])
+    stored = rows_of(database.query(f"SELECT * FROM {PROFILES}"), "puuid", "summonerId", "name", "regDate")
+    assert stored == [("p", "keyA", None, at(microseconds=-1)), ("p ", None, "", None)]
+    assert rows_of(store.rejects("profile_responses").read(), "reason") == [("unreadable",)]
+
+
 def test_a_database_takes_batches_by_name_and_is_read_in_parallel(spark, database):
     rows = [(f"m{n}", 2**62 + n if n else None, [None, "", " padded "][n % 3]) for n in range(30)]
     batch = spark.createDataFrame(rows, "matchId string, gameId bigint, gameName string")

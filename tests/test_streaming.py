@@ -1,16 +1,20 @@
 """Streams equal their batch counterparts, across restarts, replayed batches and late rows."""
 
+import json
 from collections import defaultdict
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchlytics import cli, schemas
 from matchlytics.plans import publishing, roster
+from matchlytics.plans.widening import extra_values
 from matchlytics.queries import streams
 from matchlytics.queries.sql import sql_for
 from matchlytics.sources.landing import FEEDS, LADDER_FEED, MATCH_FEED, MATCH_LIST_FEED, PROFILE_FEED, Landing
-from matchlytics.sources.store import HEADERS
+from matchlytics.sources.store import HEADERS, PARTICIPANTS
 from matchlytics.streaming import ingest, live, runtime
 from tests.builders import at, frame, match_document, millis, response, responses, rows_of
 from tests.compare import assert_same_rows, assert_same_table, run_sql, tuples
@@ -135,10 +139,49 @@ def test_the_command_line_streams_json_lines_and_leaves_the_session_as_it_was(sp
     locations = ["--landing", landing.root.path, "--store", store.root.path]
     cli.main(["stream", "ladders", *locations, "--format", "json", "--files-per-batch", "1"])
     assert rows_of(store.result(roster.RANKING_TABLE).read()) == [("a", None, 2, "2024-03-06 00:00:00")]
-    assert len(store.result(roster.RANKING_TABLE).superseded_paths()) == 1
+    assert store.ladder.last_batch() == 2
     assert all(spark.conf.get(name, None) is None for name in runtime.STATE_SETTINGS)
 
 
+def test_a_cut_off_line_goes_to_the_rejects_and_the_rest_of_its_file_is_ingested(spark, store, tmp_path):
+    landing = Landing(spark, str(tmp_path), "json")
+    lines = [json.dumps(response(n, m, match_document(m)), default=datetime.isoformat) for n, m in enumerate("abc")]
+    # The second line is cut off on purpose.
+    lines[1] = lines[1][:200]
+    landing.folder(MATCH_FEED).create()
+    (tmp_path / f"{MATCH_FEED}.json" / "hour.json").write_text("\n".join(lines))
+    ingest.start_match_ingest(landing, store).awaitTermination()
+    assert rows_of(store.headers.read(), "matchId") == [("a",), ("c",)]
+    assert rows_of(store.rejects(MATCH_FEED).read(), "body", "reason") == [(lines[1], "damaged_line")]
+    assert rows_of(landing.read(MATCH_FEED), "request_key") == [("a",), ("c",)]
+
+
+def test_a_widening_stream_keeps_a_field_whose_type_changes_across_restarts(store, deliver):
+    for number, value in enumerate([True, 2.5, ["x"]]):
+        document = match_document(f"m{number}")
+        document["info"]["participants"][0].update({"mood": value, f"since{number}": "new"})
+        deliver(partial(ingest.start_match_ingest, widen=True), MATCH_FEED, response(number, f"m{number}", document))
+    assert store.participants.read_wide().columns[-4:] == ["mood", "since0", "since1", "since2"]
+    assert rows_of(extra_values(store, PARTICIPANTS).where("field = 'mood'").drop("puuid", "field")) == [
+        ("m0", "boolean", None, "true"),
+        ("m1", "number", 2.5, None),
+        ("m2", "array", None, None),
+    ]
+
+
+def test_the_widening_stream_keeps_every_undeclared_value(spark, data_dir):
+    # Where the valid documents of a match differ, the stream keeps whichever came first.
+    agreed = f"""
+        SELECT matchId FROM ({sql_for("_judged_matches")})
+        WHERE reason IS NULL GROUP BY matchId HAVING count(DISTINCT doc) = 1
+    """
+    documents = f"FROM ({sql_for('_first_documents')}) ANTI JOIN match_result USING (matchId)"
+    expected = f"WITH documents AS ({documents} WHERE matchId IN ({agreed})) FROM ({sql_for('_landed_player_extras')})"
+    kept = streams.widen_matches_stream(spark, data_dir)
+    kept = kept.join(spark.createDataFrame(run_sql(data_dir, agreed)), "matchId", "left_semi")
+    assert_same_table(kept, run_sql(data_dir, expected))
+
+
 def test_streamed_matches_equal_the_batch_ingest(spark, sample_dir):
     expected = f"""
         SELECT matchId, queueId, participant_rows, matchId NOT IN (SELECT matchId FROM match_result) AS added
