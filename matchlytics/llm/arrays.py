@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -45,10 +44,33 @@ def list_array(values: np.ndarray | pa.Array, bounds: Sequence[int]) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, int]:
-    """Number the distinct ``values`` from 0; return each value's number and how many there are."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy(), len(encoded.dictionary)
+def sorted_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that sorts 64-bit ``hashes`` as unsigned, and in that order whether each differs from the last.
+
+    NumPy sorts values many times faster than it sorts their places or fills a hash table. So each hash's low bits
+    give way to its place, and the few that this leaves out of order are put right afterwards.
+    """
+    hashes, low_bits = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        correction = np.argsort(ordered, kind="stable")
+        order, ordered = order[correction], ordered[correction]
+    return order, run_starts(ordered)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
+
+
+def factorize(hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """Number the distinct 64-bit ``hashes`` from 0; return each one's number and how many there are."""
+    order, starts = sorted_groups(hashes)
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[order] = np.cumsum(starts) - 1
+    return numbers, np.count_nonzero(starts)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -68,12 +90,29 @@ def hash_tuples(parts: Iterable[np.ndarray], shape: int | tuple[int, ...]) -> np
     return hashes
 
 
+def joined_bytes(texts: pa.Array, separator: str = "") -> pa.Buffer:
+    return pc.binary_join(list_array(texts.cast(pa.string()), [0, len(texts)]), separator)[0].as_buffer()
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the non-null ``texts``, split at ASCII white space, and the words per text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pieces.flatten().dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
-    vocabulary = pd.util.hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    piece_bounds = bounds_of(pieces.value_lengths().to_numpy())
-    return vocabulary[codes[is_word]], np.diff(bounds_of(is_word)[piece_bounds])
+    """A 64-bit hash of every word of the non-null ``texts``, split at ASCII white space, and the words per text.
+
+    A word is read eight bytes at a time. Each such limb is scrambled with its distance from the word's end, and
+    the results are added up.
+    """
+    data = np.frombuffer(b"".join([b" ", joined_bytes(texts, " "), b" " * 8]), np.uint8)
+    is_space = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def limbs(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        beyond_the_word = (64 - 8 * remaining).clip(min=0).view(np.uint64)
+        return scramble((eight_bytes_from[places] << beyond_the_word) + remaining.view(np.uint64) * HASH_START)
+
+    lengths = ends - starts
+    hashes, long = limbs(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, offsets = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owners, limbs(starts[owners] + offsets, lengths[owners] - offsets))
+    text_bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.diff(np.searchsorted(starts, text_bounds))

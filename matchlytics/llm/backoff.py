@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlytics.llm.arrays import bounds_of, factorize, hash_tuples, hashed_words, list_array, ranges, text_slices
+from matchlytics.llm.arrays import (
+    bounds_of, factorize, hash_tuples, hashed_words, list_array, ranges, run_starts, sorted_groups, text_slices,
+)
 from matchlytics.llm.frames import or_empty, workspace
 from matchlytics.scratch import materialize
 
@@ -75,9 +77,9 @@ class _Block:
 
     def __init__(self, docs: pa.StructArray):
         self.words, self.n_words = hashed_words(pc.utf8_lower(docs.field("text")))
-        self.owners = np.repeat(np.arange(len(docs)), self.n_words)
+        self.owners = np.repeat(np.arange(len(docs), dtype=np.int32), self.n_words)
         self.places = ranges(np.zeros(len(docs), np.int64), self.n_words)
-        self.counted = docs.field("counted").to_numpy(zero_copy_only=False)[self.owners]
+        self.counted = docs.field("counted").to_numpy(zero_copy_only=False)
 
     def grams(self, length: int) -> np.ndarray:
         """The hash of the n-gram that ends at each word. Near the start of a text, 0 stands for the missing words."""
@@ -90,10 +92,12 @@ class _Block:
 
     def counts_elsewhere(self, length: int, totals: np.ndarray) -> np.ndarray:
         """Spread the ``totals`` of the sorted distinct :meth:`lookups` over the words, less their own document's."""
-        slots = np.unique(self.lookups(length), return_inverse=True)[1].reshape(-1, len(self.words))
-        within_document = factorize((self.owners * len(totals) + slots).ravel())[0]
-        own = np.bincount(within_document)[within_document].reshape(slots.shape)
-        return totals[slots] - own * self.counted
+        order, new_gram = sorted_groups(self.lookups(length))
+        owners = self.owners.take(order, mode="wrap")
+        own = np.diff(np.flatnonzero(new_gram | run_starts(owners)), append=len(order))
+        counts = np.empty(len(order), np.int64)
+        counts[order] = totals[np.cumsum(new_gram) - 1] - np.repeat(own, own) * self.counted[owners]
+        return counts.reshape(-1, len(self.words))
 
 
 def _explode_grams(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -103,7 +107,7 @@ def _explode_grams(batches: Iterator[pa.RecordBatch], length: int, shards: int)
             block = _Block(docs.values)
             lookups = block.lookups(length)
             grams, counts = np.unique(lookups, return_counts=True)
-            only_scored = np.sort(lookups[~np.resize(block.counted, len(lookups))])
+            only_scored = np.sort(lookups[~np.resize(block.counted[block.owners], len(lookups))])
             counts -= np.bincount(np.searchsorted(grams, only_scored), minlength=len(grams))
             shard, sizes = np.unique((grams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), return_counts=True)
             yield pa.record_batch(

@@ -7,8 +7,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from matchlytics.llm.arrays import bounds_of, factorize, hash_tuples
+from matchlytics.llm.arrays import bounds_of, hash_tuples
 
 BOUNDARY = ord(" ")
 ALPHABET_SIZE = 1 << 16
@@ -44,8 +45,8 @@ def character_windows(texts: Sequence[str], order: int) -> Iterator[Windows]:
         rows = [points[lag:][places] for lag in range(order)]
         for lag in reversed(range(order - 2)):
             rows[lag][rows[lag + 1] == BOUNDARY] = BOUNDARY
-        occurrences, distinct = factorize(hash_tuples(rows, len(places)))
-        examples = np.empty(distinct, np.int64)
+        numbered = pa.array(hash_tuples(rows, len(places))).dictionary_encode()
+        occurrences, examples = numbered.indices.to_numpy().astype(np.intp), np.empty(len(numbered.dictionary), np.intp)
         examples[occurrences] = np.arange(len(places))
         owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(places, text_bounds - start)))
         yield Windows(np.stack([row[examples] for row in rows]), occurrences, owners)
