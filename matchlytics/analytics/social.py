@@ -79,8 +79,8 @@ def _appearances(headers: DataFrame, *columns: str) -> DataFrame:
 def _regulars_seats(participants: DataFrame, min_games: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
     """The seats of the players who have ``min_games`` at all, split into regular matches and crowded ones."""
     seats = participants.where(F.col("teamId").isNotNull()).select(*TEAM, "puuid", "win")
-    regulars = Measured.saved(seats.groupBy("puuid").count().where(F.col("count") >= min_games).select("puuid"), scratch)
-    return split_by_size(scratch.save(look_up(seats, regulars, "puuid", "inner")))
+    regulars = seats.groupBy("puuid").count().where(F.col("count") >= min_games).select("puuid")
+    return split_by_size(scratch.save(look_up(seats, Measured.saved(regulars, scratch), "puuid", "inner")))
 
 
 def _frequent_teammates(regular: DataFrame, crowded: DataFrame | None, min_games: int, scratch: Scratch) -> DataFrame:
@@ -121,7 +121,7 @@ def mates_in_crowds(crowded: DataFrame, min_games: int, scratch: Scratch) -> Dat
     is_busy = (F.count("*") > MOST_TEAMS_IN_TWOS) | F.lit(min_games < 2)
     players = Measured.saved(crowded.groupBy("puuid").agg(is_busy.alias("busy")), scratch)
     ranked = crowded.join(largest.select(*TEAM, "puuid", "rank"), [*TEAM, "puuid"], "left")
-    seats = scratch.save(look_up(ranked, players, "puuid").select("puuid", F.struct(*TEAM).alias("team"), "rank", "busy"))
+    seats = scratch.save(look_up(ranked.select("puuid", F.struct(*TEAM).alias("team"), "rank"), players, "puuid"))
 
     twos = (
         seats.where(~F.col("busy") & (F.col("rank").isNull() | (F.col("rank") == min_games - 1)))

@@ -20,8 +20,9 @@ TEAMS_PER_CORE = 500
 def lane_duels(participants: DataFrame) -> DataFrame:
     """Each side of a lane, as ``own``, with each that it faced, as ``other``.
 
-    In a regular match a side is one row. The rows of a crowded match are first added up per team and
-    champion, so that its duels are counted by multiplying and are never listed.
+    In a regular match a side is one row. The rows of a crowded match are first added up per champion, so
+    that its duels are counted by multiplying and are never listed, however many teams it has. That also
+    counts teammates, whom further rows with a negative ``other`` side take out again.
     """
     lane, who = ["matchId", "teamPosition"], ["teamId", "championId"]
     in_lane = has_position() & F.col("teamId").isNotNull() & F.col("championId").isNotNull() & F.col("win").isNotNull()
@@ -41,13 +42,18 @@ def lane_duels(participants: DataFrame) -> DataFrame:
         .agg(F.collect_list(side).alias("sides"))
         .select(*lane, "sides", F.explode("sides").alias("own"))
         .select(*lane, "own", F.explode("sides").alias("other"))
+        .where(F.col("own.teamId") != F.col("other.teamId"))
     )
-    if crowded is not None:
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        sides = crowded.where(in_lane).groupBy(*lane, *who).agg(*sums)
-        facing = sides.select(*lane, side.alias("own")).join(sides.select(*lane, side.alias("other")), lane)
-        duels = duels.unionByName(facing)
-    return duels.where(F.col("own.teamId") != F.col("other.teamId"))
+    if crowded is None:
+        return duels
+    totals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    for within, sign in ((lane, 1), ([*lane, "teamId"], -1)):
+        sums = crowded.where(in_lane).groupBy(*within, "championId").agg(*totals)
+        own = sums.select(*within, F.struct("championId", *amounts).alias("own"))
+        signed = F.struct("championId", *((sign * F.col(name)).alias(name) for name in amounts))
+        facing = own.join(sums.select(*within, signed.alias("other")), within).select(*duels.columns)
+        duels = duels.unionByName(facing, allowMissingColumns=True)
+    return duels
 
 
 def lane_matchups(participants: DataFrame) -> DataFrame:
@@ -67,6 +73,7 @@ def lane_matchups(participants: DataFrame) -> DataFrame:
             F.try_divide(over_duels("gold_sum", "rows"), over_duels("gold_rows", "rows")).alias("gold"),
             F.try_divide(over_duels("rows", "gold_sum"), over_duels("rows", "gold_rows")).alias("opponent_gold"),
         )
+        .where(F.col("games") > 0)
     )
 
 

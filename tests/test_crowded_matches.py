@@ -49,3 +49,11 @@ def test_lane_matchups_count_every_duel_of_a_crowded_match(spark):
     matchups = teams.lane_matchups(frame(spark, schemas.PARTICIPANTS, rows)).where("teamPosition = 'TOP'")
     duels = 4_000 * 4_000
     assert rows_of(matchups, "championId", "opponentId", "games", "wins") == [(1, 2, duels, duels), (2, 1, duels, 0)]
+
+
+def test_lane_matchups_stay_small_when_every_row_is_a_team_of_its_own(spark):
+    rows = match_rows("huge", CROWD, champions=[1] * 20_000 + [2] * 20_000)
+    alone = frame(spark, schemas.PARTICIPANTS, [row | {"teamId": number} for number, row in enumerate(rows)])
+    assert teams.lane_duels(alone).count() < 2 * len(rows)
+    matchups = teams.lane_matchups(alone).where("teamPosition = 'TOP' AND championId = 1")
+    assert rows_of(matchups, "opponentId", "games") == [(1, 4_000 * 3_999), (2, 4_000 * 4_000)]
