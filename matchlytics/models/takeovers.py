@@ -30,6 +30,8 @@ ALARMS_TO_FLAG = 2
 # A champion or position with less than this share of a player's earlier games is unusual for them.
 USUAL_SHARE = 0.1
 LEAST_VARIANCE = 1e-9
+# The quantiles of a normal distribution one deviation below its mean, at it, and one above.
+WITHIN_ONE_DEVIATION = (0.159, 0.5, 0.841)
 
 WEEK = ["puuid", "week"]
 TOTALS = ("games", "decided", "wins", "kda_games", "kda_sum", "kda_squares")
@@ -132,14 +134,18 @@ def _ladder_climbs(profiles: DataFrame, ladder: DataFrame) -> DataFrame:
 
 
 def _against_other_players(weeks: DataFrame) -> DataFrame:
-    """Turn the relative signals into z-scores within their week, so that a new patch or season alarms no one."""
-    norms = weeks.groupBy("week").agg(
-        *(F.avg(name).alias(f"{name}_mean") for name in RELATIVE_SIGNALS),
-        *(F.stddev_pop(name).alias(f"{name}_deviation") for name in RELATIVE_SIGNALS),
-    )
-    z_scores = {
-        name: F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_deviation") for name in RELATIVE_SIGNALS
-    }
+    """Turn the relative signals into z-scores within their week, so that a new patch or season alarms no one.
+
+    Centre and spread come from quantiles. A mean and deviation would be pulled up by the very accounts
+    that are sought, and a wave of takeovers would hide itself.
+    """
+
+    def z_score(name: str) -> Column:
+        low, middle, high = (F.col(f"{name}_norm")[place] for place in range(3))
+        return F.try_divide(F.col(name) - middle, (high - low) / 2)
+
+    quantiles = (F.percentile_approx(name, WITHIN_ONE_DEVIATION).alias(f"{name}_norm") for name in RELATIVE_SIGNALS)
+    norms, z_scores = weeks.groupBy("week").agg(*quantiles), {name: z_score(name) for name in RELATIVE_SIGNALS}
     # There is one norm per calendar week, whatever the number of players.
     return weeks.join(F.broadcast(norms), "week").withColumns(z_scores)
 
