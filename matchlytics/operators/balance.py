@@ -2,20 +2,29 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_ROWS_PER_TASK = 200
+SAMPLED_PER_PARTITION = 500
+
+
+def fair_share(spark: SparkSession, rows: int) -> float:
+    """How many of so many rows each shuffle partition would get if no key were more common than another."""
+    return max(1.0, rows / int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that have more rows than a shuffle partition's fair share.
 
-    There are fewer of them than shuffle partitions, whatever the size of the table. Only ``key`` is read.
+    There are no more of them than about the shuffle partitions, whatever the size of the table. Only ``key`` is
+    read, and of a large table only a sample is shuffled, so a key on the border may go either way. That can
+    change a plan but never a result.
     """
-    fair_share = rows.count() / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
-    return [row[key] for row in sizes.where(F.col("_size") > fair_share).collect()]
+    share = fair_share(rows.sparkSession, rows.count())
+    fraction = min(1.0, SAMPLED_PER_PARTITION / share)
+    sizes = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_size"))
+    return [row[key] for row in sizes.where(F.col("_size") > fraction * share).collect()]
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -24,7 +33,7 @@ def spread(scan: DataFrame) -> DataFrame:
     JSON compresses so well that a single Parquet row group, which only one task can read, may hold
     gigabytes of it. The check reads no column, and a scan that is already parallel is not shuffled.
     """
-    per_task = scan.groupBy(F.spark_partition_id()).count()
-    busy, rows = per_task.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    tasks = scan.select(F.spark_partition_id().alias("task"))
+    busy, rows = tasks.agg(F.approx_count_distinct("task"), F.count("*")).first()
     useful = min(scan.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / LEAST_ROWS_PER_TASK))
     return scan.repartition(useful) if 0 < 2 * busy <= useful else scan

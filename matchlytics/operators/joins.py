@@ -9,15 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType, TimestampType,
 )
 
+from matchlytics.folders import Folder
 from matchlytics.functions.nested import quoted
 from matchlytics.operators.balance import hot_keys
 from matchlytics.scratch import Scratch
 
 BROADCAST_LIMIT_SETTING = "spark.matchlytics.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+HOPELESS_FACTOR = 16
 ROW_OVERHEAD_BYTES = 16
 WORD_BYTES = 8
 OBSERVATION_WAIT_SECONDS = 1
@@ -81,25 +83,40 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return Measured.of(rows).join_side
+    """A scan with a broadcast hint if it fits. One whose files are far too large is not even measured."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows if estimate > HOPELESS_FACTOR * broadcast_limit(rows.sparkSession) else Measured.of(rows).join_side
 
 
-def look_up(rows: DataFrame, table: Measured, key: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which one ``key`` may be very common, to a ``table`` with one row per key.
+def look_up(rows: DataFrame, table: Measured, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` that are costly to move to a ``table`` with one row per key: by a broadcast if that fits."""
+    if table.fits_broadcast:
+        return rows.join(table.join_side, keys, how)
+    return skew_join(rows, table.rows, keys, how)
 
-    A table that fits is broadcast. Otherwise only its rows for the hot keys are, of which there are
-    fewer than shuffle partitions, and the rows with other keys are shuffled.
+
+def skew_join(
+    rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", is_hot: Column | None = None
+) -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a ``table`` of any size with one row per key.
+
+    The rows of hot keys stay where they are and get their few table rows by a broadcast; there are fewer
+    of those than shuffle partitions. All other rows are shuffled. Hot keys are found from a sample of
+    ``rows``, unless the table has their counts and ``is_hot`` picks those above the :func:`fair_share`.
     """
-    hot = [] if table.fits_broadcast else hot_keys(rows, key)
+    hashed = F.xxhash64(*([keys] if isinstance(keys, str) else keys))
+    if is_hot is None:
+        hot = hot_keys(rows.select(hashed.alias("hashed")), "hashed")
+    else:
+        hot = [key for (key,) in table.where(is_hot).select(hashed).collect()]
     if not hot:
-        return rows.join(table.join_side, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    in_place = rows.where(is_hot).join(F.broadcast(table.rows.where(is_hot)), key, how)
-    return in_place.unionByName(rows.where(~is_hot).join(table.rows, key, how))
+        return rows.join(table, keys, how)
+    in_place = rows.where(hashed.isin(hot)).join(F.broadcast(table.where(hashed.isin(hot))), keys, how)
+    return in_place.unionByName(rows.where(~hashed.isin(hot)).join(table, keys, how))
 
 
 def absent_from(batch: Measured, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key does not occur in ``history``.
+    """The rows of ``batch`` whose key does not occur in ``history``, which holds each key once.
 
     A plain anti-join cannot broadcast its left side, so it would shuffle every key of the history for
     each small batch. When the batch fits a broadcast its keys filter the history where it lies, and
@@ -108,7 +125,7 @@ def absent_from(batch: Measured, history: DataFrame, keys: Sequence[str]) -> Dat
     keys = list(keys)
     known = history.select(*keys)
     if batch.fits_broadcast:
-        known = F.broadcast(known.join(batch.join_side, keys, "left_semi").distinct())
+        known = F.broadcast(known.join(batch.join_side, keys, "left_semi"))
     return batch.rows.join(known, keys, "left_anti").selectExpr(*map(quoted, batch.rows.columns))
 
 

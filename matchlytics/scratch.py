@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from matchlytics.folders import Folder
 from matchlytics.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCOPE_PROPERTY = "matchlytics.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,7 +40,8 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession, inside: Folder | None = None):
-        stem = f"{inside.path}/_staging" if inside else f"{shared_folder(spark).rstrip('/')}/matchlytics"
+        parent = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY) or shared_folder(spark).rstrip("/")
+        stem = f"{inside.path}/_staging" if inside else f"{parent}/matchlytics"
         super().__init__(spark, f"{stem}-{uuid.uuid4().hex}")
         self.create()
         file_system, path = self._resolve()
@@ -63,5 +66,21 @@ class Scratch(Folder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once; the copy stays readable until the application ends."""
+    """Compute ``rows`` once; the copy stays readable until the application, or the :func:`scratch_scope`, ends."""
     return Scratch(rows.sparkSession).save(rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, every intermediate table that this thread's work makes within it.
+
+    A frame that a query returns may read such tables, so they normally last as long as the application.
+    A long-lived one should run each query, and write or collect its result, in a scope.
+    """
+    outer = spark.sparkContext.getLocalProperty(SCOPE_PROPERTY)
+    with Scratch(spark) as scope:
+        spark.sparkContext.setLocalProperty(SCOPE_PROPERTY, scope.path)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(SCOPE_PROPERTY, outer)

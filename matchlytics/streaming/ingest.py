@@ -76,9 +76,8 @@ def start_match_discovery(landing: Landing, store: Store, interval: str | None =
     def on_batch(responses: DataFrame, _batch_id: int) -> None:
         if landing.has_lines:
             store.rejects(MATCH_LIST_FEED).insert_ignore(damaged_lines(responses))
-        known = store.headers.read().select("matchId").unionByName(queue.read().select("matchId"))
         with Scratch(store.spark) as scratch:
-            queue.append(unseen_matches(mentions(responses), known, scratch))
+            queue.insert_ignore(unseen_matches(mentions(responses), store.headers.read(), scratch))
 
     create_if_missing(store.headers)
     create_if_missing(queue)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.operators.graph import connected_components, hop_distances
 from matchlytics.operators.itemsets import frequent_itemsets
-from matchlytics.operators.joins import BROADCAST_LIMIT_SETTING, Measured, absent_from
+from matchlytics.operators.joins import BROADCAST_LIMIT_SETTING, Measured, absent_from, skew_join
 from matchlytics.operators.merge import UnknownColumnsError, align_by_name, upsert_columns
 from matchlytics.operators.selection import first_per_key, last_per_key, latest_n, top_k_per_group
 from matchlytics.operators.timeline import BLOCK, Timeline
@@ -37,6 +37,16 @@ def test_top_k_per_group(spark):
     assert rows_of(top_k_per_group(rows, ["group"], [F.desc("score")], 2)) == [("a", 2, 2), ("a", 3, 1), ("b", 9, 1)]
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_skew_join_equals_a_plain_one_and_leaves_the_hot_rows_spread(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(0, 30_000, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    names = spark.range(20_000).selectExpr("id AS key", "string(id) AS name")
+    joined = skew_join(rows, names, "key", how)
+    assert rows_of(joined) == rows_of(rows.join(names, "key", how))
+    assert joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct().count() == 6
+
+
 @pytest.mark.parametrize("limit", ["0", "1000000"])
 def test_absent_from_gives_the_same_rows_with_and_without_a_broadcast(spark, settings, limit):
     settings({BROADCAST_LIMIT_SETTING: limit})

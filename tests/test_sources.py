@@ -14,9 +14,10 @@ from matchlytics import cli, schemas
 from matchlytics.concurrency import run_together
 from matchlytics.operators.merge import UnknownColumnsError
 from matchlytics.queries.exports import load_relational_table, publish_json_results, upsert_relational_profiles
+from matchlytics.queries.players import points_at_match_time
 from matchlytics.queries.sql import sql_for
 from matchlytics.queries.steps import snapshot_sizes
-from matchlytics.scratch import CHECKPOINT_SETTING, Scratch, shared_folder
+from matchlytics.scratch import CHECKPOINT_SETTING, Scratch, scratch_scope, shared_folder
 from matchlytics.sources.embedded import PROFILE_TABLE
 from matchlytics.sources.landing import MATCH_FEED, Landing
 from matchlytics.sources.relational import CatalogTable, Database
@@ -263,6 +264,15 @@ def test_scratch_lies_in_the_configured_folder_and_removes_only_itself(spark):
     assert (shared / "someone-elses").exists()
 
 
+def test_a_scope_removes_what_a_query_left_for_its_result(spark, odd_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        assert not points_at_match_time(spark, odd_dir).isEmpty()
+        assert len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
