@@ -86,13 +86,8 @@ def publish_ban_rates(store: Store, tallies: DataFrame, run_time: datetime | Non
 
 def publish_best_champions(store: Store, tallies: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Rank once, replace the result of each position, also with no rows, and return the five together."""
-    with Scratch(store.spark) as scratch:
-        best = scratch.save(ranking.best_champions(ranking.champion_scores(tallies)))
-        writes = [
-            partial(store.publish, name, best.where(F.col("teamPosition") == position), run_time)
-            for position, name in BEST_CHAMPIONS.items()
-        ]
-        return reduce(DataFrame.unionByName, run_together(store.spark, *writes))
+    best = ranking.best_champions(ranking.champion_scores(tallies))
+    return store.publish_parts(BEST_CHAMPIONS, best, "teamPosition", run_time)
 
 
 def read_best_champions(store: Store, position_code: int | None = None) -> DataFrame:

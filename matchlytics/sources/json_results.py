@@ -1,15 +1,16 @@
 """Results published as JSON lines, ready for a front end to pass on without a Parquet reader."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlytics.folders import Folder
 from matchlytics.functions.nested import from_json_row, to_json_row
 from matchlytics.functions.times import run_time_text
-from matchlytics.sources.tables import ReplacedTable
+from matchlytics.sources.tables import DESTINATION, ReplacedTable, replace_together
 
 
 class JsonResult:
@@ -19,11 +20,24 @@ class JsonResult:
         self.lines = ReplacedTable(folder, "text")
 
     def publish(self, rows: DataFrame, run_time: datetime | None = None) -> None:
-        encoded = rows.select(to_json_row(rows.columns).alias("encoded"))
-        self.lines.write(encoded, columns=rows.schema.jsonValue(), last_updated=run_time_text(run_time))
+        self.lines.write(rows.select(_encoded(rows)), **_note(rows, run_time))
 
     def load(self) -> DataFrame:
         """The published columns decoded from their text, followed by ``encoded`` and ``last_updated``."""
         stored, note = self.lines.read(), self.lines.note()
         decoded = from_json_row("encoded", StructType.fromJson(note["columns"]))
         return stored.select(*decoded, "encoded", F.lit(note["last_updated"]).alias("last_updated"))
+
+
+def publish_together(results: Mapping[str, JsonResult], rows: DataFrame, run_time: datetime | None = None) -> None:
+    """Replace each of ``results`` with the ``rows`` whose ``DESTINATION`` names it."""
+    own, tables = rows.drop(DESTINATION), {name: result.lines for name, result in results.items()}
+    replace_together(tables, rows.select(_encoded(own), DESTINATION), **_note(own, run_time))
+
+
+def _encoded(rows: DataFrame) -> Column:
+    return to_json_row(rows.columns).alias("encoded")
+
+
+def _note(rows: DataFrame, run_time: datetime | None) -> dict:
+    return {"columns": rows.schema.jsonValue(), "last_updated": run_time_text(run_time)}

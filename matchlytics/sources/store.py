@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchlytics import schemas
 from matchlytics.concurrency import run_together
 from matchlytics.folders import Folder
-from matchlytics.sources.json_results import JsonResult
+from matchlytics.sources.json_results import JsonResult, publish_together
 from matchlytics.sources.player_folders import PlayerFolders
-from matchlytics.sources.tables import AppendTable, ReplacedTable, VersionedTable, create_if_missing
+from matchlytics.sources.tables import (
+    DESTINATION, AppendTable, ReplacedTable, VersionedTable, create_if_missing, replace_together,
+)
 
 LADDER = "summoners"
 PROFILES = "summoners_puuid"
@@ -58,6 +61,16 @@ class Store:
         self.json_result(name).publish(published, run_time)
         return published
 
+    def publish_parts(
+        self, names: Mapping[str, str], rows: DataFrame, column: str, run_time: datetime | None = None
+    ) -> DataFrame:
+        """:meth:`publish` the rows with each value of ``column`` under that value's name, also if there are none."""
+        results = {value: self.result(name) for value, name in names.items()}
+        published = reduce(DataFrame.union, replace_together(results, rows.withColumn(DESTINATION, F.col(column))))
+        as_json = {value: self.json_result(name) for value, name in names.items()}
+        publish_together(as_json, published.withColumn(DESTINATION, F.col(column)), run_time)
+        return published
+
     def export(self, name: str) -> ReplacedTable:
         """A Parquet export for analysts, replaced by each run."""
         return ReplacedTable(self.root / "exports" / name)

@@ -5,13 +5,14 @@ The columns are noted in a small hidden file beside the data, so that no read ha
 """
 
 import logging
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from matchlytics.concurrency import run_together
 from matchlytics.folders import Folder
 from matchlytics.operators.joins import Measured, absent_from
 from matchlytics.operators.merge import align_by_name
@@ -19,6 +20,7 @@ from matchlytics.scratch import Scratch
 
 NOTE = "_table.json"
 SUFFIXES = {"parquet": ".parquet", "text": ".jsonl"}
+DESTINATION = "destination"
 SLOTS = ("even", "odd")
 
 log = logging.getLogger(__name__)
@@ -167,26 +169,39 @@ class ReplacedTable:
 
         ``noted`` is kept in the table's :meth:`note`, which is written last.
         """
-        suffix = SUFFIXES[self.file_format]
         with Scratch(self.folder.spark, inside=self.folder) as staging:
-            files = self._stage(rows, staging)
-            names = [name for name in data_files(self.folder) if name.startswith("part-") and name.endswith(suffix)]
-            if spare := names[len(files) :]:
-                [blank] = self._stage(empty_table(self.folder.spark, rows.schema), staging)
-                for name in spare:
-                    blank.copy_to(staging / name)
-                    files.append(staging / name)
-            names += [f"part-{number:05d}{suffix}" for number in range(len(names), len(files))]
-            for file, name in zip(files, names):
-                file.publish_as(self.folder / name)
-        self.folder.write_note(NOTE, {"schema": rows.schema.jsonValue(), **noted})
+            staged = staging.new_place()
+            rows.write.save(staged.path, self.file_format)
+            return self.take_over(staged, rows.schema, **noted)
+
+    def take_over(self, staged: Folder, schema: StructType, **noted) -> DataFrame:
+        """The second half of :meth:`write`, for the finished files, if any, in a folder of the caller's staging."""
+        spark, suffix = self.folder.spark, SUFFIXES[self.file_format]
+        files = [staged / name for name in data_files(staged)]
+        names = [name for name in data_files(self.folder) if name.startswith("part-") and name.endswith(suffix)]
+        names += [f"part-{number:05d}{suffix}" for number in range(len(names), max(len(files), 1))]
+        if spare := names[len(files) :]:
+            blank = staged / "_blank"
+            empty_table(spark, schema).write.save(blank.path, self.file_format)
+            for name in spare:
+                (blank / data_files(blank)[0]).copy_to(staged / name)
+                files.append(staged / name)
+        self.folder.create()
+        for file, name in zip(files, names):
+            file.publish_as(self.folder / name)
+        self.folder.write_note(NOTE, {"schema": schema.jsonValue(), **noted})
         log.info("wrote %s", self.folder.path)
-        return self.folder.spark.read.load(self.folder.path, self.file_format, rows.schema)
+        return spark.read.load(self.folder.path, self.file_format, schema)
 
-    def _stage(self, rows: DataFrame, staging: Folder) -> list[Folder]:
-        staged = staging / uuid.uuid4().hex
-        rows.write.save(staged.path, self.file_format)
-        return [staged / name for name in data_files(staged)]
+
+def replace_together(tables: Mapping[str, ReplacedTable], rows: DataFrame, **noted) -> list[DataFrame]:
+    """Replace each of some neighbouring ``tables`` with the ``rows`` whose ``DESTINATION`` names it, in one job."""
+    first, schema = next(iter(tables.values())), rows.drop(DESTINATION).schema
+    with Scratch(rows.sparkSession, inside=first.folder) as staging:
+        staged = staging.new_place()
+        rows.write.partitionBy(DESTINATION).save(staged.path, first.file_format)
+        moves = (partial(table.take_over, staged / f"{DESTINATION}={name}", schema) for name, table in tables.items())
+        return run_together(rows.sparkSession, *(partial(move, **noted) for move in moves))
 
 
 @dataclass(frozen=True)
