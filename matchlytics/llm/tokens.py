@@ -1,15 +1,22 @@
 """Token ids of whole texts, by a ``tokenizers`` vocabulary."""
 
+import codecs
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from matchlytics.llm.arrays import bounds_of, list_array, ranges
+from matchlytics.llm.arrays import bounds_of, joined_bytes, list_array, ranges
 
 CHUNKS_PER_CALL = 2000
 REMEMBERED_BYTES = 32 << 20
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
+
+# A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
+UNPRINTABLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE_BYTES.index(b) if b in UNPRINTABLE_BYTES else b) for b in range(256))
 
 
 class TextEncoder:
@@ -42,7 +49,7 @@ class TextEncoder:
         """The chunks of all texts, and the number of each text's first chunk, followed by their count."""
         sizes = pc.binary_length(texts).to_numpy()
         text_bounds = bounds_of(sizes)
-        joined = pc.binary_join(list_array(texts.cast(pa.string()), [0, len(texts)]), "")[0].as_buffer()
+        joined = joined_bytes(texts)
         data = np.frombuffer(joined, np.uint8)
         starts = np.zeros(len(data) + 1, bool)
         if self._may_cut:
@@ -66,13 +73,24 @@ class TextEncoder:
         met = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
         slots = np.full(len(chunks), -1)
         slots[met[met >= 0]] = np.flatnonzero(met >= 0)
-        new = chunks.filter(slots < 0)
-        slots[slots < 0] = len(self._chunks) + np.arange(len(new))
-        calls = (new[start : start + CHUNKS_PER_CALL] for start in range(0, len(new), CHUNKS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_chunks, calls)])
-        self._chunks = pa.concat_arrays([self._chunks, new])
+        new = np.flatnonzero(slots < 0)
+        is_word = pc.match_substring_regex(chunks.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False) & self._may_cut
+        for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_chunks)):
+            slots[chosen] = len(self._chunks) + np.arange(len(chosen))
+            calls = [chunks.take(chosen[at : at + CHUNKS_PER_CALL]) for at in range(0, len(chosen), CHUNKS_PER_CALL)]
+            self._ids = pa.concat_arrays([self._ids, *map(encode, calls)])
+            self._chunks = pa.concat_arrays([self._chunks, *calls])
         return slots
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A plain word is one piece already, so it can go straight to the merges."""
+        spelled = codecs.charmap_decode(joined_bytes(words, ","), "strict", BYTE_SPELLING)[0].split(",")
+        ids, lengths = [], []
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids += [token.id for token in tokens]
+            lengths.append(len(tokens))
+        return list_array(np.array(ids, np.uint32), bounds_of(lengths))
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(chunks.to_pylist(), is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
