@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.llm.frames import or_empty, workspace
-from matchlytics.operators.joins import Measured, look_up
+from matchlytics.llm.frames import or_empty, split_size, workspace
+from matchlytics.operators.joins import Measured, skew_join
 from matchlytics.scratch import Scratch, materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -32,7 +32,7 @@ def exact_duplicate_groups(
     docs: DataFrame,
     index_folder: str | None = None,
     earlier_index: str | None = None,
-    bucket_bytes: int = 64 << 20,
+    bucket_bytes: int | None = None,
     key_bits: int = KEY_BITS,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -44,6 +44,7 @@ def exact_duplicate_groups(
     The index is kept if ``index_folder`` names a new folder for it. Passing such a folder as ``earlier_index``
     judges a new batch together with the documents that were indexed before, without needing those again; it
     must have been built with the same ``key_bits``. Fewer bits lengthen the chains and change no result.
+    A bucket holds at most ``bucket_bytes``, by default as much as Spark gives a task to read.
     """
     spark = docs.sparkSession
     texts = _normalised(docs, key_bits)
@@ -56,7 +57,7 @@ def exact_duplicate_groups(
             earlier = spark.read.schema(ENTRIES).parquet(f"{earlier_index}/buckets")
             entries = entries.unionByName(earlier.select(*entries.columns))
             weights = weights.unionByName(earlier.select("key", _weight()))
-        index = _write_index(entries, weights, folder, bucket_bytes, scratch)
+        index = _write_index(entries, weights, folder, bucket_bytes or split_size(spark), scratch)
         keep_id = F.col("keeper.doc_id")
         return materialize(
             _find_entries(texts, digests, index, scratch).select(
@@ -146,8 +147,8 @@ def _find_entries(texts: DataFrame, digests: DataFrame, index: DataFrame, scratc
     key is enough. Only the documents of longer chains bring their bytes again.
     """
     found = ["doc_id", "text_sha256", "keeper", "group_size"]
-    alone = Measured.of(index.where(F.col("chain_length") == 1).select("key", "keeper", "group_size"))
-    by_key = look_up(digests, alone, "key", "inner").select(*found)
+    alone = index.where(F.col("chain_length") == 1).select("key", "keeper", "group_size")
+    by_key = skew_join(digests, alone, "key", "inner").select(*found)
     collided = Measured.saved(index.where(F.col("chain_length") > 1), scratch)
     if not collided.count:
         return by_key

@@ -16,6 +16,8 @@ from matchlytics.scratch import Scratch
 from matchlytics.session import apply_defaults
 
 DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
+# monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
+ROW_NUMBER_BITS = 33
 
 # Each step ends in a written table, so its shuffle files can go at once instead of at some garbage collection.
 STEP_SETTINGS = {
@@ -36,6 +38,11 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
             spark.conf.unset(name)
 
 
+def split_size(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc")
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchlytics.folders import Folder
 from matchlytics.llm.arrays import SLICE_BYTES, text_slices
-from matchlytics.llm.frames import or_empty, workspace
+from matchlytics.llm.frames import or_empty, split_size, workspace
 from matchlytics.llm.warc_format import Archive, Member, encode_member, payload_digest
 from matchlytics.operators.joins import Measured, look_up
 from matchlytics.scratch import Scratch
@@ -90,7 +90,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int | None = No
     Each task scans a range of ``split_bytes`` for the gzip magic number, checks a find by decoding it, and owns
     the records that start in its range. By default the ranges are as long as Spark's own file splits.
     """
-    split_bytes = split_bytes or spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = split_bytes or split_size(spark)
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
     start = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start")
     splits = files.where(F.col("length") > 0).select("path", "length", start)
