@@ -19,28 +19,32 @@ from matchlytics.llm.page_layout import Layout, TraitsCache
 from matchlytics.operators.joins import Measured, look_up
 from matchlytics.scratch import materialize
 
+BALLOTS = "host string, path string, checksum long, options array<long>"
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
 
 
-def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """For each ``host``, the ``paths`` at which its pages keep their articles, the most voted first.
+def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
+    """For each ``host``, the ``paths`` at which its pages keep their articles, the most dependable first.
 
-    Pages that find the same text at a path cast one vote together, so neither copies of a page nor a notice that
-    every page repeats can win. A path needs ``min_votes`` and the share ``min_share`` of its host's votes; several
-    may reach that, as a site may have several templates.
+    A path wins if most of the pages that have it vote for it, so each of a site's templates can have its own. It
+    also needs ``min_votes`` and the share ``min_share`` of all its host's votes. Pages that find the same text at
+    a path cast one vote together, so neither copies of a page nor a notice that every page repeats can win.
     """
     with workspace(pages.sparkSession) as scratch:
-        ballots = _with_hosts(pages).select("host", "text").where(F.col("host") != "")
-        ballots = ballots.mapInArrow(_vote, "host string, path string, checksum long").distinct()
-        votes = scratch.save(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
+        ballots = _with_hosts(pages).select("host", "text").where(F.col("host") != "").mapInArrow(_vote, BALLOTS)
+        options = ballots.dropDuplicates(["host", "path", "checksum"]).withColumn("option", F.explode("options"))
+        choice = F.when(F.crc32("path") == F.col("option"), F.col("path"))
+        tally = F.max(choice).alias("path"), F.count(choice).alias("votes"), F.count("*").alias("voters")
+        votes = scratch.save(options.groupBy("host", "option").agg(*tally).where(F.col("votes") > 0))
         turnout = Measured.saved(votes.groupBy("host").agg(F.sum("votes").alias("turnout")), scratch)
-        wins = F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
-        ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))["path"]
-        return materialize(look_up(votes, turnout, "host").where(wins).groupBy("host").agg(ranked.alias("paths")))
+        enough = F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
+        winners = look_up(votes, turnout, "host").where(enough & (2 * F.col("votes") > F.col("voters")))
+        ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes") / (F.col("voters") + 1), "path")))["path"]
+        return materialize(winners.groupBy("host").agg(ranked.alias("paths")))
 
 
 def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
-    """One row per row of ``pages`` (``page_id``, ``url``, ``html``): its id and url, its ``text`` and the ``path`` used.
+    """One row per row of ``pages`` (``page_id``, ``url``, ``html``): id, url, ``text`` and the ``path`` used.
 
     The text leaves out menus, headers, footers, sidebars, notices, adverts, forms, comments and all markup.
     Character references are decoded, white space in a block becomes one space, and blank lines join the blocks.
@@ -68,17 +72,18 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, layout in zip(piece["host"].to_pylist(), _layouts(piece)):
             best = layout.best()
             if text := layout.text(best):
-                ballots.append({"host": host, "path": layout.path(best), "checksum": zlib.crc32(text.encode())})
+                ballots.append((host, layout.path(best), zlib.crc32(text.encode()), layout.path_checksums()))
         if ballots:
-            yield pa.RecordBatch.from_pylist(ballots)
+            yield pa.record_batch([*map(pa.array, zip(*ballots))], ["host", "path", "checksum", "options"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_slices(batches):
         rows = []
         for paths, layout in zip(piece["paths"].to_pylist(), _layouts(piece)):
-            agreed = layout.follow(paths or ())
-            container = agreed or layout.best()
+            own = layout.best()
+            agreed = own if layout.path(own) in (paths or ()) else layout.follow(paths or ())
+            container = agreed or own
             rows.append((layout.text(container), layout.path(container), agreed is not None))
         columns = [piece["page_id"], piece["url"], *map(pa.array, zip(*rows))]
         yield pa.record_batch(columns, ["page_id", "url", "text", "path", "by_consensus"])

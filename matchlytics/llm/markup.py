@@ -58,7 +58,7 @@ class Page:
         root = Element("body", "", None, 0)
         root.block = root
         self.elements, self.texts = [root], []
-        self._current, self._paragraph, self._open = root, 0, defaultdict(list)
+        self._current, self._paragraph, self._after_break, self._open = root, 0, False, defaultdict(list)
         done = 0
         for token in TOKEN.finditer(html):
             self._add_text(html[done : token.start()])
@@ -71,12 +71,16 @@ class Page:
     def _add_text(self, raw: str) -> None:
         if raw:
             self.texts.append(Text(raw, self._current, self._paragraph))
+            self._after_break = self._after_break and raw.isspace()
 
     def _take_tag(self, tag: str, closes: bool, attributes: str) -> None:
         is_block = tag in BLOCKS
         self._paragraph += is_block
         if tag == "br":
+            # Two line breaks in a row are how some pages end a paragraph.
+            self._paragraph += self._after_break
             self._add_text(" ")
+            self._after_break = True
         elif closes:
             # The end of an inline element does not close the blocks that were opened inside it.
             if self._open[tag] and (is_block or self._open[tag][-1].block is self._current.block):

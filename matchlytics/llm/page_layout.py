@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Sequence
 from html import unescape
@@ -102,6 +103,14 @@ class Layout:
         """The steps from the root down to ``container``, over containers only."""
         return " ".join(self.traits[above.number].step for above in reversed(self._lineage(container)))
 
+    def path_checksums(self) -> list[int]:
+        """The CRC-32 of every distinct :meth:`path` of the page, each continued from its parent's."""
+        checksums = {self.elements[0]: zlib.crc32(self.traits[0].step.encode())}
+        for container in self.containers:
+            step = f" {self.traits[container.number].step}".encode()
+            checksums[container] = zlib.crc32(step, checksums[self.home[container.parent.number]])
+        return list(set(checksums.values()))
+
     def follow(self, paths: Sequence[str]) -> Element | None:
         """The best container at the first of ``paths`` that the page has."""
         for path in paths:

@@ -22,7 +22,7 @@ def alone(html):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
-        ("just  text", "just text"),
+        ("just  text<br>goes on<br/> <br>anew", "just text goes on\n\nanew"),
         ("<p>a &amp;lt; b&#x21;\n<b>c</b>d<br>e<p>1 < 2", "a &lt; b! cd e\n\n1 < 2"),
         ("<title>t</title><script>'</p>'</script><!-- <p>no --><P title='a>b'>yes</P><style>p{}", "yes"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", "T\n\na\n\nb\n\nc\n\nd"),
@@ -31,7 +31,7 @@ def alone(html):
         ("<article><p>x</p><section id='comments'><article>a far longer comment</article></section></article>", "x"),
         ("<article><p>See</p><p><a href='/a'>this link</a></p></article>", "See\n\nthis link"),
         ("<div><div><a href=a>A</a> <a href=b>B</a> <a href=c>C</a></div><p>x</p></div>", "x"),
-        ("<form><div class='page has-sidebar'><h1>T</h1><p>wrapped in a form</p></div></form>", "T\n\nwrapped in a form"),
+        ("<form><div class='page has-sidebar'><h1>T</h1><p>in a form</p></div></form>", "T\n\nin a form"),
         ("<div><h2>T</h2><section>a very long first part</section><section>b</section></div><div>no</div>",
          "T\n\na very long first part\n\nb"),
         ("<nav>menu</nav><div class='cookieNotice'>We use cookies</div><article></article>", ""),
@@ -54,7 +54,7 @@ def test_the_hosts_vote_corrects_pages_that_would_mislead(spark, either_join):
     notice = prose("notice", 60)
     usual = [page(n, prose(n, 80), prose(-n, 10)) for n in range(4)]
     short = [page(n, f"Brief {n}.", notice, "WWW.news.example:80") for n in range(10, 20)]
-    others = [page(30, "Brief.", notice, "alone.example"), (31, "//news.example/x", "<section>Other template</section>")]
+    others = [page(30, "Brief.", notice, "alone.example"), (31, "//news.example", "<section>Other template</section>")]
     crawl = pages(spark, [*usual, *short, *others])
     assert rows_of(host_paths(crawl)) == [("news.example", ["body div.w# div.a"])]
     assert rows_of(extract_main_text(crawl), "page_id", "text", "by_consensus") == [
@@ -65,6 +65,14 @@ def test_the_hosts_vote_corrects_pages_that_would_mislead(spark, either_join):
     ]
 
 
+def test_each_template_of_a_host_keeps_its_own_path(spark):
+    plain = [(n, "//shop.example", f"<div>{prose(n, 40)}</div>") for n in range(8)]
+    framed = [(n, "//shop.example", f"<div>Teaser</div><table><tr><td>{prose(n, 40)}") for n in range(8, 11)]
+    crawl = pages(spark, plain + framed)
+    assert rows_of(host_paths(crawl)) == [("shop.example", ["body td", "body div"])]
+    assert rows_of(extract_main_text(crawl), "page_id", "text") == [(n, prose(n, 40)) for n in range(11)]
+
+
 def test_odd_pages_and_an_empty_table(spark):
     deep, long = "<div>" * 20_000 + "deep", "<p><b>word<br>" * 50_000
     rows = [(None, None, "<p>x"), (1, "", None), (2, "no url", ""), (3, "http://h/", deep), (4, "http://h/", long)]
