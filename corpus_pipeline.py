@@ -1,9 +1,11 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the tables. All but the
 last return documents with the columns they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.llm.contamination import drop_contaminated
@@ -12,7 +14,8 @@ from matchlytics.llm.near_duplicates import drop_near_duplicates
 from matchlytics.llm.packing import pack_documents
 from matchlytics.llm.queries import read_table
 from matchlytics.llm.repeated_lines import remove_repeated_runs
-from matchlytics.scratch import Scratch
+from matchlytics.scratch import Scratch, scratch_scope
+from matchlytics.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +58,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
         for _, clean in cleaning:
-            docs = scratch.save(clean(spark, docs, sf_dir))
+            with scratch_scope(spark):
+                docs = scratch.save(clean(spark, docs, sf_dir))
         return pack(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)

@@ -6,6 +6,7 @@ travel to the tasks. Scoring reads every character of every text and shuffles no
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -76,10 +77,10 @@ class LanguageIdentifier:
             )
             counts = _with_continuations(scratch.save(longest), order).withColumn("length", F.length("gram"))
             kept = top_k_per_group(counts, ["lang", "length"], [F.desc("count"), F.col("gram")], max_grams)
-            models = {
-                language: CharacterModel.from_counts(dict(zip(table["gram"], table["count"])))
-                for language, table in kept.toArrow().to_pandas().groupby("lang")
-            }
+            tables = defaultdict(dict)
+            for language, gram, count in kept.select("lang", "gram", "count").collect():
+                tables[language][gram] = count
+            models = {language: CharacterModel.from_counts(tables[language]) for language in sorted(tables)}
             identifier = cls(list(models), list(models.values()), order, np.zeros(len(models)))
             held_out = sample.where(F.col("calibrates") & F.col("lang").isin(list(models)))
             return identifier._calibrated(held_out, false_rejections)

@@ -45,7 +45,7 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, caution:
 
 
 def redact(docs: DataFrame, seeds: DataFrame | None = None, caution: Caution = Caution()) -> DataFrame:
-    """``docs`` with a tag such as ``<EMAIL>`` for each span of :func:`find_personal_data`; overlapping ones share one."""
+    """``docs`` with a tag such as ``<EMAIL>`` for each span of personal data; overlapping spans share one."""
     text = F.col("row.text")
 
     def cover(done: Column, span: Column) -> Column:

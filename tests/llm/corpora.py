@@ -43,7 +43,8 @@ def documents(spark, rows):
 
 def pages(spark, rows):
     schema = record(page_id=WHOLE, url=TEXT, html=TEXT)
-    return with_clashes(frame(spark, schema, [dict(zip(schema.names, row)) for row in rows])).withColumn("text", F.lit(1))
+    table = frame(spark, schema, [dict(zip(schema.names, row)) for row in rows])
+    return with_clashes(table).withColumn("text", F.lit(1))
 
 
 def sample_rows(data_dir, table, *columns):

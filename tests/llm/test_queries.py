@@ -2,6 +2,7 @@ import duckdb
 import pytest
 
 from matchlytics.llm import queries
+from matchlytics.llm.__main__ import main
 from tests.compare import assert_same_table
 from tests.llm.corpora import LONG_TEXT, documents, pages
 
@@ -11,8 +12,8 @@ TEXTS = [None, "", " ", "a b", "ab", "a b", "é😀", LONG_TEXT, LONG_TEXT]
 @pytest.fixture(scope="module")
 def copies_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("copies")
-    tables = {"documents": documents(spark, enumerate(TEXTS)), "pages": pages(spark, zip(range(9), TEXTS[:7] * 2, TEXTS))}
-    for name, rows in tables.items():
+    crawl = pages(spark, [(number, f"http://h/{number}", html) for number, html in enumerate(TEXTS)])
+    for name, rows in {"documents": documents(spark, enumerate(TEXTS)), "pages": crawl}.items():
         rows.toPandas().to_parquet(folder / f"{name}.parquet")
     return str(folder)
 
@@ -31,3 +32,8 @@ def test_query_equals_its_statement(request, spark, tables, query, statement):
         for name in ("documents", "pages"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         assert_same_table(query(spark, data_dir), connection.sql(statement).to_arrow_table())
+
+
+def test_the_command_line_writes_a_result(spark, copies_dir, tmp_path):
+    main(["page_texts", "--data", copies_dir, "--output", str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == len(TEXTS)

@@ -41,7 +41,8 @@ def test_the_array_sorts_the_suffixes_and_finds_every_longest_earlier_repeat(spa
         ranked = rows_of(suffix_array.SuffixArray.build(symbols, scratch).distinct_suffixes(), "rank", "position")
         assert ranked == [(rank, suffixes.index(suffix)) for rank, suffix in enumerate(sorted(set(suffixes)))]
         longest = [max((common_length(s, other) for other in suffixes[:n]), default=0) for n, s in enumerate(suffixes)]
-        assert rows_of(suffix_array.earlier_repeats(symbols, scratch)) == [pair for pair in enumerate(longest) if pair[1]]
+        repeats = rows_of(suffix_array.earlier_repeats(symbols, scratch))
+        assert repeats == [(position, length) for position, length in enumerate(longest) if length]
 
 
 def test_a_short_line_goes_only_as_part_of_a_longer_run(spark):

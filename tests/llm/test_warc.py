@@ -49,7 +49,8 @@ def test_an_archive_compressed_as_a_whole_is_read_by_its_first_range():
 
 def test_pages_make_the_round_trip_over_many_files_and_ranges(spark, tmp_path, either_join):
     rows = [(n, f"http://h/{n}", f"<p>{prose(n % 25, 60)} é😀\r\n\r\n") for n in range(10, 70)]
-    rows += [(None, "http://h/é ?", "unnamed"), (1, None, None), (2, "u", ""), (3, "u", LONG_TEXT), *[(4, "u", "x")] * 2]
+    rows += [(None, "http://h/é ?", "unnamed"), (1, None, None), (2, "u", ""), (3, "u", LONG_TEXT)]
+    rows += [(4, "u", "x")] * 2
     folder = tmp_path / "web archive"
     write_archives(pages(spark, rows), str(folder), file_bytes=3000)
     records = read_archives(spark, str(folder), split_bytes=20_000)
