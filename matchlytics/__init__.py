@@ -1,3 +1,3 @@
 """Ingest and analytics for ranked ladder, player and match data on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
