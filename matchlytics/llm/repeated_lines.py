@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matchlytics.llm.frames import bind, keyed_texts, with_findings, with_text, workspace
 from matchlytics.llm.suffix_array import earlier_repeats
-from matchlytics.operators.joins import Measured
+from matchlytics.operators.balance import fair_share
+from matchlytics.operators.joins import Measured, skew_join
 from matchlytics.scratch import Scratch
 
 PADDING = " \t\x0b\x0c\r"
@@ -75,12 +76,13 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 def _shared_lines(docs: DataFrame, min_lines: int, min_chars: int, scratch: Scratch) -> DataFrame:
     """The lines that occur more than once, as symbol sequences: one for each stretch that could hold a run."""
-    lines = scratch.save(_hashed_lines(docs))
-    recurring = lines.groupBy("high", "low").count().where(F.col("count") > 1)
-    symbols = Measured.saved(recurring.select("high", "low", F.monotonically_increasing_id().alias("symbol")), scratch)
+    lines = Measured.saved(_hashed_lines(docs), scratch)
+    is_hot = F.col("count") > fair_share(docs.sparkSession, lines.count)
+    recurring = lines.rows.groupBy("high", "low").count().where(F.col("count") > 1)
+    symbols = scratch.save(recurring.withColumn("symbol", F.monotonically_increasing_id()))
     positioned = (
-        lines.join(symbols.join_side, ["high", "low"])
-        .drop("high", "low")
+        skew_join(lines.rows, symbols, ["high", "low"], "inner", is_hot)
+        .drop("high", "low", "count")
         .distinct()
         .repartitionByRange("doc")
         .sortWithinPartitions("doc", "place")

@@ -14,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlytics.operators.joins import Measured, look_up
+from matchlytics.llm.frames import ROW_NUMBER_BITS
+from matchlytics.operators.balance import fair_share
+from matchlytics.operators.joins import Measured, skew_join
 from matchlytics.scratch import Scratch
 
 END = -1
-# monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
-ROW_NUMBER_BITS = 33
 BLOCK_BITS = 16
 FAN_IN_BITS = 8
 ENTRIES = "rank long, position long, before long, after long, repeat long, open boolean"
@@ -43,15 +43,17 @@ class SuffixArray:
         last = F.max("position").over(Window.partitionBy("sequence"))
         length = (last - F.col("position") + 1).alias("length")
         suffixes = symbols.select("sequence", "position", "symbol", length, F.col("symbol").alias("name"))
-        longest = symbols.groupBy("sequence").count().agg(F.max("count")).first()[0] or 0
+        longest, total = symbols.groupBy("sequence").count().agg(F.max("count"), F.sum("count")).fillna(0).first()
+        is_hot = F.col("count") > fair_share(symbols.sparkSession, total)
         levels: list[Measured] = []
         while True:
             span = 1 << len(levels)
             halves = suffixes.withColumn("right", F.lead("name", span, END).over(in_order))
             halves = scratch.save(halves.withColumnRenamed("name", "left"))
-            in_sorted_order = halves.select("left", "right").distinct().orderBy("left", "right")
+            in_sorted_order = halves.groupBy("left", "right").count().orderBy("left", "right")
             levels.append(Measured.saved(in_sorted_order.withColumn("name", F.monotonically_increasing_id()), scratch))
-            suffixes = halves.join(levels[-1].join_side, ["left", "right"]).drop("left", "right")
+            suffixes = skew_join(halves, levels[-1].rows, ["left", "right"], is_hot=is_hot)
+            suffixes = suffixes.drop("left", "right", "count")
             if 2 * span >= longest or (span > 1 and levels[-1].count == levels[-2].count):
                 return cls(scratch.save(suffixes), levels)
 
@@ -65,7 +67,7 @@ class SuffixArray:
         ranked = distinct.select("*", part).join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
         return ranked.select((F.col("name") + F.col("shift")).alias("rank"), "name", "symbol", "position")
 
-    def common_prefixes(self, distinct: DataFrame) -> DataFrame:
+    def common_prefixes(self, distinct: DataFrame, scratch: Scratch) -> DataFrame:
         """The ``lcp`` of each distinct suffix with the one ranked just below it, where that is not 0.
 
         Two different names are opened level by level: if their left halves are equal, those count and the
@@ -85,9 +87,8 @@ class SuffixArray:
                 for left, right in (("left", "right"), ("other_left", "other_right"))
             )
             lcp = F.col("lcp") + F.when(same, 1 << depth).otherwise(0)
-            pairs = opened.select(
-                "rank", "position", "position_below", name.alias("name"), other.alias("other"), lcp.alias("lcp")
-            )
+            progress = name.alias("name"), other.alias("other"), lcp.alias("lcp")
+            pairs = scratch.save(opened.select("rank", "position", "position_below", *progress))
         return pairs.select("rank", "position", "position_below", "lcp")
 
 
@@ -98,10 +99,10 @@ def earlier_repeats(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """
     array = SuffixArray.build(symbols, scratch)
     distinct = scratch.save(array.distinct_suffixes())
-    earliest = Measured.of(distinct.select("name", F.col("position").alias("earliest")))
-    copies = look_up(array.suffixes, earliest, "name", "inner").where(F.col("position") > F.col("earliest"))
+    earliest = distinct.select("name", F.col("position").alias("earliest"))
+    copies = skew_join(array.suffixes, earliest, "name", "inner").where(F.col("position") > F.col("earliest"))
     whole = copies.select("position", F.col("length").alias("repeat"))
-    return whole.unionByName(_search_intervals(scratch.save(array.common_prefixes(distinct)), scratch))
+    return whole.unionByName(_search_intervals(array.common_prefixes(distinct, scratch), scratch))
 
 
 def _search_intervals(prefixes: DataFrame, scratch: Scratch) -> DataFrame:
