@@ -87,7 +87,7 @@ class MinHash:
     def screen(self, meetings: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
         """Estimate the similarity of each meeting's ``hosts`` to its ``guests``, and ask to confirm the close pairs.
 
-        A host only meets guests of a higher ``standing``. The nodes are hashed into ``blocks``, and a pair belongs
+        A host only meets guests of a higher ``standing``. Neighbourhoods are dealt into ``blocks``, and a pair belongs
         to the ``tile`` of its two blocks. Each result row asks for one ``node`` at one tile and lists the
         ``partners`` to hold it against, so a text goes to a tile once however many pairs it is in.
         """
@@ -100,8 +100,8 @@ class MinHash:
                 meets = hosts.field("standing").to_numpy()[host] < guests.field("standing").to_numpy()[guest]
                 host, guest = host[meets], guest[meets]
                 close = estimate_similarity(_signatures(hosts)[host], _signatures(guests)[guest]) >= least
-                host, guest = hosts.field("node").to_numpy()[host[close]], guests.field("node").to_numpy()[guest[close]]
-                yield from _requests(host, guest, blocks).to_batches()
+                ends = _addresses(hosts, blocks)[:, host[close]], _addresses(guests, blocks)[:, guest[close]]
+                yield from _requests(*ends, blocks).to_batches()
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Compare the full sets of a tile's pairs, and return edges that span the ``component``s they link.
@@ -170,9 +170,14 @@ def _pair_up(hosts: pa.ListArray, guests: pa.ListArray) -> tuple[np.ndarray, np.
     return np.repeat(np.arange(len(partners)), partners), ranges(first_partner, partners)
 
 
-def _requests(hosts: np.ndarray, guests: np.ndarray, blocks: int) -> pa.Table:
-    ends = (scramble(np.stack([hosts, guests]).view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
-    tiles = ends.min(axis=0) * blocks + ends.max(axis=0)
+def _addresses(members: pa.StructArray, blocks: int) -> np.ndarray:
+    """Two rows: each member's node, and its block."""
+    return np.stack([members.field("node").to_numpy(), members.field("neighbourhood").to_numpy() % blocks])
+
+
+def _requests(host_addresses: np.ndarray, guest_addresses: np.ndarray, blocks: int) -> pa.Table:
+    (hosts, host_blocks), (guests, guest_blocks) = host_addresses, guest_addresses
+    tiles = np.minimum(host_blocks, guest_blocks) * blocks + np.maximum(host_blocks, guest_blocks)
     keys, names = ["tile", "node"], ["tile", "node", "partners"]
     asking = pa.table([tiles, hosts, guests], names).group_by(keys, use_threads=False).aggregate([("partners", "list")])
     asked = pa.table([tiles, guests], keys).group_by(keys, use_threads=False).aggregate([])

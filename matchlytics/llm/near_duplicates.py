@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchlytics.llm.frames import DOCUMENT_KEY, keyed_texts, with_findings, workspace
 from matchlytics.llm.minhash import MinHash
 from matchlytics.operators.graph import connected_components
-from matchlytics.operators.joins import Measured, look_up
+from matchlytics.operators.joins import Measured, skew_join
 from matchlytics.scratch import Scratch, materialize
 
 SKETCHES = f"doc {DOCUMENT_KEY}, n_shingles long, fingerprint binary, bands array<long>, signature array<long>"
@@ -24,6 +24,7 @@ REQUESTS = "tile long, node long, partners array<long>"
 HIGHEST_STANDING = 2**63 - 1
 MEMBERS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 1_000_000
+NEIGHBOURHOODS_PER_BLOCK = 8
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -44,9 +45,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """The first row of each group of :func:`near_duplicate_groups`, with all its columns; once if it is repeated."""
     groups = _groups(docs, MinHash(shingle_words, threshold))
     verdicts = groups.groupBy("doc", (F.col("doc") == F.col("first")).alias("kept")).count()
-    judged = with_findings(docs, Measured.saved(verdicts.where(~F.col("kept") | (F.col("count") > 1))))
+    dropped_or_repeated = Measured.saved(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
+    judged = with_findings(docs, dropped_or_repeated)
     survivors = judged.where(F.col("kept").isNull())
-    if not verdicts.where(F.col("kept") & (F.col("count") > 1)).isEmpty():
+    if not dropped_or_repeated.rows.where("kept").isEmpty():
         survivors = survivors.unionByName(judged.where("kept").dropDuplicates(["doc"]))
     return survivors.select("row.*")
 
@@ -61,9 +63,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
             .agg(F.min("doc").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "signature")))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = scratch.save(_shared_buckets(nodes, scratch))
-        centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
-        candidates = scratch.save(nodes.drop("bands", "fingerprint").join(centrality, "node"))
+        candidates = scratch.save(_candidates(nodes, scratch))
         wanted = Measured.of(candidates.select("doc", "node")).join_side
         texts = scratch.save(keyed_texts(docs).join(wanted, "doc").select("node", "text").dropDuplicates(["node"]))
 
@@ -72,49 +72,63 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
             blocks = math.ceil((attending.agg(F.sum("n_shingles")).first()[0] or 1) / SHINGLES_PER_BLOCK)
             requests = meetings.mapInArrow(partial(minhash.screen, blocks=blocks), REQUESTS)
             partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-            tiles = requests.groupBy("node", "tile").agg(partners).join(attending, "node").join(texts, "node")
+            contents = texts.join(attending.select("node", "component"), "node")
+            tiles = requests.groupBy("node", "tile").agg(partners).join(contents, "node")
             edges = tiles.groupBy("tile").applyInArrow(lambda tile: minhash.confirm(tile), "a long, b long")
             return connected_components(scratch.save(edges)).toDF("component", "merged")
 
-        alone = candidates.select("node", "n_shingles", F.col("node").alias("component"))
-        parts = scratch.save(_relabel(alone, link(_meet_centres(members, candidates, scratch), alone)))
-        divided = scratch.save(_divided_buckets(members, parts, scratch))
-        unsettled = scratch.save(parts.join(divided, "node", "left_semi"))
-        parts = _relabel(parts, link(_meet_across_parts(divided, candidates), unsettled))
+        alone = candidates.withColumn("component", F.col("node"))
+        parts = scratch.save(_relabel(alone, link(_meet_centres(candidates, scratch), alone)))
+        divided = scratch.save(_divided_buckets(parts, scratch))
+        unsettled = scratch.save(divided.select("node", "n_shingles", "component").distinct())
+        parts = _relabel(parts.select("node", "component"), link(_meet_across_parts(divided), unsettled))
 
-        labelled = nodes.join(parts.select("node", "component"), "node", "left")
+        labelled = nodes.join(parts, "node", "left")
         labelled = scratch.save(labelled.select("fingerprint", "doc", F.coalesce("component", "node").alias("group")))
-        firsts = Measured.saved(labelled.groupBy("group").agg(F.min("doc").alias("first")), scratch)
-        first_of_set = Measured.saved(look_up(labelled, firsts, "group").select("fingerprint", "first"), scratch)
-        grouped = look_up(sketches.select("doc", "n_shingles", "fingerprint"), first_of_set, "fingerprint")
+        firsts = scratch.save(labelled.groupBy("group").agg(F.min("doc").alias("first")))
+        first_of_set = scratch.save(skew_join(labelled, firsts, "group").select("fingerprint", "first"))
+        grouped = skew_join(sketches.select("doc", "n_shingles", "fingerprint"), first_of_set, "fingerprint")
         return materialize(grouped.select("doc", "n_shingles", F.coalesce("first", "doc").alias("first")))
 
 
-def _shared_buckets(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """A row for each ``node`` in each ``bucket`` that it shares with another, with the bucket's ``size``."""
+def _candidates(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The nodes that share a bucket with another, with the ``size`` and key of all those ``buckets``.
+
+    Nodes with the same largest bucket get the same ``neighbourhood``, as many as fill a part of a block. Their
+    texts then travel together, so that few have to go to more than one tile.
+    """
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    return look_up(entries, Measured.saved(sizes, scratch), "bucket", "inner")
+    members = skew_join(entries, scratch.save(sizes), "bucket", "inner")
+    memberships = F.collect_list(F.struct("size", "bucket")).alias("buckets"), F.sum("size").alias("centrality")
+    largest = F.array_max("buckets")
+    shares = F.ceil(largest["size"] * F.col("n_shingles") * NEIGHBOURHOODS_PER_BLOCK / SHINGLES_PER_BLOCK)
+    return (
+        nodes.drop("bands", "fingerprint")
+        .join(members.groupBy("node").agg(*memberships), "node")
+        .withColumn("neighbourhood", F.xxhash64(largest["bucket"], F.pmod(F.xxhash64("node"), shares)))
+    )
 
 
-def _meet_centres(members: DataFrame, candidates: DataFrame, scratch: Scratch) -> DataFrame:
+def _meet_centres(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     """A meeting of each member with the one that shares the most buckets with others: the likely original."""
-    ranked = members.join(candidates.select("node", "centrality"), "node")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
-    pairs = look_up(members, Measured.saved(centres, scratch), "bucket", "inner")
+    members = candidates.select("node", "centrality", F.inline("buckets"))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
+    pairs = skew_join(members, scratch.save(centres), "bucket", "inner")
     pairs = scratch.save(pairs.where(F.col("node") != F.col("centre")).select("centre", "node").distinct())
     hosts = candidates.select(F.col("node").alias("centre"), F.array(_attendee(F.lit(0))).alias("hosts"))
     guests = candidates.select("node", F.array(_attendee(F.lit(HIGHEST_STANDING))).alias("guests"))
-    return pairs.join(hosts, "centre").join(guests, "node").select("hosts", "guests")
+    return skew_join(pairs, hosts, "centre").join(guests, "node").select("hosts", "guests")
 
 
-def _divided_buckets(members: DataFrame, parts: DataFrame, scratch: Scratch) -> DataFrame:
+def _divided_buckets(parts: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of the buckets that span several components, with a ``standing`` that orders those.
 
     The largest component stands highest, and ``strays`` counts the members outside it. The two members of a
     smallest bucket have met already.
     """
-    members = scratch.save(members.where(F.col("size") > 2).join(parts.select("node", "component"), "node"))
+    members = parts.select("node", "n_shingles", "component", "signature", "neighbourhood", F.inline("buckets"))
+    members = members.where(F.col("size") > 2)
     largest = F.max(F.struct("count", "component"))
     divided = (
         members.groupBy("bucket", "component")
@@ -124,13 +138,11 @@ def _divided_buckets(members: DataFrame, parts: DataFrame, scratch: Scratch) ->
         .where(F.col("strays") > 0)
     )
     standing = F.when(F.col("component") == F.col("largest"), HIGHEST_STANDING).otherwise(F.col("component"))
-    members = look_up(members, Measured.saved(divided, scratch), "bucket", "inner")
-    return members.select("bucket", "size", "strays", "node", standing.alias("standing"))
+    return skew_join(members, scratch.save(divided), "bucket", "inner").withColumn("standing", standing)
 
 
-def _meet_across_parts(divided: DataFrame, candidates: DataFrame) -> DataFrame:
+def _meet_across_parts(members: DataFrame) -> DataFrame:
     """A meeting of each block of a bucket's strays with each block of all its members, dealt over all tasks."""
-    members = divided.join(candidates.select("node", "signature"), "node")
 
     def in_blocks(rows: DataFrame, role: str, size: str, other_role: str, other_size: str) -> DataFrame:
         block = F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / MEMBERS_PER_BLOCK)).alias(f"{role}_block")
@@ -144,9 +156,9 @@ def _meet_across_parts(divided: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _attendee(standing: Column) -> Column:
-    return F.struct("node", standing.cast("long").alias("standing"), "signature")
+    return F.struct("node", standing.cast("long").alias("standing"), "signature", "neighbourhood")
 
 
 def _relabel(nodes: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = nodes.join(merges, "component", "left")
+    merged = skew_join(nodes, merges, "component")
     return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
