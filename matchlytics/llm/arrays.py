@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1_500_000
 
 # The increment and the two multipliers of SplitMix64.
 HASH_START = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +38,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     """Recut batches by the bytes of their non-null ``text`` column, which bounds the arrays made from them."""
     for batch in batches:
         yield from weighted_slices(batch, pc.binary_length(batch["text"]).to_numpy(), limit)
+        pa.default_memory_pool().release_unused()
 
 
 def list_array(values: np.ndarray | pa.Array, bounds: Sequence[int]) -> pa.ListArray:

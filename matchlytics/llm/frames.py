@@ -19,8 +19,10 @@ DOCUMENT_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 # monotonically_increasing_id() keeps a row's number within its partition in this many low bits.
 ROW_NUMBER_BITS = 33
 
-# Each step ends in a written table, so its shuffle files can go at once instead of at some garbage collection.
 STEP_SETTINGS = {
+    # Arrow batches lie outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Each step ends in a written table, so its shuffle files can go at once instead of at some garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

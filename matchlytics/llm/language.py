@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlytics.llm.arrays import list_array, text_slices
-from matchlytics.llm.frames import workspace
+from matchlytics.llm.frames import document_key, with_findings, workspace
 from matchlytics.llm.kneser_ney import CharacterModel, character_windows
 from matchlytics.operators.joins import Measured
 from matchlytics.operators.selection import top_k_per_group
@@ -164,7 +164,10 @@ class LanguageIdentifier:
 
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is not rejected."""
-    return docs.where(~identifier.identify()["rejected"])
+    with workspace(docs.sparkSession):
+        strays = docs.where(identifier.identify()["rejected"])
+        rejected = Measured.saved(strays.select(document_key(), F.lit(True).alias("rejected")).distinct())
+    return with_findings(docs, rejected).where(F.col("rejected").isNull()).select("row.*")
 
 
 def _posteriors(entropies: np.ndarray, chars: np.ndarray, sharpness: float) -> np.ndarray:

@@ -11,7 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from matchlytics.llm.arrays import bounds_of, joined_bytes, list_array, ranges
 
 CHUNKS_PER_CALL = 2000
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 16 << 20
 PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
 
 # A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others, in order, from U+0100 on.

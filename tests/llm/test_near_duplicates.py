@@ -65,7 +65,7 @@ def test_the_corrected_estimate_is_unbiased_and_similar_pairs_pass(shared, own):
     def sketches(side):
         names = [*(f"both{n}" for n in range(shared)), *(f"{side}{n}" for n in range(own))]
         texts = [" ".join(f"{name}-{pair}" for name in names) for pair in range(1500)]
-        [sketch] = minhash.sketch([pa.record_batch({"doc": texts, "text": texts})])
+        sketch = pa.Table.from_batches(minhash.sketch([pa.record_batch({"doc": texts, "text": texts})]))
         return (np.array(sketch[column].to_pylist()).view(np.uint64) for column in ("signature", "bands"))
 
     minhash, similarity = MinHash(1, 0.8), shared / (shared + 2 * own)
