@@ -9,7 +9,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlytics.llm.contamination import drop_contaminated
-from matchlytics.llm.language import LanguageIdentifier, drop_unidentified
+from matchlytics.llm.language import drop_unidentified, learn_languages
 from matchlytics.llm.near_duplicates import drop_near_duplicates
 from matchlytics.llm.packing import pack_documents
 from matchlytics.llm.queries import read_table
@@ -20,7 +20,7 @@ from matchlytics.session import build_session
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that fit none of them."""
-    return drop_unidentified(docs, LanguageIdentifier.fit(docs))
+    return drop_unidentified(docs, learn_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

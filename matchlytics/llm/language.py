@@ -36,6 +36,8 @@ SHARPNESS_CHOICES = np.geomspace(0.05, 5, 21)
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """What :func:`learn_languages` has learned. It travels to the tasks, so it uses nothing beyond this package."""
+
     languages: Sequence[str]
     models: Sequence[CharacterModel]
     order: int
@@ -43,48 +45,6 @@ class LanguageIdentifier:
     tolerance: float = np.inf
     sharpness: float = 1.0
 
-    @classmethod
-    def fit(
-        cls,
-        labelled: DataFrame,
-        order: int = 4,
-        sample_docs: int = 8000,
-        max_grams: int = 100_000,
-        false_rejections: float = 0.001,
-    ) -> LanguageIdentifier:
-        """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
-
-        About ``sample_docs`` rows per language are drawn by a hash of ``doc_id`` and text, or all if there are
-        fewer. Three quarters train the models, each of which keeps its ``max_grams`` most frequent n-grams per
-        length. The others calibrate the score, and the rejection so that it hits at most about the share
-        ``false_rejections`` of texts like them. Without such rows, only texts with no letter are rejected.
-        """
-        if order < 2:
-            raise ValueError("a character model needs an order of 2 or more")
-        labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-        with workspace(labelled.sparkSession) as scratch:
-            sizes = Measured.saved(labelled.groupBy("lang").count(), scratch)
-            draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)) / DRAWS
-            # Copies of a text fall into one fold, and a language with very few texts trains on them all.
-            calibrates = (F.pmod(F.hash("text"), F.lit(CALIBRATION_FOLDS)) == 0) & (F.col("count") >= 20)
-            sample = scratch.save(
-                labelled.join(sizes.join_side, "lang")
-                .where((draw * F.col("count") < sample_docs) & F.col("text").rlike(r"\p{L}"))
-                .select("lang", "text", calibrates.alias("calibrates"))
-            )
-            longest = sample.where(~F.col("calibrates")).mapInArrow(
-                partial(_count_grams, order=order), "lang string, gram string, count long"
-            )
-            counts = _with_continuations(scratch.save(longest), order).withColumn("length", F.length("gram"))
-            kept = top_k_per_group(counts, ["lang", "length"], [F.desc("count"), F.col("gram")], max_grams)
-            tables = defaultdict(dict)
-            for language, gram, count in kept.select("lang", "gram", "count").collect():
-                tables[language][gram] = count
-            models = {language: CharacterModel.from_counts(tables[language]) for language in sorted(tables)}
-            identifier = cls(list(models), list(models.values()), order, np.zeros(len(models)))
-            held_out = sample.where(F.col("calibrates") & F.col("lang").isin(list(models)))
-            return identifier._calibrated(held_out, false_rejections)
-
     def identify(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, its probability ``score``, its ``cross_entropy`` in bits, and ``rejected``.
 
@@ -141,7 +101,8 @@ class LanguageIdentifier:
             rows = list_array(entropies.ravel(), np.arange(len(piece) + 1) * len(self.models))
             yield pa.record_batch({"lang": piece["lang"], "entropies": rows, "chars": chars})
 
-    def _calibrated(self, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
+    def calibrated(self, held_out: DataFrame, false_rejections: float) -> LanguageIdentifier:
+        """The same models, with score and rejection fitted to a bounded table of ``lang`` and ``text``."""
         table = held_out.mapInArrow(self._measure, "lang string, entropies array<double>, chars double").toArrow()
         if not table:
             return self
@@ -162,6 +123,47 @@ class LanguageIdentifier:
         return replace(centred, tolerance=float(np.clip(tolerance, *TOLERANCE_BOUNDS)), sharpness=float(sharpness))
 
 
+def learn_languages(
+    labelled: DataFrame,
+    order: int = 4,
+    sample_docs: int = 8000,
+    max_grams: int = 100_000,
+    false_rejections: float = 0.001,
+) -> LanguageIdentifier:
+    """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
+
+    About ``sample_docs`` rows per language are drawn by a hash of ``doc_id`` and text, or all if there are
+    fewer. Three quarters train the models, each of which keeps its ``max_grams`` most frequent n-grams per
+    length. The others calibrate the score, and the rejection so that it hits at most about the share
+    ``false_rejections`` of texts like them. Without such rows, only texts with no letter are rejected.
+    """
+    if order < 2:
+        raise ValueError("a character model needs an order of 2 or more")
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    with workspace(labelled.sparkSession) as scratch:
+        sizes = Measured.saved(labelled.groupBy("lang").count(), scratch)
+        draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(DRAWS)) / DRAWS
+        # Copies of a text fall into one fold, and a language with very few texts trains on them all.
+        calibrates = (F.pmod(F.hash("text"), F.lit(CALIBRATION_FOLDS)) == 0) & (F.col("count") >= 20)
+        sample = scratch.save(
+            labelled.join(sizes.join_side, "lang")
+            .where((draw * F.col("count") < sample_docs) & F.col("text").rlike(r"\p{L}"))
+            .select("lang", "text", calibrates.alias("calibrates"))
+        )
+        longest = sample.where(~F.col("calibrates")).mapInArrow(
+            partial(_count_grams, order=order), "lang string, gram string, count long"
+        )
+        counts = _with_continuations(scratch.save(longest), order).withColumn("length", F.length("gram"))
+        kept = top_k_per_group(counts, ["lang", "length"], [F.desc("count"), F.col("gram")], max_grams)
+        tables = defaultdict(dict)
+        for language, gram, count in kept.select("lang", "gram", "count").collect():
+            tables[language][gram] = count
+        models = {language: CharacterModel.from_counts(tables[language]) for language in sorted(tables)}
+        identifier = LanguageIdentifier(list(models), list(models.values()), order, np.zeros(len(models)))
+        held_out = sample.where(F.col("calibrates") & F.col("lang").isin(list(models)))
+        return identifier.calibrated(held_out, false_rejections)
+
+
 def drop_unidentified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is not rejected."""
     with workspace(docs.sparkSession):

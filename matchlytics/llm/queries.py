@@ -8,7 +8,7 @@ from matchlytics.llm.contamination import find_overlaps
 from matchlytics.llm.exact_duplicates import exact_duplicate_groups
 from matchlytics.llm.frames import workspace
 from matchlytics.llm.identifiers import SEED_FORMS
-from matchlytics.llm.language import LanguageIdentifier
+from matchlytics.llm.language import learn_languages
 from matchlytics.llm.main_text import extract_main_text
 from matchlytics.llm.near_duplicates import near_duplicate_groups
 from matchlytics.llm.packing import pack_documents
@@ -55,7 +55,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A quarter is ``held_out`` of the learning, to measure accuracy on."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    verdict = LanguageIdentifier.fit(docs.where(~held_out)).identify()
+    verdict = learn_languages(docs.where(~held_out)).identify()
     judged = docs.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
     return judged.select("doc_id", "held_out", "verdict.*")
 

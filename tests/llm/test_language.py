@@ -1,13 +1,16 @@
 import math
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from matchlytics.llm import kneser_ney, queries
-from matchlytics.llm.language import LanguageIdentifier, drop_unidentified
+from matchlytics.llm.language import drop_unidentified, learn_languages
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sample_rows
 
@@ -21,7 +24,7 @@ SYLLABLES = {
 @pytest.fixture(scope="module")
 def identifier(spark):
     rows = [(n, prose(f"{lang}{n}", 5 + n % 60, parts), lang) for lang, parts in SYLLABLES.items() for n in range(120)]
-    return LanguageIdentifier.fit(documents(spark, [*rows, (0, None, "aa"), (1, "ko", None), (2, "42", "digits")]))
+    return learn_languages(documents(spark, [*rows, (0, None, "aa"), (1, "ko", None), (2, "42", "digits")]))
 
 
 def judge(spark, identifier, *texts):
@@ -50,7 +53,7 @@ def textbook_probability(counts, gram):
 @pytest.mark.parametrize("order", [2, 4])
 def test_the_cross_entropy_is_that_of_the_textbook_model(spark, order):
     training, text = prose("training", 200), "Bako, TENRU x9y é sha!"
-    [verdict] = judge(spark, LanguageIdentifier.fit(documents(spark, [(1, training, "aa")]), order=order), text)
+    [verdict] = judge(spark, learn_languages(documents(spark, [(1, training, "aa")]), order=order), text)
     counts = Counter(grams_of(training, order))
     bits = [-math.log2(textbook_probability(counts, gram)) for gram in grams_of(text, order)]
     assert verdict.cross_entropy == pytest.approx(sum(bits) / len(bits), rel=1e-5)
@@ -94,7 +97,7 @@ def test_the_filter_keeps_every_column_and_repeated_row(identifier, odd_docs, no
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark, odd_docs):
-    verdicts = judge(spark, LanguageIdentifier.fit(odd_docs), *(text for _, text in ODD_DOCUMENTS))
+    verdicts = judge(spark, learn_languages(odd_docs), *(text for _, text in ODD_DOCUMENTS))
     assert [(v.lang_pred, v.rejected) for v in verdicts] == [("und", True)] * 3 + [("und", False)] * 5
 
 
@@ -105,3 +108,8 @@ def test_held_out_documents_are_identified(spark, sample_dir):
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in held_out]) > 0.98
     assert len(rows) == len(labels) and np.mean([row.rejected for row in held_out]) < 0.01
+
+
+def test_an_identifier_can_be_loaded_where_the_library_is_not_installed(identifier, tmp_path):
+    load = "import pickle, sys; sys.modules['matchlytics'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(identifier), cwd=tmp_path, check=True)
