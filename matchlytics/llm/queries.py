@@ -15,7 +15,7 @@ from matchlytics.llm.packing import pack_documents
 from matchlytics.llm.personal_data import find_personal_data
 from matchlytics.llm.repeated_lines import repeated_runs
 from matchlytics.llm.warc import PAGE_ID_HEADER, read_archives, write_archives
-from matchlytics.operators.joins import Measured, look_up
+from matchlytics.operators.joins import skew_join
 from matchlytics.scratch import materialize
 
 # DuckDB SQL that states the results of two of the queries, over views named after the tables.
@@ -139,9 +139,9 @@ def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         responses = records.where(~is_revisit).select("response", "page_id", "stored_bytes").distinct()
-        responses = Measured.saved(responses.toDF("response", "original", "payload_bytes"), scratch)
+        responses = scratch.save(responses.toDF("response", "original", "payload_bytes"))
         refers_to = F.when(is_revisit, F.col("original")).alias("refers_to")
-        described = look_up(records, responses, "response")
+        described = skew_join(records, responses, "response")
         return materialize(described.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to))
 
 
