@@ -9,25 +9,27 @@ distinct n-grams that one block has in one partition of the table. So a very com
 block, an n-gram costs eight bytes instead of a whole row, and no document id travels with it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchlytics.llm.arrays import (
     bounds_of, factorize, hash_tuples, hashed_words, list_array, ranges, run_starts, sorted_groups, text_slices,
 )
-from matchlytics.llm.frames import or_empty, workspace
+from matchlytics.llm.frames import ROW_NUMBER_BITS, or_empty, split_size, workspace
 from matchlytics.scratch import materialize
 
 BLOCKS = "docs array<struct<doc_id: long, text: string, counted: boolean, scored: boolean>>"
 GRAMS = "shard long, block long, grams array<long>, counts array<int>"
 JOINED = "block long, shard long, totals array<long>"
 SUMS = "doc_id long, n_words long, log10_score double, full_matches long, unknown_words long"
+BLOCK_BYTES = 5 << 20
 BLOCKS_PER_FILE = 8
 
 
@@ -51,13 +53,23 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, order: int
     with workspace(docs.sparkSession) as scratch:
         blocks = rows.mapInArrow(_cut_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id())
         blocks = scratch.save(blocks, compression="zstd", maxRecordsPerFile=BLOCKS_PER_FILE)
-        shards = blocks.count()
+        writer, number = F.shiftright("block", ROW_NUMBER_BITS), F.col("block") % (1 << ROW_NUMBER_BITS)
+        shards, writers = blocks.agg(F.count("*"), F.max(writer) + 1).first()
+        # Shards and blocks are all about as large, so they are dealt out in turn; hashing would load tasks unevenly.
+        tasks = max(1, math.ceil(shards / max(1, split_size(docs.sparkSession) // BLOCK_BYTES)))
+        tasks = max(tasks, min(shards, docs.sparkSession.sparkContext.defaultParallelism))
+
+        def dealt(table: DataFrame, key: str, turn: Column) -> GroupedData:
+            addressed = table.withColumn("task", (turn % tasks).cast("int"))
+            return addressed.repartitionById(tasks, "task").groupBy("task", key)
+
         joined = []
         for length in range(order, 0, -1):
             grams = blocks.mapInArrow(partial(_explode_grams, length=length, shards=shards), GRAMS)
-            totals = scratch.save(grams.groupBy("shard").applyInArrow(_count_and_join, JOINED), compression="zstd")
-            joined.append(totals.withColumn("length", F.lit(length)))
-        sums = blocks.groupBy("block").cogroup(reduce(DataFrame.union, joined).groupBy("block"))
+            totals = dealt(grams, "shard", F.col("shard")).applyInArrow(_count_and_join, JOINED)
+            joined.append(scratch.save(totals, compression="zstd").withColumn("length", F.lit(length)))
+        turn = number * writers + writer
+        sums = dealt(blocks, "block", turn).cogroup(dealt(reduce(DataFrame.union, joined), "block", turn))
         sums = sums.applyInArrow(lambda block, totals: _sum_scores(block, totals, order, penalty), SUMS)
         return materialize(sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words"))))
 
@@ -68,7 +80,7 @@ def _in_role(docs: DataFrame, counted: bool, scored: bool) -> DataFrame:
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in text_slices(batches):
+    for piece in text_slices(batches, BLOCK_BYTES):
         yield pa.record_batch({"docs": list_array(piece.to_struct_array(), [0, len(piece)])})
 
 
