@@ -70,7 +70,7 @@ def test_a_run_that_is_stopped_at_stage_after_stage_ends_like_an_unbroken_one(sp
 
     def stopping_at(name, write):
         def guarded(table, rows, *arguments, **options):
-            if table.folder.path.endswith(name) and not rows.isEmpty():
+            if table.folder.path.endswith(name) and (isinstance(table, ReplacedTable) or not rows.isEmpty()):
                 raise Stop
             return write(table, rows, *arguments, **options)
 
@@ -79,8 +79,8 @@ def test_a_run_that_is_stopped_at_stage_after_stage_ends_like_an_unbroken_one(sp
     stages = ["summoners_puuid.parquet", "player_lookup", "match_by_summoners.parquet", "match_result.parquet"]
     for stage in [*stages, "sp_table_by_puuid", "best_MIDDLE"]:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-            for kind in (AppendTable, ReplacedTable, VersionedTable):
-                patch.setattr(kind, "write", stopping_at(stage, kind.write))
+            for kind, step in ((AppendTable, "write"), (VersionedTable, "write"), (ReplacedTable, "take_over")):
+                patch.setattr(kind, step, stopping_at(stage, getattr(kind, step)))
             refresh(spark, landing_dir, store.root.path)
         assert publishing.last_updated(store) is None
         assert store.result(roster.RANKING_TABLE).read().count() == 10
