@@ -3,6 +3,10 @@
 A mask picks some positions of a short stretch of words and ignores the others. The picked words are hashed at
 every position of the benchmark and of the corpus, and the two are joined. Each hit lines a document up with an
 item, and the words around it are then compared one by one. Only built-in functions are used.
+
+Benchmarks are often written to a template, so a seed such as "which of the following is true" may stand in
+thousands of items. Such a crowded seed lines nothing up by itself. The windows around it are hashed again, under
+masks so heavy that only a real overlap hits, and a document that merely uses the phrase meets no item at all.
 """
 
 from dataclasses import dataclass
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchlytics.llm.frames import bind, keyed_texts, with_findings, workspace
 from matchlytics.operators.joins import Measured, look_up
+from matchlytics.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,8 @@ class SpacedSeeds:
     least_words: int = 8
     """An item shorter than the window must occur whole and unchanged; one shorter than this proves nothing."""
     masks: tuple[str, ...] = ("###.###", "###.#..##")
+    crowd: int = 16
+    """A seed at more places of the benchmark than this is crowded. That changes the work, never the result."""
 
     def __post_init__(self):
         placements = [
@@ -43,6 +50,13 @@ class SpacedSeeds:
     def offsets(self) -> list[list[int]]:
         return [[offset for offset, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
 
+    @property
+    def exact_masks(self) -> list[str]:
+        """A mask for each choice of substituted words in a window, and one for each length of a shorter item."""
+        choices = combinations(range(self.window), self.substitutions)
+        spaced = ["".join("." if offset in changed else "#" for offset in range(self.window)) for changed in choices]
+        return spaced + ["#" * length for length in range(self.least_words, self.window)]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and its ``overlaps`` with the items of ``benchmark``.
@@ -52,23 +66,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     in the document's words, and the ``item_id``. A null or short text overlaps nothing, and nothing overlaps an
     empty benchmark. Repeated items count once.
     """
-    return _with_overlaps(docs, benchmark, seeds).select("row.doc_id", "overlaps")
+    return _with_overlaps(docs, benchmark, seeds, every_item=True).select("row.doc_id", "overlaps")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which :func:`find_overlaps` finds nothing."""
-    return _with_overlaps(docs, benchmark, seeds).where(F.size("overlaps") == 0).select("row.*")
+    """The rows of ``docs``, with all their columns, in which :func:`find_overlaps` finds nothing.
+
+    One overlap settles a document, so a passage that many items share is held against only one of them.
+    """
+    return _with_overlaps(docs, benchmark, seeds, every_item=False).where(F.size("overlaps") == 0).select("row.*")
 
 
-def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, every_item: bool) -> DataFrame:
     with workspace(docs.sparkSession) as scratch:
         items = benchmark.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id())
         items = Measured.saved(items.withColumn("words", _words(F.col("text"))), scratch)
-        index = Measured.saved(_seed_hashes(items.rows, "item", seeds).withColumnRenamed("place", "at"), scratch)
-        hits = _seed_hashes(keyed_texts(docs), "doc", seeds).join(index.join_side, "seed")
-        shift = (F.col("place") - F.col("at")).alias("shift")
-        reach = F.min("at").alias("first_hit"), F.max("at").alias("last_hit")
-        alignments = look_up(scratch.save(hits.groupBy("doc", "item", shift).agg(*reach)), items, "item")
+        alignments = look_up(_alignments(keyed_texts(docs), items.rows, seeds, every_item, scratch), items, "item")
         suspects = Measured.saved(alignments.groupBy("doc").agg(F.collect_list(_excerpt(seeds)).alias("excerpts")))
 
     def verified(words: Column) -> Column:
@@ -79,13 +92,73 @@ def _with_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     return with_findings(docs, suspects).withColumn("overlaps", overlaps)
 
 
+def _alignments(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, every_item: bool, scratch: Scratch) -> DataFrame:
+    """Each ``shift`` at which a ``doc`` may overlap an ``item``, with the first and last place hit in the item."""
+
+    def aligned(hits: DataFrame) -> DataFrame:
+        reach = F.min("at").alias("first_hit"), F.max("at").alias("last_hit")
+        return hits.groupBy("doc", "item", (F.col("place") - F.col("at")).alias("shift")).agg(*reach)
+
+    places = scratch.save(_seed_hashes(items, "item", seeds))
+    crowded = Measured.saved(places.groupBy("seed").count().where(F.col("count") > seeds.crowd).drop("count"), scratch)
+    index = places.join(crowded.join_side, "seed", "left_anti").withColumnRenamed("place", "at")
+    # A crowded seed has one entry, at place 0 of no item, so its shifts are just its places in the documents.
+    index = index.unionByName(crowded.rows.withColumn("at", F.lit(0)), allowMissingColumns=True)
+    hits = _seed_hashes(docs, "doc", seeds).join(Measured.saved(index, scratch).join_side, "seed")
+    found = scratch.save(aligned(hits))
+    if not crowded.count:
+        return found
+
+    in_docs = found.where(F.col("item").isNull()).withColumnRenamed("shift", "place")
+    in_items = places.join(crowded.join_side, "seed", "left_semi")
+    windows = _windows(docs, "doc", in_docs, seeds, scratch), _windows(items, "item", in_items, seeds, scratch)
+    refined = aligned(_window_hits(*windows, seeds, every_item, scratch))
+    both = found.where(F.col("item").isNotNull()).unionByName(refined).groupBy("doc", "item", "shift")
+    return scratch.save(both.agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit")))
+
+
+def _windows(texts: DataFrame, key: str, places: DataFrame, seeds: SpacedSeeds, scratch: Scratch) -> DataFrame:
+    """The word hashes of each ``window`` that could hold a seed at one of ``places``; fewer at the end of a text."""
+    slack = seeds.window - 1 - min(offsets[-1] for offsets in seeds.offsets)
+    start = F.explode(F.sequence(F.greatest(F.col("place") - slack, F.lit(0)), "place")).alias("start")
+    starts = Measured.saved(places.select(key, start).groupBy(key).agg(F.collect_set("start").alias("starts")), scratch)
+    hashed = look_up(texts.select(key, "text"), starts, key, "inner").select(key, "starts", _word_hashes())
+    placed = hashed.select(key, "hashes", F.explode_outer("starts").alias("place"))
+    return placed.select(key, "place", F.slice("hashes", F.col("place") + 1, seeds.window).alias("window"))
+
+
+def _window_hits(
+    in_docs: DataFrame, in_items: DataFrame, seeds: SpacedSeeds, every_item: bool, scratch: Scratch
+) -> DataFrame:
+    """Each ``place`` of a ``doc`` whose window agrees, under an exact mask, with that ``at`` a place of an ``item``."""
+
+    def masked(windows: DataFrame) -> DataFrame:
+        picked = (F.when(F.substring("mask", n + 1, 1) == "#", F.get("window", n)) for n in range(seeds.window))
+        tried = windows.withColumn("mask", F.explode(F.lit(seeds.exact_masks)))
+        return tried.withColumn("seed", F.xxhash64("mask", *picked))
+
+    complete = in_items.where((F.size("window") == seeds.window) | (F.col("place") == 0))
+    complete = scratch.save(complete.withColumn("wording", F.xxhash64("window")))
+    index = masked(complete.select("wording", "window").distinct()).where(F.length("mask") == F.size("window"))
+    index, owners = index.select("seed", "wording"), complete.select("wording", "item", F.col("place").alias("at"))
+    if not every_item:
+        index, owners = index.dropDuplicates(["seed"]), owners.dropDuplicates(["wording"])
+    probes = masked(in_docs).where(F.length("mask") <= F.size("window"))
+    met = probes.join(Measured.saved(index, scratch).join_side, "seed").select("doc", "place", "wording").distinct()
+    return scratch.save(met).join(Measured.saved(owners, scratch).join_side, "wording")
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def _word_hashes() -> Column:
+    return F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes")
+
+
 def _seed_hashes(texts: DataFrame, key: str, seeds: SpacedSeeds) -> DataFrame:
     """The ``seed`` hash of every mask at every ``place`` of the ``text``s where it fits."""
-    hashed = texts.select(key, F.transform(_words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes"))
+    hashed = texts.select(key, _word_hashes())
     # An inner explode would make Spark split every text once more, to test the array for emptiness.
     places = hashed.select(key, "hashes", F.posexplode_outer("hashes").alias("place", "hash"))
     place = F.col("place")

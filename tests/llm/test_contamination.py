@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from matchlytics.llm import queries
+from matchlytics.llm import contamination, queries
 from matchlytics.llm.contamination import SpacedSeeds, drop_contaminated, find_overlaps
 from tests.builders import rows_of
 from tests.llm.corpora import LONG_TEXT, documents, prose, sample_rows
@@ -54,6 +54,37 @@ def test_a_short_item_must_occur_whole_and_a_tiny_one_proves_nothing(spark):
     assert rows_of(kept, "doc_id") == [(2,), (3,)]
 
 
+def test_crowded_seeds_give_the_same_overlaps_as_plain_ones(spark, either_join):
+    draw = random.Random(9)
+    items = [" ".join(draw.choices("abc", k=draw.randint(7, 30))) for _ in range(40)]
+    texts = [" ".join(draw.choices("abc", k=draw.randint(0, 40))) for _ in range(120)]
+    texts += [*items, *(f"c {item} a" for item in items), *(item[:-2] for item in items), None]
+    tables = documents(spark, enumerate(texts)), benchmark(spark, enumerate(items))
+    expected = dict(find_overlaps(*tables, SpacedSeeds(crowd=10**9)).collect())
+    clean = [(doc_id,) for doc_id in sorted(expected) if not expected[doc_id]]
+    assert 20 < len(clean) < 200
+    for seeds in (SpacedSeeds(crowd=0), SpacedSeeds(crowd=1)):
+        assert dict(find_overlaps(*tables, seeds).collect()) == expected
+        assert sorted(rows_of(drop_contaminated(*tables, seeds), "doc_id")) == clean
+
+
+@pytest.mark.parametrize(("template_words", "kept"), [(9, 399), (20, 0)])
+def test_a_template_does_not_pair_every_document_with_every_item(spark, monkeypatch, template_words, kept):
+    template = prose("template", template_words)
+    items = [(n, f"{template} " + " ".join(f"item{n}word{k}" for k in range(12))) for n in range(400)]
+    docs = [(0, items[5][1]), *((n, f"{prose(n, 20)} {template} {prose(-n, 20)}") for n in range(1, 400))]
+    align, counts = contamination._alignments, []
+
+    def counted(*arguments):
+        alignments = align(*arguments)
+        counts.append(alignments.count())
+        return alignments
+
+    monkeypatch.setattr(contamination, "_alignments", counted)
+    assert drop_contaminated(documents(spark, docs), benchmark(spark, items)).count() == kept
+    assert counts[0] <= 10 * (len(docs) - kept)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=("######",))
