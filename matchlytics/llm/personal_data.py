@@ -26,7 +26,8 @@ class Caution:
     min_support: int = 3
     """Distinct known identifiers that it must have been seen with."""
     min_confidence: float = 0.5
-    """Their summed confidence, over one more than the number of its distinct values."""
+    """Their summed confidence, over one more than the number of its distinct values. Unknown values that have the
+    shape of a given seed are not counted, or a few examples could never outweigh the many that are to be found."""
     min_cue_rate: float = 0.01
     """The share of all occurrences of its words that stand beside an identifier-like token; it rules out "the"."""
     max_turns: int = 5
@@ -39,7 +40,8 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, caution:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and says whether
     it was ``discovered`` or is a valid match of a seed form. A discovered value is marked wherever it stands, has
     the kind of the identifiers that taught it, and never overlaps a valid match. ``seeds`` may add known
-    identifiers of any ``kind`` by their ``value``. A null or empty text has no spans.
+    identifiers of any ``kind`` by their ``value``; a few that share a context are enough to find the others of
+    their shape there, however many those are. A null or empty text has no spans.
     """
     return _with_spans(docs, seeds, caution).select("row.doc_id", "spans")
 
@@ -63,11 +65,14 @@ def _with_spans(docs: DataFrame, seeds: DataFrame | None, caution: Caution) -> D
     with workspace(docs.sparkSession) as scratch:
         found = scratch.save(mentions(docs))
         valid = found.where(F.col("kind") != CANDIDATE)
-        given = valid.select("value", "kind")
-        if seeds is not None:
-            given = given.unionByName(seeds.select("value", "kind").dropna())
+        given, graph = valid.select("value", "kind"), _graph(docs, found, caution, scratch)
+        if seeds is None:
+            graph = graph.withColumn("lookalike", F.lit(False))
+        else:
+            seeds = seeds.select("value", "kind").dropna()
+            given, graph = given.unionByName(seeds), _with_lookalikes(graph, seeds, scratch)
         given = given.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-        known = _bootstrap(_graph(docs, found, caution, scratch), Measured.saved(given, scratch), caution, scratch)
+        known = _bootstrap(graph, Measured.saved(given, scratch), caution, scratch)
 
         discovered = look_up(found.where(F.col("kind") == CANDIDATE).drop("kind"), known, "value", "inner")
         spans = valid.withColumns({"confidence": F.lit(1.0), "discovered": F.lit(False)})
@@ -121,13 +126,20 @@ def _occurrences(docs: DataFrame, cues: Measured) -> DataFrame:
     return phrases.groupBy("cue").count().join(cues.rows, "cue", "left_semi")
 
 
+def _with_lookalikes(graph: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mark each value that is a ``lookalike`` of a seed: as long, and with the same signs in the same places."""
+    shape = F.regexp_replace("value", "[A-Za-z0-9]", "x").alias("shape")
+    shapes = Measured.saved(seeds.select(shape, F.lit(True).alias("lookalike")).distinct(), scratch)
+    return scratch.save(look_up(graph.select("*", shape), shapes, "shape").drop("shape").fillna(False))
+
+
 def _bootstrap(graph: DataFrame, seeds: Measured, caution: Caution, scratch: Scratch) -> Measured:
     """The ``kind`` and ``confidence`` of every seed and discovered ``value``."""
-    known = seeds
+    known, is_evidence = seeds, F.col("confidence").isNotNull() | ~F.col("lookalike")
     for _ in range(caution.max_turns):
         patterns = look_up(graph, known, "value").groupBy("pattern").agg(
             F.count("confidence").alias("support"),
-            (F.sum("confidence") / (F.count("*") + 1)).alias("confidence"),
+            (F.sum("confidence") / (F.count_if(is_evidence) + 1)).alias("confidence"),
             F.mode("kind", deterministic=True).alias("kind"),
         )
         patterns = patterns.withColumn("confidence", F.round("confidence", 9))

@@ -97,3 +97,14 @@ def test_the_query_lists_and_digests_the_spans(spark, sample_dir):
         assert row[1:5] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_FORMS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
+
+
+def test_three_examples_find_all_the_access_tokens_of_a_corpus_and_nothing_else(spark, large_dir):
+    texts = sample_rows(large_dir, "documents", "doc_id", "text")
+    assignment = re.compile(r'token = "(\w+)"', re.IGNORECASE)
+    tokens = {(doc_id, *match.span(1)): match[1] for doc_id, text in texts for match in assignment.finditer(text)}
+    examples = [(value, "secret") for value in sorted(set(tokens.values()))[:3]]
+    seeds = spark.createDataFrame(examples, "value string, kind string")
+    found = find_personal_data(queries.read_table(spark, large_dir, "documents"), seeds).collect()
+    discovered = {(doc_id, s.start, s.end): s.kind for doc_id, spans in found for s in spans if s.discovered}
+    assert len(tokens) > 50 and discovered == dict.fromkeys(tokens, "secret")
