@@ -6,12 +6,17 @@ wrote, so removing them is left to the store's retention policy.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from matchlytics.concurrency import run_together
 from matchlytics.folders import Folder
+from matchlytics.operators.joins import Measured
 from matchlytics.plans.running_totals import keep_totals_current
 from matchlytics.scratch import Scratch
 from matchlytics.sources.store import APPEND_ONLY_TABLES, Store
@@ -19,14 +24,20 @@ from matchlytics.sources.tables import NOTE, AppendTable, data_files
 
 SUPERSEDED = "superseded"
 FILE_BYTES = 256 << 20
+SORT_BYTES = 128 << 20
 SMALL_SHARE = 1 / 4
 
 log = logging.getLogger(__name__)
 
 
-def compact_store(store: Store, names: Sequence[str] = APPEND_ONLY_TABLES, file_bytes: int = FILE_BYTES) -> None:
+def compact_store(
+    store: Store, names: Sequence[str] = APPEND_ONLY_TABLES, file_bytes: int = FILE_BYTES, sort_bytes: int = SORT_BYTES
+) -> None:
     """Merge the small files of the named tables into files of about ``file_bytes``. Larger files stay as they are.
 
+    The rows of a file take many times its size in memory. They are therefore sorted in runs of about
+    ``sort_bytes`` of unpacked rows, one per task, and neighbouring runs are then streamed into each file.
+
     No other job may use the tables meanwhile. If this one stops while the files change places, the table refuses
     to be read or written, rather than show a row twice or not at all, until compacting again has completed it.
     """
@@ -34,7 +45,7 @@ def compact_store(store: Store, names: Sequence[str] = APPEND_ONLY_TABLES, file_
         _finish_swap(store, store.tables[name])
     # The totals find the rows of each batch by its files, which are about to be merged.
     keep_totals_current(store)
-    run_together(store.spark, *(partial(_compact, store, store.tables[name], file_bytes) for name in names))
+    run_together(store.spark, *(partial(_compact, store, store.tables[name], file_bytes, sort_bytes) for name in names))
 
 
 def file_sizes(table: AppendTable) -> dict[str, int]:
@@ -48,16 +59,21 @@ def superseded_paths(store: Store) -> list[str]:
     return [(store.root / SUPERSEDED / name).path for name in (store.root / SUPERSEDED).names() if name not in pending]
 
 
-def _compact(store: Store, table: AppendTable, file_bytes: int) -> None:
+def _compact(store: Store, table: AppendTable, file_bytes: int, sort_bytes: int) -> None:
     while len(small := {n: size for n, size in file_sizes(table).items() if size < SMALL_SHARE * file_bytes}) > 1:
         schema = table.wide_schema()
         rows = store.spark.read.schema(schema).parquet(*((table.folder / name).path for name in small))
         # The whole key follows the sort key, so that a range can end in the middle of a hot player.
         order = list(dict.fromkeys([table.sort_key, *table.keys]))
-        merged = rows.repartitionByRange(max(1, sum(small.values()) // file_bytes), *order).sortWithinPartitions(*order)
+        files = max(1, sum(small.values()) // file_bytes)
+        runs = max(files, math.ceil(Measured.of(rows).size / sort_bytes))
         swap = {"id": f"{table.folder.name}-{uuid.uuid4().hex}", "outgoing": list(small)}
         with Scratch(store.spark, inside=table.folder) as staging:
-            merged.write.parquet((staging / "merged").path)
+            rows.repartitionByRange(runs, *order).sortWithinPartitions(*order).write.parquet((staging / "runs").path)
+            # Sorted rows can pack so much tighter that the files would be small, and be merged all over again.
+            if (packed := sum((staging / "runs").sizes().values())) < files * SMALL_SHARE * file_bytes:
+                files = max(1, packed // file_bytes)
+            _join_runs(staging / "runs", staging / "merged", schema, files)
             _swap_folder(store, swap).create()
             (staging / "merged").move_to(_swap_folder(store, swap) / "_incoming")
         table.folder.write_note(NOTE, table.note() | {"schema": schema.jsonValue(), "swap": swap})
@@ -65,6 +81,40 @@ def _compact(store: Store, table: AppendTable, file_bytes: int) -> None:
         log.info("merged %d files of %s", len(small), table.folder.path)
 
 
+def _join_runs(runs: Folder, merged: Folder, schema: StructType, files: int) -> None:
+    """Put the sorted ``runs`` end to end in at most ``files`` files in ``merged``. No task holds their rows."""
+    spark = runs.spark
+
+    def join(groups: Sequence[Sequence[str]]) -> None:
+        for names in groups:
+            if len(names) == 1:
+                (runs / names[0]).move_to(merged / names[0])
+                continue
+            # A single scan of all the runs would read them in order of size, not of key.
+            scans = (spark.read.schema(schema).parquet((runs / name).path) for name in names)
+            joined = runs / uuid.uuid4().hex
+            reduce(DataFrame.union, scans).coalesce(1).write.parquet(joined.path)
+            for name in data_files(joined):
+                (joined / name).move_to(merged / name)
+
+    merged.create()
+    groups = _neighbouring_runs(runs, files)
+    lanes = min(len(groups), spark.sparkContext.defaultParallelism)
+    run_together(spark, *(partial(join, groups[lane::lanes]) for lane in range(lanes)))
+
+
+def _neighbouring_runs(runs: Folder, files: int) -> list[list[str]]:
+    """The names of the runs in order of their keys, cut into at most ``files`` groups of about equal bytes."""
+    sizes = runs.sizes()
+    names = sorted(data_files(runs), key=lambda name: int(name.split("-")[1]))
+    total, passed = sum(sizes[name] for name in names), 0
+    groups = [[] for _ in range(files)]
+    for name in names:
+        groups[(passed + sizes[name] // 2) * files // total].append(name)
+        passed += sizes[name]
+    return [group for group in groups if group]
+
+
 def _swap_folder(store: Store, swap: dict) -> Folder:
     return store.root / SUPERSEDED / swap["id"]
 

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,18 @@ def append(store, match_id, **extra):
     store.participants.append(rows.withColumns({name: F.lit(value) for name, value in extra.items()}), widen=True)
 
 
+def append_many(store, count, perks):
+    """``count`` rows in 24 files, half of them of one player."""
+    puuid = F.when(F.col("id") % 2 == 0, "hot").otherwise(F.format_string("p%d", F.col("id") % 101))
+    columns = F.md5(F.col("id").cast("string")).alias("matchId"), puuid.alias("puuid"), perks.alias("perks")
+    store.participants.start_with(store.spark.range(count, numPartitions=24).select(*columns, F.expr("id AS pings")))
+
+
+def keys_by_file(table):
+    files = (pq.read_table((table.folder / name).path, columns=["puuid", "matchId"]) for name in file_sizes(table))
+    return sorted(list(zip(*file.to_pydict().values())) for file in files)
+
+
 @pytest.fixture
 def appended(store):
     append(store, "m1")
@@ -60,6 +73,53 @@ def test_files_that_are_large_enough_are_not_rewritten(store, appended):
     assert file_sizes(store.participants) == before
 
 
+def test_no_task_sorts_all_the_rows_of_a_tightly_packed_file(spark, store, monkeypatch):
+    append_many(store, 30_000, F.repeat(F.lit("x"), 10_000))
+    keys = [key for file in keys_by_file(store.participants) for key in file]
+    frames, sorted_bytes = type(spark.range(0)), []
+    sort = frames.sortWithinPartitions
+
+    def measured_sort(rows, *order):
+        tasks = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("perks")).alias("bytes"))
+        sorted_bytes.extend(task.bytes for task in tasks.collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frames, "sortWithinPartitions", measured_sort)
+    compact_store(store)
+    assert sum(sorted_bytes) == 300_000_000 and max(sorted_bytes) < 150_000_000
+    assert keys_by_file(store.participants) == [sorted(keys)]
+
+
+def test_sorted_runs_are_joined_into_files_whose_keys_do_not_overlap(store):
+    append_many(store, 6000, F.sha2(F.col("id").cast("string"), 512))
+    rows, stored_bytes = rows_of(store.participants.read_wide()), sum(file_sizes(store.participants).values())
+    compact_store(store, file_bytes=stored_bytes // 3, sort_bytes=200_000)
+    files = keys_by_file(store.participants)
+    keys = [key for file in files for key in file]
+    assert len(files) == 3 and keys == sorted(keys)
+    assert rows_of(store.participants.read_wide()) == rows
+    assert not [name for name in store.participants.folder.names() if (store.participants.folder / name).is_folder()]
+
+
+def test_rows_that_pack_much_tighter_once_sorted_are_merged_only_once(store):
+    append_many(store, 240, F.expr("array_join(transform(sequence(1, 200), n -> sha2(string(n), 512)), '')"))
+    compact_store(store, file_bytes=sum(file_sizes(store.participants).values()) // 3)
+    assert len(file_sizes(store.participants)) == len(superseded_paths(store)) == 1
+    assert store.participants.read().count() == 240
+
+
+def test_a_compaction_that_stops_while_joining_runs_leaves_the_table_as_it_was(store, appended):
+    before = file_sizes(store.participants)
+    running_totals.keep_totals_current(store)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda *places: 1 / 0)
+        compact_store(store, sort_bytes=500)
+    assert file_sizes(store.participants) == before
+    compact_store(store, sort_bytes=500)
+    assert len(file_sizes(store.participants)) == 1
+    assert rows_of(store.participants.read_wide()) == appended
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_compacted_tables_measure_like_their_sources(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
